@@ -55,9 +55,9 @@ def start_comparison(
 ) -> LiveJob:
     """Print each hourly figure beside its baseline, and add the pair to ``comparisons``.
 
-    Both baselines are checked and copied before the job starts; see ``load_baselines``.
+    Both baselines are checked before the job starts (see ``load_baselines``), and stay as they were for the whole run.
     """
-    entries = entries_in_use(load_baselines(baseline_lines, strict=strict))
+    entries = run.pinned("baselines", lambda: entries_in_use(load_baselines(baseline_lines, strict=strict)))
 
     def write(hours: DataFrame, commit: Commit) -> None:
         commit.write("comparisons", compare_with_baselines(hours, entries))
@@ -98,7 +98,7 @@ def start_drift_alerts(
     feed: Feed, run: StreamRun, baseline_lines: DataFrame, min_hours: int = 3, delay_seconds: int = DEFAULT_DELAY_SECONDS
 ) -> LiveJob:
     """Add to ``alerts`` each hour by which a dataset's mean length has been off its baseline for ``min_hours``."""
-    entries = entries_in_use(load_baselines(baseline_lines, kinds=["length"]))
+    entries = run.pinned("baselines", lambda: entries_in_use(load_baselines(baseline_lines, kinds=["length"])))
 
     def write(hours: DataFrame, commit: Commit) -> None:
         earlier = run.store.read_latest("last_drifts", _DRIFTS)

@@ -15,10 +15,11 @@ from tengen.jobs.offline import analyse_offline
 from tengen.operators.sampling import DEFAULT_FRACTION, LIVE_SEED, check_fraction
 from tengen.sources.baselines import number, read_published_baselines
 from tengen.sources.store import Store
-from tengen.streaming.feeds import stored_feed
-from tengen.streaming.runs import StreamRun
+from tengen.streaming.feeds import Feed, stored_feed
+from tengen.streaming.runs import LiveJob, StreamRun
 
-JOB_NAMES = ("offline", "analyze", "compare", "predict")
+LIVE_JOB_NAMES = ("analyze", "compare", "predict")
+JOB_NAMES = ("offline", *LIVE_JOB_NAMES)
 
 
 def chosen_jobs(jobs: str) -> list[str]:
@@ -31,6 +32,17 @@ def chosen_jobs(jobs: str) -> list[str]:
     return [name for name in JOB_NAMES if name in names]
 
 
+def start_live_job(
+    name: str, feed: Feed, run: StreamRun, baseline_dir: str, delay_seconds: int, strict: bool = False
+) -> LiveJob:
+    """Start one of ``LIVE_JOB_NAMES``. Compare reads the baselines back from the text saved in ``baseline_dir``."""
+    if name == "compare":
+        lines = read_published_baselines(run.spark, baseline_dir)
+        return online.start_comparison(feed, run, lines, delay_seconds, strict)
+    start = {"analyze": online.start_analysis, "predict": online.start_prediction}[name]
+    return start(feed, run, delay_seconds)
+
+
 def run_jobs(
     files: DataFrame,
     output_dir: str,
@@ -57,7 +69,7 @@ def run_jobs(
     results = {}
     if "offline" in names:
         results["offline"] = analyse_offline(files, offline_dir, fraction, strict=strict)
-    live_names = [name for name in names if name != "offline"]
+    live_names = [name for name in names if name in LIVE_JOB_NAMES]
     if not live_names:
         return results
 
@@ -69,13 +81,7 @@ def run_jobs(
 
     for name in live_names:
         run = StreamRun(spark, f"{output_dir}/{name}", fresh=True)
-        if name == "analyze":
-            job = online.start_analysis(feed, run, delay_seconds)
-        elif name == "compare":
-            job = online.start_comparison(feed, run, read_published_baselines(spark, offline_dir), delay_seconds, strict)
-        else:
-            job = online.start_prediction(feed, run, delay_seconds)
-        results[name] = job.finish()
+        results[name] = start_live_job(name, feed, run, offline_dir, delay_seconds, strict).finish()
     return results
 
 

@@ -1,7 +1,5 @@
 """Game length as a mixture of games given up early and games played out."""
 
-from functools import partial
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -15,7 +13,7 @@ send_with_tasks(__name__)
 _MIN_DEVIATION = 1.0
 
 
-def _fit(min_games: int, n_steps: int, key: tuple[str], histogram: pd.DataFrame) -> pd.DataFrame:
+def _fit(histogram: pd.DataFrame, min_games: int, n_steps: int) -> pd.DataFrame:
     lengths, counts = (histogram[[name]].to_numpy(float) for name in ("game_length", "count"))
     if counts.sum() < min_games:
         return pd.DataFrame()
@@ -31,9 +29,8 @@ def _fit(min_games: int, n_steps: int, key: tuple[str], histogram: pd.DataFrame)
         mass = counts * np.exp(log_density - np.logaddexp.reduce(log_density, axis=1, keepdims=True))
         weight = mass.sum(0) / counts.sum()
         mean, deviation = moments(mass)
-    return pd.DataFrame(
-        {"dataset": key[0], "component": ["short", "long"], "weight": weight, "mean": mean, "stddev": deviation}
-    )
+    components = pd.DataFrame({"component": ["short", "long"], "weight": weight, "mean": mean, "stddev": deviation})
+    return components.assign(dataset=histogram["dataset"].iloc[0])
 
 
 def length_mixture(games: DataFrame, max_length: int = 400, min_games: int = 100, n_steps: int = 50) -> DataFrame:
@@ -42,12 +39,15 @@ def length_mixture(games: DataFrame, max_length: int = 400, min_games: int = 100
     Games of equal length are shared out alike. Spark therefore counts games by length in one pass, and all steps
     run on a dataset's at most ``max_length`` counts.
     """
-    histograms = measured(games).where(F.col("game_length").between(1, max_length)).groupBy("dataset", "game_length")
+
+    def fit(histogram: pd.DataFrame) -> pd.DataFrame:
+        return _fit(histogram, min_games, n_steps)
+
     return (
-        histograms.count()
+        measured(games)
+        .where(F.col("game_length").between(1, max_length))
+        .groupBy("dataset", "game_length")
+        .count()
         .groupBy("dataset")
-        .applyInPandas(
-            partial(_fit, min_games, n_steps),
-            "dataset string, component string, weight double, mean double, stddev double",
-        )
+        .applyInPandas(fit, "dataset string, component string, weight double, mean double, stddev double")
     )

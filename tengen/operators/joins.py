@@ -6,10 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tengen.sources.scratch import Saved
-
-# At most this many keys can each hold over a thousandth of the rows, so all others are safe to join unsalted.
-_HOT_KEYS = 1000
+from tengen.sources.scratch import Saved, save
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
@@ -27,21 +24,27 @@ class Lookup:
     """
 
     def __init__(self, rows: DataFrame, *key_columns: str) -> None:
-        self._keys = rows.select(F.explode(F.array(*key_columns)).alias("key")).dropna()
+        self._rows, self._key_columns = rows, key_columns
 
     @cached_property
-    def _hot_keys(self) -> list:
-        frequent = self._keys.groupBy("key").count().orderBy(F.desc("count")).limit(_HOT_KEYS)
-        return [row.key for row in frequent.collect()]
+    def _hot_keys(self) -> DataFrame:
+        """Rows ``(hot_key, n_salts)`` for the keys, null included, that would fill over half a task."""
+        n_slices = 2 * int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        keys = self._rows.select(F.explode(F.array(*self._key_columns)).alias("hot_key"))
+        counts = save(keys.groupBy("hot_key").count(), "key-counts", total=F.sum("count"))
+        n_salts = F.ceil(F.col("count") * n_slices / counts.measured["total"]).alias("n_salts")
+        return save(counts.rows.select("hot_key", n_salts).where(F.col("n_salts") > 1), "hot-keys").rows
+
+    def _with_salt_count(self, rows: DataFrame, key: str) -> DataFrame:
+        # Fewer than two keys for each shuffle partition can be hot, whatever the size of the data.
+        marked = rows.join(F.broadcast(self._hot_keys), F.col(key).eqNullSafe(F.col("hot_key")), "left")
+        return marked.drop("hot_key").fillna({"n_salts": 1})
 
     def fetch(self, rows: DataFrame, key: str, table: Saved, table_key: str, **columns: str) -> DataFrame:
         """Left-join ``rows.key`` to ``table.table_key``. ``columns`` maps each new column to the table's."""
-        side = table.rows.select(F.col(table_key).alias(key), *(F.col(old).alias(new) for new, old in columns.items()))
-        spark = rows.sparkSession
-        if table.size_bytes <= _broadcast_limit(spark):
+        side = table.rows.select(table_key, *columns.values()).toDF(key, *columns)
+        if table.size_bytes <= _broadcast_limit(rows.sparkSession):
             return rows.join(F.broadcast(side), key, "left")
-        n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        n_salts = F.when(F.col(key).isNull() | F.col(key).isin(self._hot_keys), n_tasks).otherwise(1)
-        salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), n_salts))
-        copied = side.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-        return salted.join(copied, [key, "salt"], "left").drop("salt")
+        salted = self._with_salt_count(rows, key).withColumn("salt", F.pmod(F.xxhash64(*rows.columns), "n_salts") + 1)
+        copied = self._with_salt_count(side, key).withColumn("salt", F.explode(F.sequence(F.lit(1), "n_salts")))
+        return salted.join(copied.drop("n_salts"), [key, "salt"], "left").drop("salt", "n_salts")

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tengen.functions.lines import stat_line
 from tengen.functions.totals import OUTCOMES
 from tengen.sources.locations import Location
-from tengen.sources.scratch import save
 from tengen.sources.store import Commit, Store
 
 logger = logging.getLogger(__name__)
@@ -79,57 +78,55 @@ def read_published_baselines(spark: SparkSession, output_dir: str) -> DataFrame:
     return read_baseline_files(spark, {kind: commit.path(kind) for kind in KINDS})
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Type every line and give it a status: ``used``, ``overridden`` by a later line, ``blank`` or ``malformed``."""
+def _typed(lines: DataFrame) -> DataFrame:
+    """Add the trimmed ``text`` and, for well-formed lines, their fields."""
     kind, text = F.col("kind"), F.trim("line")
-    well_formed = reduce(
-        Column.__or__,
-        ((kind == name) & text.rlike(rf"\A\([^,]++,[^,]++,{digits}\)\z") for name, digits in _NUMBER_PATTERNS.items()),
-    )
-    fields = F.when(well_formed, F.split(F.substring(text, 2, F.length(text) - 2), ","))
-    typed = lines.withColumns(
+    matches = [
+        F.when(kind == name, text.rlike(rf"\A\([^,]++,[^,]++,{digits}\)\z")) for name, digits in _NUMBER_PATTERNS.items()
+    ]
+    fields = F.when(F.coalesce(*matches), F.split(F.substring(text, 2, F.length(text) - 2), ","))
+    return lines.withColumns(
         {
+            "text": text,
             "dataset": F.get(fields, 0),
             "label": F.get(fields, 1),
             "value": F.when(kind == "length", F.get(fields, 2).try_cast("long")),
             "share": F.when(kind == "winner", F.get(fields, 2).try_cast("float")),
         }
     )
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Type every line and give it a status: ``used``, ``overridden`` by a later line, ``blank`` or ``malformed``."""
     is_last = F.col("line_no") == F.max("line_no").over(Window.partitionBy("kind", "dataset", "label"))
     status = (
-        F.when(text == "", "blank")
+        F.when(F.col("text") == "", "blank")
         .when(F.col("dataset").isNull(), "malformed")
         .when(is_last, "used")
         .otherwise("overridden")
     )
-    return typed.select("kind", "line_no", status.alias("status"), "dataset", "label", "value", "share")
+    return _typed(lines).select("kind", "line_no", status.alias("status"), "dataset", "label", "value", "share")
 
 
 def load_baselines(lines: DataFrame, kinds: Sequence[str] = KINDS, strict: bool = False) -> DataFrame:
-    """Check the baselines and return a parsed copy that later edits cannot change.
+    """Check the baselines and return them parsed.
 
     Raises ``FileNotFoundError`` if one of ``kinds`` has no lines. Malformed lines are logged, or with ``strict``
     raise ``ValueError``.
     """
-    is_malformed = (F.col("status") == "malformed") & F.col("kind").isin(*kinds)
-    parsed = save(
-        parse_lines(lines),
-        "baselines",
-        n_malformed=F.count_if(is_malformed),
-        first_malformed=F.min_by(
-            F.concat_ws(" line ", "kind", "line_no"), F.when(is_malformed, F.struct("kind", "line_no"))
-        ),
-        **{kind: F.count_if(F.col("kind") == kind) for kind in kinds},
-    )
+    malformed = F.when((F.col("text") != "") & F.col("dataset").isNull(), F.col("line_no"))
+    checks = _typed(lines).where(F.col("kind").isin(*kinds)).groupBy("kind").agg(F.count(malformed), F.min(malformed))
+    found = {kind: (n_malformed, first) for kind, n_malformed, first in checks.collect()}
     for kind in kinds:
-        if not parsed.measured[kind]:
+        if kind not in found:
             raise FileNotFoundError(f"The {kind} baseline is missing; run the offline job first")
-    if parsed.measured["n_malformed"]:
-        message = "{n_malformed} malformed baseline lines, the first at {first_malformed}".format(**parsed.measured)
-        if strict:
+        n_malformed, first = found[kind]
+        message = f"{n_malformed} malformed baseline lines, the first at {kind} line {first}"
+        if n_malformed and strict:
             raise ValueError(message)
-        logger.warning("Skipping %s", message)
-    return parsed.rows
+        if n_malformed:
+            logger.warning("Skipping %s", message)
+    return parse_lines(lines)
 
 
 def entries_in_use(parsed: DataFrame) -> DataFrame:

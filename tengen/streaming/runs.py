@@ -57,6 +57,14 @@ class StreamRun:
         self._trigger_seconds = trigger_seconds
         self._open_inputs: set[str] = set()
 
+    def pinned(self, name: str, load: Callable[[], DataFrame]) -> DataFrame:
+        """A side table as it was when the run first started. ``load`` is not called again after a restart."""
+        copies = Store(self.spark, (self.folder / name).path)
+        if not copies.is_empty():
+            return copies.latest().read(name)
+        with copies.commit() as commit:
+            return commit.write(name, load())
+
     def clocked(self, feed: Feed, delay_seconds: int, name: str = "feed") -> DataFrame:
         """The feed's rows, with a watermark that trails their arrival time by the delay.
 

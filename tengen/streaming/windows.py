@@ -55,7 +55,8 @@ def closed_hours(feed: Feed, run: StreamRun, delay_seconds: int = DEFAULT_DELAY_
 def merged_hours(feeds: Mapping[str, Feed], run: StreamRun, delay_seconds: int = DEFAULT_DELAY_SECONDS) -> DataFrame:
     """Hourly totals over several named feeds, with a count ``n_from_<name>`` for each.
 
-    Every feed has its own watermark, so an hour waits until the slowest one has passed it or ended.
+    Every feed has its own watermark, so an hour waits until the slowest one has passed it or ended. After a
+    restart, Spark learns how far a feed has come only from its next row.
     """
     sources = [
         punctual_games(feed, run, delay_seconds, name).withColumn("source", F.lit(name)) for name, feed in feeds.items()

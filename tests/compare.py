@@ -1,5 +1,6 @@
 """Comparison of results as multisets of rows."""
 
+import hashlib
 import math
 from collections.abc import Iterable
 from datetime import UTC, datetime
@@ -45,6 +46,10 @@ def assert_same(result, expected, tolerance: float = 1e-9) -> None:
     assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
 
 
+def md5(data: bytes) -> str:
+    return hashlib.md5(data).hexdigest()
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB, with the folder's tables as views."""
     with duckdb.connect() as database:
