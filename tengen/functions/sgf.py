@@ -4,25 +4,38 @@ A game starts at ``(;``. Its main line runs to the first ``)`` outside a value,
 at every branch. A value runs from ``[`` to the next ``]`` that no backslash escapes. A property is a run of ASCII
 letters with one or more values, and a move is a property named ``B`` or ``W``.
 
-Every pattern is anchored and steps over whole values, so a comment that quotes moves is never taken for them.
-Repeats are possessive, which keeps time linear and the stack flat however long a file is.
+Every pattern is anchored and steps from one place outside values to the next, so a comment that quotes moves is
+never taken for them. Steps are not retraced, which keeps time linear and the stack flat however long a file is.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SPACE = r"[ \t\r\n]*+"
-VALUE_TEXT = r"[^\]\\]*+(?:\\.[^\]\\]*+)*+"
+WHITE_SPACE = " \t\r\n"
+
+SPACE = f"[{WHITE_SPACE}]*"
+VALUE_TEXT = r"[^\]\\]*(?:\\.[^\]\\]*)*+"
 VALUE = rf"\[{VALUE_TEXT}\]"
 GAME_START = rf"\({SPACE};"
 
 # Text holds one character per byte, so this one cannot occur in it.
-MOVE_END = "Ā"
+SEPARATOR = "Ā"
+
+
+def step_past(stops: str) -> str:
+    """Alternatives for one step forward that passes none of the characters ``stops`` outside a value.
+
+    The first is what makes it fast: an unescaped ``]`` always ends outside, so one step can cross many values.
+    """
+    return rf"[^{stops}\\]*\]|[^{stops}\[]+|{VALUE}"
+
 
+def _up_to_name(initials: str) -> str:
+    """A pattern for as little as possible before a property name that starts with one of ``initials``."""
+    return rf"(?>{step_past(initials)}|[{initials}])*?(?<![A-Za-z])"
 
-def up_to_property(name: str) -> str:
-    """A pattern for everything before the next property whose name matches ``name``."""
-    return rf"[^\[A-Za-z]*+(?:(?!{name}{SPACE}\[)(?:{VALUE}|[A-Za-z]++)[^\[A-Za-z]*+)*+"
+
+_UP_TO_MOVE = f"(?:;|{_up_to_name('BW')})"
 
 
 def byte_text(content: Column) -> Column:
@@ -40,8 +53,7 @@ def first_main_line(text: Column) -> Column:
 
     Exploding it drops unreadable files in the same pass; a filter would make Spark match every file twice.
     """
-    pattern = rf"(?s)\A(?>.*?(?={GAME_START}))([^\[)]*+(?:{VALUE}[^\[)]*+)*+)\)"
-    return F.regexp_extract_all(text, F.lit(pattern), 1)
+    return F.regexp_extract_all(text, F.lit(rf"(?s)\A(?>.*?(?={GAME_START}))((?:{step_past(')')})*+)\)"), 1)
 
 
 def unescaped(text: Column) -> Column:
@@ -50,8 +62,8 @@ def unescaped(text: Column) -> Column:
 
 
 def header(main_line: Column, name: str) -> Column:
-    """The first value of the first property whose name matches ``name``; null if there is none."""
-    pattern = rf"(?s)\A{up_to_property(name)}{name}{SPACE}\[({VALUE_TEXT})"
+    """The first value of the first property with the given name; null if there is none."""
+    pattern = rf"(?s)\A{_up_to_name(name[0])}{name}{SPACE}\[({VALUE_TEXT})"
     return unescaped(F.get(F.regexp_extract_all(main_line, F.lit(pattern), 1), 0))
 
 
@@ -66,46 +78,52 @@ def winner(result: Column) -> Column:
     return F.when(initial.isin("b", "B"), "black").when(initial.isin("w", "W"), "white").otherwise("none")
 
 
-_NEXT_MOVE = rf"(?s)\G{up_to_property('[BW]')}([BW]){SPACE}\[({VALUE_TEXT})\]"
-
-
 def game_length(main_line: Column) -> Column:
-    """The number of moves. Passes count; setup stones do not."""
-    return F.regexp_count(main_line, F.lit(_NEXT_MOVE))
+    """The number of moves. Passes count; setup stones do not.
+
+    A match costs more than the characters in it. Each therefore takes one move and the whole run of plain moves
+    after it, which are then counted by their closing brackets.
+    """
+    plain_run = rf"(?:[;{WHITE_SPACE}]*[BW]\[[a-t][a-t]\])*+"
+    runs = F.regexp_extract_all(main_line, F.lit(rf"(?s)\G{_UP_TO_MOVE}[BW]{SPACE}\[{VALUE_TEXT}(\]{plain_run})"), 1)
+    text = F.array_join(runs, "")
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit("]")))
 
 
 def move_text(main_line: Column) -> Column:
-    """All moves as one text: for each, its colour letter, its point as written and ``MOVE_END``."""
-    moves_and_rest = F.regexp_replace(main_line, _NEXT_MOVE, f"$1$2{MOVE_END}")
-    return unescaped(F.regexp_extract(moves_and_rest, rf"(?s)\A.*{MOVE_END}", 0))
+    """All moves as one text, each as its colour letter and its point, with a ``SEPARATOR`` before and after.
+
+    One pattern over this text is much cheaper than an expression for each move.
+    """
+    move_or_rest = rf"(?s)\G(?:{_UP_TO_MOVE}([BW]){SPACE}\[({VALUE_TEXT})\]|.+)"
+    return unescaped(F.regexp_replace(F.concat(main_line, F.lit(")")), move_or_rest, f"{SEPARATOR}$1$2"))
 
 
 def moves(main_line: Column) -> Column:
     """All moves as an array of colour letter plus point, such as ``Bpd``, or ``W`` for a pass."""
-    return F.regexp_extract_all(move_text(main_line), F.lit(f"[^{MOVE_END}]++"), 0)
+    return F.array_remove(F.split(move_text(main_line), SEPARATOR), "")
 
 
 def first_moves(main_line: Column, count: int) -> Column:
     """The first ``count`` elements of ``moves``, found without taking the later moves apart."""
-    opening = rf"(?s)\A(?:{up_to_property('[BW]')}[BW]{SPACE}{VALUE}){{0,{count}}}+"
-    return moves(F.regexp_extract(main_line, opening, 0))
-
-
-_NEXT_PROPERTY = rf"(?s)\G{up_to_property('[A-Za-z]++')}([A-Za-z]++)((?:{SPACE}{VALUE})++)"
+    return moves(F.regexp_extract(main_line, rf"(?s)\A(?:{_UP_TO_MOVE}[BW]{SPACE}{VALUE}){{0,{count}}}+", 0))
 
 
-def property_names(main_line: Column) -> Column:
-    """The name of every property, in file order."""
-    return F.regexp_extract_all(main_line, F.lit(_NEXT_PROPERTY), 1)
+def properties(main_line: Column) -> Column:
+    """All properties as written, name and bracketed values, in file order."""
+    # A value or a run of letters that is part of no property is matched too, so that the search never enters it.
+    pattern = rf"(?s)([A-Za-z]++(?:{SPACE}{VALUE})++)|[A-Za-z]++|{VALUE}"
+    return F.array_remove(F.regexp_extract_all(main_line, F.lit(pattern), 1), "")
 
 
-def property_bodies(main_line: Column) -> Column:
-    """The bracketed values of every property as one text each, in the order of ``property_names``."""
-    return F.regexp_extract_all(main_line, F.lit(_NEXT_PROPERTY), 2)
+def property_name(written: Column) -> Column:
+    """The name of an element of ``properties``."""
+    return F.rtrim(F.substring_index(written, "[", 1), F.lit(WHITE_SPACE))
 
 
-def value_sizes(body: Column) -> Column:
-    """The length in bytes of each value in a property's body, escaping backslashes not counted."""
-    is_one_plain_value = body.startswith("[") & (F.instr(body, "]") == F.length(body)) & ~body.contains("\\")
-    values = F.regexp_extract_all(F.regexp_replace(body, r"(?s)\\.", "x"), F.lit(r"\[([^\]]*+)\]"), 1)
-    return F.when(is_one_plain_value, F.array(F.length(body) - 2)).otherwise(F.transform(values, F.length))
+def value_sizes(written: Column) -> Column:
+    """The length in bytes of each value of an element of ``properties``, escaping backslashes not counted."""
+    has_one_plain_value = (F.instr(written, "]") == F.length(written)) & ~written.contains("\\")
+    only_size = F.array(F.length(written) - F.instr(written, "[") - 1)
+    values = F.regexp_extract_all(F.regexp_replace(written, r"(?s)\\.", "x"), F.lit(r"\[([^\]]*)\]"), 1)
+    return F.when(has_one_plain_value, only_size).otherwise(F.transform(values, F.length))

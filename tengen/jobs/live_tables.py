@@ -37,7 +37,7 @@ def start_merged_hours(
     feeds: Mapping[str, Feed], run: StreamRun, delay_seconds: int = DEFAULT_DELAY_SECONDS
 ) -> LiveJob:
     """Store hourly totals over several named feeds. ``run.end_input(name)`` stops one from holding back the others."""
-    return run.start_table(windows.merged_hours(feeds, run, delay_seconds))
+    return run.start_table(windows.merged_hours(feeds, run, delay_seconds), small_state=True)
 
 
 def start_trailing_stats(
@@ -45,12 +45,12 @@ def start_trailing_stats(
 ) -> LiveJob:
     """Store, every hour, the statistics of the last ``n_hours``."""
     totals = windows.trailing_totals(feed, run, n_hours, delay_seconds)
-    return run.start_table(totals.select("dataset", "window_end", *summary_columns()))
+    return run.start_table(totals.select("dataset", "window_end", *summary_columns()), small_state=True)
 
 
 def start_length_quantiles(feed: Feed, run: StreamRun, delay_seconds: int = DEFAULT_DELAY_SECONDS) -> LiveJob:
     """Store each hour's median and 90th percentile of game length."""
-    return run.start_table(windows.hourly_length_quantiles(feed, run, delay_seconds))
+    return run.start_table(windows.hourly_length_quantiles(feed, run, delay_seconds), small_state=True)
 
 
 def start_player_sessions(
@@ -63,12 +63,13 @@ def start_player_sessions(
 def start_live_baseline(feed: Feed, run: StreamRun) -> LiveJob:
     """Publish the baselines of all games so far after each batch, in the layout of the offline job."""
 
+    def stored() -> DataFrame:
+        return run.store.read_latest("stats", _BASELINE)
+
     def write(totals: DataFrame, commit: Commit) -> None:
         write_baselines(commit, baseline_stats(totals))
 
-    return run.start_commits(
-        dataset_totals(feed.rows), write, lambda: run.store.read_latest("stats", _BASELINE), output_mode="complete"
-    )
+    return run.start_commits(dataset_totals(feed.rows), write, stored, output_mode="complete", small_state=True)
 
 
 def start_distinct_hours(feed: Feed, run: StreamRun) -> LiveJob:

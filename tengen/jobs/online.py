@@ -4,6 +4,8 @@ Each ``start_`` function returns a running ``LiveJob``. Whatever a job carries f
 same commit as its output, so the two cannot disagree after a restart.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +39,18 @@ _DRIFTS = (
 _READING_ORDER = ("window_start", "dataset", "label")
 
 
+def _on_closed_hours(
+    feed: Feed,
+    run: StreamRun,
+    delay_seconds: int,
+    result: tuple[str, str],
+    write: Callable[[DataFrame, Commit], None],
+    announce: Callable[[Commit], None] | None = None,
+) -> LiveJob:
+    hours = closed_hours(feed, run, delay_seconds)
+    return run.start_commits(hours, write, lambda: run.store.read_all(*result), announce, small_state=True)
+
+
 def start_analysis(feed: Feed, run: StreamRun, delay_seconds: int = DEFAULT_DELAY_SECONDS) -> LiveJob:
     """Print each hour's length statistics and win shares, and add them to ``stats``, ``length`` and ``winner``."""
 
@@ -46,8 +60,7 @@ def start_analysis(feed: Feed, run: StreamRun, delay_seconds: int = DEFAULT_DELA
     def announce(commit: Commit) -> None:
         print_lines(with_stat_lines(commit.read("stats", _STATS).orderBy(*_READING_ORDER)))
 
-    hours = closed_hours(feed, run, delay_seconds)
-    return run.start_commits(hours, write, lambda: run.store.read_all("stats", _STATS), announce)
+    return _on_closed_hours(feed, run, delay_seconds, ("stats", _STATS), write, announce)
 
 
 def start_comparison(
@@ -66,8 +79,7 @@ def start_comparison(
         line = comparison_line(*map(F.col, ("dataset", "label", "stream_value", "batch_value")))
         print_lines(commit.read("comparisons", _COMPARISONS).orderBy(*_READING_ORDER).withColumn("line", line))
 
-    hours = closed_hours(feed, run, delay_seconds)
-    return run.start_commits(hours, write, lambda: run.store.read_all("comparisons", _COMPARISONS), announce)
+    return _on_closed_hours(feed, run, delay_seconds, ("comparisons", _COMPARISONS), write, announce)
 
 
 def _forecast_lines(forecasts: DataFrame) -> DataFrame:
@@ -90,8 +102,7 @@ def start_prediction(feed: Feed, run: StreamRun, delay_seconds: int = DEFAULT_DE
     def announce(commit: Commit) -> None:
         print_lines(_forecast_lines(commit.read("forecasts", _FORECASTS)))
 
-    hours = closed_hours(feed, run, delay_seconds)
-    return run.start_commits(hours, write, lambda: run.store.read_all("forecasts", _FORECASTS), announce)
+    return _on_closed_hours(feed, run, delay_seconds, ("forecasts", _FORECASTS), write, announce)
 
 
 def start_drift_alerts(
@@ -107,5 +118,4 @@ def start_drift_alerts(
         last = F.max_by(F.struct("*"), "window_start").alias("last")
         commit.write("last_drifts", earlier.unionByName(drifts).groupBy("dataset").agg(last).select("last.*"))
 
-    hours = closed_hours(feed, run, delay_seconds)
-    return run.start_commits(hours, write, lambda: run.store.read_all("alerts", _DRIFTS))
+    return _on_closed_hours(feed, run, delay_seconds, ("alerts", _DRIFTS), write)

@@ -17,18 +17,21 @@ _FAR = 6
 
 
 def _traits(stones: Column) -> Column:
-    """Words for what a game shows: its exact first moves, how high it plays, and how far each reply lands."""
+    """Codes for what a game shows: who starts, its exact first moves, how high it plays, and how far each reply lands."""
 
-    def height(move: Column, index: Column) -> Column:
-        lines = (F.least(line, F.lit(_FAR)) for line in board.edge_distances(move))
-        return F.concat_ws(":", F.lit("height"), index < _BOOK_MOVES, *lines)
+    def book(stone: Column, index: Column) -> Column:
+        return F.hash(F.lit("book"), index, stone)
 
-    def reply(move: Column, index: Column) -> Column:
-        distance = F.least(board.distance(move, F.get(stones, index - 1)), F.lit(_FAR))
-        return F.when(index > 0, F.concat(F.lit("reply:"), distance)).otherwise(board.colour(move))
+    def height(stone: Column, index: Column) -> Column:
+        lines = (F.least(stone[line], F.lit(_FAR)) for line in ("near", "far"))
+        return F.hash(F.lit("height"), index < _BOOK_MOVES, *lines)
 
-    book = F.transform(F.slice(stones, 1, _BOOK_MOVES), lambda move, index: F.concat(index.cast("string"), move))
-    return F.concat(book, F.transform(stones, height), F.transform(stones, reply))
+    def reply(stone: Column, index: Column) -> Column:
+        return F.hash(F.lit("reply"), F.least(board.distance(stone, F.get(stones, index - 1)), F.lit(_FAR)))
+
+    first_colour = F.array(F.hash(F.get(stones, 0)["colour"]))
+    opening = F.transform(F.slice(stones, 1, _BOOK_MOVES), book)
+    return F.concat(first_colour, opening, F.transform(stones, height), F.transform(stones, reply))
 
 
 def predict_corpus(files: DataFrame, test_from: datetime, n_moves: int = 30) -> DataFrame:
@@ -37,7 +40,7 @@ def predict_corpus(files: DataFrame, test_from: datetime, n_moves: int = 30) ->
     The model is naive Bayes on the traits of the first ``n_moves`` moves, which trains in a single aggregation.
     """
     path, corpus, is_training = F.col("path"), F.col("corpus"), ~F.col("is_test")
-    stones = F.filter(sgf.first_moves(F.col("main_line"), n_moves), lambda move: board.is_stone(move))
+    stones = board.stones_among(sgf.first_moves(F.col("main_line"), n_moves))
     examples = save(
         readable_records(files.where(paths.corpus(path).isNotNull()))
         .withColumn("stones", stones)

@@ -12,46 +12,49 @@ from tengen.sources.scratch import save
 
 def move_table(files: DataFrame) -> DataFrame:
     """One row ``(path, move_no, colour, kind, x, y)`` for each move of each record's main line."""
-    move = F.col("move")
-    is_stone = F.col("kind") == "stone"
-    kind = F.when(board.is_stone(move), "stone").when(board.is_pass(move), "pass").otherwise("invalid")
+    move, x, y = F.col("move"), F.col("x"), F.col("y")
+    is_stone = (F.octet_length(move) == 3) & x.between(1, board.FULL_SIZE) & y.between(1, board.FULL_SIZE)
     return (
         readable_records(files)
         .select("path", F.posexplode(sgf.moves(F.col("main_line"))).alias("index", "move"))
-        .withColumn("kind", kind)
+        .withColumns({"x": board.column_number(move), "y": board.row_number(move)})
         .select(
             "path",
             (F.col("index") + 1).alias("move_no"),
             board.colour(move).alias("colour"),
-            "kind",
-            F.when(is_stone, board.column_number(move)).alias("x"),
-            F.when(is_stone, board.row_number(move)).alias("y"),
+            F.when(is_stone, "stone").when(board.is_pass(move), "pass").otherwise("invalid").alias("kind"),
+            F.when(is_stone, x).alias("x"),
+            F.when(is_stone, y).alias("y"),
         )
     )
 
 
+def _n_separators(text: Column) -> Column:
+    return F.length(text) - F.length(F.replace(text, F.lit(sgf.SEPARATOR)))
+
+
 def audit_moves(files: DataFrame) -> DataFrame:
-    """The records with moves off the board or out of turn. Only such moves reach the shuffle."""
-    main_line, move, index = F.col("main_line"), F.col("move"), F.col("index")
+    """The records with moves off the board or out of turn, with the number of each and the first such move."""
+    main_line, moves, mark = F.col("main_line"), F.col("moves"), sgf.SEPARATOR
     stated_size = F.regexp_extract(sgf.header(main_line, "SZ"), r"\A(?:0?[1-9]|1[0-9])\z", 0).try_cast("int")
-    records = readable_records(files).select(
-        "path", F.coalesce(stated_size, F.lit(board.FULL_SIZE)).alias("board_size"), sgf.moves(main_line).alias("moves")
-    )
-    # A plain posexplode would add a filter on the size of the array, and so take the moves apart twice.
-    checked = records.select("*", F.posexplode_outer("moves").alias("index", "move")).select(
-        "path",
-        "index",
-        F.array_size("moves").alias("game_length"),
-        (~board.is_stone(move, F.col("board_size")) & ~board.is_pass(move)).alias("off_board"),
-        (F.ascii(move) == F.ascii(F.get("moves", index - 1))).alias("out_of_turn"),
-    )
+    last_line = F.substring(F.lit(board.LINES), F.coalesce(stated_size, F.lit(board.FULL_SIZE)), 1)
+    # Both match just the separator: the one before a move off the board, and the one before a move's predecessor.
+    off_board = F.concat(F.lit(f"{mark}(?=[BW](?!(?:[a-"), last_line, F.lit(f"]{{2}}|tt|){mark}))"))
+    out_of_turn = F.lit(rf"{mark}(?=([BW])[^{mark}]*{mark}\1)")
+
+    def first_match(pattern: Column) -> Column:
+        return F.nullifzero(_n_separators(F.left(moves, F.regexp_instr(moves, pattern))))
+
     return (
-        checked.where(F.col("off_board") | F.col("out_of_turn"))
-        .groupBy("path", "game_length")
-        .agg(
-            F.count_if("off_board").cast("int").alias("n_off_board"),
-            F.count_if("out_of_turn").cast("int").alias("n_out_of_turn"),
-            F.min(index + 1).alias("first_bad_move"),
+        readable_records(files)
+        .withColumn("moves", sgf.move_text(main_line))
+        .where(F.regexp_like(moves, F.concat(off_board, F.lit("|"), out_of_turn)))
+        .select(
+            "path",
+            "game_length",
+            F.regexp_count(moves, off_board).alias("n_off_board"),
+            F.regexp_count(moves, out_of_turn).alias("n_out_of_turn"),
+            F.least(first_match(off_board), first_match(out_of_turn) + 1).alias("first_bad_move"),
         )
     )
 
@@ -68,9 +71,9 @@ def opening_tree(files: DataFrame, max_depth: int = 10, min_games: int = 5) -> D
     Rotations and reflections of an opening count together, under the one that comes first in the alphabet.
     """
     main_line = F.col("main_line")
-    even_games = readable_records(files).where(
-        (F.coalesce(sgf.header(main_line, "SZ"), F.lit("19")) == "19") & sgf.header(main_line, "A[BW]").isNull()
-    )
+    on_full_board = F.coalesce(sgf.header(main_line, "SZ") == str(board.FULL_SIZE), F.lit(True))
+    no_setup = sgf.header(main_line, "AB").isNull() & sgf.header(main_line, "AW").isNull()
+    even_games = readable_records(files).where(on_full_board & no_setup)
     points = F.col("points")
     depth = F.explode(F.sequence(F.lit(1), F.lit(max_depth))).alias("depth")
     return (
@@ -91,11 +94,10 @@ def repeated_games(files: DataFrame, min_moves: int = 20) -> DataFrame:
     Games are grouped by fingerprint and never compared in pairs. Short games are left out, as they match by chance.
     """
     moves = F.col("moves")
-    n_moves = F.length(moves) - F.length(F.replace(moves, F.lit(sgf.MOVE_END)))
     fingerprinted = (
         readable_records(files)
         .withColumn("moves", sgf.move_text(F.col("main_line")))
-        .select("path", "winner", F.when(n_moves >= min_moves, board.game_fingerprint(moves)).alias("game"))
+        .select("path", "winner", F.when(_n_separators(moves) > min_moves, board.game_fingerprint(moves)).alias("game"))
     )
     records = save(fingerprinted, "fingerprints").rows.where(F.col("game").isNotNull())
     groups = records.groupBy("game").agg(

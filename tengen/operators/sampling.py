@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tengen.functions import paths
 from tengen.functions.totals import COLOURS
 from tengen.operators.statistics import measured
+from tengen.sources.scratch import save
 
 # The default fraction, and the default seeds of the offline job and of the live jobs.
 DEFAULT_FRACTION = 0.01
@@ -29,18 +30,21 @@ def _sample_key(name: str, seed: int) -> Column:
     return F.md5(F.concat(F.lit(f"{seed}:"), name))
 
 
-def exact_sample(names: DataFrame, group: str, name: str, fraction: float, seed: int) -> DataFrame:
+def exact_sample(rows: DataFrame, group: str, name: str, fraction: float, seed: int, unique: bool = False) -> DataFrame:
     """The first ``floor(fraction * n)`` of each group's ``n`` distinct names, with their ``sample_rank``.
 
     No group is sorted whole. Names are counted by the first digits of their key, which tells where each such
-    bucket starts, and are ranked only within the buckets that start before the cut.
+    bucket starts, and are ranked only within the buckets that start before the cut. If the names are known to be
+    ``unique``, only those in these buckets are ever shuffled.
     """
     check_fraction(fraction)
-    keyed = names.withColumn("sample_key", _sample_key(name, seed))
-    keyed = keyed.withColumn("bucket", F.substring("sample_key", 1, _BUCKET_DIGITS))
+    key = _sample_key(name, seed)
+    bucket = F.substring(key, 1, _BUCKET_DIGITS).alias("bucket")
+    names = rows.select(group, name)
     whole_group = Window.partitionBy(group)
     buckets = (
-        keyed.groupBy(group, "bucket")
+        (names if unique else names.distinct())
+        .groupBy(group, bucket)
         .count()
         .select(
             group,
@@ -50,9 +54,11 @@ def exact_sample(names: DataFrame, group: str, name: str, fraction: float, seed:
         )
         .where(F.col("n_before") < F.col("quota"))
     )
-    within_bucket = F.row_number().over(Window.partitionBy("bucket", group).orderBy("sample_key", name))
+    within_bucket = F.row_number().over(Window.partitionBy("bucket", group).orderBy(key, name))
     return (
-        keyed.join(buckets, ["bucket", group])
+        names.select("*", bucket)
+        .join(save(buckets, "sample-buckets").rows, ["bucket", group])
+        .distinct()
         .withColumn("sample_rank", F.col("n_before") + within_bucket)
         .where(F.col("sample_rank") <= F.col("quota"))
         .select(group, name, "sample_rank")
@@ -61,8 +67,8 @@ def exact_sample(names: DataFrame, group: str, name: str, fraction: float, seed:
 
 def sample_games(games: DataFrame, fraction: float = DEFAULT_FRACTION, seed: int = OFFLINE_SEED) -> DataFrame:
     """An exact-size sample of each dataset's distinct file names."""
-    names = games.where(F.col("dataset").isNotNull() & F.col("file_name").isNotNull()).select("dataset", "file_name")
-    return exact_sample(names.distinct(), "dataset", "file_name", fraction, seed)
+    named = games.where(F.col("dataset").isNotNull() & F.col("file_name").isNotNull())
+    return exact_sample(named, "dataset", "file_name", fraction, seed)
 
 
 def sample_corpus_files(files: DataFrame, fraction: float, seed: int) -> DataFrame:
@@ -77,7 +83,7 @@ def sample_corpus_files(files: DataFrame, fraction: float, seed: int) -> DataFra
     if fraction == 1:
         return files
     place = F.concat(_sample_key("path", seed), path)
-    sample = exact_sample(files.select(paths.corpus(path).alias("corpus"), "path"), "corpus", "path", fraction, seed)
+    sample = exact_sample(files.withColumn("corpus", paths.corpus(path)), "corpus", "path", fraction, seed, unique=True)
     cuts = sample.agg(*(F.max(F.when(F.col("corpus") == name, place)).alias(name) for name in paths.CORPORA)).first()
     cut = F.coalesce(*(F.when(paths.corpus(path) == name, cuts[name] or "") for name in paths.CORPORA))
     return files.where(place <= cut)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tengen.functions.board import FULL_SIZE, LINES
-from tengen.functions.sgf import MOVE_END, move_text
+from tengen.functions.sgf import SEPARATOR, move_text
 from tengen.operators.parsing import readable_records
 from tengen.session import send_with_tasks
 from tengen.sources.scratch import save
@@ -25,11 +25,11 @@ send_with_tasks(__name__)
 
 def _sequences(move_texts: pd.Series) -> np.ndarray:
     """Every three consecutive stones of the given games, as the integer that their six letters spell."""
-    text = MOVE_END.join(["", *move_texts])
+    text = "".join(move_texts)
     letters = np.frombuffer(text.encode("utf-16-le"), "<u2")
-    ends = np.flatnonzero(letters == ord(MOVE_END))
+    ends = np.flatnonzero(letters == ord(SEPARATOR))
     columns, rows = letters[ends[1:] - 2], letters[ends[1:] - 1]
-    is_stone = np.diff(ends) == len(f"Bpd{MOVE_END}")
+    is_stone = np.diff(ends) == len(f"Bpd{SEPARATOR}")
     for line in (columns, rows):
         is_stone &= (line >= ord(LINES[0])) & (line < ord(LINES[0]) + FULL_SIZE)
     points = columns.astype(np.int64) | rows.astype(np.int64) << 8

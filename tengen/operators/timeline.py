@@ -5,10 +5,10 @@ about equal size instead, wherever the keys fall. A window runs within each bloc
 earlier blocks is carried in from a small table.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tengen.sources.scratch import save
@@ -21,13 +21,18 @@ class Timeline:
     key: str
     order: tuple[str, ...]
 
-    def split(self, rows: DataFrame) -> DataFrame:
+    def split(self, rows: DataFrame, condense: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """Add the column ``block``, which never falls along a key's history.
 
         Spark picks range bounds from a sample. The result is saved, so that every later use sees the same blocks.
+        ``condense`` may merge neighbouring rows of a block before that.
         """
-        ranged = rows.repartitionByRange(self.key, *self.order)
-        return save(ranged.withColumn("block", F.spark_partition_id()), "timeline").rows
+        blocks = rows.repartitionByRange(self.key, *self.order).withColumn("block", F.spark_partition_id())
+        return save(condense(blocks) if condense else blocks, "timeline").rows
+
+    def within_block(self) -> WindowSpec:
+        """The window over one key's rows in one block, in order."""
+        return Window.partitionBy(self.key, "block").orderBy(*self.order)
 
     def with_prior(
         self, blocks: DataFrame, sums: Mapping[str, Column] | None = None, maxima: Mapping[str, Column] | None = None
@@ -49,9 +54,7 @@ class Timeline:
             .where("continues")
         )
 
-        earlier_rows = (
-            Window.partitionBy(self.key, "block").orderBy(*self.order).rowsBetween(Window.unboundedPreceding, -1)
-        )
+        earlier_rows = self.within_block().rowsBetween(Window.unboundedPreceding, -1)
         priors = []
         for name, (combine, value) in measures.items():
             within, before = combine(value).over(earlier_rows), F.col(f"carried_{name}")

@@ -19,10 +19,10 @@ send_with_tasks(__name__)
 
 _TREES = "array<struct<main_line: string, total_moves: int, n_lines: int, longest_line: int>>"
 
-_UNBRANCHED = rf"[^\[()]*+(?:{sgf.VALUE}[^\[()]*+)*+"
+_UNBRANCHED = f"(?:{sgf.step_past('()')})*+"
 _GAME_START = re.compile(sgf.GAME_START)
 _UP_TO_PARENTHESIS = re.compile(rf"(?s)({_UNBRANCHED})([()])")
-_MOVE_OR_END = re.compile(rf"(?s){sgf.up_to_property('[BW]')}(?:([BW]){sgf.SPACE}{sgf.VALUE}|\Z)")
+_VALUE_WITH_COLOUR = re.compile(rf"(?s)(?:(?<![A-Za-z])([BW]){sgf.SPACE})?{sgf.VALUE}")
 
 
 def _closed_games(text: str) -> Iterator[tuple[str, int, int, int]]:
@@ -35,7 +35,7 @@ def _closed_games(text: str) -> Iterator[tuple[str, int, int, int]]:
             if stretch is None:
                 return
             position = stretch.end()
-            n_moves = sum(map(bool, _MOVE_OR_END.findall(stretch[1])))
+            n_moves = sum(map(bool, _VALUE_WITH_COLOUR.findall(stretch[1])))
             total_moves += n_moves
             moves_so_far[-1] += n_moves
             if stretch[2] == "(":

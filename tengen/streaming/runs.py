@@ -9,6 +9,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 import uuid
 from collections.abc import Callable
@@ -24,6 +25,7 @@ from tengen.sources.store import Commit, Store
 from tengen.streaming.feeds import Feed
 
 _RUN_NAME = re.compile(r"run-(\d+)")
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # Seconds from the epoch to a time long after the year 9999.
 _END_OF_TIME = 10**12
@@ -88,16 +90,21 @@ class StreamRun:
             # A new name each time: after a restart, Spark closes windows only once it sees new input.
             (self.folder / "ended" / ended).add_file(uuid.uuid4().hex, "end")
 
-    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        defaults = _STATE_DEFAULTS | {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
-        unset = {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
+    def _start(self, writer: DataStreamWriter, small_state: bool) -> StreamingQuery:
+        conf, cores = self.spark.conf, self.spark.sparkContext.defaultParallelism
+        chosen = {key: conf.get(key, None) or value for key, value in _STATE_DEFAULTS.items()}
+        # Each partition commits a state store in every batch, and Spark never merges them for a stream.
+        chosen[_PARTITIONS] = str(math.ceil(cores / 4)) if small_state else conf.get(_PARTITIONS, None) or str(cores)
         writer = writer.option("checkpointLocation", (self.folder / "checkpoint").path)
-        with settings(self.spark, unset | _CLOCK_SETTINGS):
+        with settings(self.spark, chosen | _CLOCK_SETTINGS):
             return writer.trigger(processingTime=f"{self._trigger_seconds} seconds").start()
 
-    def start_table(self, rows: DataFrame) -> LiveJob:
-        """Append a stream's rows to a Parquet table, each exactly once."""
-        query = self._start(rows.writeStream.format("parquet").option("path", self.results_dir))
+    def start_table(self, rows: DataFrame, small_state: bool = False) -> LiveJob:
+        """Append a stream's rows to a Parquet table, each exactly once.
+
+        ``small_state`` says that state is kept by dataset and hour, not by game or player, and needs few partitions.
+        """
+        query = self._start(rows.writeStream.format("parquet").option("path", self.results_dir), small_state)
         return LiveJob(self, query, lambda: self.spark.read.schema(rows.schema.toDDL()).parquet(self.results_dir))
 
     def start_commits(
@@ -107,6 +114,7 @@ class StreamRun:
         results: Callable[[], DataFrame],
         announce: Callable[[Commit], None] | None = None,
         output_mode: str = "append",
+        small_state: bool = False,
     ) -> LiveJob:
         """Have ``write`` turn each micro-batch with rows into one commit, which ``announce`` may then print.
 
@@ -124,7 +132,8 @@ class StreamRun:
             if announce:
                 announce(commit)
 
-        return LiveJob(self, self._start(rows.writeStream.outputMode(output_mode).foreachBatch(handle)), results)
+        query = self._start(rows.writeStream.outputMode(output_mode).foreachBatch(handle), small_state)
+        return LiveJob(self, query, results)
 
 
 @dataclass(frozen=True)
