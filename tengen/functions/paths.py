@@ -39,6 +39,12 @@ def is_corpus_game(path: Column) -> Column:
     return is_record(path) & (amateur | professional)
 
 
+def folders_above(path: Column) -> Column:
+    """The folders that hold a file, other than the top one: ``a/b`` and ``a/b/c`` for ``a/b/c/d.sgf``."""
+    prefixes = F.transform(F.split(path, "/"), lambda _, i: F.call_function("substring_index", path, F.lit("/"), i + 1))
+    return F.filter(prefixes, lambda prefix, i: (i > 0) & (prefix != path))
+
+
 def base_name(archive_name: Column) -> Column:
     """An archive's name without its last dot and what follows."""
     return F.regexp_replace(archive_name, r"\.[^.]*+\z", "")

@@ -80,8 +80,8 @@ def collect_archives(pages: DataFrame, log: DataFrame, downloads: DataFrame, dat
         .when(F.col("sound"), "unpacked")
         .otherwise("damaged")
     )
-    report = linked.join(opened, "archive_name", "left").select("archive_name", status.alias("status"), "n_files", "n_bytes")
-    return report.fillna(0)
+    report = linked.join(opened, "archive_name", "left").fillna(0)
+    return report.select("archive_name", status.alias("status"), "n_files", "n_bytes")
 
 
 def ingest_archives(archives: DataFrame, log: DataFrame, output_dir: str) -> DataFrame:

@@ -12,7 +12,11 @@ from tengen.sources.store import Store
 
 
 def analyse_offline(
-    files: DataFrame, output_dir: str, fraction: float = DEFAULT_FRACTION, seed: int = OFFLINE_SEED, strict: bool = False
+    files: DataFrame,
+    output_dir: str,
+    fraction: float = DEFAULT_FRACTION,
+    seed: int = OFFLINE_SEED,
+    strict: bool = False,
 ) -> DataFrame:
     """Save, print and return each dataset's length statistics and win shares, from a sample of each corpus.
 

@@ -64,7 +64,11 @@ def start_analysis(feed: Feed, run: StreamRun, delay_seconds: int = DEFAULT_DELA
 
 
 def start_comparison(
-    feed: Feed, run: StreamRun, baseline_lines: DataFrame, delay_seconds: int = DEFAULT_DELAY_SECONDS, strict: bool = False
+    feed: Feed,
+    run: StreamRun,
+    baseline_lines: DataFrame,
+    delay_seconds: int = DEFAULT_DELAY_SECONDS,
+    strict: bool = False,
 ) -> LiveJob:
     """Print each hourly figure beside its baseline, and add the pair to ``comparisons``.
 
@@ -106,7 +110,11 @@ def start_prediction(feed: Feed, run: StreamRun, delay_seconds: int = DEFAULT_DE
 
 
 def start_drift_alerts(
-    feed: Feed, run: StreamRun, baseline_lines: DataFrame, min_hours: int = 3, delay_seconds: int = DEFAULT_DELAY_SECONDS
+    feed: Feed,
+    run: StreamRun,
+    baseline_lines: DataFrame,
+    min_hours: int = 3,
+    delay_seconds: int = DEFAULT_DELAY_SECONDS,
 ) -> LiveJob:
     """Add to ``alerts`` each hour by which a dataset's mean length has been off its baseline for ``min_hours``."""
     entries = run.pinned("baselines", lambda: entries_in_use(load_baselines(baseline_lines, kinds=["length"])))

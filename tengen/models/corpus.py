@@ -17,7 +17,7 @@ _FAR = 6
 
 
 def _traits(stones: Column) -> Column:
-    """Codes for what a game shows: who starts, its exact first moves, how high it plays, and how far each reply lands."""
+    """Codes for who starts a game, its exact first moves, how high it is played and how far each reply lands."""
 
     def book(stone: Column, index: Column) -> Column:
         return F.hash(F.lit("book"), index, stone)

@@ -36,7 +36,8 @@ def _clipped(value: Column, limit: float) -> Column:
 
 
 def _with_features(games: DataFrame, target: Column, test_from: datetime) -> DataFrame:
-    advantage = rank_level(F.col("black_rank")) - rank_level(F.col("white_rank")) + F.zeroifnull("handicap").cast("long")
+    rank_gap = rank_level(F.col("black_rank")) - rank_level(F.col("white_rank"))
+    advantage = rank_gap + F.zeroifnull("handicap").cast("long")
     return games.select(
         "file_name",
         "dataset",
@@ -90,9 +91,9 @@ def predict_winners(deliveries: DataFrame, test_from: datetime) -> DataFrame:
     games = latest_versions(deliveries, *_KNOWN_BEFORE, "winner", "event_time")
     decided = games.where(F.col("event_time").isNotNull() & F.col("winner").isin(*COLOURS))
     factors = [
-        _Factor({"advantage": 1}, 2),
-        _Factor({"even_komi": 1}, 50),
-        _Factor({"black_player": 1, "white_player": -1}, 8),
+        _Factor({"advantage": 1}, shrinkage=2),
+        _Factor({"even_komi": 1}, shrinkage=50),
+        _Factor({"black_player": 1, "white_player": -1}, shrinkage=8),
     ]
     scored = _fit_and_score(
         _with_features(decided, F.col("winner") == "black", test_from),
@@ -108,7 +109,11 @@ def predict_lengths(deliveries: DataFrame, test_from: datetime) -> DataFrame:
     """Learn from the games before ``test_from``; give each later one its true and its predicted length."""
     games = latest_versions(deliveries, *_KNOWN_BEFORE, "game_length", "event_time")
     usable = games.where(F.col("dataset").isNotNull() & F.col("event_time").isNotNull() & (F.col("game_length") >= 0))
-    factors = [_Factor({"dataset": 1}, 1), _Factor({"advantage": 1}, 5), _Factor({"black_player": 1, "white_player": 1}, 40)]
+    factors = [
+        _Factor({"dataset": 1}, shrinkage=1),
+        _Factor({"advantage": 1}, shrinkage=5),
+        _Factor({"black_player": 1, "white_player": 1}, shrinkage=40),
+    ]
     scored = _fit_and_score(
         _with_features(usable, F.col("game_length"), test_from),
         factors,

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tengen.functions import paths
 from tengen.functions.links import download_links, linked_name
+from tengen.operators.joins import Lookup
 from tengen.sources import zips
 from tengen.sources.scratch import save
 
@@ -50,26 +51,22 @@ def audit_extraction(archives: DataFrame, log: DataFrame, files: DataFrame) -> D
     entries = save(zips.unpack(logged).select("archive_name", "kind", "path", *_digest("archive")), "entries").rows
     members = entries.where(F.col("kind") == zips.MEMBER).drop("kind")
 
-    # One archive may hold a large part of the tree, so each folder is joined in several slices.
-    n_slices = 64
-    folders = entries.where(F.col("kind") == zips.SOUND).select(
-        "archive_name",
-        paths.archive_folder(F.col("archive_name")).alias("folder"),
-        F.explode(F.sequence(F.lit(0), F.lit(n_slices - 1))).alias("slice"),
-    )
-    tree = files.where(F.col("path").like(f"{paths.AMATEUR_CORPUS}/%/%")).select(
-        "path",
-        F.substring_index("path", "/", 2).alias("folder"),
-        F.pmod(F.hash("path"), F.lit(n_slices)).alias("slice"),
-        *_digest("file"),
+    sound = entries.where(F.col("kind") == zips.SOUND)
+    folders = save(sound.select("archive_name", paths.archive_folder(F.col("archive_name")).alias("folder")), "folders")
+    tree = (
+        files.where(F.col("path").startswith(f"{paths.AMATEUR_CORPUS}/"))
+        .select("path", *_digest("file"))
+        .withColumn("folder", F.explode(paths.folders_above(F.col("path"))))
     )
+    owned = Lookup(tree, "folder").fetch(tree, "folder", folders, "folder", archive_name="archive_name")
+
     problem = (
         F.when(F.col("folder").isNull(), "missing")
         .when(F.col("archive_hash").isNull(), "extra")
         .when(~F.col("archive_hash").eqNullSafe(F.col("file_hash")), "different")
     )
     return (
-        members.join(tree.join(folders, ["folder", "slice"]), ["archive_name", "path"], "full")
+        members.join(owned.where(F.col("archive_name").isNotNull()), ["archive_name", "path"], "full")
         .select("archive_name", "path", problem.alias("problem"), "archive_bytes", "file_bytes")
         .where(F.col("problem").isNotNull())
     )

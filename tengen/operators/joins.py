@@ -16,7 +16,7 @@ def _broadcast_limit(spark: SparkSession) -> int:
 
 
 class Lookup:
-    """Fetches columns from saved tables that have one row for each key.
+    """Fetches columns from saved tables that have one row, or a few, for each key.
 
     A table within the session's broadcast limit is broadcast. A larger one is joined by shuffle, with the rows of
     the most frequent keys dealt out over many tasks and the table's rows for those keys copied to each of them.

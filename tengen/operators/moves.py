@@ -78,7 +78,7 @@ def opening_tree(files: DataFrame, max_depth: int = 10, min_games: int = 5) -> D
     depth = F.explode(F.sequence(F.lit(1), F.lit(max_depth))).alias("depth")
     return (
         even_games.select("game_length", "winner", sgf.first_moves(main_line, max_depth).alias("moves"))
-        .select("game_length", "winner", board.smallest_orientation(_alternating_stones(F.col("moves"))).alias("points"))
+        .withColumn("points", board.smallest_orientation(_alternating_stones(F.col("moves"))))
         .select("*", depth)
         .where(2 * F.col("depth") <= F.length(points))
         .groupBy(F.left(points, 2 * F.col("depth")).alias("opening"), "depth")

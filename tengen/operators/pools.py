@@ -1,29 +1,26 @@
-"""The graph of who played whom: its pools, and chains of wins through it.
+"""Pools of players who are linked by games.
 
-Both are iterative. Every pass is saved to the shared folder, so a lost executor costs only the pass under way.
+Every pass is saved to the shared folder, so a lost executor costs only the pass under way.
 """
 
 from collections.abc import Iterator
-from itertools import count, islice
+from itertools import islice
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tengen.operators.joins import Lookup
-from tengen.operators.players import decided_contests, with_pair
+from tengen.operators.players import with_pair
 from tengen.session import send_with_tasks
-from tengen.sources.scratch import Saved, read_together, save
+from tengen.sources.scratch import Saved, save
 
 send_with_tasks(__name__)
 
 # Arrow batches that a task merges at a time, which bounds its memory to about two million links.
 _BATCHES_PER_MERGE = 200
 
-# Levels of a search after which the players reached so far are merged into one table.
-_LEVELS_PER_MERGE = 16
-
 
 def _smallest_linked(first: np.ndarray, second: np.ndarray, n_nodes: int) -> np.ndarray:
     """For nodes numbered from 0, the smallest node that the given links join each one to."""
@@ -37,26 +34,28 @@ def _smallest_linked(first: np.ndarray, second: np.ndarray, n_nodes: int) -> np.
     return root
 
 
-def _local_leaders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each node in a task's links, the node of lowest priority number that those links join it to."""
     while chunk := list(islice(batches, _BATCHES_PER_MERGE)):
-        links = pd.concat(chunk)
-        ends, nodes = pd.factorize(np.concatenate([links["a"], links["b"]]))
-        priority = np.empty(len(nodes), np.int64)
-        priority[ends] = np.concatenate([links["priority_a"], links["priority_b"]])
+        ends = pa.concat_arrays([links[end] for end in "ab" for links in chunk]).dictionary_encode()
+        priority = np.empty(len(ends.dictionary), np.int64)
+        priority[ends.indices] = np.concatenate([links[f"priority_{end}"] for end in "ab" for links in chunk])
         order = np.argsort(priority)
-        nodes, ends = nodes[order], np.argsort(order)[ends]
-        yield pd.DataFrame({"node": nodes, "leader": nodes[_smallest_linked(*np.split(ends, 2), len(nodes))]})
+        nodes, numbers = ends.dictionary.take(order), np.argsort(order)[ends.indices]
+        leaders = _smallest_linked(*np.split(numbers, 2), len(nodes))
+        yield pa.record_batch({"node": nodes, "leader": nodes.take(leaders)})
 
 
 def _merge_pass(links: DataFrame, seed: int) -> Saved:
     """Rows ``(node, leader, rivals)``: one leader for each node, and the others that some task gave it."""
     priorities = {f"priority_{end}": F.xxhash64(end, F.lit(seed)) for end in "ab"}
+    # The sort makes a retried task merge the same links together as its first attempt did.
     proposals = (
         links.withColumns(priorities)
         .withColumn("follower", F.greatest(*priorities))
         .hint("rebalance", "follower")
-        .mapInPandas(_local_leaders, "node string, leader string")
+        .sortWithinPartitions("follower", *priorities)
+        .mapInArrow(_local_leaders, "node string, leader string")
     )
     # A node is proposed one leader by each merge in each task, however many links it has.
     leaders = proposals.groupBy("node").agg(F.collect_set("leader").alias("leaders"))
@@ -66,15 +65,15 @@ def _merge_pass(links: DataFrame, seed: int) -> Saved:
     return save(chosen.select("node", "leader", rivals), "leaders", n_rivals=F.sum(F.size("rivals")))
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """Rows ``(node, leader)`` for links ``(a, b)``, where exactly the nodes of one component share a leader.
+def connected_components(links: DataFrame) -> Saved:
+    """Rows ``(node, leader)`` for two columns of links. Exactly the nodes of one component share a leader.
 
     Each task merges the nodes that its own links join. Leaders that tasks disagree on are linked in turn, which
     gives a smaller graph to repeat on. With leaders chosen by a new hash each time, a constant part of the nodes
     is expected to go in every pass, so even a long chain takes logarithmically many (Bögeholz, Brand and Todor,
     "In-database connected component analysis", 2020). Rebalancing splits the links of a very busy node.
     """
-    passes = [_merge_pass(links, seed=0)]
+    passes = [_merge_pass(links.toDF("a", "b"), seed=0)]
     while passes[-1].measured["n_rivals"]:
         disputes = passes[-1].rows.select(F.col("leader").alias("a"), F.explode("rivals").alias("b")).distinct()
         passes.append(_merge_pass(disputes, seed=len(passes)))
@@ -83,43 +82,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     for earlier in reversed(passes):
         followed = Lookup(earlier.rows, "leader").fetch(earlier.rows, "leader", resolved, "node", last="leader")
         resolved = save(followed.select("node", F.coalesce("last", "leader").alias("leader")), "components")
-    return resolved.rows.select("node", "leader")
+    return resolved
 
 
 def player_pools(deliveries: DataFrame) -> DataFrame:
     """Each linked player's pool, named after its first player, and the pool's size. Every delivery links."""
     pairs = with_pair(deliveries.where(F.col("black_player") != F.col("white_player")))
-    members = connected_components(pairs.select(F.col("player_a").alias("a"), F.col("player_b").alias("b")).distinct())
+    members = connected_components(pairs.select("player_a", "player_b").distinct()).rows
     pools = save(members.groupBy("leader").agg(F.min("node").alias("name"), F.count("*").alias("size")), "pools")
     named = Lookup(members, "leader").fetch(members, "leader", pools, "leader", pool="name", pool_size="size")
     return named.select(F.col("node").alias("player"), "pool", "pool_size")
-
-
-def win_chains(deliveries: DataFrame) -> DataFrame:
-    """Each player's distance, in wins, from the most active player, and the first beaten player on the way.
-
-    This is a breadth-first search with one pass for each level, until a level is empty. Unreached players have nulls.
-    """
-    games = with_pair(decided_contests(deliveries))
-    loser = F.when(F.col("victor") == F.col("player_a"), F.col("player_b")).otherwise(F.col("player_a"))
-    wins = save(games.groupBy(F.col("victor").alias("player"), loser.alias("beaten")).count(), "wins").rows
-    activity = wins.select(F.explode(F.array("player", "beaten")).alias("player"), "count")
-    players = save(activity.groupBy("player").agg(F.sum("count").alias("n_games")), "players").rows
-
-    anchor = players.orderBy(F.desc("n_games"), "player").limit(1)
-    level = save(anchor.select("player", F.lit(0).alias("distance"), F.lit(None).cast("string").alias("via")), "level")
-    reached, lookup = [level], Lookup(wins, "beaten")
-    for distance in count(1):
-        candidates = (
-            lookup.fetch(wins, "beaten", level, "player", distance="distance")
-            .where(F.col("distance").isNotNull())
-            .groupBy("player")
-            .agg(F.min(F.col("distance") + 1).alias("distance"), F.min("beaten").alias("via"))
-        )
-        level = save(candidates.join(read_together(reached), "player", "left_anti"), "level", size=F.count("*"))
-        if not level.measured["size"]:
-            break
-        reached.append(level)
-        if distance % _LEVELS_PER_MERGE == 0:
-            reached = [save(read_together(reached), "reached")]
-    return players.join(read_together(reached), "player", "left").select("player", "distance", "via")

@@ -42,16 +42,13 @@ class Timeline:
         measures |= {name: (F.max, value) for name, value in (maxima or {}).items()}
 
         earlier_blocks = Window.partitionBy(self.key).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+        carries = {f"carried_{name}": combine(name).over(earlier_blocks) for name, (combine, _) in measures.items()}
         carried = (
             blocks.groupBy("block", self.key)
             .agg(*(combine(value).alias(name) for name, (combine, value) in measures.items()))
-            .select(
-                "block",
-                self.key,
-                (F.count("*").over(earlier_blocks) > 0).alias("continues"),
-                *(combine(name).over(earlier_blocks).alias(f"carried_{name}") for name, (combine, _) in measures.items()),
-            )
+            .withColumns(carries | {"continues": F.count("*").over(earlier_blocks) > 0})
             .where("continues")
+            .select("block", self.key, *carries)
         )
 
         earlier_rows = self.within_block().rowsBetween(Window.unboundedPreceding, -1)

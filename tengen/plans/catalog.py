@@ -19,7 +19,19 @@ from tengen.plans import (
     streams,
 )
 
-_MODULES = (main_jobs, ingestion, archives, statistics, baselines, hourly, feed_health, records, players, streams, learning)
+_MODULES = (
+    main_jobs,
+    ingestion,
+    archives,
+    statistics,
+    baselines,
+    hourly,
+    feed_health,
+    records,
+    players,
+    streams,
+    learning,
+)
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: member

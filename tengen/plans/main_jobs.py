@@ -37,7 +37,8 @@ def offline_analysis_sampled(
 
 _SAMPLED_GAMES = f"""(
     FROM {sql.CORPUS_GAMES} JOIN (
-        SELECT path, "percent" FROM (SELECT path, unnest([1, 10]) AS "percent" FROM sgf_files WHERE {sql.IS_CORPUS_GAME})
+        SELECT path, "percent"
+        FROM (SELECT path, unnest([1, 10]) AS "percent" FROM sgf_files WHERE {sql.IS_CORPUS_GAME})
         WINDOW corpus AS (PARTITION BY "percent", split_part(path, '/', 1))
         QUALIFY row_number() OVER (corpus ORDER BY md5('42:' || path), path) <= count(*) OVER corpus * "percent" // 100
     ) USING (path))"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tengen.models import ratings
-from tengen.operators import graph, players
+from tengen.operators import players, pools, win_chains
 from tengen.plans import sql_parts as sql
 from tengen.sources.tables import read_games
 
@@ -62,7 +62,8 @@ def player_running_form(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PLAYER_RUNNING_FORM_SQL = f"""
-SELECT file_name, colour, player, count(*) OVER w AS prior_games, avg((outcome = colour)::INT) OVER w AS prior_win_share,
+SELECT file_name, colour, player, count(*) OVER w AS prior_games,
+       avg((outcome = colour)::INT) OVER w AS prior_win_share,
        (sum(game_length) OVER w // nullif(prior_games, 0))::BIGINT AS prior_length_mean
 FROM {_SIDES} WHERE event_time IS NOT NULL AND game_length IS NOT NULL
 WINDOW w AS (PARTITION BY player ORDER BY event_time, file_name ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
@@ -102,9 +103,9 @@ def player_daily_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_pools(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the groups of players linked by games, within which strengths can be compared."""
-    return graph.player_pools(read_games(spark, data_dir))
+    return pools.player_pools(read_games(spark, data_dir))
 
 
 def win_chain_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each player's shortest chain of wins to the most active player."""
-    return graph.win_chains(read_games(spark, data_dir))
+    return win_chains.win_chains(read_games(spark, data_dir))

@@ -54,7 +54,8 @@ def forecasts(games: str) -> str:
         for name in ("black", "white", "none")
     )
     return f"""(
-    SELECT dataset, window_start, window_start + INTERVAL 1 HOUR AS forecast_for, length_sum // n_games AS observed_mean,
+    SELECT dataset, window_start, window_start + INTERVAL 1 HOUR AS forecast_for,
+           length_sum // n_games AS observed_mean,
            (sum(length_sum) OVER w // sum(n_games) OVER w)::BIGINT AS predicted_mean, {shares}
     FROM (SELECT dataset, window_start, {TOTALS} FROM {games} GROUP BY ALL)
     WINDOW w AS (PARTITION BY dataset ORDER BY window_start))"""
@@ -73,7 +74,8 @@ PARSED_LINES = r"""(
            if(kind = 'length', try_cast(fields[3] AS BIGINT), NULL) AS value,
            if(kind = 'winner', try_cast(fields[3] AS FLOAT), NULL) AS share,
            line_no = max(line_no) OVER (PARTITION BY kind, fields[1], fields[2]) AS is_last
-    FROM (SELECT *, if(regexp_full_match(text, '\([^,]+,[^,]+,' || number || '\)'), split(text[2:-2], ','), NULL) AS fields
+    FROM (SELECT *, if(regexp_full_match(text, '\([^,]+,[^,]+,' || number || '\)'),
+                       split(text[2:-2], ','), NULL) AS fields
           FROM (SELECT *, trim(line, ' ') AS text,
                        CASE kind WHEN 'length' THEN '[+-]?\d{1,18}'
                                  WHEN 'winner' THEN '[+-]?\d+(\.\d+)?([eE][+-]?\d+)?' END AS number
@@ -88,7 +90,8 @@ IS_CORPUS_GAME = """(path LIKE '%.sgf' AND (path LIKE 'KGS/%' AND contains(path,
 
 # DuckDB spells unprintable bytes as \xHH. Here each is one character again, with '§' for a backslash.
 _BYTE_TEXT = r"""regexp_replace(
-    replace(replace(replace(replace(content::VARCHAR, '\x5C', '§'), '\x09', chr(9)), '\x0A', chr(10)), '\x0D', chr(13)),
+    replace(replace(replace(replace(content::VARCHAR, '\x5C', '§'), '\x09', chr(9)),
+                    '\x0A', chr(10)), '\x0D', chr(13)),
     '\\x..', '¤', 'g')"""
 
 _VALUE = r"\[(?:[^\]§]|§.)*\]"

@@ -56,19 +56,22 @@ def write_baselines(commit: Commit, stats: DataFrame) -> DataFrame:
 
 
 def read_baseline_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """Rows ``(kind, line_no, line)`` from a text file, or a folder of parts, for each kind in ``paths``."""
+    """Rows ``(kind, line_no, line)`` from a text file, or a folder of parts, for each kind in ``paths``.
+
+    A baseline has a few lines for each dataset, and is read whole to number them. An empty one is a blank line.
+    """
     files = []
     for kind, path in paths.items():
         if not Location(spark, path).exists():
             raise FileNotFoundError(f"The {kind} baseline is missing: {path}")
-        text = spark.read.text(path, wholetext=True)
-        files.append(text.select(F.lit(kind).alias("kind"), "_metadata.file_path", "value"))
-    lines = F.split(F.regexp_replace("value", r"(?:\r\n|\r|\n)\z", ""), r"\r\n|\r|\n")
-    in_file_order = Window.partitionBy("kind").orderBy("file_path", "position")
+        parts = spark.read.text(path, wholetext=True).select(F.struct("_metadata.file_path", "value").alias("part"))
+        text = F.array_join(F.sort_array(F.collect_list("part"))["value"], "")
+        files.append(parts.coalesce(1).agg(F.lit(kind).alias("kind"), text.alias("text")))
+    lines = F.split(F.regexp_replace("text", r"(?:\r\n|\r|\n)\z", ""), r"\r\n|\r|\n")
     return (
-        reduce(DataFrame.unionByName, files)
-        .select("kind", "file_path", F.posexplode(lines).alias("position", "line"))
-        .select("kind", F.row_number().over(in_file_order).alias("line_no"), "line")
+        reduce(DataFrame.union, files)
+        .select("kind", F.posexplode(lines).alias("index", "line"))
+        .select("kind", (F.col("index") + 1).alias("line_no"), "line")
     )
 
 
@@ -82,7 +85,8 @@ def _typed(lines: DataFrame) -> DataFrame:
     """Add the trimmed ``text`` and, for well-formed lines, their fields."""
     kind, text = F.col("kind"), F.trim("line")
     matches = [
-        F.when(kind == name, text.rlike(rf"\A\([^,]++,[^,]++,{digits}\)\z")) for name, digits in _NUMBER_PATTERNS.items()
+        F.when(kind == name, text.rlike(rf"\A\([^,]++,[^,]++,{digits}\)\z"))
+        for name, digits in _NUMBER_PATTERNS.items()
     ]
     fields = F.when(F.coalesce(*matches), F.split(F.substring(text, 2, F.length(text) - 2), ","))
     return lines.withColumns(

@@ -41,5 +41,6 @@ def read_game_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     files = read_table(spark, data_dir, "sgf_files")
     cores = spark.sparkContext.defaultParallelism
-    is_small = Location(spark, table_path(data_dir, "sgf_files")).size_bytes() < cores * _ROW_GROUP_BYTES
+    table = Location(spark, table_path(data_dir, "sgf_files"))
+    is_small = table.size_bytes() < cores * _ROW_GROUP_BYTES and len(files.inputFiles()) < cores
     return files.repartition(cores, "path") if is_small else files

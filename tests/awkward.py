@@ -96,7 +96,7 @@ ODD_PATHS = [
     "notes.txt",
 ]
 
-_FRAGMENTS = ["(;", "(;", "(", ")", ")", ";", "[", "]", "\\", " ", "B", "W", "RE", "AB", "aa", "B[pd]", "W[tt]", "RE[w+3]"]
+_FRAGMENTS = r"(;|(;|(|)|)|;|[|]|\| |B|W|RE|AB|aa|B[pd]|W[tt]|RE[w+3]".split("|")
 
 
 def game_files() -> list[dict]:

@@ -23,8 +23,8 @@ def members_of(archive: dict) -> dict[str, bytes] | None:
             entries = {info.filename: opened.read(info) for info in opened.infolist()}
     except Exception:
         return None
-    safe = {name: data for name, data in entries.items() if "/" not in (name[0], name[-1]) and "/../" not in f"/{name}/"}
-    return {folder_of(archive) + name: data for name, data in safe.items()}
+    safe = [name for name in entries if "/" not in (name[0], name[-1]) and "/../" not in f"/{name}/"]
+    return {folder_of(archive) + name: entries[name] for name in safe}
 
 
 def folder_of(archive: dict) -> str:

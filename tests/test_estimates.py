@@ -114,5 +114,6 @@ def test_smoothed_forecasts(spark, data_dir):
             for value in series[1:]:
                 squares.append((value - level) ** 2)
                 level += (value - level) * percent / 100
-            expected.append((dataset, percent, len(series), statistics.fmean(squares) ** 0.5 if squares else None, level))
+            rmse = statistics.fmean(squares) ** 0.5 if squares else None
+            expected.append((dataset, percent, len(series), rmse, level))
     assert_same(hourly.smoothed_length_forecast(spark, data_dir), expected)

@@ -20,8 +20,8 @@ SPLIT = learning.TEST_FROM.replace(tzinfo=None)
 
 
 def split(games):
-    timed = [game for game in games if game["event_time"]]
-    return [game for game in timed if game["event_time"] < SPLIT], [game for game in timed if game["event_time"] >= SPLIT]
+    by_is_test = grouped((game for game in games if game["event_time"]), lambda game: game["event_time"] >= SPLIT)
+    return by_is_test[False], by_is_test[True]
 
 
 def decided(data_dir):
@@ -53,7 +53,8 @@ def test_length_model_beats_the_dataset_mean(spark, training_dir):
 
 
 def test_every_odd_test_game_gets_a_usable_prediction(spark, awkward_dir, as_if_large):
-    winners, lengths = (rows(query(spark, awkward_dir)) for query in (learning.learn_winner, learning.learn_game_length))
+    winners = rows(learning.learn_winner(spark, awkward_dir))
+    lengths = rows(learning.learn_game_length(spark, awkward_dir))
     assert_same([row[:2] for row in winners], [(game["file_name"], game["winner"]) for game in decided(awkward_dir)[1]])
     assert all(0 < p_black < 1 for *_, p_black in winners)
     test = measured(awkward_dir)[1]
@@ -65,11 +66,11 @@ def test_every_odd_test_game_gets_a_usable_prediction(spark, awkward_dir, as_if_
 def test_predictions_ignore_the_results_of_test_games(spark, predict):
     train, test = split(awkward.deliveries())
 
-    def predictions(result):
+    def predictions(**result):
         games = build.frame(spark, "games", train + [game | result for game in test])
         return [(name, predicted) for name, _, predicted in rows(predict(games, learning.TEST_FROM))]
 
-    assert_same(predictions({"winner": "black", "game_length": 1}), predictions({"winner": "white", "game_length": 900}))
+    assert_same(predictions(winner="black", game_length=1), predictions(winner="white", game_length=900))
 
 
 def test_volume_model_beats_last_weeks_mean(spark, training_dir):
@@ -89,10 +90,12 @@ def test_volume_forecasts_use_only_earlier_games(spark):
     games = [*awkward.deliveries(), build.delivery(dataset="long gone")]
     cut = SPLIT + timedelta(hours=2)
     burst = [build.delivery(event_time=cut, dataset=dataset) for dataset in ["KGS"] * 500 + ["newcomer"]]
-    calm, busy = (
-        {row[:2]: row[3] for row in rows(volume.forecast_volume(build.frame(spark, "games", table), learning.TEST_FROM))}
-        for table in (games, games + burst)
-    )
+
+    def forecasts(table):
+        result = volume.forecast_volume(build.frame(spark, "games", table), learning.TEST_FROM)
+        return {(dataset, hour): predicted for dataset, hour, _, predicted in rows(result)}
+
+    calm, busy = forecasts(games), forecasts(games + burst)
     assert calm.keys() == busy.keys()
     assert all(0 <= predicted < math.inf for predicted in calm.values())
     assert all(calm[dataset, hour] == pytest.approx(busy[dataset, hour]) for dataset, hour in calm if hour <= cut)
@@ -145,7 +148,8 @@ def test_lasting_shifts_are_found_and_passing_ones_are_not(spark):
 
 def test_regimes_cover_all_games(spark, data_dir):
     sizes = Counter(game["dataset"] for game in having(data_dir, "dataset", "game_length", "event_time"))
-    expected = [(name, measure, size) for name, size in sizes.items() for measure in ("length", "black", "white", "none")]
+    measures = ("length", "black", "white", "none")
+    expected = [(name, measure, size) for name, size in sizes.items() for measure in measures]
     assert_same(hourly.detect_regime_changes(spark, data_dir).groupBy("dataset", "measure").sum("n_games"), expected)
 
 

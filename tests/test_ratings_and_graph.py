@@ -6,8 +6,10 @@ from collections import Counter, defaultdict
 import pytest
 
 from tengen.models import ratings
-from tengen.operators import graph
+from tengen.operators import pools
+from tengen.operators.win_chains import win_chains
 from tengen.plans import players as plans
+from tengen.sources.tables import read_games
 from tests import build
 from tests.brute_force import decided_games, grouped, having
 from tests.compare import assert_same, rows
@@ -55,24 +57,25 @@ def test_daily_ratings(spark, data_dir):
 
 
 def test_player_pools(spark, data_dir):
-    pools = {}
+    linked = {}
     for game in having(data_dir, "black_player", "white_player"):
         black, white = game["black_player"], game["white_player"]
-        if black != white and white not in pools.get(black, ()):
-            small, large = sorted((pools.setdefault(player, {player}) for player in (black, white)), key=len)
+        if black != white and white not in linked.get(black, ()):
+            small, large = sorted((linked.setdefault(player, {player}) for player in (black, white)), key=len)
             large |= small
-            pools |= dict.fromkeys(small, large)
-    assert_same(plans.player_pools(spark, data_dir), [(player, min(pool), len(pool)) for player, pool in pools.items()])
+            linked |= dict.fromkeys(small, large)
+    expected = [(player, min(pool), len(pool)) for player, pool in linked.items()]
+    assert_same(plans.player_pools(spark, data_dir), expected)
 
 
 def test_long_chains_and_a_hub_become_pools_in_few_passes(spark, as_if_large, monkeypatch):
     ordered, shuffled, spokes = ([f"{pool} {number:04d}" for number in range(2000)] for pool in "abc")
     random.Random(3).shuffle(shuffled)
     links = [*zip(ordered, ordered[1:]), *zip(shuffled, shuffled[1:]), *((spokes[-1], spoke) for spoke in spokes)]
-    passes, merge_pass = [], graph._merge_pass
-    monkeypatch.setattr(graph, "_merge_pass", lambda links, seed: passes.append(seed) or merge_pass(links, seed))
+    passes, merge_pass = [], pools._merge_pass
+    monkeypatch.setattr(pools, "_merge_pass", lambda links, seed: passes.append(seed) or merge_pass(links, seed))
 
-    result = graph.player_pools(build.frame(spark, "games", [build.beats(*link) for link in links]))
+    result = pools.player_pools(build.frame(spark, "games", [build.beats(*link) for link in links]))
     assert_same(result, [(name, f"{name[0]} 0000", 2000) for name in ordered + shuffled + spokes])
     assert len(passes) < 20
 
@@ -91,11 +94,14 @@ def test_win_chains(spark, data_dir):
         level = {player: (distance, min(losers)) for player, losers in ways.items() if losers}
     expected = [(player, *reached.get(player, (None, None))) for player in activity]
     assert_same(plans.win_chain_distance(spark, data_dir), expected)
+    assert_same(win_chains(read_games(spark, data_dir), levels_per_split=2, max_branch_wins=300), expected)
 
 
-def test_a_long_chain_of_wins_is_followed_to_its_end(spark):
-    names = [f"p{number:03d}" for number in range(20)]
+@pytest.mark.parametrize("length, max_branch_wins", [(3000, 5000), (6, 1)])
+def test_a_chain_of_wins_is_followed_to_its_end(spark, length, max_branch_wins):
+    names = [f"p{number:04d}" for number in range(length)]
     games = [build.beats(later, earlier) for earlier, later in zip(names, names[1:])]
     games += [build.beats(names[0], "victim") for _ in range(3)]
     expected = [(name, number, names[number - 1] if number else None) for number, name in enumerate(names)]
-    assert_same(graph.win_chains(build.frame(spark, "games", games)), [*expected, ("victim", None, None)])
+    result = win_chains(build.frame(spark, "games", games), levels_per_split=4, max_branch_wins=max_branch_wins)
+    assert_same(result, [*expected, ("victim", None, None)])

@@ -13,7 +13,7 @@ from tengen.operators.sequences import frequent_sequences
 from tengen.plans import records as plans
 from tengen.sources.tables import read_game_files
 from tests import build
-from tests.brute_force import LETTERS, SYMMETRIES, Game, find_start, first_game, grouped, is_point, records, tokens
+from tests.brute_force import SYMMETRIES, Game, find_start, first_game, grouped, is_point, records, tokens
 from tests.compare import assert_same, rows
 
 
@@ -121,7 +121,8 @@ def test_repeated_games(spark, data_dir):
         return min(tuple((colour, turned(point)) for colour, point in moves) for turned in SYMMETRIES)
 
     expected = []
-    for copies in grouped([record for record in records(data_dir) if len(record[1].moves) >= 20], smallest_form).values():
+    long_enough = [record for record in records(data_dir) if len(record[1].moves) >= 20]
+    for copies in grouped(long_enough, smallest_form).values():
         paths, agree = [file["path"] for file, _ in copies], len({game.winner for _, game in copies}) == 1
         expected += [(path, min(paths), len(paths), agree) for path in paths if len(paths) > 1]
     assert expected

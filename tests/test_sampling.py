@@ -19,6 +19,7 @@ def test_a_sample_is_the_first_names_by_hash(spark, n_names, fraction, size):
 @pytest.mark.parametrize("fraction", [0, -0.1, 1.1, float("nan")])
 def test_a_fraction_out_of_range_is_refused(spark, fraction):
     games, files = build.frame(spark, "games", []), build.frame(spark, "sgf_files", [])
-    for sample, table in ((sampling.sample_games, games), (sampling.thin, games), (sampling.sample_corpus_files, files)):
+    inputs = {sampling.sample_games: games, sampling.thin: games, sampling.sample_corpus_files: files}
+    for sample, table in inputs.items():
         with pytest.raises(ValueError, match="fraction"):
             sample(table, fraction, 1)

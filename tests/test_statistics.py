@@ -34,7 +34,8 @@ def eight_games(spark):
 
 def test_length_stats_are_sorted_and_means_truncated(eight_games):
     figures = {"GoGoD": (3, 215, 201, 180), "KGS": (5, 300, 130, 0)}
-    expected = [(name, *pair) for name, values in figures.items() for pair in zip(("count", "max", "mean", "min"), values)]
+    labels = ("count", "max", "mean", "min")
+    expected = [(name, *pair) for name, values in figures.items() for pair in zip(labels, values)]
     assert rows(statistics.length_stats(eight_games)) == expected
 
 
@@ -66,8 +67,9 @@ def games_with(dataset, longest, shortest, mean, hour=0, **outcomes):
 def test_saved_baseline_text(spark, out):
     games = games_with("KGS", 355, 12, 199, black=101, white=139, none=3)
     games += games_with("GoGoD", 355, 50, 205, black=95, white=94, none=4)
+    totals = statistics.dataset_totals(build.frame(spark, "games", games))
     with Store(spark, out).commit() as commit:
-        write_baselines(commit, statistics.baseline_stats(statistics.dataset_totals(build.frame(spark, "games", games))))
+        write_baselines(commit, statistics.baseline_stats(totals))
 
     expected = {
         "length": """(GoGoD,count,193) (GoGoD,max,355) (GoGoD,mean,205) (GoGoD,min,50)
@@ -116,7 +118,8 @@ def test_winner_report(spark, data_dir, out):
                 n_so_far += len(played)
                 own, running = np.float32([wins[index] / len(played), sum(wins[: index + 1]) / n_so_far])
                 a, b, c = (f"({dataset},{winner},{shortest(share)})" for share in (own, overall, running))
-                expected.append((dataset, hour, winner, "forecast", f"Predicted win percentages for the next hour: {c}"))
+                line = f"Predicted win percentages for the next hour: {c}"
+                expected.append((dataset, hour, winner, "forecast", line))
                 if overall:
                     line = f"stream-1h-stat: {a:25}, batch-stat: {b:20}, diff: {shortest(abs(own - overall))}"
                     expected.append((dataset, hour, winner, "comparison", line))

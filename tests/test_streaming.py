@@ -171,7 +171,8 @@ def test_comparison_keeps_the_baseline_that_it_started_with(spark, inbox, out, t
     inbox.land(*(delivery() for _ in range(58)), delivery(event_time=at(5)))
     job.catch_up()
     job.stop()
-    assert capsys.readouterr().out == "stream-1h-stat: (KGS,count,58)      , batch-stat: (KGS,count,243)     , diff: 185\n"
+    printed = capsys.readouterr().out
+    assert printed == "stream-1h-stat: (KGS,count,58)      , batch-stat: (KGS,count,243)     , diff: 185\n"
     assert_same(start().finish().select("stream_value", "batch_value"), [(58.0, 243.0), (1.0, 243.0)])
 
 
