@@ -5,6 +5,7 @@ import inspect
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tengen import schemas
@@ -15,7 +16,7 @@ from tengen.operators.sampling import DEFAULT_FRACTION
 from tengen.plans.catalog import QUERIES
 from tengen.session import open_session
 from tengen.sources.file_tree import as_archives, read_tree, scan_tree
-from tengen.sources.store import publish_table
+from tengen.sources.store import publish_table, read_parts
 from tengen.streaming.feeds import live_feed
 from tengen.streaming.runs import StreamRun
 
@@ -45,7 +46,7 @@ def _follow(args: argparse.Namespace) -> None:
 def _collect(args: argparse.Namespace) -> None:
     spark = open_session()
     pages = spark.read.schema(schemas.INDEX_PAGES).parquet(args.pages)
-    log = spark.read.schema(schemas.ARCHIVE_LOG).parquet(*args.log)
+    log = read_parts(spark, args.log, schemas.ARCHIVE_LOG)
     report = collect_archives(pages, log, as_archives(read_tree(spark, args.downloads)), args.data_root)
     report.groupBy("status").count().orderBy("status").show()
 
@@ -114,5 +115,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     try:
         args.action(args)
-    except (ValueError, FileNotFoundError) as error:
+    except (ValueError, FileNotFoundError, AnalysisException) as error:
         sys.exit(f"tengen: {error}")

@@ -8,12 +8,11 @@ _RANK = r"\A[0-9]{1,2}[kdpKDP]\??\z"
 
 def normal_rank(rank: Column) -> Column:
     """The rank in lower case and without the question mark of a provisional one; null if it is not a rank."""
-    return F.when(rank.rlike(_RANK), F.lower(F.substring_index(rank, "?", 1)))
+    return F.when(rank.rlike(_RANK), F.translate(rank, "KDP?", "kdp"))
 
 
 def rank_level(rank: Column) -> Column:
     """The rank on one scale, where ``1k`` is 0, ``1d`` is 1 and ``1p`` is 10; null if it is not a rank."""
     number = F.rtrim(rank, F.lit("kdpKDP?")).try_cast("int")
-    text = F.lower(rank)
-    level = F.when(text.contains("k"), 1 - number).when(text.contains("d"), number).otherwise(9 + number)
-    return F.when(rank.rlike(_RANK), level)
+    is_kyu, is_dan = (rank.contains(letter) | rank.contains(letter.upper()) for letter in "kd")
+    return F.when(rank.rlike(_RANK), F.when(is_kyu, 1 - number).when(is_dan, number).otherwise(9 + number))

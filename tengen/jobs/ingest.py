@@ -21,16 +21,16 @@ def _parsed(files: DataFrame) -> DataFrame:
 
 def _store_parsed(parsed: DataFrame, commit: Commit, strict: bool = False) -> DataFrame:
     unreadable = parsing.rejects_of(parsed).select(F.col("file_name").alias("path"), "dataset", "reason", "event_time")
-    rejects = commit.write("rejects", unreadable)
-    if strict and (example := rejects.first()):
-        raise ValueError(f"{example.path} is unreadable ({example.reason}); see {commit.path('rejects')} for all")
-    return commit.write("games", parsing.games_of(parsed))
+    with cached(parsed):
+        rejects = commit.write("rejects", unreadable)
+        if strict and (example := rejects.first()):
+            raise ValueError(f"{example.path} is unreadable ({example.reason}); see {commit.path('rejects')} for all")
+        return commit.write("games", parsing.games_of(parsed))
 
 
 def store_games(files: DataFrame, commit: Commit, fraction: float, seed: int, strict: bool) -> DataFrame:
     """Parse a sample of each corpus, once, into a commit's tables ``games`` and ``rejects``; return the games."""
-    with cached(_parsed(sample_corpus_files(files, fraction, seed))) as parsed:
-        return _store_parsed(parsed, commit, strict)
+    return _store_parsed(_parsed(sample_corpus_files(files, fraction, seed)), commit, strict)
 
 
 def ingest_files(
@@ -56,7 +56,11 @@ def start_file_ingest(feed: Feed, run: StreamRun) -> LiveJob:
         both = stored.unionByName(rejected.withColumnRenamed("path", "file_name"), allowMissingColumns=True)
         return both.select("file_name", "dataset", "status", "game_length", "winner", "event_time")
 
-    return run.start_commits(_parsed(parsing.corpus_files(feed.rows)), _store_parsed, results)
+    def publish(batch: DataFrame, tag: str) -> None:
+        with run.store.commit(tag) as commit:
+            _store_parsed(batch, commit)
+
+    return run.start_batches(_parsed(parsing.corpus_files(feed.rows)), publish, results)
 
 
 def quarantine_files(files: DataFrame, output_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The live jobs that keep a stored table current. Each ``start_`` function returns a running ``LiveJob``."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,9 @@ from tengen.streaming import windows
 from tengen.streaming.feeds import Feed
 from tengen.streaming.runs import LiveJob, StreamRun
 
+# A table that each batch replaces keeps this many versions, so that readers of an older one can finish.
+VERSIONS_KEPT = 20
+
 _BASELINE = "dataset string, label string, value bigint, share float"
 
 
@@ -60,6 +63,17 @@ def start_player_sessions(
     return run.start_table(windows.player_sessions(feed, run, gap_minutes, delay_seconds))
 
 
+def _replacing(run: StreamRun, write: Callable[[DataFrame, Commit], None]) -> Callable[[DataFrame, str], None]:
+    """Publish every batch as a commit that replaces the one before, which ``write`` can still read as the latest."""
+
+    def publish(batch: DataFrame, tag: str) -> None:
+        with run.store.commit(tag) as commit:
+            write(batch, commit)
+        run.store.retire(VERSIONS_KEPT)
+
+    return publish
+
+
 def start_live_baseline(feed: Feed, run: StreamRun) -> LiveJob:
     """Publish the baselines of all games so far after each batch, in the layout of the offline job."""
 
@@ -69,7 +83,7 @@ def start_live_baseline(feed: Feed, run: StreamRun) -> LiveJob:
     def write(totals: DataFrame, commit: Commit) -> None:
         write_baselines(commit, baseline_stats(totals))
 
-    return run.start_commits(dataset_totals(feed.rows), write, stored, output_mode="complete", small_state=True)
+    return run.start_batches(dataset_totals(feed.rows), _replacing(run, write), stored, "complete", small_state=True)
 
 
 def start_distinct_hours(feed: Feed, run: StreamRun) -> LiveJob:
@@ -82,7 +96,7 @@ def start_distinct_hours(feed: Feed, run: StreamRun) -> LiveJob:
         commit.write("hours", pool(stored().unionByName(hourly_totals(new_games)), "window_start"))
 
     firsts = windows.first_deliveries(feed.rows, "dataset", "game_length", "winner", "event_time")
-    return run.start_commits(firsts, write, stored, output_mode="update")
+    return run.start_batches(firsts, _replacing(run, write), stored, "update")
 
 
 def start_corrected_hours(feed: Feed, run: StreamRun) -> LiveJob:
@@ -111,4 +125,4 @@ def start_corrected_hours(feed: Feed, run: StreamRun) -> LiveJob:
         fresh = hourly_totals(nearby).join(changed, HOUR_KEY, "left_semi")
         commit.write("hours", stored().join(changed, HOUR_KEY, "left_anti").unionByName(fresh))
 
-    return run.start_commits(feed.rows.select("file_name", *VERSION_COLUMNS), write, stored)
+    return run.start_batches(feed.rows.select("file_name", *VERSION_COLUMNS), _replacing(run, write), stored)

@@ -10,14 +10,14 @@ import json
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tengen.functions.clock import utc_date
 from tengen.operators.deliveries import ARRIVAL_ORDER, by_game
 from tengen.session import settings
 from tengen.sources.locations import Location
-from tengen.sources.store import Commit, Store
+from tengen.sources.store import Commit, Store, read_parts
 
 VERSION_COLUMNS = (*ARRIVAL_ORDER, "dataset", "game_length", "winner", "event_time")
 
@@ -28,6 +28,10 @@ _SCHEMA = (
 _DAYS_FILE = "days.json"
 
 
+def _day() -> Column:
+    return utc_date("first_arrival").alias("day")
+
+
 @dataclass(frozen=True)
 class MergedGames:
     """One state of the table: for each day, its folder below the store's root."""
@@ -43,26 +47,30 @@ class MergedGames:
     def read(self, days: Iterable[str] | None = None) -> DataFrame:
         """All games, or those that first arrived on the given days."""
         wanted = self.folders.keys() if days is None else self.folders.keys() & days
-        return self.root.spark.read.schema(_SCHEMA).parquet(*((self.root / self.folders[day]).path for day in wanted))
+        return read_parts(self.root.spark, [(self.root / self.folders[day]).path for day in wanted], _SCHEMA)
 
     def days_replaced_in(self, later: MergedGames) -> list[str]:
         """The days of this state that a later one has rewritten or emptied."""
         return [day for day, folder in self.folders.items() if later.folders.get(day) != folder]
 
+    def _days_touched_by(self, incoming: DataFrame) -> set[str]:
+        """The stored days that hold one of the incoming games, or that one of them may be added to."""
+        if not self.folders:
+            return set()
+        known = self.read().join(incoming.select("file_name").distinct(), "file_name", "left_semi")
+        return {str(row.day) for row in known.select(_day()).union(incoming.select(_day())).distinct().collect()}
+
     def merge(self, deliveries: DataFrame, commit: Commit) -> MergedGames:
         """Write the days that the deliveries touch into the commit, and return the new state.
 
         A game keeps its greatest version and its earliest arrival. The order of loads, and repeats, do not matter.
         """
-        day = utc_date("first_arrival").cast("string").alias("day")
         incoming = deliveries.select("file_name", *VERSION_COLUMNS, F.col("arrival_time").alias("first_arrival"))
-        known = self.read().join(incoming.select("file_name").distinct(), "file_name", "left_semi")
-        touched = {row.day for row in known.select(day).union(incoming.select(day)).distinct().collect()}
-
+        touched = self._days_touched_by(incoming)
         merged = by_game(self.read(touched).unionByName(incoming)).agg(
             F.max(F.struct(*VERSION_COLUMNS)).alias("version"), F.min("first_arrival").alias("first_arrival")
         )
-        rows = merged.select("file_name", "version.*", "first_arrival", day).hint("rebalance", "day")
+        rows = merged.select("file_name", "version.*", "first_arrival", _day()).hint("rebalance", "day")
         # Spark's default timestamp encoding has no statistics, by which readers of a few hours skip the other days.
         with settings(self.root.spark, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}):
             rows.write.partitionBy("day").parquet(commit.path("games"))
@@ -72,6 +80,7 @@ class MergedGames:
             if name.startswith("day="):
                 folders[name.removeprefix("day=")] = f"{commit.name}/games/{name}"
         commit.folder.add_file(_DAYS_FILE, json.dumps(folders, indent=1, sort_keys=True))
+        commit.builds_on.update(folder.partition("/")[0] for folder in folders.values())
         return MergedGames(self.root, folders)
 
 

@@ -16,6 +16,7 @@ from tengen.operators.comparison import compare_with_baselines, drifting_hours
 from tengen.operators.forecast import running_forecasts
 from tengen.operators.statistics import labelled, pool
 from tengen.schemas import DATASET_TOTALS
+from tengen.session import cached
 from tengen.sources.baselines import entries_in_use, load_baselines, with_stat_lines, write_stat_lines
 from tengen.sources.console import print_lines
 from tengen.sources.store import Commit
@@ -47,8 +48,22 @@ def _on_closed_hours(
     write: Callable[[DataFrame, Commit], None],
     announce: Callable[[Commit], None] | None = None,
 ) -> LiveJob:
-    hours = closed_hours(feed, run, delay_seconds)
-    return run.start_commits(hours, write, lambda: run.store.read_all(*result), announce, small_state=True)
+    """Have ``write`` make a commit of each batch that closes hours, and ``announce`` print it once it is published.
+
+    ``result`` is the name and schema of the table that these commits add to.
+    """
+
+    def publish(batch: DataFrame, tag: str) -> None:
+        with cached(batch) as hours:
+            if hours.count() == 0:
+                return
+            with run.store.commit(tag) as commit:
+                write(hours, commit)
+        if announce:
+            announce(commit)
+
+    stream = closed_hours(feed, run, delay_seconds)
+    return run.start_batches(stream, publish, lambda: run.store.read_all(*result), small_state=True)
 
 
 def start_analysis(feed: Feed, run: StreamRun, delay_seconds: int = DEFAULT_DELAY_SECONDS) -> LiveJob:

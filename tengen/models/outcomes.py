@@ -37,13 +37,12 @@ def _clipped(value: Column, limit: float) -> Column:
 
 def _with_features(games: DataFrame, target: Column, test_from: datetime) -> DataFrame:
     rank_gap = rank_level(F.col("black_rank")) - rank_level(F.col("white_rank"))
-    advantage = rank_gap + F.zeroifnull("handicap").cast("long")
-    return games.select(
+    return games.withColumn("advantage", rank_gap + F.zeroifnull("handicap").cast("long")).select(
         "file_name",
         "dataset",
         "black_player",
         "white_player",
-        _clipped(advantage, _MAX_ADVANTAGE).alias("advantage"),
+        _clipped(F.col("advantage"), _MAX_ADVANTAGE).alias("advantage"),
         F.when(F.zeroifnull("handicap") == 0, F.col("komi").try_cast("int")).alias("even_komi"),
         target.cast("double").alias("target"),
         (F.col("event_time") >= test_from).alias("is_test"),

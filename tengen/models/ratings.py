@@ -15,7 +15,9 @@ from tengen.sources.scratch import Saved, read_together, save
 # Every player is given this many wins, and as many losses, against an opponent of strength 1.
 _IMAGINARY_WINS = 2
 
-_BOLD_STEP, _SAFE_STEP = 0.85, 0.5
+# The part of the full update that a pass takes, and the part of its last move that it repeats.
+_DAMPING = 0.85
+_MOMENTUM = 0.3
 
 # Elo: the first rating, the lead that gives odds of ten to one, the weight of a game, and the games in a full day.
 START_RATING = 1500.0
@@ -44,36 +46,40 @@ def strengths(deliveries: DataFrame, tolerance: float = 0.0199, max_passes: int
 
     Passes continue until every player's expected wins are within ``tolerance`` of their real and imaginary wins.
     The update is that of Newman ("Efficient computation of rankings from pairwise comparisons", 2023). All players
-    move at once, so it is damped. Half steps always converge, and are used once bolder ones stop helping.
+    move at once, so it is damped. Plain half steps always converge, and take over if the quicker ones stop helping.
     """
     pairs = save(_pair_scores(decided_contests(deliveries)), "pairs").rows
     lookup = Lookup(pairs, "player_a", "player_b")
-    wins, losses, strength = F.col("wins"), F.col("losses"), F.col("own")
-    chance = strength / (strength + F.col("opposing"))
+    wins, losses, own, opposing = (F.col(name) for name in ("wins", "losses", "own", "opposing"))
 
     scores = pairs.selectExpr("stack(2, player_a, wins_a, wins_b, player_b, wins_b, wins_a) AS (player, wins, losses)")
     odds = (F.sum(wins) + _IMAGINARY_WINS) / (F.sum(losses) + _IMAGINARY_WINS)
-    players = save(scores.groupBy("player").agg(odds.alias("proposed")), "strengths")
+    players = save(scores.groupBy("player").agg(odds.alias("strength"), odds.alias("proposed")), "strengths")
 
     # A strength fits when the surprise in a player's wins balances the surprise in their losses.
-    surprise_won = F.sum(wins * (1 - chance)) + _IMAGINARY_WINS / (strength + 1)
-    surprise_lost = F.sum(losses * chance) + _IMAGINARY_WINS * strength / (strength + 1)
+    strength, strength_before = F.max(own), F.max("strength")
+    surprise_won = F.sum(wins * opposing / (own + opposing)) + _IMAGINARY_WINS / (strength + 1)
+    surprise_lost = F.sum(losses * own / (own + opposing)) + _IMAGINARY_WINS * strength / (strength + 1)
     figures = [
         F.sum(wins + losses).alias("n_games"),
         F.sum(wins).alias("n_wins"),
+        strength.alias("strength"),
         (F.abs(surprise_won - surprise_lost) / (F.sum(wins) + _IMAGINARY_WINS)).alias("misfit"),
-        (surprise_won / surprise_lost).alias("ratio"),
     ]
-    step, misfits = _BOLD_STEP, []
+    quick_step = (surprise_won / surprise_lost) ** _DAMPING * (strength / strength_before) ** _MOMENTUM
+    half_step = F.sqrt(surprise_won / surprise_lost)
+
+    step, misfits = quick_step, []
     for _ in range(max_passes):
-        fitted = _rated_sides(lookup, pairs, players, "proposed").groupBy("player", "own")
-        proposed = fitted.agg(*figures).withColumn("proposed", strength * F.col("ratio") ** step)
-        players = save(proposed, "strengths", misfit=F.zeroifnull(F.max("misfit")))
+        sides = _rated_sides(lookup, pairs, players, "proposed")
+        evidence = sides.unionByName(players.rows.select("player", "strength"), allowMissingColumns=True)
+        fitted = evidence.groupBy("player").agg(*figures, (strength * step).alias("proposed"))
+        players = save(fitted, "strengths", misfit=F.zeroifnull(F.max("misfit")))
         misfits.append(players.measured["misfit"])
         if misfits[-1] <= tolerance:
-            return players.rows.select("player", "n_games", "n_wins", strength.alias("strength"))
+            return players.rows.select("player", "n_games", "n_wins", "strength")
         if len(misfits) > 2 and misfits[-1] >= misfits[-3]:
-            step = _SAFE_STEP
+            step = half_step
     raise RuntimeError(f"Strengths are still off by {misfits[-1]:.1%} after {max_passes} passes")
 
 

@@ -44,10 +44,15 @@ def regimes(games: DataFrame, n_days: int = 3, z_limit: float = 5.0, min_effect:
     reach = 24 * n_days
 
     def pooled(column: str, first: int, last: int) -> Column:
-        return F.sum(column).over(series.rangeBetween(first, last))
+        # Spark adds a sliding frame up anew for every row, but only extends one that starts at the beginning.
+        up_to = [F.sum(column).over(series.rangeBetween(Window.unboundedPreceding, end)) for end in (first - 1, last)]
+        return up_to[1] - F.zeroifnull(up_to[0])
+
+    def n_games(first: int, last: int) -> Column:
+        return F.nullifzero(pooled("n_games", first, last))
 
     def mean(first: int, last: int, column: str = "total") -> Column:
-        return pooled(column, first, last) / pooled("n_games", first, last)
+        return pooled(column, first, last) / n_games(first, last)
 
     days = range(-2 * n_days, 2 * n_days)
     compared = _hourly_moments(games).withColumns(
@@ -55,7 +60,7 @@ def regimes(games: DataFrame, n_days: int = 3, z_limit: float = 5.0, min_effect:
             "before": mean(-reach, -1),
             "after": mean(0, reach - 1),
             "variance": mean(-reach, reach - 1, "squares") - mean(-reach, reach - 1) ** 2,
-            "scarcity": 1 / pooled("n_games", -reach, -1) + 1 / pooled("n_games", 0, reach - 1),
+            "scarcity": 1 / n_games(-reach, -1) + 1 / n_games(0, reach - 1),
             "daily": F.array(*(mean(24 * day, 24 * day + 23) for day in days)),
             "history": F.col("hour") - F.min("hour").over(series),
             "future": F.max("hour").over(Window.partitionBy("dataset", "measure")) - F.col("hour") + 1,

@@ -50,6 +50,10 @@ class Location:
         """Create this folder and its parents."""
         self._file_system.mkdirs(self._hadoop_path)
 
+    def remove(self) -> None:
+        """Delete this file or folder. Only for those that the caller has itself just made."""
+        self._file_system.delete(self._hadoop_path, True)
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._file_system.open(self._hadoop_path)

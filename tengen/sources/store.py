@@ -7,15 +7,15 @@ A job writes its tables into a new folder and then adds one marker file that nam
     output/_commits/000002-5f1c9a7e-batch-7
 
 Readers go by the markers, so a job that stops midway changes nothing for them. Results that a rerun replaces are
-read from the latest commit, and tables that grow are read from all commits. No data is renamed, overwritten or
-deleted, which also makes this safe on object stores. One job writes to a folder at a time.
+read from the latest commit, and tables that grow are read from all commits. No data is renamed or
+overwritten, which also makes this safe on object stores. One job writes to a folder at a time.
 """
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -26,11 +26,18 @@ _MARKERS = "_commits"
 _COMMIT_NAME = re.compile(r"(?P<number>\d+)-[0-9a-f]{8}-(?P<tag>[\w.-]+)")
 
 
+def read_parts(spark: SparkSession, paths: Sequence[str], schema: StructType | str) -> DataFrame:
+    """Parquet folders as one table. Without any, it is a table that the optimizer knows to be empty."""
+    table = spark.read.schema(schema).parquet(*paths)
+    return table if paths else table.limit(0)
+
+
 @dataclass(frozen=True)
 class Commit:
-    """The tables and text results that were published together."""
+    """The tables and text results that were published together, and the earlier commits that they refer to."""
 
     folder: Location
+    builds_on: set[str] = field(default_factory=set)
 
     @property
     def name(self) -> str:
@@ -67,6 +74,7 @@ class Store:
         self.root = Location(spark, output_dir)
         matches = filter(None, map(_COMMIT_NAME.fullmatch, (self.root / _MARKERS).names()))
         self._names = [match[0] for match in sorted(matches, key=lambda match: int(match["number"]))]
+        self._own: list[Commit] = []
 
     def is_empty(self) -> bool:
         """Whether nothing has been published yet."""
@@ -88,21 +96,33 @@ class Store:
 
     def read_latest(self, name: str, schema: StructType | str) -> DataFrame:
         """A table that each commit replaces; empty before the first commit."""
-        return self.root.spark.read.schema(schema).parquet(*self.paths(name)[-1:])
+        return read_parts(self.root.spark, self.paths(name)[-1:], schema)
 
     def read_all(self, name: str, schema: StructType | str) -> DataFrame:
         """A table that each commit adds to; empty before the first commit."""
-        return self.root.spark.read.schema(schema).parquet(*self.paths(name))
+        return read_parts(self.root.spark, self.paths(name), schema)
 
     @contextmanager
     def commit(self, tag: str = "run") -> Iterator[Commit]:
         """Publish everything that the block writes, unless it raises."""
-        name = f"{len(self._names) + 1:06d}-{uuid.uuid4().hex[:8]}-{tag}"
+        number = int(_COMMIT_NAME.fullmatch(self._names[-1])["number"]) + 1 if self._names else 1
+        name = f"{number:06d}-{uuid.uuid4().hex[:8]}-{tag}"
         if not _COMMIT_NAME.fullmatch(name):
             raise ValueError(f"A tag is made of letters, digits, '_', '.' and '-', unlike {tag!r}")
-        yield Commit(self.root / name)
+        commit = Commit(self.root / name)
+        yield commit
         (self.root / _MARKERS).add_file(name, "")
         self._names.append(name)
+        self._own.append(commit)
+
+    def retire(self, n_kept: int) -> None:
+        """Delete the commits made through this object, bar the last ``n_kept`` and those that they build on."""
+        needed = {name for commit in self._own[-n_kept:] for name in (commit.name, *commit.builds_on)}
+        for commit in [commit for commit in self._own if commit.name not in needed]:
+            self._own.remove(commit)
+            self._names.remove(commit.name)
+            (self.root / _MARKERS / commit.name).remove()
+            commit.folder.remove()
 
 
 def publish_table(rows: DataFrame, output_dir: str, name: str) -> DataFrame:

@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tengen.session import cached, settings
+from tengen.session import settings
 from tengen.sources.locations import Location
-from tengen.sources.store import Commit, Store
+from tengen.sources.store import Store
 from tengen.streaming.feeds import Feed
 
 _RUN_NAME = re.compile(r"run-(\d+)")
@@ -107,30 +107,25 @@ class StreamRun:
         query = self._start(rows.writeStream.format("parquet").option("path", self.results_dir), small_state)
         return LiveJob(self, query, lambda: self.spark.read.schema(rows.schema.toDDL()).parquet(self.results_dir))
 
-    def start_commits(
+    def start_batches(
         self,
         rows: DataFrame,
-        write: Callable[[DataFrame, Commit], None],
+        publish: Callable[[DataFrame, str], None],
         results: Callable[[], DataFrame],
-        announce: Callable[[Commit], None] | None = None,
         output_mode: str = "append",
         small_state: bool = False,
     ) -> LiveJob:
-        """Have ``write`` turn each micro-batch with rows into one commit, which ``announce`` may then print.
+        """Hand each micro-batch to ``publish``, with the tag under which it must commit whatever it stores.
 
-        During ``write``, the store's latest commit is that of the batch before. A batch that Spark repeats after a
-        stop is computed again, as its state needs, but is not written again.
+        A batch that Spark repeats after a stop is computed again, as its state needs, but is not published again.
         """
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             tag = f"batch-{batch_id}"
-            with cached(batch):
-                if batch.count() == 0 or self.store.has(tag):
-                    return
-                with self.store.commit(tag) as commit:
-                    write(batch, commit)
-            if announce:
-                announce(commit)
+            if self.store.has(tag):
+                batch.write.format("noop").mode("append").save()
+            else:
+                publish(batch, tag)
 
         query = self._start(rows.writeStream.outputMode(output_mode).foreachBatch(handle), small_state)
         return LiveJob(self, query, results)

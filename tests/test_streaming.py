@@ -8,6 +8,7 @@ import pytest
 from tengen import schemas
 from tengen.functions.totals import OWN
 from tengen.jobs import ingest, live_tables, online
+from tengen.jobs.merge import MergedGames
 from tengen.operators.parsing import readable_records
 from tengen.plans.catalog import sql_for
 from tengen.sources.baselines import read_baseline_files, read_published_baselines
@@ -242,6 +243,20 @@ def test_a_correction_moves_a_game_and_removes_the_hour_that_it_leaves(spark, in
     assert_same(lengths(job.finish()), [("KGS", at(0), 100), ("GoGoD", at(70), 60)])
 
 
+def test_a_live_job_retires_only_its_own_unused_versions(spark, inbox, out, monkeypatch):
+    monkeypatch.setattr(live_tables, "VERSIONS_KEPT", 1)
+    for days in ([0], [0, 1, 1]):
+        job = live_tables.start_corrected_hours(live_feed(spark, inbox.path), StreamRun(spark, out))
+        for day in days:
+            inbox.land(delivery(event_time=at(24 * day)))
+            hours = job.catch_up()
+        job.stop()
+    assert_same(hours.select("window_start", "n_games"), [(at(0), 2), (at(24), 2)])
+    assert MergedGames.latest(StreamRun(spark, out).store).read().count() == 4
+    kept = [folder.name.split("-", 2)[2] for folder in sorted(Path(job.run.results_dir).glob("0*"))]
+    assert kept == ["batch-0", "batch-1", "batch-3"]
+
+
 def test_files_that_land_in_a_tree_are_ingested_once(spark, out, tmp_path):
     folder = tmp_path / "the data" / "GoGoD" / "1990, 100%"
     folder.mkdir(parents=True)
