@@ -12,12 +12,13 @@ from tengen import schemas
 from tengen.functions.clock import DEFAULT_DELAY_SECONDS
 from tengen.jobs.archives import collect_archives, unpacked_files
 from tengen.jobs.runner import JOB_NAMES, LIVE_JOB_NAMES, run_jobs, start_live_job
-from tengen.operators.sampling import DEFAULT_FRACTION
+from tengen.operators.parsing import corpus_files, readable_records
+from tengen.operators.sampling import DEFAULT_FRACTION, thin
 from tengen.plans.catalog import QUERIES
 from tengen.session import open_session
 from tengen.sources.file_tree import as_archives, read_tree, scan_tree
 from tengen.sources.store import publish_table, read_parts
-from tengen.streaming.feeds import live_feed
+from tengen.streaming.feeds import live_feed, live_file_tree
 from tengen.streaming.runs import StreamRun
 
 
@@ -34,7 +35,12 @@ def _run(args: argparse.Namespace) -> None:
 
 def _follow(args: argparse.Namespace) -> None:
     spark = open_session()
-    feed = live_feed(spark, args.feed, max_files_per_batch=args.max_files)
+    if args.source == "tree":
+        feed = live_file_tree(spark, args.feed, args.max_files).transform(corpus_files).transform(readable_records)
+    else:
+        feed = live_feed(spark, args.feed, max_files_per_batch=args.max_files)
+    if args.fraction != 1:
+        feed = feed.transform(lambda games: thin(games, args.fraction))
     run = StreamRun(spark, f"{args.output}/{args.job}", args.fresh, args.every)
     job = start_live_job(args.job, feed, run, f"{args.output}/offline", args.delay, args.strict)
     if args.finish:
@@ -83,9 +89,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--fraction", type=float, default=DEFAULT_FRACTION, help="part of each corpus to use")
     run.set_defaults(action=_run)
 
-    follow = commands.add_parser("follow", parents=[shared], help="run a live job on deliveries as they land")
+    follow = commands.add_parser("follow", parents=[shared], help="run a live job on games as they land")
     follow.add_argument("job", choices=LIVE_JOB_NAMES)
-    follow.add_argument("feed", help="folder in which Parquet files of deliveries land")
+    follow.add_argument("feed", help="folder in which Parquet files of deliveries land, or a data root")
+    follow.add_argument("--source", choices=["deliveries", "tree"], default="deliveries")
+    follow.add_argument("--fraction", type=float, default=1.0, help="approximate part of the games to use")
     follow.add_argument("--fresh", action="store_true", help="start over instead of resuming")
     follow.add_argument("--finish", action="store_true", help="the feed has ended: close all hours and exit")
     follow.add_argument("--every", type=int, default=0, help="seconds between micro-batches")

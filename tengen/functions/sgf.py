@@ -36,6 +36,7 @@ def _up_to_name(initials: str) -> str:
 
 
 _UP_TO_MOVE = f"(?:;|{_up_to_name('BW')})"
+_PLAIN_MOVE = r"[BW]\[[a-t][a-t]\]"
 
 
 def byte_text(content: Column) -> Column:
@@ -43,6 +44,11 @@ def byte_text(content: Column) -> Column:
     return F.decode(content, "ISO-8859-1")
 
 
+def occurrences(text: Column, character: str) -> Column:
+    """How often a character occurs in the text."""
+    return F.length(text) - F.length(F.replace(text, F.lit(character)))
+
+
 def has_game(text: Column) -> Column:
     """Whether a game starts anywhere in the text."""
     return text.rlike(GAME_START)
@@ -84,10 +90,9 @@ def game_length(main_line: Column) -> Column:
     A match costs more than the characters in it. Each therefore takes one move and the whole run of plain moves
     after it, which are then counted by their closing brackets.
     """
-    plain_run = rf"(?:[;{WHITE_SPACE}]*[BW]\[[a-t][a-t]\])*+"
+    plain_run = f"(?:[;{WHITE_SPACE}]*{_PLAIN_MOVE})*+"
     runs = F.regexp_extract_all(main_line, F.lit(rf"(?s)\G{_UP_TO_MOVE}[BW]{SPACE}\[{VALUE_TEXT}(\]{plain_run})"), 1)
-    text = F.array_join(runs, "")
-    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit("]")))
+    return occurrences(F.array_join(runs, ""), "]")
 
 
 def move_text(main_line: Column) -> Column:
@@ -109,6 +114,12 @@ def first_moves(main_line: Column, count: int) -> Column:
     return moves(F.regexp_extract(main_line, rf"(?s)\A(?:{_UP_TO_MOVE}[BW]{SPACE}{VALUE}){{0,{count}}}+", 0))
 
 
+def without_plain_moves(main_line: Column) -> Column:
+    """The main line less its runs of moves that have just one value of two letters, which are most of any record."""
+    run = rf"(?<=;)(?:{_PLAIN_MOVE}(?:;|{SPACE};))++"
+    return F.regexp_replace(main_line, rf"(?s){run}|({VALUE})", "$1")
+
+
 def properties(main_line: Column) -> Column:
     """All properties as written, name and bracketed values, in file order."""
     # A value or a run of letters that is part of no property is matched too, so that the search never enters it.

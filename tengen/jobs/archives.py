@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tengen import schemas
 from tengen.functions.paths import is_corpus_game
 from tengen.operators import parsing
-from tengen.operators.archives import linked_archives, not_ingested
+from tengen.operators.archives import linked_archives, new_archives, only_named
 from tengen.session import cached, settings
 from tengen.sources import zips
 from tengen.sources.scratch import save
@@ -49,7 +49,7 @@ def expand_archives(archives: DataFrame, log: DataFrame, output_dir: str) -> Dat
     """
     kind = F.col("kind")
     with Store(archives.sparkSession, output_dir).commit() as commit:
-        entries = _store_entries(not_ingested(archives, log), commit)
+        entries = _store_entries(new_archives(archives, log), commit)
         rejects = entries.where(kind.isin(zips.DAMAGED, zips.UNSAFE))
         commit.write("rejects", rejects.select("archive_name", "entry", kind.alias("reason")))
     return entries.where(kind == zips.MEMBER).select("archive_name", *schemas.FILES.names)
@@ -65,8 +65,7 @@ def collect_archives(pages: DataFrame, log: DataFrame, downloads: DataFrame, dat
     logged = log.select("archive_name", F.lit(True).alias("logged")).distinct()
     linked = save(linked_archives(pages).select("archive_name").join(logged, "archive_name", "left"), "linked").rows
     with store.commit() as commit:
-        wanted = linked.where(F.col("logged").isNull())
-        entries = _store_entries(downloads.join(wanted, "archive_name", "left_semi"), commit)
+        entries = _store_entries(only_named(downloads, linked.where(F.col("logged").isNull())), commit)
         _write_log(log, entries, commit)
 
     opened = entries.groupBy("archive_name").agg(
@@ -94,7 +93,7 @@ def ingest_archives(archives: DataFrame, log: DataFrame, output_dir: str) -> Dat
     log = _full_log(log, store)
     kind = F.col("kind")
     is_member = kind == zips.MEMBER
-    entries = zips.unpack(not_ingested(archives, log)).where(~is_member | is_corpus_game(F.col("path")))
+    entries = zips.unpack(new_archives(archives, log)).where(~is_member | is_corpus_game(F.col("path")))
     with store.commit() as commit, cached(parsing.parse(entries).drop("content")) as parsed:
         games = commit.write("games", parsing.games_of(parsed.where(is_member), "archive_name"))
         reason = F.when(is_member, F.col("reason")).when(kind != zips.SOUND, kind)

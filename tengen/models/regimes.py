@@ -72,7 +72,7 @@ def regimes(games: DataFrame, n_days: int = 3, z_limit: float = 5.0, min_effect:
     is_lasting = F.array_min(sides) & (F.least("history", "future") >= reach)
     z = F.try_divide(shift, F.sqrt(F.greatest("variance", F.lit(0.0)) * F.col("scarcity")))
     is_candidate = is_lasting & (F.abs(z) > z_limit) & (shift**2 > min_effect**2 * F.col("variance"))
-    strongest = F.max(F.struct(F.abs("z"), "hour")).over(series.rangeBetween(-reach, reach))["hour"]
+    strongest = F.max_by("hour", F.abs("z")).over(series.rangeBetween(-reach, reach))
 
     level = F.sum("total") / F.sum("n_games")
     previous_level = F.lag("level").over(Window.partitionBy("dataset", "measure").orderBy("regime_no"))

@@ -33,6 +33,19 @@ def not_ingested(archives: DataFrame, log: DataFrame) -> DataFrame:
     return archives.join(log.select("archive_name").distinct(), "archive_name", "left_anti")
 
 
+def only_named(archives: DataFrame, names: DataFrame) -> DataFrame:
+    """The archives whose ``archive_name`` is in ``names``.
+
+    The names are saved first, so that Spark knows how few they are and need not shuffle any content to find them.
+    """
+    return archives.join(save(names.select("archive_name"), "archive-names").rows, "archive_name", "left_semi")
+
+
+def new_archives(archives: DataFrame, log: DataFrame) -> DataFrame:
+    """The archives that are not in the log. They are found by name alone, however long the log has grown."""
+    return only_named(archives, not_ingested(archives, log))
+
+
 def pending_archives(pages: DataFrame, log: DataFrame, downloads: DataFrame) -> DataFrame:
     """The linked archives that are not in the log, and whether each has been downloaded."""
     downloaded = downloads.select("archive_name", F.lit(True).alias("downloaded"))
@@ -47,8 +60,9 @@ def _digest(name: str) -> list[Column]:
 
 def audit_extraction(archives: DataFrame, log: DataFrame, files: DataFrame) -> DataFrame:
     """For sound archives in the log, the files under their folders that are ``missing``, ``different`` or ``extra``."""
-    logged = archives.join(log.select("archive_name").distinct(), "archive_name", "left_semi")
-    entries = save(zips.unpack(logged).select("archive_name", "kind", "path", *_digest("archive")), "entries").rows
+    # Nearly all archives are logged. Unpacking the others too is cheaper than shuffling content to leave them out.
+    digests = zips.unpack(archives).select("archive_name", "kind", "path", *_digest("archive"))
+    entries = save(digests.join(log.select("archive_name").distinct(), "archive_name", "left_semi"), "entries").rows
     members = entries.where(F.col("kind") == zips.MEMBER).drop("kind")
 
     sound = entries.where(F.col("kind") == zips.SOUND)

@@ -6,7 +6,7 @@ dataset, and no games are sorted.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tengen.functions.clock import utc_date
@@ -74,10 +74,10 @@ def dataset_contrast(games: DataFrame) -> DataFrame:
         {"dataset_a": F.least("dataset", "other"), "dataset_b": F.greatest("dataset", "other")}
     )
 
-    def total(side: str, column: str):
+    def total(side: str, column: str) -> Column:
         return F.sum(F.when(F.col("dataset") == F.col(f"dataset_{side}"), F.col(column)).otherwise(0))
 
-    def gap_per_game(column: str):
+    def gap_per_game(column: str) -> Column:
         return total("a", column) / total("a", "n_games") - total("b", column) / total("b", "n_games")
 
     pair = Window.partitionBy("dataset_a", "dataset_b")

@@ -29,10 +29,6 @@ def move_table(files: DataFrame) -> DataFrame:
     )
 
 
-def _n_separators(text: Column) -> Column:
-    return F.length(text) - F.length(F.replace(text, F.lit(sgf.SEPARATOR)))
-
-
 def audit_moves(files: DataFrame) -> DataFrame:
     """The records with moves off the board or out of turn, with the number of each and the first such move."""
     main_line, moves, mark = F.col("main_line"), F.col("moves"), sgf.SEPARATOR
@@ -43,7 +39,7 @@ def audit_moves(files: DataFrame) -> DataFrame:
     out_of_turn = F.lit(rf"{mark}(?=([BW])[^{mark}]*{mark}\1)")
 
     def first_match(pattern: Column) -> Column:
-        return F.nullifzero(_n_separators(F.left(moves, F.regexp_instr(moves, pattern))))
+        return F.nullifzero(sgf.occurrences(F.left(moves, F.regexp_instr(moves, pattern)), mark))
 
     return (
         readable_records(files)
@@ -75,12 +71,12 @@ def opening_tree(files: DataFrame, max_depth: int = 10, min_games: int = 5) -> D
     no_setup = sgf.header(main_line, "AB").isNull() & sgf.header(main_line, "AW").isNull()
     even_games = readable_records(files).where(on_full_board & no_setup)
     points = F.col("points")
-    depth = F.explode(F.sequence(F.lit(1), F.lit(max_depth))).alias("depth")
     return (
         even_games.select("game_length", "winner", sgf.first_moves(main_line, max_depth).alias("moves"))
-        .withColumn("points", board.smallest_orientation(_alternating_stones(F.col("moves"))))
-        .select("*", depth)
-        .where(2 * F.col("depth") <= F.length(points))
+        .withColumn("letters", board.with_mirror_images(_alternating_stones(F.col("moves"))))
+        .withColumn("points", board.smallest_orientation(F.col("letters")))
+        .withColumn("depth", F.explode(F.sequence(F.lit(0), (F.length(points) / 2).cast("int"))))
+        .where(F.col("depth") > 0)
         .groupBy(F.left(points, 2 * F.col("depth")).alias("opening"), "depth")
         .agg(*game_totals())
         .where(F.col("n_games") >= min_games)
@@ -94,10 +90,11 @@ def repeated_games(files: DataFrame, min_moves: int = 20) -> DataFrame:
     Games are grouped by fingerprint and never compared in pairs. Short games are left out, as they match by chance.
     """
     moves = F.col("moves")
+    n_moves = sgf.occurrences(moves, sgf.SEPARATOR) - 1
     fingerprinted = (
         readable_records(files)
         .withColumn("moves", sgf.move_text(F.col("main_line")))
-        .select("path", "winner", F.when(_n_separators(moves) > min_moves, board.game_fingerprint(moves)).alias("game"))
+        .select("path", "winner", F.when(n_moves >= min_moves, board.game_fingerprint(moves)).alias("game"))
     )
     records = save(fingerprinted, "fingerprints").rows.where(F.col("game").isNotNull())
     groups = records.groupBy("game").agg(

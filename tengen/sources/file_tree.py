@@ -6,7 +6,7 @@ from functools import partial
 
 import pandas as pd
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tengen import schemas
@@ -59,21 +59,21 @@ def _list_folders(root: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.Dat
                 yield pd.DataFrame(entries, columns=["path", "is_folder", "modified_micros", "size_bytes"])
 
 
-def _file_reader(root: str):
+def _content(root: str, path: str) -> Column:
     def read_files(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         storage = _open_root(root)
 
-        def read(path: str) -> bytes | None:
+        def read(name: str) -> bytes | None:
             try:
-                with storage.open_input_file(path) as file:
+                with storage.open_input_file(name) as file:
                     return file.readall()
             except FileNotFoundError:
                 return None
 
-        for paths in batches:
-            yield paths.map(read)
+        for names in batches:
+            yield names.map(read)
 
-    return F.pandas_udf(read_files, "binary")
+    return F.pandas_udf(read_files, "binary")(path)
 
 
 def read_tree(spark: SparkSession, root: str) -> DataFrame:
@@ -99,7 +99,7 @@ def read_tree(spark: SparkSession, root: str) -> DataFrame:
 
     n_tasks = max(cores, int(sum(level.measured["n_tasks"] for level in levels)))
     files = read_together(levels).where(~F.col("is_folder")).repartition(n_tasks, "path")
-    columns = ["path", F.timestamp_micros("modified_micros"), "size_bytes", _file_reader(root)("path")]
+    columns = ["path", F.timestamp_micros("modified_micros"), "size_bytes", _content(root, "path")]
     return files.select(*columns).toDF(*schemas.FILES.names)
 
 

@@ -9,6 +9,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 import re
 import uuid
@@ -24,6 +25,8 @@ from tengen.sources.locations import Location
 from tengen.sources.store import Store
 from tengen.streaming.feeds import Feed
 
+logger = logging.getLogger(__name__)
+
 _RUN_NAME = re.compile(r"run-(\d+)")
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -73,6 +76,8 @@ class StreamRun:
         When the input ends, one more row arrives at the end of time. All its other columns are null.
         """
         signals = self.folder / "ended" / name
+        if signals.names():
+            logger.warning("The %s of %s has ended. New rows count only in a fresh run.", name, self.folder.path)
         signals.make_folder()
         self._open_inputs.add(name)
         if feed.complete:

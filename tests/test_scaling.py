@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tengen.operators import moves, parsing
+from tengen.operators import headers, moves, parsing
 from tengen.operators.joins import Lookup
 from tengen.operators.sampling import sample_corpus_files
 from tengen.operators.timeline import Timeline
@@ -55,6 +55,13 @@ def test_parsing_needs_no_shuffle_and_no_python(spark, sample_dir, operator):
     assert "md5" in plan.rpartition("Generate")[2]
 
 
+@pytest.mark.parametrize("operator", [moves.opening_tree, headers.property_census, headers.yearly_trends])
+def test_no_filter_makes_spark_take_a_record_apart_twice(spark, sample_dir, operator):
+    plan = plan_of(operator(read_table(spark, sample_dir, "sgf_files")))
+    filters = [step for step in plan.split("+- ") if step.startswith("Filter")]
+    assert filters and not any("content" in step or r"\G" in step for step in filters)
+
+
 def test_extreme_games_are_limited_before_the_shuffle(spark, sample_dir):
     assert re.search(r"WindowGroupLimit.*Partial", plan_of(QUERIES["extreme_games"](spark, sample_dir)))
 
