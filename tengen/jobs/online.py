@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from tengen.functions.clock import DEFAULT_DELAY_SECONDS
 from tengen.functions.lines import comparison_line, forecast_line, stat_line
-from tengen.functions.totals import OUTCOMES
 from tengen.operators.comparison import compare_with_baselines, drifting_hours
-from tengen.operators.forecast import running_forecasts
+from tengen.operators.forecast import forecasts_by_label, running_forecasts
 from tengen.operators.statistics import labelled, pool
 from tengen.schemas import DATASET_TOTALS
 from tengen.session import cached
@@ -102,12 +101,10 @@ def start_comparison(
 
 
 def _forecast_lines(forecasts: DataFrame) -> DataFrame:
-    lines = [
-        line(F.col("dataset"), F.lit(label), F.col(f"{role}_{label}"))
-        for role, line in (("observed", stat_line), ("predicted", forecast_line))
-        for label in ("mean", *OUTCOMES)
-    ]
-    return forecasts.orderBy("window_start", "dataset").select(F.explode(F.array(*lines)).alias("line"))
+    """For each hour and figure, the line of what was observed and then that of what is predicted."""
+    dataset, label = F.col("dataset"), F.col("label")
+    lines = F.array(stat_line(dataset, label, F.col("observed")), forecast_line(dataset, label, F.col("predicted")))
+    return forecasts_by_label(forecasts.orderBy("window_start", "dataset")).select(F.explode(lines).alias("line"))
 
 
 def start_prediction(feed: Feed, run: StreamRun, delay_seconds: int = DEFAULT_DELAY_SECONDS) -> LiveJob:

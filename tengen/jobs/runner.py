@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tengen import schemas
 from tengen.functions import paths
 from tengen.functions.clock import DEFAULT_DELAY_SECONDS, check_delay
-from tengen.functions.totals import OUTCOMES
 from tengen.jobs import online
 from tengen.jobs.ingest import ingest_files
 from tengen.jobs.offline import analyse_offline
+from tengen.operators.forecast import forecasts_by_label
 from tengen.operators.sampling import DEFAULT_FRACTION, LIVE_SEED, check_fraction
 from tengen.sources.baselines import number, read_published_baselines
 from tengen.sources.store import Store
@@ -90,6 +90,5 @@ def side_by_side(results: Mapping[str, DataFrame]) -> DataFrame:
     key = ["dataset", "window_start", "label"]
     observed = results["analyze"].select(*key, number().alias("observed"))
     compared = results["compare"].select(*key, F.col("batch_value").alias("baseline"), "diff")
-    forecasts = {label: F.col(f"predicted_{label}").cast("double") for label in ("mean", *OUTCOMES)}
-    predicted = results["predict"].withColumns(forecasts).unpivot(key[:2], list(forecasts), "label", "forecast")
+    predicted = forecasts_by_label(results["predict"]).select(*key, F.col("predicted").alias("forecast"))
     return observed.join(compared, key, "left").join(predicted, key, "left")

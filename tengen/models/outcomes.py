@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tengen.functions.ranks import rank_level
+from tengen.functions.reshape import as_rows
 from tengen.functions.totals import COLOURS
 from tengen.operators.deliveries import latest_versions
 from tengen.operators.joins import Lookup
@@ -64,11 +65,11 @@ def _fit_and_score(
     scored = saved.rows.withColumn("score", F.lit(saved.measured["start"]))
     expected, slope = link(F.col("score"))
     for factor in factors:
-        cells = [cell for column, sign in factor.signs.items() for cell in (F.col(column), F.lit(sign))]
+        values = as_rows(["value", "sign"], ((F.col(column), sign) for column, sign in factor.signs.items()))
         effect = F.sum(F.col("sign") * (F.col("target") - expected)) / (F.sum(slope) + factor.shrinkage)
         effects = save(
             scored.where(~F.col("is_test"))
-            .select("target", "score", F.stack(F.lit(len(factor.signs)), *cells).alias("value", "sign"))
+            .select("target", "score", values)
             .groupBy("value")
             .agg(effect.alias("effect")),
             "effects",

@@ -56,8 +56,9 @@ def strengths(deliveries: DataFrame, tolerance: float = 0.0199, max_passes: int
     odds = (F.sum(wins) + _IMAGINARY_WINS) / (F.sum(losses) + _IMAGINARY_WINS)
     players = save(scores.groupBy("player").agg(odds.alias("strength"), odds.alias("proposed")), "strengths")
 
-    # A strength fits when the surprise in a player's wins balances the surprise in their losses.
+    # All of a player's pairs carry the proposed strength, and their row from the last pass carries the one before.
     strength, strength_before = F.max(own), F.max("strength")
+    # A strength fits when the surprise in a player's wins balances the surprise in their losses.
     surprise_won = F.sum(wins * opposing / (own + opposing)) + _IMAGINARY_WINS / (strength + 1)
     surprise_lost = F.sum(losses * own / (own + opposing)) + _IMAGINARY_WINS * strength / (strength + 1)
     figures = [
@@ -111,6 +112,7 @@ def daily_ratings(deliveries: DataFrame) -> DataFrame:
     history = [save(no_ratings, "ratings")]
     for day in pairs.measured["days"]:
         results = _rated_sides(lookup, pairs.rows.where(F.col("day") == day), history[-1], "rating", "day")
+        # With yesterday's rows in the union, idle players keep their rating, under a null day.
         everyone = results.unionByName(history[-1].rows.select("player", "rating"), allowMissingColumns=True)
         history.append(save(everyone.groupBy("player").agg(*figures), "ratings"))
     return read_together(history).where(F.col("day").isNotNull())

@@ -4,15 +4,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tengen.functions.clock import hour_end, hour_number, hour_start
+from tengen.functions.reshape import as_rows
 from tengen.functions.totals import OUTCOMES, game_totals
 from tengen.operators.statistics import timed
 
 
 def _hourly_moments(games: DataFrame) -> DataFrame:
     """For each dataset, measure and hour: its games, and the measure's sum and sum of squares over them."""
-    cells = [F.lit("length"), F.col("length_sum"), F.col("length_squares")]
-    for name in OUTCOMES:
-        cells += [F.lit(name), F.col(f"n_{name}"), F.col(f"n_{name}").cast("double")]
+    moments = [("length", F.col("length_sum"), F.col("length_squares"))]
+    moments += [(name, F.col(f"n_{name}"), F.col(f"n_{name}").cast("double")) for name in OUTCOMES]
     return (
         timed(games)
         .groupBy("dataset", hour_start("event_time").alias("window_start"))
@@ -22,7 +22,7 @@ def _hourly_moments(games: DataFrame) -> DataFrame:
             "window_start",
             hour_number("window_start").alias("hour"),
             "n_games",
-            F.stack(F.lit(1 + len(OUTCOMES)), *cells).alias("measure", "total", "squares"),
+            as_rows(["measure", "total", "squares"], moments),
         )
     )
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tengen.functions.arithmetic import quotient
 from tengen.functions.clock import hour_number, hour_start
+from tengen.functions.reshape import as_rows
 from tengen.functions.totals import LABELS, OUTCOMES, OVERALL, OWN, game_totals
 from tengen.operators.statistics import baseline_stats, dataset_totals, labelled, timed
 from tengen.sources.baselines import kind_of, number
@@ -37,12 +38,10 @@ def compare_with_baselines(hours: DataFrame, entries: DataFrame) -> DataFrame:
 
 def compare_with_overall(hours: DataFrame) -> DataFrame:
     """Each hourly figure beside the same figure over all the dataset's hours, bar outcomes that never occur."""
-    cells = [
-        cell
-        for label in LABELS
-        for cell in (F.lit(label), OWN.figure(label).cast("double"), OVERALL.figure(label).cast("double"))
-    ]
-    figures = F.stack(F.lit(len(LABELS)), *cells).alias("label", "hour_value", "overall_value")
+    figures = as_rows(
+        ["label", "hour_value", "overall_value"],
+        ((label, OWN.figure(label).cast("double"), OVERALL.figure(label).cast("double")) for label in LABELS),
+    )
     return (
         with_overall(hours)
         .select("dataset", "window_start", figures)
@@ -71,11 +70,11 @@ def unusual_hours(games: DataFrame, z_limit: float = 3.0) -> DataFrame:
     hours = with_overall(hours).withColumn("squares", F.sum(squares).over(Window.partitionBy("dataset")))
 
     length_variance = F.when(OVERALL["length_max"] > OVERALL["length_min"], F.col("squares") / OVERALL["n_games"])
-    cells = [F.lit("length"), OWN.exact_mean(), OVERALL.exact_mean(), length_variance]
+    moments = [("length", OWN.exact_mean(), OVERALL.exact_mean(), length_variance)]
     for name in OUTCOMES:
         expected = OVERALL[f"n_{name}"] / OVERALL["n_games"]
-        cells += [F.lit(name), OWN[f"n_{name}"] / OWN["n_games"], expected, expected * (1 - expected)]
-    measures = F.stack(F.lit(1 + len(OUTCOMES)), *cells).alias("measure", "observed", "expected", "variance")
+        moments.append((name, OWN[f"n_{name}"] / OWN["n_games"], expected, expected * (1 - expected)))
+    measures = as_rows(["measure", "observed", "expected", "variance"], moments)
 
     z = F.try_divide((F.col("observed") - F.col("expected")) * F.sqrt("n_games"), F.sqrt("variance"))
     return (

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tengen.functions.clock import hour_end, hour_number
-from tengen.functions.totals import OWN, RUNNING, Totals
+from tengen.functions.reshape import as_rows
+from tengen.functions.totals import OUTCOMES, OWN, RUNNING, Totals
 
 
 def with_running(totals: DataFrame, order: str = "window_start") -> DataFrame:
@@ -41,6 +42,13 @@ def running_forecasts(hours: DataFrame, earlier: DataFrame | None = None) -> Dat
     )
 
 
+def forecasts_by_label(forecasts: DataFrame) -> DataFrame:
+    """``running_forecasts`` as rows ``(dataset, window_start, label, observed, predicted)``, in doubles."""
+    roles = ["observed", "predicted"]
+    figures = ((label, *(F.col(f"{role}_{label}").cast("double") for role in roles)) for label in ("mean", *OUTCOMES))
+    return forecasts.select("dataset", "window_start", as_rows(["label", *roles], figures))
+
+
 def forecasts_with_actuals(hours: DataFrame) -> DataFrame:
     """Each running forecast beside the figures of the hour that it was made for; null if that hour is empty."""
     following = Totals("following_")

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tengen.functions.lines import comparison_line, forecast_line
+from tengen.functions.reshape import as_rows
 from tengen.functions.totals import LENGTH_LABELS, OUTCOMES, OVERALL, OWN, RUNNING
 from tengen.operators.comparison import with_overall
 from tengen.operators.forecast import with_running
@@ -11,12 +12,10 @@ from tengen.operators.forecast import with_running
 
 def _figures(hours: DataFrame, labels: dict[str, str]) -> DataFrame:
     """A row for each hour and key of ``labels``, with that figure for the hour, overall and up to the hour's end."""
-    cells = [
-        cell
-        for name, label in labels.items()
-        for cell in (F.lit(name), OWN.figure(label), OVERALL.figure(label), RUNNING.figure(label))
-    ]
-    figures = F.stack(F.lit(len(labels)), *cells).alias("label", "hourly", "overall", "running")
+    figures = as_rows(
+        ["label", "hourly", "overall", "running"],
+        ((name, OWN.figure(label), OVERALL.figure(label), RUNNING.figure(label)) for name, label in labels.items()),
+    )
     return with_overall(with_running(hours)).select("dataset", "window_start", figures)
 
 

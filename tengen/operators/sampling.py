@@ -30,34 +30,34 @@ def _sample_key(name: str, seed: int) -> Column:
     return F.md5(F.concat(F.lit(f"{seed}:"), name))
 
 
-def exact_sample(rows: DataFrame, group: str, name: str, fraction: float, seed: int, unique: bool = False) -> DataFrame:
-    """The first ``floor(fraction * n)`` of each group's ``n`` distinct names, with their ``sample_rank``.
+def _bucket(name: str, seed: int) -> Column:
+    return F.substring(_sample_key(name, seed), 1, _BUCKET_DIGITS).alias("bucket")
 
-    No group is sorted whole. Names are counted by the first digits of their key, which tells where each such
-    bucket starts, and are ranked only within the buckets that start before the cut. If the names are known to be
-    ``unique``, only those in these buckets are ever shuffled.
+
+def _sampled_buckets(names: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """For distinct rows of a group and a name, the buckets of keys that reach into each group's sample.
+
+    A group of ``n`` names has a ``quota`` of ``floor(fraction * n)``. Counting names by the first digits of their
+    key tells where each bucket starts (``n_before``), so no group is ever sorted whole.
     """
-    check_fraction(fraction)
-    key = _sample_key(name, seed)
-    bucket = F.substring(key, 1, _BUCKET_DIGITS).alias("bucket")
-    names = rows.select(group, name)
+    group, name = names.columns
     whole_group = Window.partitionBy(group)
-    buckets = (
-        (names if unique else names.distinct())
-        .groupBy(group, bucket)
+    return (
+        names.groupBy(group, _bucket(name, seed))
         .count()
-        .select(
-            group,
-            "bucket",
-            (F.sum("count").over(whole_group.orderBy("bucket")) - F.col("count")).alias("n_before"),
-            F.floor(F.sum("count").over(whole_group) * float(fraction)).alias("quota"),
-        )
+        .withColumn("n_before", F.sum("count").over(whole_group.orderBy("bucket")) - F.col("count"))
+        .withColumn("quota", F.floor(F.sum("count").over(whole_group) * float(fraction)))
         .where(F.col("n_before") < F.col("quota"))
     )
-    within_bucket = F.row_number().over(Window.partitionBy("bucket", group).orderBy(key, name))
+
+
+def _sampled_names(names: DataFrame, buckets: DataFrame, seed: int) -> DataFrame:
+    """The names in the given buckets that fall within their group's quota, with their ``sample_rank``."""
+    group, name = names.columns
+    within_bucket = F.row_number().over(Window.partitionBy("bucket", group).orderBy(_sample_key(name, seed), name))
     return (
-        names.select("*", bucket)
-        .join(save(buckets, "sample-buckets").rows, ["bucket", group])
+        names.select("*", _bucket(name, seed))
+        .join(buckets, ["bucket", group])
         .distinct()
         .withColumn("sample_rank", F.col("n_before") + within_bucket)
         .where(F.col("sample_rank") <= F.col("quota"))
@@ -67,25 +67,30 @@ def exact_sample(rows: DataFrame, group: str, name: str, fraction: float, seed:
 
 def sample_games(games: DataFrame, fraction: float = DEFAULT_FRACTION, seed: int = OFFLINE_SEED) -> DataFrame:
     """An exact-size sample of each dataset's distinct file names."""
-    named = games.where(F.col("dataset").isNotNull() & F.col("file_name").isNotNull())
-    return exact_sample(named, "dataset", "file_name", fraction, seed)
+    check_fraction(fraction)
+    names = games.where(F.col("dataset").isNotNull() & F.col("file_name").isNotNull()).select("dataset", "file_name")
+    return _sampled_names(names, save(_sampled_buckets(names.distinct(), fraction, seed), "buckets").rows, seed)
 
 
 def sample_corpus_files(files: DataFrame, fraction: float, seed: int) -> DataFrame:
     """An exact-size sample of each corpus's game files.
 
-    The sample is drawn from the paths alone. Each corpus's last sampled path then becomes a plain filter, so
-    contents are never shuffled and files outside the sample are never parsed.
+    Only the paths in the bucket where a corpus's sample ends are ranked. The last of them then becomes a plain
+    filter, so contents are never shuffled and files outside the sample are never parsed.
     """
     check_fraction(fraction)
     path = F.col("path")
     files = files.where(paths.is_corpus_game(path))
     if fraction == 1:
         return files
+
+    names = files.select(paths.corpus(path).alias("corpus"), "path")
+    last_buckets = _sampled_buckets(names, fraction, seed).where(F.col("n_before") + F.col("count") >= F.col("quota"))
+    # There is one last bucket for each of the two corpora.
+    last_names = _sampled_names(names, F.broadcast(last_buckets), seed)
     place = F.concat(_sample_key("path", seed), path)
-    sample = exact_sample(files.withColumn("corpus", paths.corpus(path)), "corpus", "path", fraction, seed, unique=True)
-    cuts = sample.agg(*(F.max(F.when(F.col("corpus") == name, place)).alias(name) for name in paths.CORPORA)).first()
-    cut = F.coalesce(*(F.when(paths.corpus(path) == name, cuts[name] or "") for name in paths.CORPORA))
+    cuts = dict(last_names.groupBy("corpus").agg(F.max(place)).collect())
+    cut = F.coalesce(*(F.when(paths.corpus(path) == name, cuts.get(name, "")) for name in paths.CORPORA))
     return files.where(place <= cut)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tengen.functions.arithmetic import fraction
 from tengen.functions.clock import hour_start, utc_date
 from tengen.functions.ranks import rank_level
+from tengen.functions.reshape import as_rows
 from tengen.functions.totals import LENGTH_LABELS, OUTCOMES, OWN, TOTAL_COLUMNS, game_totals, pooled_totals
 
 
@@ -41,12 +42,10 @@ def labelled(totals: DataFrame) -> DataFrame:
 
     ``count``, ``max``, ``mean`` and ``min`` fill ``value``; ``black``, ``white`` and ``none`` fill ``share``.
     """
-    no_value, no_share = F.lit(None).cast("long"), F.lit(None).cast("float")
-    figures = [(label, OWN.figure(label), no_share) for label in LENGTH_LABELS]
-    figures += [(label, no_value, OWN.share(label)) for label in OUTCOMES]
-    cells = [cell for label, value, share in figures for cell in (F.lit(label), value, share)]
+    lengths = [(label, OWN.figure(label), None) for label in LENGTH_LABELS]
+    shares = [(label, None, OWN.share(label)) for label in OUTCOMES]
     keys = [name for name in totals.columns if name not in TOTAL_COLUMNS]
-    return totals.select(*keys, F.stack(F.lit(len(figures)), *cells).alias("label", "value", "share"))
+    return totals.select(*keys, as_rows(["label", "value", "share"], lengths + shares))
 
 
 def baseline_stats(totals: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tengen.functions.clock import DEFAULT_DELAY_SECONDS
 from tengen.jobs import online
 from tengen.jobs.offline import analyse_offline
 from tengen.jobs.runner import run_jobs, side_by_side
@@ -15,9 +16,11 @@ from tengen.sources.tables import read_game_files, read_table
 from tengen.streaming.feeds import table_feed
 
 
-def offline_analysis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def offline_analysis(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Save and print each dataset's length statistics and win shares, from all its game files."""
-    return analyse_offline(read_game_files(spark, data_dir), output(spark, output_dir), fraction=1)
+    return analyse_offline(read_game_files(spark, data_dir), output(spark, output_dir), fraction=1, strict=strict)
 
 
 OFFLINE_ANALYSIS_SQL = f"SELECT dataset, label, value, share FROM {sql.baseline(sql.CORPUS_GAMES)}"
@@ -47,9 +50,12 @@ OFFLINE_ANALYSIS_SAMPLED_SQL = f"""
 SELECT "percent", dataset, label, value, share FROM {sql.baseline(_SAMPLED_GAMES, '"percent", dataset')}"""
 
 
-def online_analysis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def online_analysis(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, delay_seconds: int = DEFAULT_DELAY_SECONDS
+) -> DataFrame:
     """Stream the games, and print and save each hour's length statistics and win shares as it closes."""
-    return online.start_analysis(table_feed(spark, data_dir, "games"), fresh_run(spark, output_dir)).finish()
+    feed = table_feed(spark, data_dir, "games")
+    return online.start_analysis(feed, fresh_run(spark, output_dir), delay_seconds).finish()
 
 
 _LIVE_STATS = sql.stats(sql.PUNCTUAL, "dataset, window_start")
@@ -57,10 +63,12 @@ _LIVE_STATS = sql.stats(sql.PUNCTUAL, "dataset, window_start")
 ONLINE_ANALYSIS_SQL = f"SELECT dataset, window_start, label, value, share FROM {_LIVE_STATS}"
 
 
-def online_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def online_comparison(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, delay_seconds: int = DEFAULT_DELAY_SECONDS
+) -> DataFrame:
     """Stream the games, and print how far each hourly figure is from the saved baseline."""
     feed, lines = table_feed(spark, data_dir, "games"), read_table(spark, data_dir, "baseline_lines")
-    return online.start_comparison(feed, fresh_run(spark, output_dir), lines).finish()
+    return online.start_comparison(feed, fresh_run(spark, output_dir), lines, delay_seconds).finish()
 
 
 ONLINE_COMPARISON_SQL = f"""
@@ -69,9 +77,12 @@ SELECT dataset, window_start, label, live.figure AS stream_value, saved.figure A
 FROM {_LIVE_STATS} live JOIN {sql.SAVED_BASELINES} saved USING (kind, dataset, label)"""
 
 
-def online_prediction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def online_prediction(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, delay_seconds: int = DEFAULT_DELAY_SECONDS
+) -> DataFrame:
     """Stream the games, and after each hour forecast the next one's mean length and win shares from all so far."""
-    return online.start_prediction(table_feed(spark, data_dir, "games"), fresh_run(spark, output_dir)).finish()
+    feed = table_feed(spark, data_dir, "games")
+    return online.start_prediction(feed, fresh_run(spark, output_dir), delay_seconds).finish()
 
 
 ONLINE_PREDICTION_SQL = f"""

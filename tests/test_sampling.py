@@ -16,6 +16,17 @@ def test_a_sample_is_the_first_names_by_hash(spark, n_names, fraction, size):
     assert_same(sampling.sample_games(games, fraction, seed=7), expected)
 
 
+@pytest.mark.parametrize("fraction", [0.001, 0.1, 0.5, 0.999])
+def test_each_corpus_is_cut_exactly_even_inside_a_full_bucket(spark, fraction, monkeypatch):
+    monkeypatch.setattr(sampling, "_BUCKET_DIGITS", 1)
+    corpora = [[f"KGS/-19-/{number}.sgf" for number in range(1500)], [f"GoGoD/{number}.sgf" for number in range(400)]]
+    files = build.frame(spark, "sgf_files", [build.game_file(path, b"") for paths in corpora for path in paths])
+    expected = []
+    for paths in corpora:
+        expected += sorted(paths, key=lambda path: md5(f"42:{path}".encode()))[: int(fraction * len(paths))]
+    assert_same(sampling.sample_corpus_files(files, fraction, 42).select("path"), zip(expected))
+
+
 @pytest.mark.parametrize("fraction", [0, -0.1, 1.1, float("nan")])
 def test_a_fraction_out_of_range_is_refused(spark, fraction):
     games, files = build.frame(spark, "games", []), build.frame(spark, "sgf_files", [])
