@@ -37,7 +37,7 @@ def regimes(games: DataFrame, n_days: int = 3, z_limit: float = 5.0, min_effect:
 
     - beyond chance: over ``z_limit`` standard errors;
     - of a size that matters however many games there are: over ``min_effect`` standard deviations;
-    - lasting: each single day with games, out to twice the reach, lies on its own side of the midpoint. This
+    - lasting: out to twice the reach, nearly every day with games lies on its own side of the midpoint. This
       rules out a passing disturbance, and also the return from it.
     """
     series = Window.partitionBy("dataset", "measure").orderBy("hour")
@@ -54,22 +54,29 @@ def regimes(games: DataFrame, n_days: int = 3, z_limit: float = 5.0, min_effect:
     def mean(first: int, last: int, column: str = "total") -> Column:
         return pooled(column, first, last) / n_games(first, last)
 
-    days = range(-2 * n_days, 2 * n_days)
+    def daily_means(days: range) -> Column:
+        return F.array_compact(F.array(*(mean(24 * day, 24 * day + 23) for day in days)))
+
     compared = _hourly_moments(games).withColumns(
         {
             "before": mean(-reach, -1),
             "after": mean(0, reach - 1),
             "variance": mean(-reach, reach - 1, "squares") - mean(-reach, reach - 1) ** 2,
             "scarcity": 1 / n_games(-reach, -1) + 1 / n_games(0, reach - 1),
-            "daily": F.array(*(mean(24 * day, 24 * day + 23) for day in days)),
+            "days_before": daily_means(range(-2 * n_days, 0)),
+            "days_after": daily_means(range(2 * n_days)),
             "history": F.col("hour") - F.min("hour").over(series),
             "future": F.max("hour").over(Window.partitionBy("dataset", "measure")) - F.col("hour") + 1,
         }
     )
 
     shift, midpoint = F.col("after") - F.col("before"), (F.col("after") + F.col("before")) / 2
-    sides = F.transform("daily", lambda level, index: ((level - midpoint) * shift > 0) == (index >= 2 * n_days))
-    is_lasting = F.array_min(sides) & (F.least("history", "future") >= reach)
+
+    def holds(levels: str, direction: Column) -> Column:
+        """Whether four in five of the daily levels lie in the given direction from the midpoint."""
+        return 5 * F.size(F.filter(levels, lambda level: (level - midpoint) * direction > 0)) >= 4 * F.size(levels)
+
+    is_lasting = holds("days_before", -shift) & holds("days_after", shift) & (F.least("history", "future") >= reach)
     z = F.try_divide(shift, F.sqrt(F.greatest("variance", F.lit(0.0)) * F.col("scarcity")))
     is_candidate = is_lasting & (F.abs(z) > z_limit) & (shift**2 > min_effect**2 * F.col("variance"))
     strongest = F.max_by("hour", F.abs("z")).over(series.rangeBetween(-reach, reach))

@@ -90,17 +90,21 @@ class Store:
             raise FileNotFoundError(f"No results have been saved in {self.root.path}")
         return Commit(self.root / self._names[-1])
 
-    def paths(self, name: str) -> list[str]:
+    def _paths(self, name: str) -> list[str]:
         """Where the named result lies in each commit, oldest first."""
         return [Commit(self.root / commit).path(name) for commit in self._names]
 
     def read_latest(self, name: str, schema: StructType | str) -> DataFrame:
         """A table that each commit replaces; empty before the first commit."""
-        return read_parts(self.root.spark, self.paths(name)[-1:], schema)
+        return read_parts(self.root.spark, self._paths(name)[-1:], schema)
 
     def read_all(self, name: str, schema: StructType | str) -> DataFrame:
         """A table that each commit adds to; empty before the first commit."""
-        return read_parts(self.root.spark, self.paths(name), schema)
+        return read_parts(self.root.spark, self._paths(name), schema)
+
+    def read_all_lines(self, name: str) -> DataFrame:
+        """A text result that each commit adds to, as the column ``line``."""
+        return self.root.spark.read.text(self._paths(name)).toDF("line")
 
     @contextmanager
     def commit(self, tag: str = "run") -> Iterator[Commit]:

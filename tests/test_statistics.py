@@ -4,13 +4,16 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tengen.functions.lines import share_text
 from tengen.operators import comparison, forecast, reports, statistics
-from tengen.plans import hourly
+from tengen.plans import hourly, main_jobs
 from tengen.sources.baselines import write_baselines
 from tengen.sources.store import Store
+from tengen.streaming.runs import StreamRun
 from tests import build
 from tests.brute_force import grouped, having, hour_of
 from tests.build import at, delivery
@@ -82,6 +85,55 @@ def test_saved_baseline_text(spark, out):
         assert file.read_text().splitlines() == text.split()
 
 
+def test_saved_hourly_text(spark, tmp_path, out):
+    # For each hour: its longest, shortest and mean game, its black, white and undecided games, and their shares.
+    hours = [
+        ("GoGoD", 336, 59, 200, (29, 25, 5), "0.4915254 0.42372882 0.084745765"),
+        ("GoGoD", 344, 81, 200, (34, 25, 0), "0.5762712 0.42372882 0.0"),
+        ("GoGoD", 357, 111, 213, (32, 25, 3), "0.53333336 0.41666666 0.05"),
+        ("GoGoD", 265, 128, 209, (10, 5, 0), "0.6666667 0.33333334 0.0"),
+        ("KGS", 329, 32, 202, (23, 35, 0), "0.39655173 0.6034483 0.0"),
+        ("KGS", 381, 15, 189, (24, 33, 1), "0.41379312 0.5689655 0.01724138"),
+        ("KGS", 317, 0, 185, (19, 35, 0), "0.35185185 0.6481481 0.0"),
+        ("KGS", 335, 25, 192, (16, 33, 0), "0.3265306 0.67346936 0.0"),
+        ("KGS", 337, 78, 196, (5, 19, 0), "0.20833333 0.7916667 0.0"),
+    ]
+    games, expected = [], {"length": [], "winner": []}
+    for hour, (dataset, longest, shortest, mean, wins, shares) in enumerate(hours):
+        outcomes = dict(zip(("black", "white", "none"), wins))
+        games += games_with(dataset, longest, shortest, mean, hour, **outcomes)
+        lengths = {"count": sum(wins), "max": longest, "min": shortest, "mean": mean}
+        expected["length"] += [f"({dataset},{label},{value})" for label, value in lengths.items()]
+        expected["winner"] += [f"({dataset},{label},{share})" for label, share in zip(outcomes, shares.split())]
+
+    main_jobs.online_analysis(spark, build.write_tables(tmp_path / "tables", games=games), out)
+    for kind, lines in expected.items():
+        assert_same(StreamRun(spark, out).store.read_all_lines(kind), zip(lines))
+
+
+@settings(max_examples=8, deadline=None, database=None)
+@given(
+    st.lists(
+        st.tuples(st.integers(-(2**31), 2**31 - 1), st.integers(0, 400), st.sampled_from(["black", "white", "", None])),
+        min_size=1,
+    ),
+    st.integers(1, 5),
+)
+def test_hours_add_up_to_the_whole_in_any_partitioning(spark, drawn, n_partitions):
+    played = [delivery(length, at(minutes=minute), winner=winner) for length, minute, winner in drawn]
+    games = build.frame(spark, "games", played)
+    whole = statistics.dataset_totals(games)
+    overall = {label: share if value is None else value for _, label, value, share in rows(statistics.labelled(whole))}
+    hours = statistics.hourly_totals(games.repartition(n_partitions))
+    last = forecast.running_forecasts(hours).orderBy("window_start").collect()[-1]
+
+    assert_same(statistics.pool(hours), whole)
+    assert overall["min"] <= overall["mean"] == last.predicted_mean <= overall["max"]
+    shares = [last[f"predicted_{name}"] for name in ("black", "white", "none")]
+    assert shares == [overall[name] for name in ("black", "white", "none")]
+    assert sum(shares) == pytest.approx(1)
+
+
 def test_a_winner_comparison_line(spark):
     games = games_with("KGS", 329, 32, 202, black=23, white=35)
     games += games_with("KGS", 355, 12, 199, hour=1, black=78, white=104, none=3)

@@ -119,7 +119,7 @@ def test_analysis_prints_and_saves_lines_and_a_fresh_run_replaces_them(spark, in
         "winner": ["(KGS,black,0.5)", "(KGS,none,0.0)", "(KGS,white,0.5)"],
     }
     for kind, expected in lines.items():
-        assert_same(spark.read.text(StreamRun(spark, out).store.paths(kind)), zip(expected))
+        assert_same(StreamRun(spark, out).store.read_all_lines(kind), zip(expected))
     assert sorted(capsys.readouterr().out.split()) == sorted(lines["length"] + lines["winner"])
 
 
