@@ -1,6 +1,6 @@
 """Lasting shifts in a dataset's game length or win shares, after which its baseline should be taken anew."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tengen.functions.clock import hour_end, hour_number, hour_start
@@ -27,25 +27,17 @@ def _hourly_moments(games: DataFrame) -> DataFrame:
     )
 
 
-def regimes(games: DataFrame, n_days: int = 3, z_limit: float = 5.0, min_effect: float = 0.05) -> DataFrame:
-    """The stretches in which each dataset's mean ``length`` and ``black``, ``white`` and ``none`` shares hold steady.
+def _series() -> WindowSpec:
+    return Window.partitionBy("dataset", "measure")
 
-    A row is a regime, with its ``level``. All but the first start at a change, and carry its ``shift`` and ``z``.
 
-    The start of every hour is tested by comparing the ``n_days`` before it with the ``n_days`` after. It is a
-    change if it is the strongest within that reach, and the difference is
-
-    - beyond chance: over ``z_limit`` standard errors;
-    - of a size that matters however many games there are: over ``min_effect`` standard deviations;
-    - lasting: out to twice the reach, nearly every day with games lies on its own side of the midpoint. This
-      rules out a passing disturbance, and also the return from it.
-    """
-    series = Window.partitionBy("dataset", "measure").orderBy("hour")
-    reach = 24 * n_days
+def _with_both_sides(moments: DataFrame, n_days: int) -> DataFrame:
+    """Add to each hour the measure's level ``before`` and ``after`` its start, and what is needed to compare them."""
+    in_time, reach = _series().orderBy("hour"), 24 * n_days
 
     def pooled(column: str, first: int, last: int) -> Column:
         # Spark adds a sliding frame up anew for every row, but only extends one that starts at the beginning.
-        up_to = [F.sum(column).over(series.rangeBetween(Window.unboundedPreceding, end)) for end in (first - 1, last)]
+        up_to = [F.sum(column).over(in_time.rangeBetween(Window.unboundedPreceding, end)) for end in (first - 1, last)]
         return up_to[1] - F.zeroifnull(up_to[0])
 
     def n_games(first: int, last: int) -> Column:
@@ -57,7 +49,8 @@ def regimes(games: DataFrame, n_days: int = 3, z_limit: float = 5.0, min_effect:
     def daily_means(days: range) -> Column:
         return F.array_compact(F.array(*(mean(24 * day, 24 * day + 23) for day in days)))
 
-    compared = _hourly_moments(games).withColumns(
+    hour = F.col("hour")
+    return moments.withColumns(
         {
             "before": mean(-reach, -1),
             "after": mean(0, reach - 1),
@@ -65,35 +58,50 @@ def regimes(games: DataFrame, n_days: int = 3, z_limit: float = 5.0, min_effect:
             "scarcity": 1 / n_games(-reach, -1) + 1 / n_games(0, reach - 1),
             "days_before": daily_means(range(-2 * n_days, 0)),
             "days_after": daily_means(range(2 * n_days)),
-            "history": F.col("hour") - F.min("hour").over(series),
-            "future": F.max("hour").over(Window.partitionBy("dataset", "measure")) - F.col("hour") + 1,
+            "has_room": hour.between(F.min(hour).over(_series()) + reach, F.max(hour).over(_series()) + 1 - reach),
         }
     )
 
+
+def _is_lasting() -> Column:
+    """Whether four in five of the daily levels on each side lie on their own side of the midpoint."""
     shift, midpoint = F.col("after") - F.col("before"), (F.col("after") + F.col("before")) / 2
 
     def holds(levels: str, direction: Column) -> Column:
-        """Whether four in five of the daily levels lie in the given direction from the midpoint."""
         return 5 * F.size(F.filter(levels, lambda level: (level - midpoint) * direction > 0)) >= 4 * F.size(levels)
 
-    is_lasting = holds("days_before", -shift) & holds("days_after", shift) & (F.least("history", "future") >= reach)
-    z = F.try_divide(shift, F.sqrt(F.greatest("variance", F.lit(0.0)) * F.col("scarcity")))
-    is_candidate = is_lasting & (F.abs(z) > z_limit) & (shift**2 > min_effect**2 * F.col("variance"))
-    strongest = F.max_by("hour", F.abs("z")).over(series.rangeBetween(-reach, reach))
+    return F.col("has_room") & holds("days_before", -shift) & holds("days_after", shift)
+
 
-    level = F.sum("total") / F.sum("n_games")
-    previous_level = F.lag("level").over(Window.partitionBy("dataset", "measure").orderBy("regime_no"))
+def regimes(games: DataFrame, n_days: int = 3, z_limit: float = 5.0, min_effect: float = 0.05) -> DataFrame:
+    """The stretches in which each dataset's mean ``length`` and ``black``, ``white`` and ``none`` shares hold steady.
+
+    A row is a regime, with its ``level``. All but the first start at a change, and carry its ``shift`` and ``z``.
+
+    The start of every hour is tested by comparing the ``n_days`` before it with the ``n_days`` after. It is a
+    change if it is the strongest within that reach, and the difference is
+
+    - beyond chance: over ``z_limit`` standard errors;
+    - of a size that matters however many games there are: over ``min_effect`` standard deviations;
+    - lasting: out to twice the reach, nearly every day with games lies on its own side of the midpoint. This
+      rules out a passing disturbance, and also the return from it.
+    """
+    in_time, reach = _series().orderBy("hour"), 24 * n_days
+    effect = F.try_divide(F.col("after") - F.col("before"), F.sqrt(F.greatest("variance", F.lit(0.0))))
+    z = effect / F.sqrt("scarcity")
+    strongest = F.max_by("hour", F.abs("z")).over(in_time.rangeBetween(-reach, reach))
     return (
-        compared.withColumn("z", F.when(is_candidate, z))
+        _with_both_sides(_hourly_moments(games), n_days)
+        .withColumn("z", F.when((F.abs(z) > z_limit) & (F.abs(effect) > min_effect) & _is_lasting(), z))
         .withColumn("z", F.when(strongest == F.col("hour"), F.col("z")))
-        .withColumn("regime_no", (F.count("z").over(series) + 1).cast("int"))
+        .withColumn("regime_no", (F.count("z").over(in_time) + 1).cast("int"))
         .groupBy("dataset", "measure", "regime_no")
         .agg(
             F.min("window_start").alias("starts_at"),
             hour_end(F.max("window_start")).alias("ends_at"),
             F.sum("n_games").alias("n_games"),
-            level.alias("level"),
+            (F.sum("total") / F.sum("n_games")).alias("level"),
             F.max("z").alias("z"),
         )
-        .withColumn("shift", F.col("level") - previous_level)
+        .withColumn("shift", F.col("level") - F.lag("level").over(_series().orderBy("regime_no")))
     )

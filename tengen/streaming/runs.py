@@ -34,11 +34,13 @@ _PARTITIONS = "spark.sql.shuffle.partitions"
 _END_OF_TIME = 10**12
 
 # Used unless the session has its own values. State for every game or player outgrows the heap, so it is kept on disk.
+# Counting its rows for the progress report would cost a read for every write, about a quarter of such a job's time.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 

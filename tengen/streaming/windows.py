@@ -28,8 +28,10 @@ def _without_late(clocked: DataFrame, late: Column, name: str) -> DataFrame:
     The number of late rows appears under ``name`` in the query's progress. Observing it also keeps Spark from
     pushing later filters below the watermark, where they would drop the row that ends the input.
     """
-    punctual = clocked.observe(name, F.count_if(late).alias("n_late")).where(~late)
-    return punctual.withMetadata("event_time", clocked.schema["arrival_time"].metadata).drop("arrival_time")
+    observed = clocked.withColumn("late", late).observe(name, F.count_if("late").alias("n_late"))
+    punctual = observed.where(~F.col("late")).drop("late", "arrival_time")
+    # Spark knows the column that a watermark governs by that column's metadata.
+    return punctual.withMetadata("event_time", clocked.schema["arrival_time"].metadata)
 
 
 def punctual_games(feed: Feed, run: StreamRun, delay_seconds: int, name: str = "feed") -> DataFrame:
