@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tengen.operators.joins import Lookup
 from tengen.operators.players import decided_contests, with_pair
-from tengen.operators.pools import connected_components
+from tengen.operators.components import connected_components
 from tengen.session import send_with_tasks
 from tengen.sources.scratch import Saved, read_together, save
 

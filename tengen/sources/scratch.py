@@ -8,10 +8,14 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tengen.session import settings
 from tengen.sources.locations import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Once a table is written, nothing reads the shuffle files that led to it.
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -42,6 +46,10 @@ class Saved:
         """The size of the table's files."""
         return self.location.size_bytes()
 
+    def release(self) -> None:
+        """Remove the folder that ``save`` made for this table. Its rows cannot be read afterwards."""
+        self.location.remove()
+
 
 def save(rows: DataFrame, purpose: str, partition_by: str | None = None, **measures: Column) -> Saved:
     """Write the rows to the shared folder and read them back.
@@ -56,11 +64,18 @@ def save(rows: DataFrame, purpose: str, partition_by: str | None = None, **measu
         rows = rows.hint("rebalance", partition_by)
     if measures:
         rows = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
-    rows.write.parquet(path, partitionBy=partition_by)
+    with settings(spark, _DROP_SHUFFLE_FILES):
+        rows.write.parquet(path, partitionBy=partition_by)
     measured = observation.get if measures else {}
     return Saved(spark.read.schema(rows.schema).parquet(path), Location(spark, path), measured)
 
 
+def release(*tables: Saved) -> None:
+    """Remove saved tables that have been superseded."""
+    for table in tables:
+        table.release()
+
+
 def read_together(tables: list[Saved]) -> DataFrame:
     """The rows of several saved tables with one schema, as a single scan."""
     first = tables[0].rows
