@@ -1,32 +1,60 @@
 """The text operators with their production parameters, each as ``(spark, data_dir) -> DataFrame``."""
 
-from pyspark.sql import DataFrame, SparkSession
+import warnings
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tengen.llm.decontamination import find_contamination
+from tengen.llm.lattice import Vocabulary
+from tengen.llm.likelihood import score_likelihood
+from tengen.llm.minhash import Similarity
+from tengen.llm.near_duplicates import near_duplicate_groups
 from tengen.llm.packing import cut_pieces, pack_pieces
+from tengen.llm.pseudonyms import pseudonym_report
+from tengen.llm.quality import classify_quality
 from tengen.llm.token_counts import count_tokens
 from tengen.llm.token_files import read_tokens, write_tokens
 from tengen.llm.tokenization import tokenizer_path
+from tengen.llm.toxicity import fit_toxicity
 from tengen.sources.scratch import scratch_dir
 from tengen.sources.tables import table_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
 SEQUENCE_TOKENS = 4096
 PACKED_COLUMNS = ("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
+# Spark hides settings with "secret" in their name from its logs.
+KEY_SETTING = "spark.tengen.pseudonyms.secret"
+_TRIAL_KEY = "public key for trial runs"
+
 
 def read_text_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """The table ``documents``, ``labels`` or ``benchmark``, with whatever columns it has."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def pseudonym_key(spark: SparkSession) -> bytes:
+    """The session's key for pseudonyms. Without one, a public key is used and a warning given."""
+    key = spark.conf.get(KEY_SETTING, None)
+    if not key:
+        warnings.warn(f"{KEY_SETTING} is not set, so anyone can undo these pseudonyms", stacklevel=2)
+    return (key or _TRIAL_KEY).encode()
+
+
 def training_pieces(documents: DataFrame) -> DataFrame:
     """The documents as pieces that fit a training sequence, each with its ids and their checksum."""
     pieces = cut_pieces(documents, tokenizer_path(WORD_TOKENIZER), end_id=1, capacity=SEQUENCE_TOKENS)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
+def _in_fold(fold: int, n_folds: int) -> Column:
+    """Whether a row's id falls in the given fold. A null id falls in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies among the training sequences."""
     pieces = training_pieces(read_text_table(spark, data_dir))
@@ -40,7 +68,55 @@ def stored_tokens(spark: SparkSession, data_dir: str, output: str | None = None)
     return read_tokens(spark, output).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
+    """Each document's probability of being toxic. The labels of a quarter of the ids are held out."""
+    documents, held_out = read_text_table(spark, data_dir), _in_fold(2, 4)
+    model = fit_toxicity(documents, read_text_table(spark, data_dir, "labels").where(~held_out))
+    return model.score(documents).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= threshold).cast("int").alias("predicted"),
+        F.size("passages").alias("n_passages"),
+    )
+
+
+def pseudonymised_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text with pseudonyms for its personal values, and how many of which kinds there were."""
+    return pseudonym_report(read_text_table(spark, data_dir), pseudonym_key(spark))
+
+
 def token_counts(spark: SparkSession, data_dir: str, limit: int = 1024) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it exceeds a context of ``limit`` tokens."""
     counts = count_tokens(read_text_table(spark, data_dir), tokenizer_path(BYTE_TOKENIZER))
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, by two-word shingles."""
+    return near_duplicate_groups(read_text_table(spark, data_dir), Similarity(shingle_words=2))
+
+
+def likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under the subword model. A fifth of the ids is held out of its training."""
+    vocabulary = Vocabulary.from_sentencepiece(tokenizer_path(PIECE_VOCABULARY))
+    return score_likelihood(read_text_table(spark, data_dir), vocabulary, is_training=~_in_fold(1, 5))
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words come from benchmark items, and a digest of those items' ids."""
+    found = find_contamination(read_text_table(spark, data_dir), read_text_table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of trusted text, its limit, and whether it passes."""
+    documents, labels = read_text_table(spark, data_dir), read_text_table(spark, data_dir, "labels")
+    return classify_quality(documents, labels).drop("row_digest")

@@ -1,12 +1,14 @@
 """Running NumPy and Arrow code over texts inside Spark tasks, in slices of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from itertools import pairwise
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -22,14 +24,13 @@ class PerWorker:
     """
 
     def __init__(self, spark: SparkSession, build: Callable[..., Any], *data: Any) -> None:
-        self._build = build
-        self._shared = spark.sparkContext.broadcast({"data": data})
+        self._shared = spark.sparkContext.broadcast({"recipe": cloudpickle.dumps(partial(build, *data))})
 
     def get(self) -> Any:
         """This worker's object."""
         slot = self._shared.value
         if "built" not in slot:
-            slot["built"] = self._build(*slot["data"])
+            slot["built"] = cloudpickle.loads(slot["recipe"])()
         return slot["built"]
 
 
@@ -46,6 +47,19 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYT
             yield batch[start:stop]
 
 
+def runs(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[list[pa.RecordBatch]]:
+    """Rows that are sorted by integer keys, as lists of batches that each hold all the rows of one key."""
+    unfinished = []
+    for batch in filter(len, batches):
+        batch = pa.concat_batches([*unfinished, batch]) if unfinished else batch
+        changes = np.logical_or.reduce([np.diff(batch[key].to_numpy()) != 0 for key in keys])
+        bounds = [0, *(np.flatnonzero(changes) + 1).tolist(), len(batch)]
+        *finished, last = (batch[start:stop] for start, stop in pairwise(bounds))
+        unfinished = [last]
+        yield finished
+    yield unfinished
+
+
 def utf8_texts(texts: pa.Array) -> list[bytes]:
     """The texts as UTF-8 bytes. A null is empty."""
     return [text or b"" for text in texts.cast(pa.large_binary()).to_pylist()]
@@ -81,3 +95,12 @@ def text_function(compute: Callable[[list[bytes]], Any], result_type: str) -> Ca
         return pa.chunked_array([pa.array(part, kind) for part in parts], kind).combine_chunks()
 
     return F.arrow_udf(apply_to_texts, result_type)
+
+
+def with_text(documents: DataFrame, text: Column) -> DataFrame:
+    """The documents with a new text, and with its length in ``n_chars`` if they have that column."""
+    rewritten = documents.withColumn("text", text)
+    if "n_chars" not in documents.columns:
+        return rewritten
+    n_chars = F.length("text").cast(documents.schema["n_chars"].dataType)
+    return rewritten.withColumn("n_chars", F.coalesce(n_chars, "n_chars"))
