@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tengen.models import ratings
-from tengen.operators import components
+from tengen.operators import components, pools
 from tengen.operators.win_chains import win_chains
 from tengen.plans import players as plans
 from tengen.sources.tables import read_games
@@ -73,7 +73,7 @@ def test_long_chains_and_a_hub_become_pools_in_few_passes(spark, as_if_large, mo
     random.Random(3).shuffle(shuffled)
     links = [*zip(ordered, ordered[1:]), *zip(shuffled, shuffled[1:]), *((spokes[-1], spoke) for spoke in spokes)]
     passes, merge_pass = [], components._merge_pass
-    monkeypatch.setattr(components, "_merge_pass", lambda links, seed: passes.append(seed) or merge_pass(links, seed))
+    monkeypatch.setattr(components, "_merge_pass", lambda links, seed, **_: passes.append(seed) or merge_pass(links, seed))
 
     result = pools.player_pools(build.frame(spark, "games", [build.beats(*link) for link in links]))
     assert_same(result, [(name, f"{name[0]} 0000", 2000) for name in ordered + shuffled + spokes])
