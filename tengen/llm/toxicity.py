@@ -37,8 +37,9 @@ class ToxicitySettings:
 
     It learns from at most ``max_training_documents`` labelled documents, chosen by a hash of their ids; None takes
     all. The prior adds ``prior_documents`` to each word, shared between the classes by their sizes. A word is toxic
-    if its counts depart from those shares by a log likelihood ratio of ``min_evidence``; the ``max_lexicon``
-    clearest are used, and score their log-odds above ``margin``. Any other word scores ``-drift``.
+    if its counts depart from those shares by a log likelihood ratio over ``min_evidence``. It scores its log-odds
+    above ``margin``, shrunk the more the nearer it is to that limit, and the ``max_lexicon`` highest are used. Any
+    other word scores ``-drift``.
     """
 
     max_training_documents: int | None = 50_000
@@ -130,8 +131,10 @@ def _word_score(toxic: Column, clean: Column, toxic_share: float, settings: Toxi
     classes = (toxic, toxic_share), (clean, 1 - toxic_share)
     toxic_rate, clean_rate = (n / share + settings.prior_documents for n, share in classes)
     score = F.log(toxic_rate / clean_rate) - settings.margin
-    evidence = sum(F.when(n > 0, n * F.log(F.try_divide(n / share, toxic + clean))).otherwise(0) for n, share in classes)
-    return F.when((evidence >= settings.min_evidence) & (score > 0), score).otherwise(-settings.drift)
+    evidence = sum(F.zeroifnull(n * F.log(F.try_divide(n / share, toxic + clean))) for n, share in classes)
+    is_toxic = (evidence > settings.min_evidence) & (score > 0)
+    confidence = 1 - F.try_divide(F.lit(settings.min_evidence), evidence)
+    return F.when(is_toxic, score * confidence).otherwise(-settings.drift)
 
 
 def _scanners(texts: DataFrame, settings: ToxicitySettings) -> dict[str, PerWorker]:
