@@ -171,14 +171,58 @@ def _with_matches(found: DataFrame, matcher: PerWorker, *carried: str) -> DataFr
     return matched.select(*carried, "n_words", spans, item_ids)
 
 
-def _without_matches(documents: DataFrame, matcher: PerWorker, max_coverage: float) -> DataFrame:
+def _unused_name(documents: DataFrame, name: str) -> str:
+    return name + "_" * max(map(len, documents.columns))
+
+
+def _cut_in_one_pass(documents: DataFrame, matcher: PerWorker, max_coverage: float) -> DataFrame:
     cut = text_function(lambda texts: matcher.get().cut(texts, max_coverage), "struct<text:binary,dropped:boolean>")
-    result = "cut" + "_" * max(map(len, documents.columns))
+    result = _unused_name(documents, "cut")
     # Unless it is marked as nondeterministic, the function runs once for the filter and again for the text.
     kept = documents.withColumn(result, cut.asNondeterministic()("text")).where(~F.col(result)["dropped"])
     return with_text(kept, F.coalesce(F.col(result)["text"].cast("string"), "text")).drop(result)
 
 
+def _spans_in_text(matcher: PerWorker) -> Column:
+    def find(texts: list[bytes]) -> list[tuple[int, list[Span]]]:
+        n_words, spans, _ = matcher.get().find(texts)
+        return list(zip(n_words.tolist(), spans, strict=True))
+
+    return text_function(find, f"struct<n_words:long,spans:{_SPANS}>")("text")
+
+
+def _text_without(spans: Column) -> Column:
+    """What lies between sorted spans, which may overlap."""
+    data = F.col("text").cast("binary")
+
+    def add(done: Column, span: Column) -> Column:
+        gap = F.substr(data, done["end"] + 1, span["first_byte"] - done["end"]).cast("string")
+        end = F.greatest(done["end"], span["end_byte"])
+        return F.struct(F.concat(done["text"], gap).alias("text"), end.alias("end"))
+
+    def finish(done: Column) -> Column:
+        return F.concat(done["text"], F.substr(data, done["end"] + 1).cast("string"))
+
+    return F.aggregate(spans, F.expr("struct('' AS text, 0L AS `end`)"), add, finish)
+
+
+def _cut_shard_by_shard(documents: DataFrame, matchers: list[PerWorker], max_coverage: float) -> DataFrame:
+    """The same result when no task can hold all items: gather every shard's spans, cut them, and search again."""
+    spans, n_words, n_left = added = [_unused_name(documents, name) for name in ("spans", "n_words", "n_left")]
+    rows, superseded = documents.withColumn(n_words, F.lit(None).cast("long")), []
+    while True:
+        rows = rows.withColumn(spans, F.array().cast(_SPANS))
+        for found in map(_spans_in_text, matchers):
+            counts = {n_words: F.coalesce(n_words, found["n_words"]), n_left: found["n_words"]}
+            searched = rows.withColumns({spans: F.concat(spans, found["spans"]), **counts})
+            saved = save(searched, "matches", n_spans=F.sum(F.size(spans)))
+            release(*superseded)
+            rows, superseded = saved.rows, [saved]
+        if not saved.measured["n_spans"]:
+            return rows.where(F.col(n_words) - F.col(n_left) <= max_coverage * F.col(n_words)).drop(*added)
+        rows = with_text(rows, _text_without(F.sort_array(spans)))
+
+
 def decontaminate(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -188,18 +232,10 @@ def decontaminate(
 ) -> DataFrame:
     """The documents without the spans of ``find_contamination``, and with ``n_chars`` brought up to date.
 
-    Cutting goes on until no match is left. A document that loses more than ``max_coverage`` of its words in a pass
-    is dropped. All other rows stay, repeated ones too, and a text without matches, or a null, is unchanged.
+    Cutting goes on until no match is left. A document that loses more than ``max_coverage`` of its words is
+    dropped. All other rows stay, repeated ones too, and a text without matches, or a null, is unchanged.
     """
     matchers = _matchers(benchmark, limits, shard_bytes)
     if len(matchers) == 1:
-        return _without_matches(documents, matchers[0], max_coverage)
-    # A cut for one shard may create a match for another, so the shards take turns until all leave the size as it is.
-    sizes, superseded = [], []
-    while len(sizes) < len(matchers) or sizes[-1] != sizes[-len(matchers)]:
-        remaining = _without_matches(documents, matchers[len(sizes) % len(matchers)], max_coverage)
-        saved = save(remaining, "decontaminated", size=F.sum(F.octet_length("text")))
-        release(*superseded)
-        documents, superseded = saved.rows, [saved]
-        sizes.append(saved.measured["size"])
-    return documents
+        return _cut_in_one_pass(documents, matchers[0], max_coverage)
+    return _cut_shard_by_shard(documents, matchers, max_coverage)

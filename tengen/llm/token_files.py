@@ -64,11 +64,11 @@ def _compress(encoded: DataFrame, coder: PerWorker, dtype: str, block_tokens: in
             shard_offset += len(ids)
 
     # The place in storage splits even a huge run of equal rows between tasks.
-    order = "doc_id", "checksum", "place"
+    tie_breaks = {"size": F.length("ids"), "checksum": F.crc32("ids"), "place": F.col("_metadata.row_index")}
     return (
-        encoded.withColumns({"checksum": F.crc32("ids"), "place": F.col("_metadata.row_index")})
-        .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
+        encoded.withColumns(tie_breaks)
+        .repartitionByRange("doc_id", *tie_breaks)
+        .sortWithinPartitions("doc_id", *tie_breaks)
         .select("doc_id", "ids", F.spark_partition_id().alias("shard"))
         .mapInArrow(compress, _BLOCKS)
     )
@@ -81,7 +81,7 @@ def write_tokens(
 
     Texts are tokenized once, and the frequencies count all their ids. A block ends at the end of a document, after
     about ``block_tokens`` ids. A null or empty text is the end id alone. Every row is written: null ids come
-    first, and rows with one id are ordered by the checksum of their tokens. An existing store is an error.
+    first, and rows with one id are ordered by length, then by a checksum. An existing store is an error.
     """
     spark, definition = documents.sparkSession, read_definition(tokenizer_file)
     n_ids = max(end_id, *open_tokenizer(definition).get_vocab().values()) + 1
