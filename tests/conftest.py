@@ -32,14 +32,21 @@ def spark() -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def sample_dir(request) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--scale"))
+def samples_root() -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def training_dir(request) -> str:
+def sample_dir(request, samples_root) -> str:
+    return os.path.join(samples_root, request.config.getoption("--scale"))
+
+
+@pytest.fixture(scope="session")
+def training_dir(request, samples_root) -> str:
     """Sample tables that are large enough to learn from."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--scale").replace("sf0.001", "sf0.01"))
+    return os.path.join(samples_root, request.config.getoption("--scale").replace("sf0.001", "sf0.01"))
 
 
 @pytest.fixture(scope="session")
