@@ -4,6 +4,7 @@ Every pass is saved to the shared folder, so a lost executor costs only the pass
 """
 
 from collections.abc import Iterator
+from dataclasses import replace
 from itertools import islice
 
 import numpy as np
@@ -85,4 +86,4 @@ def connected_components(links: DataFrame) -> Saved:
         superseded = earlier, resolved
         resolved = save(followed.select("node", F.coalesce("last", "leader").alias("leader")), "components")
         release(*superseded)
-    return resolved
+    return replace(resolved, rows=resolved.rows.select("node", "leader"))
