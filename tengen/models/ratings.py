@@ -4,13 +4,13 @@ Games are first reduced to a score for each pair of players. A pass then looks u
 pair, sums by player and saves the new ratings, so neither games nor ratings ever leave the cluster.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tengen.functions.clock import utc_date
 from tengen.operators.joins import Lookup
 from tengen.operators.players import decided_contests, pair_wins, with_pair
-from tengen.sources.scratch import Saved, read_together, save
+from tengen.sources.scratch import Saved, Selection, read_together, release, save
 
 # Every player is given this many wins, and as many losses, against an opponent of strength 1.
 _IMAGINARY_WINS = 2
@@ -25,17 +25,18 @@ RATING_SCALE = 400
 GAME_WEIGHT = 32
 FULL_DAY_GAMES = 10
 
+_DAYS_PER_SNAPSHOT = 10
+
 
 def _pair_scores(games: DataFrame, *keys: Column) -> DataFrame:
     return with_pair(games).groupBy("player_a", "player_b", *keys).agg(*pair_wins())
 
 
-def _rated_sides(lookup: Lookup, pairs: DataFrame, ratings: Saved, column: str, *kept: str) -> DataFrame:
+def _rated_sides(lookup: Lookup, pairs: DataFrame, ratings: Saved | Selection, column: str) -> DataFrame:
     """Each pair's score from both players' view: ``(player, wins, losses)`` and the ``own`` and ``opposing`` rating."""
     rated = lookup.fetch(pairs, "player_a", ratings, "player", rating_a=column)
     rated = lookup.fetch(rated, "player_b", ratings, "player", rating_b=column)
     return rated.selectExpr(
-        *kept,
         "stack(2, player_a, wins_a, wins_b, rating_a, rating_b, player_b, wins_b, wins_a, rating_b, rating_a)"
         " AS (player, wins, losses, own, opposing)",
     )
@@ -75,7 +76,8 @@ def strengths(deliveries: DataFrame, tolerance: float = 0.0199, max_passes: int
         sides = _rated_sides(lookup, pairs, players, "proposed")
         evidence = sides.unionByName(players.rows.select("player", "strength"), allowMissingColumns=True)
         fitted = evidence.groupBy("player").agg(*figures, (strength * step).alias("proposed"))
-        players = save(fitted, "strengths", misfit=F.zeroifnull(F.max("misfit")))
+        earlier, players = players, save(fitted, "strengths", misfit=F.zeroifnull(F.max("misfit")))
+        earlier.release()
         misfits.append(players.measured["misfit"])
         if misfits[-1] <= tolerance:
             return players.rows.select("player", "n_games", "n_wins", "strength")
@@ -84,11 +86,21 @@ def strengths(deliveries: DataFrame, tolerance: float = 0.0199, max_passes: int
     raise RuntimeError(f"Strengths are still off by {misfits[-1]:.1%} after {max_passes} passes")
 
 
+def _schedule(pairs: DataFrame) -> Saved:
+    """Rows ``(player, day, next_day)`` for the days on which each player plays."""
+    played = pairs.select(F.explode(F.array("player_a", "player_b")).alias("player"), "day").distinct()
+    next_day = F.lead("day").over(Window.partitionBy("player").orderBy("day"))
+    return save(played.withColumn("next_day", next_day), "schedule", partition_by="day")
+
+
 def daily_ratings(deliveries: DataFrame) -> DataFrame:
     """Each player's Elo rating after every UTC day on which they played.
 
     A day's games are all judged by the ratings at its start, so they are scored in parallel and only the days run
     in turn. More than ``FULL_DAY_GAMES`` games move a rating no further than that many would.
+
+    A day writes only its own players' ratings, each with the day on which it is next needed. They are looked up in
+    a periodic snapshot of the ratings still to be needed, and in the days since.
     """
     games = decided_contests(deliveries, "event_time").where(F.col("event_time").isNotNull())
     scores = _pair_scores(games, utc_date("event_time").alias("day"))
@@ -103,16 +115,24 @@ def daily_ratings(deliveries: DataFrame) -> DataFrame:
     figures = [
         F.max("day").alias("day"),
         F.sum(played).alias("n_games"),
-        (F.coalesce(F.max("rating"), F.lit(START_RATING)) + move).alias("rating"),
+        (F.coalesce(F.max("own"), F.lit(START_RATING)) + move).alias("rating"),
+        F.max("next_day").alias("next_day"),
     ]
 
-    no_ratings = deliveries.sparkSession.range(0).selectExpr(
-        "string(NULL) AS player", "date(NULL) AS day", "id AS n_games", "double(NULL) AS rating"
-    )
+    schedule = _schedule(pairs.rows)
+    no_ratings = schedule.rows.limit(0).selectExpr("player", "day", "0L AS n_games", "0D AS rating", "next_day")
     history = [save(no_ratings, "ratings")]
+    snapshot, changes = [], history[:]
     for day in pairs.measured["days"]:
-        results = _rated_sides(lookup, pairs.rows.where(F.col("day") == day), history[-1], "rating", "day")
-        # With yesterday's rows in the union, idle players keep their rating, under a null day.
-        everyone = results.unionByName(history[-1].rows.select("player", "rating"), allowMissingColumns=True)
-        history.append(save(everyone.groupBy("player").agg(*figures), "ratings"))
-    return read_together(history).where(F.col("day").isNotNull())
+        if len(changes) >= _DAYS_PER_SNAPSHOT:
+            waiting = Selection(snapshot + changes, F.col("next_day") >= day).rows
+            renewed = save(waiting.sortWithinPartitions("next_day"), "rating-snapshot")
+            release(*snapshot)
+            snapshot, changes = [renewed], []
+        today, needed = F.col("day") == day, Selection(snapshot + changes, F.col("next_day") == day)
+        results = _rated_sides(lookup, pairs.rows.where(today), needed, "rating")
+        scheduled = results.unionByName(schedule.rows.where(today), allowMissingColumns=True)
+        history.append(save(scheduled.groupBy("player").agg(*figures), "ratings"))
+        changes.append(history[-1])
+    release(pairs, schedule, *snapshot)
+    return read_together(history).drop("next_day")

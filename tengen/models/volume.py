@@ -10,45 +10,64 @@ from tengen.functions.clock import HOUR, hour_number
 _WEEK_HOURS = 7 * 24
 
 
-def _corrected(known: Column, frame: WindowSpec, shrinkage: float) -> Column:
-    """``expected``, scaled by how the known hours in the frame compared with their own expectation."""
-    seen, expected = (F.zeroifnull(F.sum(F.when(known, F.col(name))).over(frame)) for name in ("n_games", "expected"))
+def _corrected(observed: Column, frame: WindowSpec, shrinkage: float) -> Column:
+    """``expected``, scaled by how the ``games`` in the frame compare with what their ``hours`` should bring."""
+    amounts = observed["games"], observed["hours"] * F.col("expected")
+    seen, expected = (F.zeroifnull(F.sum(amount).over(frame)) for amount in amounts)
     return F.col("expected") * (seen + shrinkage) / (expected + shrinkage)
 
 
-def forecast_volume(
-    games: DataFrame, test_from: datetime, n_test_hours: int = _WEEK_HOURS, memory_weeks: int = 8
-) -> DataFrame:
-    """The true and the predicted count of each hour from ``test_from``, for the datasets that began before it.
+def _calendar(games: DataFrame, test_from: datetime, n_test_hours: int, decay: float) -> DataFrame:
+    """Each dataset's ``n_games`` in every ``hour`` from a week before the test, which begins at hour 0, to its end.
 
-    A dataset's mean rate in the last ``memory_weeks`` is scaled by a factor for the hour of the day and one for
-    the day of the week. A last factor follows the 24 hours before the predicted one, and so tracks growth and
-    outages. Games are counted by hour first, and all windows run on those counts.
+    All earlier weeks are folded into that one: ``history`` holds the games and the number of hours that fell on the
+    same hour of the week, each weighted by ``decay`` for every week of its age. So a dataset has the same number of
+    rows however far back it goes.
     """
-    hour, first_test_hour = F.col("hour"), hour_number(F.lit(test_from))
-    counts = (
-        games.where(F.col("dataset").isNotNull() & F.col("event_time").isNotNull())
-        .groupBy("dataset", hour_number("event_time").alias("hour"))
-        .agg(F.count("*").alias("n_games"))
+    hour = F.col("hour")
+    weeks_back = F.floor((-1 - hour) / _WEEK_HOURS)
+    slots = (
+        games.where(F.col("dataset").isNotNull())
+        .select("dataset", (hour_number("event_time") - hour_number(F.lit(test_from))).alias("hour"))
+        .where(hour < n_test_hours)
+        .groupBy("dataset", F.when(hour < 0, hour + weeks_back * _WEEK_HOURS).otherwise(hour).alias("slot"))
+        .agg(
+            F.count_if(hour >= -_WEEK_HOURS).alias("n_games"),
+            F.sum(F.when(hour < 0, F.pow(decay, weeks_back))).alias("weighted"),
+            F.min(hour).alias("began"),
+        )
     )
-    dataset = Window.partitionBy("dataset")
-    # Each hour with games stands for itself and for the empty hours up to the next.
-    since = F.greatest(hour, first_test_hour - memory_weeks * _WEEK_HOURS)
-    until = F.least(F.lead(hour).over(dataset.orderBy(hour)), first_test_hour + n_test_hours) - 1
-    calendar = (
-        counts.withColumns({"since": since, "until": until, "began": F.min(hour).over(dataset)})
-        .where((F.col("began") < first_test_hour) & (F.col("since") <= F.col("until")))
-        .withColumn("slot", F.explode(F.sequence("since", "until")))
-        .select("dataset", "slot", F.when(F.col("slot") == hour, F.col("n_games")).otherwise(0).alias("n_games"))
-        .withColumnRenamed("slot", "hour")
+    by_slot = F.map_from_entries(F.collect_list(F.struct("slot", F.struct("n_games", "weighted"))))
+    counted = F.try_element_at("slots", hour)
+    n_weeks = F.when(hour < 0, F.floor((hour - F.col("began")) / _WEEK_HOURS) + 1)
+    history = F.struct(counted["weighted"].alias("games"), ((1 - F.pow(decay, n_weeks)) / (1 - decay)).alias("hours"))
+    return (
+        slots.groupBy("dataset")
+        .agg(by_slot.alias("slots"), F.min("began").alias("began"))
+        .where(F.col("began") < 0)
+        .withColumn("hour", F.explode(F.sequence(F.lit(-_WEEK_HOURS).cast("long"), F.lit(n_test_hours - 1))))
+        .select("dataset", "hour", F.zeroifnull(counted["n_games"]).alias("n_games"), history.alias("history"))
     )
 
-    is_past = hour < first_test_hour
+
+def forecast_volume(
+    games: DataFrame, test_from: datetime, n_test_hours: int = _WEEK_HOURS, half_life_weeks: float = 8
+) -> DataFrame:
+    """The true and the predicted count of each hour from ``test_from``, for the datasets that began before it.
+
+    A dataset's mean rate over all its hours, whose weight halves every ``half_life_weeks``, is scaled by a factor
+    for the hour of the day and one for the day of the week. A last factor follows the 24 hours before the predicted
+    one, and so tracks growth and outages. The rate includes one imaginary game, so it can recover from any pause.
+    """
+    hour, history, dataset = F.col("hour"), F.col("history"), Window.partitionBy("dataset")
+    since_epoch = hour + hour_number(F.lit(test_from))
+    itself = F.struct(F.col("n_games").alias("games"), F.lit(1).alias("hours"))
     return (
-        calendar.withColumn("expected", F.avg(F.when(is_past, F.col("n_games"))).over(dataset))
-        .withColumn("expected", _corrected(is_past, Window.partitionBy("dataset", hour % 24), 2))
-        .withColumn("expected", _corrected(is_past, Window.partitionBy("dataset", F.floor(hour / 24) % 7), 5))
-        .withColumn("predicted_games", _corrected(F.lit(True), dataset.orderBy(hour).rowsBetween(-24, -1), 5))
-        .where(~is_past)
-        .select("dataset", F.timestamp_micros(hour * HOUR).alias("window_start"), "n_games", "predicted_games")
+        _calendar(games, test_from, n_test_hours, decay=0.5 ** (1 / half_life_weeks))
+        .withColumn("expected", (F.sum(history["games"]).over(dataset) + 1) / F.sum(history["hours"]).over(dataset))
+        .withColumn("expected", _corrected(history, Window.partitionBy("dataset", since_epoch % 24), 2))
+        .withColumn("expected", _corrected(history, Window.partitionBy("dataset", F.floor(since_epoch / 24) % 7), 5))
+        .withColumn("predicted_games", _corrected(itself, dataset.orderBy(hour).rowsBetween(-24, -1), 5))
+        .where(hour >= 0)
+        .select("dataset", F.timestamp_micros(since_epoch * HOUR).alias("window_start"), "n_games", "predicted_games")
     )

@@ -10,10 +10,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tengen.functions.clock import utc_date
-from tengen.functions.totals import OUTCOMES
+from tengen.functions.totals import OUTCOMES, pooled_totals
 from tengen.operators.deliveries import latest_versions
 from tengen.operators.statistics import dataset_totals, timed
-from tengen.sources.scratch import save
+from tengen.sources.scratch import Saved, save
+
+_DATASETS_PER_BLOCK = 200
 
 
 def _with_cumulative_counts(totals: DataFrame, order: str) -> DataFrame:
@@ -62,36 +64,46 @@ def extreme_games(deliveries: DataFrame, n_each: int = 10) -> DataFrame:
     return ranked.where(F.col("position") <= n_each)
 
 
+def _paired(datasets: Saved) -> DataFrame:
+    """Each two datasets' rows side by side, as ``a`` and ``b`` in name order. A task pairs two blocks of datasets."""
+    n_blocks = 1 + datasets.measured["n_datasets"] // _DATASETS_PER_BLOCK
+    own, every = F.pmod(F.hash("dataset"), F.lit(n_blocks)), F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
+    firsts = datasets.rows.select(F.struct("*").alias("a"), own.alias("block_a"), every.alias("block_b"))
+    seconds = datasets.rows.select(F.struct("*").alias("b"), every.alias("block_a"), own.alias("block_b"))
+    return firsts.join(seconds, ["block_a", "block_b"]).where(F.col("a.dataset") < F.col("b.dataset"))
+
+
+def _length_distance() -> Column:
+    """The widest gap between the cumulative shares of the histograms of ``a`` and ``b``."""
+
+    def counts(_: Column, in_a: Column, in_b: Column) -> Column:
+        return F.struct(F.zeroifnull(in_a).alias("a"), F.zeroifnull(in_b).alias("b"))
+
+    def advance(so_far: Column, step: Column) -> Column:
+        a, b = (so_far[side] + step["value"][side] for side in "ab")
+        gap = F.abs(a / F.col("a.n_games") - b / F.col("b.n_games"))
+        return F.struct(a.alias("a"), b.alias("b"), F.greatest(so_far["widest"], gap).alias("widest"))
+
+    by_length = F.sort_array(F.map_entries(F.map_zip_with("a.histogram", "b.histogram", counts)))
+    return F.aggregate(by_length, F.expr("struct(0L AS a, 0L AS b, 0D AS widest)"), advance)["widest"]
+
+
 def dataset_contrast(games: DataFrame) -> DataFrame:
     """How each two datasets differ in mean length, in the distribution of length and in outcomes.
 
     ``length_distance`` is the Kolmogorov-Smirnov distance and ``winner_distance`` the total variation distance.
-    What gets paired is the datasets' histograms, whose size does not depend on the number of games.
+    Each dataset is first reduced to one row with its histogram, so the pairing makes just the rows of the result.
     """
-    histograms = save(dataset_totals(games, "game_length"), "histograms", datasets=F.collect_set("dataset"))
-    others = F.array_remove(F.lit(histograms.measured["datasets"]).cast("array<string>"), F.col("dataset"))
-    paired = histograms.rows.withColumn("other", F.explode(others)).withColumns(
-        {"dataset_a": F.least("dataset", "other"), "dataset_b": F.greatest("dataset", "other")}
-    )
-
-    def total(side: str, column: str) -> Column:
-        return F.sum(F.when(F.col("dataset") == F.col(f"dataset_{side}"), F.col(column)).otherwise(0))
-
-    def gap_per_game(column: str) -> Column:
-        return total("a", column) / total("a", "n_games") - total("b", column) / total("b", "n_games")
-
-    pair = Window.partitionBy("dataset_a", "dataset_b")
-    share_a, share_b = (
-        total(side, "n_games").over(pair.orderBy("game_length")) / total(side, "n_games").over(pair) for side in "ab"
-    )
-    return (
-        paired.withColumn("share_gap", F.abs(share_a - share_b))
-        .groupBy("dataset_a", "dataset_b")
-        .agg(
-            total("a", "n_games").alias("n_a"),
-            total("b", "n_games").alias("n_b"),
-            gap_per_game("length_sum").alias("mean_diff"),
-            F.max("share_gap").alias("length_distance"),
-            (sum(F.abs(gap_per_game(f"n_{name}")) for name in OUTCOMES) / 2).alias("winner_distance"),
-        )
+    histogram = F.map_from_entries(F.collect_list(F.struct("game_length", "n_games"))).alias("histogram")
+    datasets = dataset_totals(games, "game_length").groupBy("dataset").agg(histogram, *pooled_totals())
+
+    def gap_per_game(total: str) -> Column:
+        return F.col(f"a.{total}") / F.col("a.n_games") - F.col(f"b.{total}") / F.col("b.n_games")
+
+    return _paired(save(datasets, "histograms", n_datasets=F.count("*"))).select(
+        *(F.col(f"{side}.dataset").alias(f"dataset_{side}") for side in "ab"),
+        *(F.col(f"{side}.n_games").alias(f"n_{side}") for side in "ab"),
+        gap_per_game("length_sum").alias("mean_diff"),
+        _length_distance().alias("length_distance"),
+        (sum(F.abs(gap_per_game(f"n_{name}")) for name in OUTCOMES) / 2).alias("winner_distance"),
     )

@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tengen.sources.scratch import Saved, save
+from tengen.sources.scratch import Saved, Selection, save
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
@@ -40,7 +40,7 @@ class Lookup:
         marked = rows.join(F.broadcast(self._hot_keys), F.col(key).eqNullSafe(F.col("hot_key")), "left")
         return marked.drop("hot_key").fillna({"n_salts": 1})
 
-    def fetch(self, rows: DataFrame, key: str, table: Saved, table_key: str, **columns: str) -> DataFrame:
+    def fetch(self, rows: DataFrame, key: str, table: Saved | Selection, table_key: str, **columns: str) -> DataFrame:
         """Left-join ``rows.key`` to ``table.table_key``. ``columns`` maps each new column to the table's."""
         side = table.rows.select(table_key, *columns.values()).toDF(key, *columns)
         if table.size_bytes <= _broadcast_limit(rows.sparkSession):

@@ -1,70 +1,42 @@
 """The three-move sequences that are played most often.
 
 Most of the 47 million possible sequences are rare, so counting them by key would shuffle about a row for every
-move. Each task keeps a Misra-Gries summary of fixed size instead, and Spark adds the summaries up (Agarwal et al.,
-"Mergeable Summaries", 2012).
+move. Each task keeps one of Spark's frequent-item sketches instead, and the sketches are merged in two steps.
 """
 
-import math
-from collections.abc import Iterator
-from functools import partial
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tengen.functions.board import FULL_SIZE, LINES
 from tengen.functions.sgf import SEPARATOR, move_text
 from tengen.operators.parsing import readable_records
-from tengen.session import send_with_tasks
-from tengen.sources.scratch import save
-
-send_with_tasks(__name__)
 
+# A sketch that tracks m items overestimates a count by less than 3.5 / m of the total.
+_TRACKED_PER_FREQUENT = 8
 
-def _sequences(move_texts: pd.Series) -> np.ndarray:
-    """Every three consecutive stones of the given games, as the integer that their six letters spell."""
-    text = "".join(move_texts)
-    letters = np.frombuffer(text.encode("utf-16-le"), "<u2")
-    ends = np.flatnonzero(letters == ord(SEPARATOR))
-    columns, rows = letters[ends[1:] - 2], letters[ends[1:] - 1]
-    is_stone = np.diff(ends) == len(f"Bpd{SEPARATOR}")
-    for line in (columns, rows):
-        is_stone &= (line >= ord(LINES[0])) & (line < ord(LINES[0]) + FULL_SIZE)
-    points = columns.astype(np.int64) | rows.astype(np.int64) << 8
-    return (points[:-2] | points[1:-1] << 16 | points[2:] << 32)[is_stone[:-2] & is_stone[1:-1] & is_stone[2:]]
 
-
-def _summarise(capacity: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """At most ``capacity`` lower bounds on counts, and the exact total under a null sequence."""
-    counts, total = pd.Series(dtype="int64"), 0
-    for batch in batches:
-        sequences, uses = np.unique(_sequences(batch["moves"]), return_counts=True)
-        total += uses.sum()
-        counts = counts.add(pd.Series(uses, sequences), fill_value=0).astype("int64")
-        if len(counts) > capacity:
-            counts -= np.partition(counts.to_numpy(), -capacity - 1)[-capacity - 1]
-            counts = counts[counts > 0]
-    spelled = counts.index.to_numpy("<i8").view("S8").astype(str)
-    yield pd.DataFrame({"sequence": [*spelled.tolist(), None], "n_uses": [*counts, total]})
+def _sequences(main_line: Column) -> Column:
+    """Every three consecutive stones, each written as its colour, its point and a separator."""
+    stone = f"[BW][{LINES[:FULL_SIZE]}]{{2}}{SEPARATOR}"
+    return F.regexp_extract_all(move_text(main_line), F.lit(f"{SEPARATOR}(?=({stone * 3}))"), 1)
 
 
 def frequent_sequences(files: DataFrame, one_in: int = 10_000) -> DataFrame:
     """Rows ``(sequence, n_uses)`` that include every sequence making up at least one in ``one_in`` of all.
 
-    None that is less than half as frequent is listed, and each count falls short by at most half that threshold.
+    None that is less than half as frequent is listed, and each count is too high by at most half that threshold.
     """
-    capacity = 2 * one_in
-    summaries = (
+    tracked = _TRACKED_PER_FREQUENT * one_in
+    n_mergers = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
         readable_records(files)
-        .select(move_text(F.col("main_line")).alias("moves"))
-        .mapInPandas(partial(_summarise, capacity), "sequence string, n_uses bigint")
-    )
-    counts = save(
-        summaries.groupBy("sequence").agg(F.sum("n_uses").alias("n_uses")),
-        "sequences",
-        total=F.zeroifnull(F.sum(F.when(F.col("sequence").isNull(), F.col("n_uses")))),
+        .select(F.explode(_sequences(F.col("main_line"))).alias("stones"))
+        .withColumn("merger", F.spark_partition_id() % n_mergers)
+        .groupBy("merger")
+        .agg(F.expr(f"approx_top_k_accumulate(stones, {tracked})").alias("sketch"), F.count("*").alias("total"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("total").alias("total"))
+        .where(F.col("total") > 0)
+        .select("total", F.inline(F.expr(f"approx_top_k_estimate(sketch, {2 * one_in})")))
+        .where(F.col("count") * one_in >= F.col("total"))
+        .select(F.translate("item", f"BW{SEPARATOR}", "").alias("sequence"), F.col("count").alias("n_uses"))
     )
-    min_uses = math.ceil(counts.measured["total"] / capacity)
-    return counts.rows.where(F.col("sequence").isNotNull() & (F.col("n_uses") >= min_uses))

@@ -1,86 +1,101 @@
 """Shortest chains of wins that lead to the most active player.
 
-The search is breadth-first, with one saved pass for each level. That reaches nearly everyone in a few passes, but
-a ladder of players could need thousands. After every so many levels, the wins of those not yet reached are
-therefore split into branches that have nothing in common, and each small branch is searched to its end in a task.
+A player who beat only one other has no choice of chain. Runs of such players are shortened by pointer jumping, in
+logarithmically many passes. The remaining players are searched from a frontier, over weighted wins that pass those
+runs in one step, and a player's wins are dropped as soon as their distance is final. Every pass is saved.
 """
 
-from itertools import count
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tengen.operators.joins import Lookup
 from tengen.operators.players import decided_contests, with_pair
-from tengen.operators.components import connected_components
-from tengen.session import send_with_tasks
-from tengen.sources.scratch import Saved, read_together, save
-
-send_with_tasks(__name__)
-
-
-def _search_branch(wins: pd.DataFrame) -> pd.DataFrame:
-    """Continue the search through one branch, from those of its beaten players who have a ``distance``."""
-    victors: dict[str, list[str]] = {}
-    for player, beaten in zip(wins["player"], wins["beaten"]):
-        victors.setdefault(beaten, []).append(player)
-    level, distance, found = set(wins.dropna(subset="distance")["beaten"]), int(wins["distance"].max()), {}
-    while level:
-        distance += 1
-        via = {
-            player: beaten
-            for beaten in sorted(level, reverse=True)
-            for player in victors.get(beaten, ())
-            if player not in found
-        }
-        found |= {player: (player, distance, beaten) for player, beaten in via.items()}
-        level = via.keys()
-    return pd.DataFrame(list(found.values()), columns=["player", "distance", "via"])
-
-
-def _finish_small_branches(open_wins: DataFrame, max_wins: int) -> tuple[Saved, DataFrame]:
-    """The players reached in branches of at most ``max_wins`` wins, and the wins of the larger branches.
-
-    A branch that does not touch the last level can never be reached, and is in neither.
+from tengen.sources.scratch import Saved, read_together, release, save
+
+
+def _fetch(rows: DataFrame, key: str, table: Saved, **columns: str) -> DataFrame:
+    return Lookup(rows, key).fetch(rows, key, table, "player", **columns)
+
+
+def _shortcuts(wins: DataFrame, anchor: str | None) -> Saved:
+    """Rows ``(player, target, steps)``: where each player without a choice first meets one with, or a dead end.
+
+    In a closed ring of such players nobody ever does. Their targets stay within the ring, which no search reaches.
+    """
+    choices = wins.where(F.col("player") != anchor).groupBy("player").agg(F.min("beaten"), F.count("*"))
+    forced = choices.toDF("player", "target", "steps").where(F.col("steps") == 1)
+    jumps, n_moving = save(forced, "shortcuts", n_moving=F.count("*")), None
+    while jumps.measured["n_moving"] not in (0, n_moving):
+        earlier, n_moving = jumps, jumps.measured["n_moving"]
+        doubled = _fetch(earlier.rows, "target", earlier, beyond="target", further="steps").select(
+            "player",
+            F.coalesce("beyond", "target").alias("target"),
+            (F.col("steps") + F.zeroifnull("further")).alias("steps"),
+            F.col("beyond").isNotNull().alias("moved"),
+        )
+        jumps = save(doubled, "shortcuts", n_moving=F.count_if("moved"))
+        earlier.release()
+    return jumps
+
+
+def _search(ways: Saved, anchor: DataFrame) -> Saved:
+    """Rows ``(player, distance)`` for those who reach the anchor by ``(player, target, steps)`` ways.
+
+    Each frontier holds the players whose distance has just fallen. A way remembers its player's ``best`` so far.
     """
-    nodes = connected_components(open_wins.select("player", "beaten"))
-    wins = save(Lookup(open_wins, "player").fetch(open_wins, "player", nodes, "node", branch="leader"), "wins").rows
-    sizes = wins.groupBy("branch").agg(F.when(F.count("distance") > 0, F.count("*")).alias("size"))
-    sized = Lookup(wins, "branch").fetch(wins, "branch", save(sizes, "branches"), "branch", size="size")
-    small, large = sized.where(F.col("size") <= max_wins), sized.where(F.col("size") > max_wins)
-    found = small.groupBy("branch").applyInPandas(_search_branch, "player string, distance int, via string")
-    return save(found, "level"), save(large.select("player", "beaten"), "wins").rows
+    measures = {"nearest": F.min("distance")}
+    frontiers = [save(anchor.withColumn("distance", F.lit(0).cast("long")), "frontier", **measures)]
+    lookup = Lookup(ways.rows, "player", "target")
+    open_ways, superseded = ways.rows.withColumn("best", F.lit(None).cast("long")), []
+    while True:
+        offer = F.col("distance") + F.col("steps")
+        reaching = lookup.fetch(open_ways, "target", frontiers[-1], "player", distance="distance")
+        better = reaching.where(offer < F.coalesce("best", offer + 1))
+        frontiers.append(save(better.groupBy("player").agg(F.min(offer).alias("distance")), "frontier", **measures))
+        if (nearest := frontiers[-1].measured["nearest"]) is None:
+            break
+        updated = lookup.fetch(open_ways, "player", frontiers[-1], "player", own="distance")
+        updated = updated.withColumn("best", F.coalesce("own", "best")).drop("own")
+        remaining = save(updated.where(F.col("best").isNull() | (F.col("best") > nearest + F.col("steps"))), "ways")
+        release(*superseded)
+        open_ways, superseded = remaining.rows, [remaining]
+    reached = save(read_together(frontiers).groupBy("player").agg(F.min("distance").alias("distance")), "reached")
+    release(*frontiers, *superseded)
+    return reached
 
 
-def win_chains(deliveries: DataFrame, levels_per_split: int = 12, max_branch_wins: int = 500_000) -> DataFrame:
+def win_chains(deliveries: DataFrame) -> DataFrame:
     """Each player's distance, in wins, from the most active player, and the first beaten player on the way.
 
-    Unreached players have nulls. The two settings change only how the work is divided, never the result.
+    Unreached players have nulls.
     """
     games = with_pair(decided_contests(deliveries))
     loser = F.when(F.col("victor") == F.col("player_a"), F.col("player_b")).otherwise(F.col("player_a"))
     wins = save(games.groupBy(F.col("victor").alias("player"), loser.alias("beaten")).count(), "wins").rows
     activity = wins.select(F.explode(F.array("player", "beaten")).alias("player"), "count")
-    players = save(activity.groupBy("player").agg(F.sum("count").alias("n_games")), "players").rows
-
-    anchor = players.orderBy(F.desc("n_games"), "player").limit(1)
-    level = save(anchor.select("player", F.lit(0).alias("distance"), F.lit(None).cast("string").alias("via")), "level")
-    reached, lookup = [level], Lookup(wins, "player", "beaten")
-    for n_levels in count(1):
-        ways = lookup.fetch(wins, "beaten", level, "player", distance="distance")
-        if n_levels % levels_per_split == 0:
-            known = save(read_together(reached), "reached")
-            open_wins = lookup.fetch(ways, "player", known, "player", own="distance").where(F.col("own").isNull())
-            found, wins = _finish_small_branches(save(open_wins, "wins").rows, max_branch_wins)
-            reached = [known, found]
-        candidates = (
-            ways.where(F.col("distance").isNotNull())
-            .groupBy("player")
-            .agg(F.min(F.col("distance") + 1).alias("distance"), F.min("beaten").alias("via"))
-        )
-        level = save(candidates.join(read_together(reached), "player", "left_anti"), "level", size=F.count("*"))
-        if not level.measured["size"]:
-            break
-        reached.append(level)
-    return players.join(read_together(reached), "player", "left").select("player", "distance", "via")
+    busiest = F.min(F.struct(-F.col("n_games"), "player"))["player"]
+    players = save(activity.groupBy("player").agg(F.sum("count").alias("n_games")), "players", anchor=busiest)
+    is_anchor = F.col("player") == players.measured["anchor"]
+
+    jumps = _shortcuts(wins, players.measured["anchor"])
+    chosen = _fetch(wins.where(~is_anchor), "player", jumps, forced="target").where(F.col("forced").isNull())
+    weighted = (
+        _fetch(chosen, "beaten", jumps, target="target", steps="steps")
+        .groupBy("player", F.coalesce("target", "beaten").alias("target"))
+        .agg(F.min(F.zeroifnull("steps") + 1).alias("steps"))
+    )
+    ways = save(weighted, "ways")
+    reached = _search(ways, players.rows.where(is_anchor).select("player"))
+    behind = _fetch(jumps.rows, "target", reached, distance="distance").selectExpr("player", "distance + steps")
+    distances = save(reached.rows.union(behind).dropna(), "distances")
+    release(jumps, ways, reached)
+
+    nearest = F.min(F.struct("distance", "beaten"))
+    steps = (
+        _fetch(wins.where(~is_anchor), "beaten", distances, distance="distance")
+        .where(F.col("distance").isNotNull())
+        .groupBy("player")
+        .agg((nearest["distance"] + 1).cast("int").alias("distance"), nearest["beaten"].alias("via"))
+    )
+    distance = F.when(is_anchor, 0).otherwise(F.col("distance"))
+    return players.rows.join(steps, "player", "left").select("player", distance.alias("distance"), "via")

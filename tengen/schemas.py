@@ -44,6 +44,14 @@ DELIVERIES = _schema(
     komi=DoubleType(),
 )
 
+# One row per game: its latest delivery, and when its first one came.
+MERGED_GAMES = StructType([*DELIVERIES, StructField("first_arrival", TimestampType())])
+
+# One row per game from before the feed began.
+GAME_HISTORY = _schema(
+    game_id=LongType(), dataset=StringType(), game_length=IntegerType(), winner=StringType(), event_time=TimestampType()
+)
+
 # One row per file; the path is relative to the data root.
 FILES = _schema(path=StringType(), modification_time=TimestampType(), size_bytes=LongType(), content=BinaryType())
 

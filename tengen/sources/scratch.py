@@ -80,3 +80,21 @@ def read_together(tables: list[Saved]) -> DataFrame:
     """The rows of several saved tables with one schema, as a single scan."""
     first = tables[0].rows
     return first.sparkSession.read.schema(first.schema).parquet(*(table.location.path for table in tables))
+
+
+@dataclass(frozen=True)
+class Selection:
+    """The rows of several saved tables that meet a condition. The tables' size is a bound on theirs."""
+
+    tables: list[Saved]
+    condition: Column
+
+    @property
+    def rows(self) -> DataFrame:
+        """The selected rows."""
+        return read_together(self.tables).where(self.condition)
+
+    @property
+    def size_bytes(self) -> int:
+        """The size of all the tables' files."""
+        return sum(table.size_bytes for table in self.tables)

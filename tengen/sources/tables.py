@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tengen import schemas
-from tengen.sources.locations import Location
 
 TABLE_SCHEMAS = {
     "games": schemas.DELIVERIES,
+    "game_history": schemas.GAME_HISTORY,
     "sgf_files": schemas.FILES,
     "zip_archives": schemas.ARCHIVES,
     "index_pages": schemas.INDEX_PAGES,
@@ -14,9 +14,6 @@ TABLE_SCHEMAS = {
     "baseline_lines": schemas.BASELINE_LINES,
 }
 
-# Below this many stored bytes per core, a table is likely to have fewer row groups than there are cores.
-_ROW_GROUP_BYTES = 32 << 20
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the named table lies."""
@@ -34,13 +31,5 @@ def read_games(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_game_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of game files, ready for parsing.
-
-    Parsing costs far more than reading, so a table too small to keep every core busy is dealt out first. A large
-    one is never shuffled.
-    """
-    files = read_table(spark, data_dir, "sgf_files")
-    cores = spark.sparkContext.defaultParallelism
-    table = Location(spark, table_path(data_dir, "sgf_files"))
-    is_small = table.size_bytes() < cores * _ROW_GROUP_BYTES and len(files.inputFiles()) < cores
-    return files.repartition(cores, "path") if is_small else files
+    """The tree of game files."""
+    return read_table(spark, data_dir, "sgf_files")

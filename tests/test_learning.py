@@ -100,7 +100,18 @@ def test_volume_forecasts_use_only_earlier_games(spark):
     assert all(0 <= predicted < math.inf for predicted in calm.values())
     assert all(calm[dataset, hour] == pytest.approx(busy[dataset, hour]) for dataset, hour in calm if hour <= cut)
     assert busy["KGS", cut + timedelta(hours=1)] > calm["KGS", cut + timedelta(hours=1)]
-    assert calm["long gone", cut] == 0
+    assert 0 < calm["long gone", cut] < 0.01
+
+
+def test_volume_forecasts_remember_a_dataset_that_paused_for_weeks(spark):
+    def week(dataset, weeks_ago, n_games):
+        hours = (SPLIT + timedelta(weeks=-weeks_ago, hours=hour) for hour in range(168))
+        return [build.delivery(event_time=hour, dataset=dataset) for hour in hours for _ in range(n_games)]
+
+    games = week("busy", 10, 10) + week("busy", 0, 10) + week("quiet", 10, 1) + week("quiet", 0, 10)
+    forecasts = volume.forecast_volume(build.frame(spark, "games", games), learning.TEST_FROM)
+    means = dict(rows(forecasts.groupBy("dataset").avg("predicted_games")))
+    assert 0 < means["quiet"] < means["busy"] and 6 < means["busy"] < 10
 
 
 def test_corpus_model_ranks_professionals_higher(spark, training_dir):

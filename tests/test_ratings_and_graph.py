@@ -2,14 +2,14 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import pytest
 
 from tengen.models import ratings
-from tengen.operators import components, pools
-from tengen.operators.win_chains import win_chains
+from tengen.operators import components, pools, win_chains
 from tengen.plans import players as plans
-from tengen.sources.tables import read_games
+from tengen.sources.scratch import save
 from tests import build
 from tests.brute_force import decided_games, grouped, having
 from tests.compare import assert_same, rows
@@ -73,16 +73,22 @@ def test_long_chains_and_a_hub_become_pools_in_few_passes(spark, as_if_large, mo
     random.Random(3).shuffle(shuffled)
     links = [*zip(ordered, ordered[1:]), *zip(shuffled, shuffled[1:]), *((spokes[-1], spoke) for spoke in spokes)]
     passes, merge_pass = [], components._merge_pass
-    monkeypatch.setattr(components, "_merge_pass", lambda links, seed, **_: passes.append(seed) or merge_pass(links, seed))
+
+    def counted_pass(links, seed, max_tasks=None):
+        passes.append(seed)
+        return merge_pass(links, seed, max_tasks)
+
+    monkeypatch.setattr(components, "_merge_pass", counted_pass)
+    monkeypatch.setattr(components, "_MIN_LINKS_PER_TASK", 1)
 
     result = pools.player_pools(build.frame(spark, "games", [build.beats(*link) for link in links]))
     assert_same(result, [(name, f"{name[0]} 0000", 2000) for name in ordered + shuffled + spokes])
     assert len(passes) < 20
 
 
-def test_win_chains(spark, data_dir):
+def plain_chains(wins):
     beaten, activity = defaultdict(set), Counter()
-    for winner, loser, _ in decided_games(data_dir):
+    for winner, loser, *_ in wins:
         beaten[winner].add(loser)
         activity.update([winner, loser])
     level = {min(activity, key=lambda player: (-activity[player], player)): (0, None)}
@@ -92,16 +98,39 @@ def test_win_chains(spark, data_dir):
         distance += 1
         ways = {player: losers & level.keys() for player, losers in beaten.items() if player not in reached}
         level = {player: (distance, min(losers)) for player, losers in ways.items() if losers}
-    expected = [(player, *reached.get(player, (None, None))) for player in activity]
-    assert_same(plans.win_chain_distance(spark, data_dir), expected)
-    assert_same(win_chains(read_games(spark, data_dir), levels_per_split=2, max_branch_wins=300), expected)
-
-
-@pytest.mark.parametrize("length, max_branch_wins", [(3000, 5000), (6, 1)])
-def test_a_chain_of_wins_is_followed_to_its_end(spark, length, max_branch_wins):
-    names = [f"p{number:04d}" for number in range(length)]
-    games = [build.beats(later, earlier) for earlier, later in zip(names, names[1:])]
-    games += [build.beats(names[0], "victim") for _ in range(3)]
-    expected = [(name, number, names[number - 1] if number else None) for number, name in enumerate(names)]
-    result = win_chains(build.frame(spark, "games", games), levels_per_split=4, max_branch_wins=max_branch_wins)
-    assert_same(result, [*expected, ("victim", None, None)])
+    return [(player, *reached.get(player, (None, None))) for player in activity]
+
+
+def test_win_chains(spark, data_dir):
+    assert_same(plans.win_chain_distance(spark, data_dir), plain_chains(decided_games(data_dir)))
+
+
+def test_long_chains_rings_and_detours_take_few_passes(spark, monkeypatch):
+    def chain(*names):
+        return list(pairwise(names))
+
+    wins = chain(*(f"p{number}" for number in range(3000, -1, -1))) + [("p0", "victim")] * 9
+    wins += chain("x", "y", "z", "x") + chain("tail", "u", "v", "u")
+    wins += chain("fan", "far", "p2000") + chain("far", "near", "nearer", "p1") + [("near", "x"), ("nearer", "u")]
+    wins += [("fan", "victim")]
+    games, passes = build.frame(spark, "games", [build.beats(*win) for win in wins]), []
+    monkeypatch.setattr(win_chains, "save", lambda *args, **measures: passes.append(args) or save(*args, **measures))
+    assert_same(win_chains.win_chains(games), plain_chains(wins))
+    assert len(passes) < 40
+
+
+def test_idle_players_are_not_written_day_after_day(spark, monkeypatch):
+    games = [build.beats(f"a{number}", f"b{number}") for number in range(50)]
+    games += [build.beats("ann", "bo", build.at(24 * day)) for day in range(1, 12)]
+    games += [build.beats("a0", "b0", build.at(24 * 12))]
+    sizes = Counter()
+
+    def counting(table, purpose, **options):
+        saved = save(table, purpose, **options)
+        sizes[purpose] += saved.rows.count()
+        return saved
+
+    monkeypatch.setattr(ratings, "save", counting)
+    result = rows(ratings.daily_ratings(build.frame(spark, "games", games)))
+    assert sizes["ratings"] == len(result) == 124 and sizes["rating-snapshot"] == 4
+    assert max(rating for player, *_, rating in result if player == "a0") == pytest.approx(1530.5305)
