@@ -1,4 +1,4 @@
-"""The command line: ``python -m tengen {run,follow,collect,query,list}``."""
+"""The command line: ``python -m tengen {run,follow,publish,collect,query,list}``."""
 
 import argparse
 import inspect
@@ -7,46 +7,60 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tengen import schemas
 from tengen.functions.clock import DEFAULT_DELAY_SECONDS
 from tengen.jobs.archives import collect_archives, unpacked_files
-from tengen.jobs.runner import JOB_NAMES, LIVE_JOB_NAMES, run_jobs, start_live_job
-from tengen.operators.parsing import corpus_files, readable_records
+from tengen.jobs.online import publish_hourly_files
+from tengen.jobs.runner import JOB_NAMES, LIVE_JOB_NAMES, baselines_for, run_jobs, start_live_job
+from tengen.operators.parsing import MODIFIED, PLAYED_ON
 from tengen.operators.sampling import DEFAULT_FRACTION, thin
 from tengen.plans.catalog import QUERIES
 from tengen.session import open_session
 from tengen.sources.file_tree import as_archives, read_tree, scan_tree
 from tengen.sources.store import publish_table, read_parts
-from tengen.streaming.feeds import live_feed, live_file_tree
+from tengen.streaming.corpora import corpora_in_tree
+from tengen.streaming.feeds import live_feed
 from tengen.streaming.runs import StreamRun
 
+_ANALYSING_JOBS = ("analyze", "all")
+_EVENT_TIME_HELP = f"what puts a game in its hour: {MODIFIED}, {PLAYED_ON}, or another time column of the files"
+
 
 def _game_files(spark: SparkSession, source: str, path: str) -> DataFrame:
     if source == "table":
-        return spark.read.schema(schemas.FILES).parquet(path)
+        return spark.read.parquet(path).withColumn(MODIFIED, F.col(MODIFIED).cast("timestamp"))
     return {"tree": read_tree, "hadoop-tree": scan_tree, "collected": unpacked_files}[source](spark, path)
 
 
 def _run(args: argparse.Namespace) -> None:
     files = _game_files(open_session(), args.source, args.files)
-    run_jobs(files, args.output, args.jobs, args.fraction, args.delay, args.strict)
+    run_jobs(files, args.output, args.jobs, args.fraction, args.delay, args.strict, args.event_time, args.baselines)
 
 
 def _follow(args: argparse.Namespace) -> None:
     spark = open_session()
+    run = StreamRun(spark, f"{args.output}/{args.job}", args.fresh, args.every, args.state_partitions, args.strict)
     if args.source == "tree":
-        feed = live_file_tree(spark, args.feed, args.max_files).transform(corpus_files).transform(readable_records)
-    else:
-        feed = live_feed(spark, args.feed, max_files_per_batch=args.max_files)
-    if args.fraction != 1:
-        feed = feed.transform(lambda games: thin(games, args.fraction))
-    run = StreamRun(spark, f"{args.output}/{args.job}", args.fresh, args.every)
-    job = start_live_job(args.job, feed, run, f"{args.output}/offline", args.delay, args.strict)
-    if args.finish:
-        job.finish()
+        feeds = corpora_in_tree(run, args.feed, args.fraction, args.max_files)
     else:
-        job.query.awaitTermination()
+        deliveries = live_feed(spark, args.feed, max_files_per_batch=args.max_files)
+        feeds = deliveries.transform(lambda games: games if args.fraction == 1 else thin(games, args.fraction))
+    job = start_live_job(args.job, feeds, run, lambda: baselines_for(spark, args.output, args.baselines), args.delay)
+    if not args.finish:
+        job.follow()
+        return
+    job.finish()
+    if args.job in _ANALYSING_JOBS:
+        publish_hourly_files(run, args.output)
+
+
+def _publish(args: argparse.Namespace) -> None:
+    run = StreamRun(open_session(), f"{args.output}/{args.job}")
+    if not run.folder.exists():
+        raise FileNotFoundError(f"The job {args.job!r} has not run in {args.output}")
+    publish_hourly_files(run, args.output)
 
 
 def _collect(args: argparse.Namespace) -> None:
@@ -59,12 +73,16 @@ def _collect(args: argparse.Namespace) -> None:
 
 def _query(args: argparse.Namespace) -> None:
     query, spark = QUERIES[args.name], open_session()
-    if "output_dir" in inspect.signature(query).parameters:
-        result = query(spark, args.data, output_dir=args.output)
-    elif args.output:
-        result = publish_table(query(spark, args.data), args.output, args.name)
-    else:
-        result = query(spark, args.data)
+    accepted = inspect.signature(query).parameters
+    given = {"event_time": args.event_time, "baseline_files": args.baselines}
+    options = {name: value for name, value in given.items() if value}
+    if unknown := options.keys() - accepted:
+        raise ValueError(f"{args.name} takes no {' and no '.join(sorted(unknown))}")
+    if "output_dir" in accepted:
+        options["output_dir"] = args.output
+    result = query(spark, args.data, **options)
+    if args.output and "output_dir" not in accepted:
+        result = publish_table(result, args.output, args.name)
     result.show(args.show, truncate=False)
 
 
@@ -77,20 +95,24 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tengen", description="Analyze collections and feeds of Go game records.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    shared = argparse.ArgumentParser(add_help=False)
+    baselines = argparse.ArgumentParser(add_help=False)
+    baselines.add_argument("--baselines", nargs=2, metavar=("LENGTH", "WINNER"), help="baseline files to compare with")
+
+    shared = argparse.ArgumentParser(add_help=False, parents=[baselines])
     shared.add_argument("--output", required=True, help="folder that gets a subfolder for each job")
     shared.add_argument("--delay", type=int, default=DEFAULT_DELAY_SECONDS, help="seconds that an hour stays open")
-    shared.add_argument("--strict", action="store_true", help="fail on unreadable files and malformed baselines")
+    shared.add_argument("--strict", action="store_true", help="fail on unusable files, baselines or dropped rows")
 
     run = commands.add_parser("run", parents=[shared], help="run the main jobs on game files")
     run.add_argument("files", help="the data root, or a Parquet table of files")
     run.add_argument("--source", choices=["tree", "hadoop-tree", "table", "collected"], default="tree")
     run.add_argument("--jobs", default="all", help=f"'all', or some of {','.join(JOB_NAMES)}")
     run.add_argument("--fraction", type=float, default=DEFAULT_FRACTION, help="part of each corpus to use")
+    run.add_argument("--event-time", default=MODIFIED, help=_EVENT_TIME_HELP)
     run.set_defaults(action=_run)
 
     follow = commands.add_parser("follow", parents=[shared], help="run a live job on games as they land")
-    follow.add_argument("job", choices=LIVE_JOB_NAMES)
+    follow.add_argument("job", choices=[*LIVE_JOB_NAMES, "all"])
     follow.add_argument("feed", help="folder in which Parquet files of deliveries land, or a data root")
     follow.add_argument("--source", choices=["deliveries", "tree"], default="deliveries")
     follow.add_argument("--fraction", type=float, default=1.0, help="approximate part of the games to use")
@@ -98,8 +120,14 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--finish", action="store_true", help="the feed has ended: close all hours and exit")
     follow.add_argument("--every", type=int, default=0, help="seconds between micro-batches")
     follow.add_argument("--max-files", type=int, help="most files in a micro-batch")
+    follow.add_argument("--state-partitions", type=int, help="partitions of a new run's state; fixed from then on")
     follow.set_defaults(action=_follow)
 
+    publish = commands.add_parser("publish", help="gather the hours that have closed so far into two text files")
+    publish.add_argument("job", choices=_ANALYSING_JOBS)
+    publish.add_argument("--output", required=True, help="the folder that the job was given")
+    publish.set_defaults(action=_publish)
+
     collect = commands.add_parser("collect", help="unpack the new archives that index pages list")
     collect.add_argument("pages", help="Parquet table of fetched index pages")
     collect.add_argument("downloads", help="folder of downloaded archives")
@@ -107,10 +135,11 @@ def _parser() -> argparse.ArgumentParser:
     collect.add_argument("--log", action="append", default=[], help="Parquet log of archives ingested elsewhere")
     collect.set_defaults(action=_collect)
 
-    query = commands.add_parser("query", help="run a named query on a folder of tables")
+    query = commands.add_parser("query", parents=[baselines], help="run a named query on a folder of tables")
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("data", help="folder of input tables")
     query.add_argument("--output", help="folder to store the results in")
+    query.add_argument("--event-time", help=_EVENT_TIME_HELP)
     query.add_argument("--show", type=int, default=20, help="rows to display")
     query.set_defaults(action=_query)
 

@@ -14,6 +14,10 @@ DAY = 24 * HOUR
 
 DEFAULT_DELAY_SECONDS = 60
 
+# Microseconds from the epoch to midnights long before the year 1 and long after the year 9999.
+BEGINNING_OF_TIME = -1_000_000 * DAY
+END_OF_TIME = 10_000_000 * DAY
+
 
 def _floor(time: Column | str, unit: int) -> Column:
     micros = F.unix_micros(time)
@@ -40,6 +44,11 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(quotient(_floor(time, DAY), DAY).cast("int"))
 
 
+def utc_midnight(day: Column) -> Column:
+    """The instant at which the date begins in UTC."""
+    return F.timestamp_micros(F.unix_date(day).cast("long") * DAY)
+
+
 def utc_text(time: Column | str) -> Column:
     """The time as ``yyyy-MM-dd HH:mm:ss`` in UTC, with fractions of a second cut off."""
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")

@@ -84,6 +84,12 @@ def winner(result: Column) -> Column:
     return F.when(initial.isin("b", "B"), "black").when(initial.isin("w", "W"), "white").otherwise("none")
 
 
+def played_on(date_header: Column) -> Column:
+    """The day that a ``DT`` header begins with, if that is a real date from 1600 on, written as ``yyyy-MM-dd``."""
+    day = F.regexp_extract(date_header, r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}", 0)
+    return F.when(day >= "1600-01-01", day.try_cast("date"))
+
+
 def game_length(main_line: Column) -> Column:
     """The number of moves. Passes count; setup stones do not.
 

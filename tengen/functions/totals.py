@@ -45,6 +45,18 @@ def game_totals() -> list[Column]:
     ]
 
 
+def tallied_totals(count: str) -> list[Column]:
+    """Like ``game_totals``, for rows that each stand for a positive ``count`` of alike games."""
+    result = outcome(F.col("winner"))
+    return [
+        F.sum(count).alias("n_games"),
+        F.sum(F.col(count) * F.col("game_length")).alias("length_sum"),
+        F.max("game_length").alias("length_max"),
+        F.min("game_length").alias("length_min"),
+        *(F.sum(F.when(result == name, F.col(count)).otherwise(0)).alias(f"n_{name}") for name in OUTCOMES),
+    ]
+
+
 def pooled_totals() -> list[Column]:
     """Aggregates that turn several rows of totals into one."""
     return [pool(name).alias(name) for name, pool in _POOLED_BY.items()]

@@ -5,7 +5,7 @@ files would cost more to list than to parse. An archive's rows and its entry in
 commit. A run that stops has thus logged nothing, and the next run does its archives again without duplicates.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tengen import schemas
@@ -28,9 +28,21 @@ def _store_entries(archives: DataFrame, commit: Commit) -> DataFrame:
     return commit.read("entries", entries.schema)
 
 
-def unpacked_files(spark: SparkSession, data_root: str) -> DataFrame:
-    """The table of all files that ``collect_archives`` has stored under a data root."""
-    return Store(spark, data_root).read_all(f"entries/kind={zips.MEMBER}", schemas.FILES)
+def unpacked_files(spark: SparkSession, data_root: str, existing: DataFrame | None = None) -> DataFrame:
+    """The files that ``collect_archives`` has stored under a data root, each path once.
+
+    A path among the ``existing`` files is left out, and one that several archives hold comes from the first by name.
+    This is settled on names alone, and contents are shuffled only if very many have to give way.
+    """
+    schema = f"archive_name string, {schemas.FILES.toDDL()}"
+    members = Store(spark, data_root).read_all(f"entries/kind={zips.MEMBER}", schema)
+    claims = members.select("path", "archive_name")
+    if existing is not None:
+        claims = claims.unionByName(existing.select("path"), allowMissingColumns=True)
+    precedence = F.row_number().over(Window.partitionBy("path").orderBy(F.asc_nulls_first("archive_name")))
+    outranked = claims.withColumn("precedence", precedence).where(F.col("precedence") > 1)
+    kept = members.join(save(outranked, "outranked-members").rows, ["path", "archive_name"], "left_anti")
+    return kept.select(*schemas.FILES.names)
 
 
 def _full_log(log: DataFrame, store: Store) -> DataFrame:
@@ -50,7 +62,7 @@ def expand_archives(archives: DataFrame, log: DataFrame, output_dir: str) -> Dat
     kind = F.col("kind")
     with Store(archives.sparkSession, output_dir).commit() as commit:
         entries = _store_entries(new_archives(archives, log), commit)
-        rejects = entries.where(kind.isin(zips.DAMAGED, zips.UNSAFE))
+        rejects = entries.where(kind.isin(zips.DAMAGED, zips.UNSUPPORTED, zips.UNSAFE))
         commit.write("rejects", rejects.select("archive_name", "entry", kind.alias("reason")))
     return entries.where(kind == zips.MEMBER).select("archive_name", *schemas.FILES.names)
 
@@ -58,7 +70,8 @@ def expand_archives(archives: DataFrame, log: DataFrame, output_dir: str) -> Dat
 def collect_archives(pages: DataFrame, log: DataFrame, downloads: DataFrame, data_root: str) -> DataFrame:
     """Unpack the new archives that index pages link to, and extend the log; return each linked archive's status.
 
-    It is ``skipped`` if logged before, ``missing`` from the downloads, ``damaged``, or ``unpacked``.
+    It is ``skipped`` if logged before, ``missing`` from the downloads, ``unpacked``, or else ``damaged``. The
+    table ``entries`` tells damage from an unsupported method.
     """
     store = Store(pages.sparkSession, data_root)
     log = _full_log(log, store)

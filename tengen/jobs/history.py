@@ -3,56 +3,63 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tengen.functions.clock import DEFAULT_DELAY_SECONDS, utc_date
+from tengen.functions.clock import utc_date
 from tengen.functions.lines import game_line
 from tengen.functions.totals import RUNNING
-from tengen.operators.deliveries import corrected_hours, describe_corrections, hours_by_punctuality
+from tengen.operators.deliveries import corrected_hours, describe_corrections
 from tengen.operators.forecast import with_running
-from tengen.operators.statistics import dataset_totals, timed
+from tengen.operators.statistics import dataset_totals, hourly_totals, pool, timed
 from tengen.schemas import HOURLY_TOTALS
 from tengen.sources.scratch import save
-from tengen.sources.store import Store
+from tengen.sources.store import Commit, Store
 
 HOUR_KEY = ["dataset", "window_start"]
 
 
-def _upsert(totals: DataFrame, output_dir: str, name: str, key: list[str]) -> DataFrame:
-    """Publish a stored summary with the given rows in place of those with the same key, and return it."""
-    store = Store(totals.sparkSession, output_dir)
-    if not store.is_empty():
-        totals = save(totals, name).rows
-        totals = store.read_latest(name, totals.schema).join(totals, key, "left_anti").unionByName(totals)
-    with store.commit() as commit:
-        return commit.write(name, totals)
+def _add_load(totals: DataFrame, load_id: str, store: Store, commit: Commit, name: str) -> DataFrame:
+    """Commit the table of every load's totals, with this load's in place of any that were stored under its id."""
+    added = totals.withColumn("load_id", F.lit(load_id))
+    others = store.read_latest(name, added.schema).where(F.col("load_id") != load_id)
+    return commit.write(name, others.unionByName(added))
 
 
 def upsert_hours(hours: DataFrame, output_dir: str) -> DataFrame:
     """Put hourly totals into the table ``hours``, replacing the same hours and keeping all others; return it."""
-    return _upsert(hours.select(*HOURLY_TOTALS.names), output_dir, "hours", HOUR_KEY)
+    store, hours = Store(hours.sparkSession, output_dir), hours.select(*HOURLY_TOTALS.names)
+    if not store.is_empty():
+        hours = save(hours, "hours").rows
+        hours = store.read_latest("hours", HOURLY_TOTALS).join(hours, HOUR_KEY, "left_anti").unionByName(hours)
+    with store.commit() as commit:
+        return commit.write("hours", hours)
 
 
-def repair_late_hours(deliveries: DataFrame, output_dir: str, delay_seconds: int = DEFAULT_DELAY_SECONDS) -> DataFrame:
-    """Add late games to the published table ``hours``, and return what changes in each hour that has any.
+def repair_late_hours(published: DataFrame, late_games: DataFrame, output_dir: str, load_id: str) -> DataFrame:
+    """Pool late games into published hourly totals; return what changes in each hour that has any.
 
-    ``deliveries`` must hold all games of the hours that it covers. If nothing is published yet, the punctual games
-    are published first, as the live job would have.
+    ``published`` is what analyze has emitted (``online.published_hours``), and ``late_games`` is a load of the rows
+    that it left out, as the late capture stores them. The table ``hours`` gets every hour, corrected if need be.
+    Late totals are kept by ``load_id``: other loads add to them, and the same id replaces its own.
     """
-    by_punctuality = save(hours_by_punctuality(deliveries, delay_seconds), "hours").rows
-    if Store(deliveries.sparkSession, output_dir).is_empty():
-        upsert_hours(by_punctuality.where(~F.col("late")), output_dir)
-    corrected = corrected_hours(by_punctuality)
-    upsert_hours(corrected, output_dir)
-    return describe_corrections(corrected)
+    store = Store(published.sparkSession, output_dir)
+    with store.commit() as commit:
+        late = pool(_add_load(hourly_totals(late_games), load_id, store, commit, "late_totals"), "window_start")
+        on_time = published.select(*HOURLY_TOTALS.names).withColumn("late", F.lit(False))
+        both = on_time.unionByName(late.withColumn("late", F.lit(True)))
+        commit.write("hours", pool(both, "window_start"))
+        return commit.write("corrections", describe_corrections(corrected_hours(both)))
 
 
-def add_to_totals(deliveries: DataFrame, output_dir: str) -> DataFrame:
+def add_to_totals(deliveries: DataFrame, output_dir: str, load_id: str) -> DataFrame:
     """Merge a load into the stored totals for each dataset and day of arrival; return the baseline after each day.
 
-    A load holds whole days and replaces their totals. It can thus be applied twice, or again once its last day is
-    complete, and the games of other days are never read again.
+    Totals are kept by ``load_id`` and pooled, so loads of one day add up and earlier games are never read again. A
+    load under a known id replaces what that id had added, so applying it twice changes nothing.
     """
+    store = Store(deliveries.sparkSession, output_dir)
     added = dataset_totals(deliveries, utc_date("arrival_time").alias("load_day"))
-    return with_running(_upsert(added, output_dir, "totals", ["dataset", "load_day"]), "load_day").select(
+    with store.commit() as commit:
+        totals = _add_load(added, load_id, store, commit, "totals")
+    return with_running(pool(totals, "load_day"), "load_day").select(
         "dataset",
         "load_day",
         F.col("n_games").alias("n_new"),

@@ -15,33 +15,37 @@ from tengen.streaming.runs import LiveJob, StreamRun
 _REJECTS = "path string, dataset string, reason string, event_time timestamp"
 
 
-def _parsed(files: DataFrame) -> DataFrame:
-    return parsing.parse(files).select(*schemas.GAMES.names, "reason")
+def parsed_games(files: DataFrame, event_time: str = parsing.MODIFIED) -> DataFrame:
+    """For every file the columns of a game, and the ``reason`` to set it aside if there is one."""
+    return parsing.parse(files, event_time).select(*schemas.GAMES.names, "reason")
 
 
-def _store_parsed(parsed: DataFrame, commit: Commit, strict: bool = False) -> DataFrame:
+def store_parsed(parsed: DataFrame, commit: Commit, strict: bool = False) -> DataFrame:
+    """Split parsed files into a commit's tables ``games`` and ``rejects``, parsing each once; return the games."""
     unreadable = parsing.rejects_of(parsed).select(F.col("file_name").alias("path"), "dataset", "reason", "event_time")
     with cached(parsed):
         rejects = commit.write("rejects", unreadable)
         if strict and (example := rejects.first()):
-            raise ValueError(f"{example.path} is unreadable ({example.reason}); see {commit.path('rejects')} for all")
+            raise ValueError(f"{example.path} is unusable ({example.reason}); see {commit.path('rejects')} for all")
         return commit.write("games", parsing.games_of(parsed))
 
 
-def store_games(files: DataFrame, commit: Commit, fraction: float, seed: int, strict: bool) -> DataFrame:
-    """Parse a sample of each corpus, once, into a commit's tables ``games`` and ``rejects``; return the games."""
-    return _store_parsed(_parsed(sample_corpus_files(files, fraction, seed)), commit, strict)
-
-
 def ingest_files(
-    files: DataFrame, output_dir: str, fraction: float = 1.0, seed: int = OFFLINE_SEED, strict: bool = False
+    files: DataFrame,
+    output_dir: str,
+    fraction: float = 1.0,
+    seed: int = OFFLINE_SEED,
+    strict: bool = False,
+    event_time: str = parsing.MODIFIED,
 ) -> DataFrame:
     """Replace the tables ``games`` and ``rejects`` with the parsed corpus files, and return the games.
 
-    With ``strict``, an unreadable file raises ``ValueError`` and the earlier tables stay.
+    ``event_time`` names a time column of the files, or is ``played_on``. With ``strict``, a file that is unreadable
+    or lacks that time raises ``ValueError`` and the earlier tables stay.
     """
+    parsed = parsed_games(sample_corpus_files(files, fraction, seed), event_time)
     with Store(files.sparkSession, output_dir).commit() as commit:
-        return store_games(files, commit, fraction, seed, strict)
+        return store_parsed(parsed, commit, strict)
 
 
 def start_file_ingest(feed: Feed, run: StreamRun) -> LiveJob:
@@ -58,9 +62,10 @@ def start_file_ingest(feed: Feed, run: StreamRun) -> LiveJob:
 
     def publish(batch: DataFrame, tag: str) -> None:
         with run.store.commit(tag) as commit:
-            _store_parsed(batch, commit)
+            store_parsed(batch, commit)
+        run.store.compact(["games", "rejects"])
 
-    return run.start_batches(_parsed(parsing.corpus_files(feed.rows)), publish, results)
+    return run.start_batches(parsed_games(parsing.corpus_files(run.read(feed))), publish, results)
 
 
 def quarantine_files(files: DataFrame, output_dir: str) -> DataFrame:

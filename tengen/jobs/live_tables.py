@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tengen.functions.arithmetic import quotient
-from tengen.functions.clock import DEFAULT_DELAY_SECONDS, HOUR, hour_start, is_late, micros_past_close
+from tengen.functions.clock import DEFAULT_DELAY_SECONDS, hour_start, is_late, micros_past_close
+from tengen.functions.totals import outcome, tallied_totals
 from tengen.jobs.history import HOUR_KEY
-from tengen.jobs.merge import VERSION_COLUMNS, MergedGames
+from tengen.jobs.hourly_tables import HourlyTable, days_of
+from tengen.jobs.merge import MergedGames, with_deliveries
 from tengen.operators.sampling import DEFAULT_FRACTION, LIVE_SEED, thin
 from tengen.operators.statistics import baseline_stats, dataset_totals, hourly_totals, pool, summary_columns, timed
 from tengen.schemas import HOURLY_TOTALS
+from tengen.session import cached
 from tengen.sources.baselines import write_baselines
 from tengen.sources.store import Commit
 from tengen.streaming import windows
@@ -22,18 +25,20 @@ from tengen.streaming.runs import LiveJob, StreamRun
 VERSIONS_KEPT = 20
 
 _BASELINE = "dataset string, label string, value bigint, share float"
+_TALLY_KEY = (*HOUR_KEY, "game_length", "winner")
+_TALLIES = "dataset string, window_start timestamp, game_length int, winner string, n bigint"
 
 
 def start_late_capture(feed: Feed, run: StreamRun, delay_seconds: int = DEFAULT_DELAY_SECONDS) -> LiveJob:
     """Store the deliveries that the hourly jobs drop as late, whole, with their hour and by how much they missed it."""
-    late = timed(feed.rows).where(is_late(delay_seconds))
+    late = timed(run.read(feed)).where(is_late(delay_seconds))
     missed = {"window_start": hour_start("event_time"), "late_by_ms": quotient(micros_past_close(delay_seconds), 1000)}
     return run.start_table(late.withColumns(missed))
 
 
 def start_sampling(feed: Feed, run: StreamRun, fraction: float = DEFAULT_FRACTION, seed: int = LIVE_SEED) -> LiveJob:
     """Store a reproducible fraction of the feed's games."""
-    return run.start_table(thin(feed.rows, fraction, seed))
+    return run.start_table(thin(run.read(feed), fraction, seed))
 
 
 def start_merged_hours(
@@ -83,46 +88,48 @@ def start_live_baseline(feed: Feed, run: StreamRun) -> LiveJob:
     def write(totals: DataFrame, commit: Commit) -> None:
         write_baselines(commit, baseline_stats(totals))
 
-    return run.start_batches(dataset_totals(feed.rows), _replacing(run, write), stored, "complete", small_state=True)
+    return run.start_batches(dataset_totals(run.read(feed)), _replacing(run, write), stored, "complete", small_state=True)
 
 
 def start_distinct_hours(feed: Feed, run: StreamRun) -> LiveJob:
     """Keep the table ``hours``, in which each game counts once, as first delivered. No game is too late."""
-
-    def stored() -> DataFrame:
-        return run.store.read_latest("hours", HOURLY_TOTALS)
+    hours = HourlyTable(run.store, "hours", HOURLY_TOTALS)
 
     def write(new_games: DataFrame, commit: Commit) -> None:
-        commit.write("hours", pool(stored().unionByName(hourly_totals(new_games)), "window_start"))
+        with cached(hourly_totals(new_games)) as added:
+            days = days_of(added)
+            hours.replace(days, pool(hours.read(days).unionByName(added), "window_start"), commit)
+
+    firsts = windows.first_deliveries(run.read(feed), "dataset", "game_length", "winner", "event_time")
+    return run.start_batches(firsts, _replacing(run, write), hours.read, "update")
+
+
+def _tally(games: DataFrame, change: int) -> DataFrame:
+    columns = "dataset", hour_start("event_time"), "game_length", outcome(F.col("winner")), F.lit(change).cast("long")
+    return timed(games).select(*columns).toDF(*_TALLY_KEY, "n")
 
-    firsts = windows.first_deliveries(feed.rows, "dataset", "game_length", "winner", "event_time")
-    return run.start_batches(firsts, _replacing(run, write), stored, "update")
+
+def _added_up(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy(*_TALLY_KEY).agg(F.sum("n").alias("n")).where(F.col("n") != 0)
 
 
 def start_corrected_hours(feed: Feed, run: StreamRun) -> LiveJob:
     """Keep the table ``hours``, in which each game counts once, in its latest version.
 
-    A maximum cannot be taken back when its game is corrected. So each batch is merged into a table of games, and
-    the hours that its games enter or leave are totalled again from there. An hour left without games disappears.
+    A maximum cannot be taken back when its game is corrected. So games are tallied by hour, length and winner: a
+    batch takes its games' old versions off the tally and adds their new ones, and the changed days' hours follow
+    from the tally without reading any other game. An hour left without games disappears.
     """
-
-    def stored() -> DataFrame:
-        return run.store.read_latest("hours", HOURLY_TOTALS)
-
-    def hours_of(games: DataFrame) -> DataFrame:
-        return timed(games).select("dataset", hour_start("event_time").alias("window_start"))
+    tallies, hours = HourlyTable(run.store, "tallies", _TALLIES), HourlyTable(run.store, "hours", HOURLY_TOTALS)
 
     def write(deliveries: DataFrame, commit: Commit) -> None:
-        before = MergedGames.latest(run.store)
-        after = before.merge(deliveries, commit)
-        names = deliveries.select("file_name").distinct()
-        withdrawn = before.read(before.days_replaced_in(after)).join(names, "file_name", "left_semi")
-        changed = commit.write("changed_hours", hours_of(withdrawn).union(hours_of(deliveries)).distinct())
-
-        start = F.unix_micros("window_start")
-        span = changed.agg(F.zeroifnull(F.min(start)), F.zeroifnull(F.max(start)) + HOUR).first()
-        nearby = after.read().where(F.col("event_time").between(*(F.timestamp_micros(F.lit(end)) for end in span)))
-        fresh = hourly_totals(nearby).join(changed, HOUR_KEY, "left_semi")
-        commit.write("hours", stored().join(changed, HOUR_KEY, "left_anti").unionByName(fresh))
-
-    return run.start_batches(feed.rows.select("file_name", *VERSION_COLUMNS), _replacing(run, write), stored)
+        games = MergedGames.latest(run.store)
+        games.merge(deliveries, commit)
+        with cached(games.look_up(deliveries)) as old:
+            moves = _tally(old, -1).union(_tally(with_deliveries(old, deliveries), 1))
+            changes = commit.write("changes", _added_up(moves))
+        days = days_of(changes)
+        current = tallies.replace(days, _added_up(tallies.read(days).union(changes)), commit)
+        hours.replace(days, current.groupBy(*HOUR_KEY).agg(*tallied_totals("n")), commit)
+
+    return run.start_batches(run.read(feed), _replacing(run, write), hours.read)

@@ -1,91 +1,109 @@
 """The table that holds each game once, in its latest version.
 
-It is laid out by the day on which a game first arrived. New games and corrections fall on the last few days, so a
-load rewrites only those. Each commit lists the current folder of every day, which lets the other days stay put.
+A load is stored as a new part, and takes in those of the newest parts that are not much larger than it. So there are
+logarithmically many parts, each game is rewritten logarithmically often, and a small load touches no large part.
+Parts are laid out in buckets by a hash of the name, so that looking a few games up reads only their buckets.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tengen.functions.clock import utc_date
+from tengen import schemas
 from tengen.operators.deliveries import ARRIVAL_ORDER, by_game
-from tengen.session import settings
 from tengen.sources.locations import Location
 from tengen.sources.store import Commit, Store, read_parts
 
-VERSION_COLUMNS = (*ARRIVAL_ORDER, "dataset", "game_length", "winner", "event_time")
+GAMES_PER_BUCKET = 1_000_000
 
-_SCHEMA = (
-    "file_name string, delivery_id bigint, dataset string, game_length int, winner string, event_time timestamp, "
-    "first_arrival timestamp, arrival_time timestamp"
-)
-_DAYS_FILE = "days.json"
+_VERSION = (*ARRIVAL_ORDER, *(name for name in schemas.DELIVERIES.names if name not in (*ARRIVAL_ORDER, "file_name")))
+_COLUMNS = schemas.MERGED_GAMES.names
+_PARTS_FILE = "parts.json"
 
 
-def _day() -> Column:
-    return utc_date("first_arrival").alias("day")
+class _Part(NamedTuple):
+    commit: str
+    n_rows: int
+    n_buckets: int
+
+
+def _bucket(n_buckets: int) -> Column:
+    return F.pmod(F.xxhash64("file_name"), F.lit(n_buckets)).alias("bucket")
+
+
+def _latest(versions: DataFrame) -> DataFrame:
+    """Each game's greatest version and earliest arrival."""
+    figures = F.max(F.struct(*_VERSION)).alias("version"), F.min("first_arrival").alias("first_arrival")
+    return by_game(versions).agg(*figures).select("file_name", "version.*", "first_arrival").select(*_COLUMNS)
+
+
+def with_deliveries(games: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Rows of the merged table after the given deliveries. Their order, and repeats, do not matter."""
+    return _latest(games.unionByName(deliveries.withColumn("first_arrival", F.col("arrival_time")).select(*_COLUMNS)))
 
 
 @dataclass(frozen=True)
 class MergedGames:
-    """One state of the table: for each day, its folder below the store's root."""
+    """One state of the table: its parts below the store's root, oldest and largest first."""
 
     root: Location
-    folders: Mapping[str, str]
+    parts: Sequence[_Part]
 
     @classmethod
     def latest(cls, store: Store) -> MergedGames:
         """The table as the store's last commit left it."""
-        return cls(store.root, {} if store.is_empty() else json.loads((store.latest().folder / _DAYS_FILE).read_text()))
-
-    def read(self, days: Iterable[str] | None = None) -> DataFrame:
-        """All games, or those that first arrived on the given days."""
-        wanted = self.folders.keys() if days is None else self.folders.keys() & days
-        return read_parts(self.root.spark, [(self.root / self.folders[day]).path for day in wanted], _SCHEMA)
-
-    def days_replaced_in(self, later: MergedGames) -> list[str]:
-        """The days of this state that a later one has rewritten or emptied."""
-        return [day for day, folder in self.folders.items() if later.folders.get(day) != folder]
-
-    def _days_touched_by(self, incoming: DataFrame) -> set[str]:
-        """The stored days that hold one of the incoming games, or that one of them may be added to."""
-        if not self.folders:
-            return set()
-        known = self.read().join(incoming.select("file_name").distinct(), "file_name", "left_semi")
-        return {str(row.day) for row in known.select(_day()).union(incoming.select(_day())).distinct().collect()}
+        listed = [] if store.is_empty() else json.loads((store.latest().folder / _PARTS_FILE).read_text())
+        return cls(store.root, [_Part(*part) for part in listed])
+
+    def _buckets(self, parts: Sequence[_Part], wanted: Sequence[int] | None = None) -> DataFrame:
+        """The rows of the parts, or just of the buckets that the wanted ones of a finer division lie in."""
+        paths = []
+        for part in parts:
+            folder = self.root / part.commit / "games"
+            numbers = range(part.n_buckets) if wanted is None else wanted
+            names = {f"bucket={number % part.n_buckets}" for number in numbers}.intersection(folder.names())
+            paths += [(folder / name).path for name in sorted(names)]
+        return read_parts(self.root.spark, paths, schemas.MERGED_GAMES)
+
+    def read(self) -> DataFrame:
+        """All games. Only those that a newer part holds again have versions to choose between."""
+        oldest, newer = self._buckets(self.parts[:1]), self._buckets(self.parts[1:])
+        revised = _latest(oldest.join(newer, "file_name", "left_semi").unionByName(newer))
+        return oldest.join(newer, "file_name", "left_anti").select(*_COLUMNS).unionByName(revised)
+
+    def look_up(self, deliveries: DataFrame) -> DataFrame:
+        """The stored rows of the games that the deliveries name."""
+        finest = max((part.n_buckets for part in self.parts), default=1)
+        wanted = [row.bucket for row in deliveries.select(_bucket(finest)).distinct().collect()]
+        names = deliveries.select("file_name").distinct()
+        return _latest(self._buckets(self.parts, wanted).join(names, "file_name", "left_semi"))
 
     def merge(self, deliveries: DataFrame, commit: Commit) -> MergedGames:
-        """Write the days that the deliveries touch into the commit, and return the new state.
-
-        A game keeps its greatest version and its earliest arrival. The order of loads, and repeats, do not matter.
-        """
-        incoming = deliveries.select("file_name", *VERSION_COLUMNS, F.col("arrival_time").alias("first_arrival"))
-        touched = self._days_touched_by(incoming)
-        merged = by_game(self.read(touched).unionByName(incoming)).agg(
-            F.max(F.struct(*VERSION_COLUMNS)).alias("version"), F.min("first_arrival").alias("first_arrival")
-        )
-        rows = merged.select("file_name", "version.*", "first_arrival", _day()).hint("rebalance", "day")
-        # Spark's default timestamp encoding has no statistics, by which readers of a few hours skip the other days.
-        with settings(self.root.spark, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}):
-            rows.write.partitionBy("day").parquet(commit.path("games"))
-
-        folders = {day: folder for day, folder in self.folders.items() if day not in touched}
-        for name in (commit.folder / "games").names():
-            if name.startswith("day="):
-                folders[name.removeprefix("day=")] = f"{commit.name}/games/{name}"
-        commit.folder.add_file(_DAYS_FILE, json.dumps(folders, indent=1, sort_keys=True))
-        commit.builds_on.update(folder.partition("/")[0] for folder in folders.values())
-        return MergedGames(self.root, folders)
+        """Write the deliveries into the commit as a new part, and return the new state."""
+        kept, taken_in, n_rows = list(self.parts), [], deliveries.count()
+        while kept and kept[-1].n_rows <= 2 * n_rows:
+            taken_in.append(kept.pop())
+            n_rows += taken_in[-1].n_rows
+        # With powers of two, a bucket of a finer division lies within one of a coarser.
+        parts = [*kept, _Part(commit.name, n_rows, n_buckets=1 << (n_rows // GAMES_PER_BUCKET).bit_length())]
+        rows = with_deliveries(self._buckets(taken_in), deliveries).select("*", _bucket(parts[-1].n_buckets))
+        rows.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(commit.path("games"))
+        commit.folder.add_file(_PARTS_FILE, json.dumps(parts))
+        commit.builds_on.update(part.commit for part in parts)
+        return MergedGames(self.root, parts)
 
 
 def merge_load(deliveries: DataFrame, output_dir: str) -> DataFrame:
-    """Insert a load's new games and update the known ones, all or nothing; return the whole table."""
+    """Insert a load's new games and update the known ones, all or nothing; return the whole table.
+
+    It has all columns of a delivery, so the operators on players and latest versions can read it in their place.
+    """
     store = Store(deliveries.sparkSession, output_dir)
     with store.commit() as commit:
         return MergedGames.latest(store).merge(deliveries, commit).read()

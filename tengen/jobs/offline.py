@@ -1,16 +1,26 @@
 """The offline job: from game files to the baselines."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tengen.jobs.ingest import store_games
-from tengen.operators.sampling import DEFAULT_FRACTION, OFFLINE_SEED
+from tengen.jobs.ingest import parsed_games, store_parsed
+from tengen.operators.sampling import DEFAULT_FRACTION, OFFLINE_SEED, corpus_samples, sample_corpus_files
 from tengen.operators.statistics import baseline_stats, dataset_totals
+from tengen.session import cached
 from tengen.sources.baselines import kind_of, with_stat_lines, write_baselines
 from tengen.sources.console import print_lines
 from tengen.sources.store import Store
 
 
+def _publish(parsed: DataFrame, output_dir: str, strict: bool) -> DataFrame:
+    with Store(parsed.sparkSession, output_dir).commit() as commit:
+        stats = write_baselines(commit, baseline_stats(dataset_totals(store_parsed(parsed, commit, strict))))
+    print_lines(with_stat_lines(stats).coalesce(1).orderBy(kind_of(F.col("label")), "dataset", "label"))
+    return stats
+
+
 def analyse_offline(
     files: DataFrame,
     output_dir: str,
@@ -23,8 +33,20 @@ def analyse_offline(
     One commit replaces all earlier results: the sorted texts ``length`` and ``winner``, and the tables ``stats``,
     ``games`` and ``rejects``. With ``strict``, an unreadable file raises ``ValueError`` instead.
     """
-    with Store(files.sparkSession, output_dir).commit() as commit:
-        games = store_games(files, commit, fraction, seed, strict)
-        stats = write_baselines(commit, baseline_stats(dataset_totals(games)))
-    print_lines(with_stat_lines(stats).coalesce(1).orderBy(kind_of(F.col("label")), "dataset", "label"))
-    return stats
+    return _publish(parsed_games(sample_corpus_files(files, fraction, seed)), output_dir, strict)
+
+
+def analyse_samples(
+    files: DataFrame, output_dirs: Mapping[float, str], seed: int = OFFLINE_SEED, strict: bool = False
+) -> dict[float, DataFrame]:
+    """``analyse_offline`` for several fractions, each with its own folder.
+
+    The smaller samples are part of the largest, so only that one is parsed.
+    """
+    samples = corpus_samples(files, list(output_dirs), seed)
+    largest = parsed_games(files.where(samples[max(samples)])).withColumn("path", F.col("file_name"))
+    with cached(largest):
+        return {
+            fraction: _publish(largest.where(in_sample).drop("path"), output_dirs[fraction], strict)
+            for fraction, in_sample in samples.items()
+        }

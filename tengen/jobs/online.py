@@ -1,10 +1,12 @@
 """The live jobs that report on every hour as it closes: analyze, compare, predict and drift alerts.
 
 Each ``start_`` function returns a running ``LiveJob``. Whatever a job carries from hour to hour is stored in the
-same commit as its output, so the two cannot disagree after a restart.
+same commit as its output, so the two cannot disagree after a restart. Given several feeds, a job closes an hour once
+all of them have passed it or ended.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,15 +16,26 @@ from tengen.functions.lines import comparison_line, forecast_line, stat_line
 from tengen.operators.comparison import compare_with_baselines, drifting_hours
 from tengen.operators.forecast import forecasts_by_label, running_forecasts
 from tengen.operators.statistics import labelled, pool
-from tengen.schemas import DATASET_TOTALS
+from tengen.schemas import DATASET_TOTALS, HOURLY_TOTALS
 from tengen.session import cached
-from tengen.sources.baselines import entries_in_use, load_baselines, with_stat_lines, write_stat_lines
+from tengen.sources.baselines import (
+    KINDS,
+    entries_in_use,
+    load_baselines,
+    number,
+    publish_stat_files,
+    with_stat_lines,
+    write_stat_lines,
+)
 from tengen.sources.console import print_lines
 from tengen.sources.store import Commit
-from tengen.streaming.feeds import Feed
+from tengen.streaming.feeds import Feeds, by_name
 from tengen.streaming.runs import LiveJob, StreamRun
-from tengen.streaming.windows import closed_hours
+from tengen.streaming.windows import closed_hours, closed_hours_and_rejects
+
+HOURLY_FILES = {kind: f"hourly_{kind}.txt" for kind in KINDS}
 
+_REJECTS = "path string, dataset string, reason string, window_start timestamp"
 _STATS = "dataset string, window_start timestamp, label string, value bigint, share float"
 _COMPARISONS = (
     "dataset string, window_start timestamp, label string, stream_value double, batch_value double, diff double"
@@ -39,55 +52,78 @@ _DRIFTS = (
 _READING_ORDER = ("window_start", "dataset", "label")
 
 
-def _on_closed_hours(
-    feed: Feed,
+@dataclass(frozen=True)
+class _Report:
+    """What a job does with each batch of closed hours.
+
+    ``write`` adds to the ``growing`` tables and rewrites the ``replaced`` ones, ``complete`` derives texts from a
+    commit's tables, and ``announce`` prints a commit once it is published.
+    """
+
+    write: Callable[[DataFrame, Commit], None]
+    results: Callable[[], DataFrame]
+    growing: Sequence[str]
+    replaced: Sequence[str] = ()
+    complete: Callable[[Commit], None] = lambda commit: None
+    announce: Callable[[Commit], None] = lambda commit: None
+
+
+def _start(
+    feeds: Feeds,
     run: StreamRun,
     delay_seconds: int,
-    result: tuple[str, str],
-    write: Callable[[DataFrame, Commit], None],
-    announce: Callable[[Commit], None] | None = None,
+    *reports: _Report,
+    results: Callable[[], DataFrame] | None = None,
 ) -> LiveJob:
-    """Have ``write`` make a commit of each batch that closes hours, and ``announce`` print it once it is published.
+    """Make one commit of all the reports for each batch that closes hours.
 
-    ``result`` is the name and schema of the table that these commits add to.
+    If the feeds are of parsed files, with a ``reason`` to set some aside, those are added to the table ``rejects``.
     """
+    has_rejects = all("reason" in feed.rows.columns for feed in by_name(feeds).values())
+    growing = [name for report in reports for name in report.growing] + (["rejects"] if has_rejects else [])
+    replaced = [name for report in reports for name in report.replaced]
+
+    def complete(commit: Commit) -> None:
+        for report in reports:
+            report.complete(commit)
+
+    def write(closed: DataFrame, commit: Commit) -> None:
+        if has_rejects:
+            set_aside = F.col("reason").isNotNull()
+            commit.write("rejects", closed.where(set_aside).select("path", "dataset", "reason", "window_start"))
+            closed = closed.where(~set_aside).drop("path", "reason")
+        for report in reports:
+            report.write(closed, commit)
+        complete(commit)
 
     def publish(batch: DataFrame, tag: str) -> None:
-        with cached(batch) as hours:
-            if hours.count() == 0:
+        with cached(batch) as closed:
+            if closed.count() == 0:
                 return
             with run.store.commit(tag) as commit:
-                write(hours, commit)
-        if announce:
-            announce(commit)
-
-    stream = closed_hours(feed, run, delay_seconds)
-    return run.start_batches(stream, publish, lambda: run.store.read_all(*result), small_state=True)
+                write(closed, commit)
+        for report in reports:
+            report.announce(commit)
+        run.store.compact(growing, replaced, complete)
 
+    stream = (closed_hours_and_rejects if has_rejects else closed_hours)(feeds, run, delay_seconds)
+    return run.start_batches(stream, publish, results or reports[0].results, small_state=True)
 
-def start_analysis(feed: Feed, run: StreamRun, delay_seconds: int = DEFAULT_DELAY_SECONDS) -> LiveJob:
-    """Print each hour's length statistics and win shares, and add them to ``stats``, ``length`` and ``winner``."""
 
+def _analysis(run: StreamRun) -> _Report:
     def write(hours: DataFrame, commit: Commit) -> None:
-        write_stat_lines(commit, commit.write("stats", labelled(hours)), _READING_ORDER)
+        commit.write("hours", hours)
 
-    def announce(commit: Commit) -> None:
-        print_lines(with_stat_lines(commit.read("stats", _STATS).orderBy(*_READING_ORDER)))
+    def complete(commit: Commit) -> None:
+        write_stat_lines(commit, labelled(commit.read("hours", HOURLY_TOTALS)), _READING_ORDER)
 
-    return _on_closed_hours(feed, run, delay_seconds, ("stats", _STATS), write, announce)
+    def announce(commit: Commit) -> None:
+        print_lines(with_stat_lines(labelled(commit.read("hours", HOURLY_TOTALS)).orderBy(*_READING_ORDER)))
 
+    return _Report(write, lambda: labelled(published_hours(run)), ["hours"], complete=complete, announce=announce)
 
-def start_comparison(
-    feed: Feed,
-    run: StreamRun,
-    baseline_lines: DataFrame,
-    delay_seconds: int = DEFAULT_DELAY_SECONDS,
-    strict: bool = False,
-) -> LiveJob:
-    """Print each hourly figure beside its baseline, and add the pair to ``comparisons``.
 
-    Both baselines are checked before the job starts (see ``load_baselines``), and stay as they were for the whole run.
-    """
+def _comparison(run: StreamRun, baseline_lines: DataFrame, strict: bool) -> _Report:
     entries = run.pinned("baselines", lambda: entries_in_use(load_baselines(baseline_lines, strict=strict)))
 
     def write(hours: DataFrame, commit: Commit) -> None:
@@ -97,7 +133,7 @@ def start_comparison(
         line = comparison_line(*map(F.col, ("dataset", "label", "stream_value", "batch_value")))
         print_lines(commit.read("comparisons", _COMPARISONS).orderBy(*_READING_ORDER).withColumn("line", line))
 
-    return _on_closed_hours(feed, run, delay_seconds, ("comparisons", _COMPARISONS), write, announce)
+    return _Report(write, lambda: run.store.read_all("comparisons", _COMPARISONS), ["comparisons"], announce=announce)
 
 
 def _forecast_lines(forecasts: DataFrame) -> DataFrame:
@@ -107,9 +143,7 @@ def _forecast_lines(forecasts: DataFrame) -> DataFrame:
     return forecasts_by_label(forecasts.orderBy("window_start", "dataset")).select(F.explode(lines).alias("line"))
 
 
-def start_prediction(feed: Feed, run: StreamRun, delay_seconds: int = DEFAULT_DELAY_SECONDS) -> LiveJob:
-    """Print each hour's mean and shares with the forecast for the next hour, and add them to ``forecasts``."""
-
+def _prediction(run: StreamRun) -> _Report:
     def write(hours: DataFrame, commit: Commit) -> None:
         earlier = run.store.read_latest("totals", DATASET_TOTALS)
         commit.write("forecasts", running_forecasts(hours, earlier))
@@ -118,11 +152,89 @@ def start_prediction(feed: Feed, run: StreamRun, delay_seconds: int = DEFAULT_DE
     def announce(commit: Commit) -> None:
         print_lines(_forecast_lines(commit.read("forecasts", _FORECASTS)))
 
-    return _on_closed_hours(feed, run, delay_seconds, ("forecasts", _FORECASTS), write, announce)
+    def results() -> DataFrame:
+        return run.store.read_all("forecasts", _FORECASTS)
+
+    return _Report(write, results, ["forecasts"], ["totals"], announce=announce)
+
+
+def published_hours(run: StreamRun) -> DataFrame:
+    """The totals of every hour that a run of analyze has emitted."""
+    return run.store.read_all("hours", HOURLY_TOTALS)
+
+
+def rejected_files(run: StreamRun) -> DataFrame:
+    """The files that a run on parsed files has set aside, as of the hours that have closed."""
+    return run.store.read_all("rejects", _REJECTS)
+
+
+def publish_hourly_files(run: StreamRun, results_dir: str) -> DataFrame:
+    """Gather all that a run of analyze has emitted into the two ``HOURLY_FILES``, in place of any earlier ones.
+
+    Returns their ``(kind, line_no, line)``, as read back. Lines are in order of hour, dataset and label.
+    """
+    paths = {kind: f"{results_dir.rstrip('/')}/{name}" for kind, name in HOURLY_FILES.items()}
+    return publish_stat_files(labelled(published_hours(run)), _READING_ORDER, paths)
+
+
+def start_analysis(feeds: Feeds, run: StreamRun, delay_seconds: int = DEFAULT_DELAY_SECONDS) -> LiveJob:
+    """Print each hour's length statistics and win shares, and add them to the texts ``length`` and ``winner``.
+
+    The totals behind them are added to the table ``hours``, into which late games can be pooled afterwards.
+    """
+    return _start(feeds, run, delay_seconds, _analysis(run))
+
+
+def start_comparison(
+    feeds: Feeds,
+    run: StreamRun,
+    baseline_lines: DataFrame,
+    delay_seconds: int = DEFAULT_DELAY_SECONDS,
+    strict: bool = False,
+) -> LiveJob:
+    """Print each hourly figure beside its baseline, and add the pair to ``comparisons``.
+
+    Both baselines are checked before the job starts (see ``load_baselines``), and stay as they were for the whole run.
+    """
+    return _start(feeds, run, delay_seconds, _comparison(run, baseline_lines, strict))
+
+
+def start_prediction(feeds: Feeds, run: StreamRun, delay_seconds: int = DEFAULT_DELAY_SECONDS) -> LiveJob:
+    """Print each hour's mean and shares with the forecast for the next hour, and add them to ``forecasts``."""
+    return _start(feeds, run, delay_seconds, _prediction(run))
+
+
+def side_by_side(results: Mapping[str, DataFrame]) -> DataFrame:
+    """The results of analyze, compare and predict as one row for each dataset, hour and label."""
+    key = ["dataset", "window_start", "label"]
+    observed = results["analyze"].select(*key, number().alias("observed"))
+    compared = results["compare"].select(*key, F.col("batch_value").alias("baseline"), "diff")
+    predicted = forecasts_by_label(results["predict"]).select(*key, F.col("predicted").alias("forecast"))
+    return observed.join(compared, key, "left").join(predicted, key, "left")
+
+
+def start_all_reports(
+    feeds: Feeds,
+    run: StreamRun,
+    baseline_lines: DataFrame,
+    delay_seconds: int = DEFAULT_DELAY_SECONDS,
+    strict: bool = False,
+) -> LiveJob:
+    """Analyze, compare and predict in one pass over the feeds. The results are theirs, ``side_by_side``."""
+    reports = {
+        "analyze": _analysis(run),
+        "compare": _comparison(run, baseline_lines, strict),
+        "predict": _prediction(run),
+    }
+
+    def results() -> DataFrame:
+        return side_by_side({name: report.results() for name, report in reports.items()})
+
+    return _start(feeds, run, delay_seconds, *reports.values(), results=results)
 
 
 def start_drift_alerts(
-    feed: Feed,
+    feeds: Feeds,
     run: StreamRun,
     baseline_lines: DataFrame,
     min_hours: int = 3,
@@ -138,4 +250,5 @@ def start_drift_alerts(
         last = F.max_by(F.struct("*"), "window_start").alias("last")
         commit.write("last_drifts", earlier.unionByName(drifts).groupBy("dataset").agg(last).select("last.*"))
 
-    return _on_closed_hours(feed, run, delay_seconds, ("alerts", _DRIFTS), write)
+    alerts = _Report(write, lambda: run.store.read_all("alerts", _DRIFTS), ["alerts"], ["last_drifts"])
+    return _start(feeds, run, delay_seconds, alerts)

@@ -1,8 +1,9 @@
 """The entry point for the four main jobs on a tree of game files."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tengen import schemas
@@ -11,11 +12,11 @@ from tengen.functions.clock import DEFAULT_DELAY_SECONDS, check_delay
 from tengen.jobs import online
 from tengen.jobs.ingest import ingest_files
 from tengen.jobs.offline import analyse_offline
-from tengen.operators.forecast import forecasts_by_label
+from tengen.operators.parsing import MODIFIED, check_event_time
 from tengen.operators.sampling import DEFAULT_FRACTION, LIVE_SEED, check_fraction
-from tengen.sources.baselines import number, read_published_baselines
+from tengen.sources.baselines import KINDS, read_baseline_files, read_published_baselines
 from tengen.sources.store import Store
-from tengen.streaming.feeds import Feed, stored_feed
+from tengen.streaming.feeds import Feeds, stored_feed
 from tengen.streaming.runs import LiveJob, StreamRun
 
 LIVE_JOB_NAMES = ("analyze", "compare", "predict")
@@ -32,15 +33,21 @@ def chosen_jobs(jobs: str) -> list[str]:
     return [name for name in JOB_NAMES if name in names]
 
 
+def baselines_for(spark: SparkSession, output_dir: str, baseline_files: Sequence[str] | None = None) -> DataFrame:
+    """The lines of the given length and winner files or, without those, of what offline saved in ``output_dir``."""
+    if baseline_files is None:
+        return read_published_baselines(spark, f"{output_dir}/offline")
+    return read_baseline_files(spark, dict(zip(KINDS, baseline_files, strict=True)))
+
+
 def start_live_job(
-    name: str, feed: Feed, run: StreamRun, baseline_dir: str, delay_seconds: int, strict: bool = False
+    name: str, feeds: Feeds, run: StreamRun, baselines: Callable[[], DataFrame], delay_seconds: int
 ) -> LiveJob:
-    """Start one of ``LIVE_JOB_NAMES``. Compare reads the baselines back from the text saved in ``baseline_dir``."""
-    if name == "compare":
-        lines = read_published_baselines(run.spark, baseline_dir)
-        return online.start_comparison(feed, run, lines, delay_seconds, strict)
-    start = {"analyze": online.start_analysis, "predict": online.start_prediction}[name]
-    return start(feed, run, delay_seconds)
+    """Start one of ``LIVE_JOB_NAMES``, or ``all`` of them in one pass. Only those that compare read the baselines."""
+    if name in ("compare", "all"):
+        start = online.start_comparison if name == "compare" else online.start_all_reports
+        return start(feeds, run, baselines(), delay_seconds, run.strict)
+    return {"analyze": online.start_analysis, "predict": online.start_prediction}[name](feeds, run, delay_seconds)
 
 
 def run_jobs(
@@ -50,19 +57,24 @@ def run_jobs(
     fraction: float = DEFAULT_FRACTION,
     delay_seconds: int = DEFAULT_DELAY_SECONDS,
     strict: bool = False,
+    event_time: str = MODIFIED,
+    baseline_files: Sequence[str] | None = None,
 ) -> dict[str, DataFrame]:
     """Run the chosen jobs in turn, each into ``output_dir/<job>``, and return their results by name.
 
     Everything that can be checked is checked before the first job starts. The live jobs stream the games in order
-    of their files' modification times, and share one parse of their sample.
+    of ``event_time`` (see ``ingest_files``), and share one parse of their sample. Compare takes its baselines from
+    ``baselines_for``, and analyze ends by gathering its lines into two files in ``output_dir``.
     """
     spark = files.sparkSession
     names = chosen_jobs(jobs)
     check_fraction(fraction)
     check_delay(delay_seconds)
+    check_event_time(files, event_time)
     offline_dir = f"{output_dir}/offline"
-    if "compare" in names and "offline" not in names:
-        read_published_baselines(spark, offline_dir)
+    baselines = partial(baselines_for, spark, output_dir, baseline_files)
+    if "compare" in names and (baseline_files or "offline" not in names):
+        baselines()
     if files.where(paths.corpus(F.col("path")).isNotNull()).isEmpty():
         raise FileNotFoundError(f"There are no games to analyze: neither {' nor '.join(paths.CORPORA)} exists")
 
@@ -74,21 +86,15 @@ def run_jobs(
         return results
 
     # The live jobs draw their own sample. Only the whole of the data is the same as the offline job's.
-    games_dir = offline_dir if fraction == 1 and "offline" in names else f"{output_dir}/live_games"
-    if games_dir != offline_dir:
-        ingest_files(files, games_dir, fraction, LIVE_SEED, strict)
+    games_dir = offline_dir
+    if fraction < 1 or event_time != MODIFIED or "offline" not in names:
+        games_dir = f"{output_dir}/live_games"
+        ingest_files(files, games_dir, fraction, LIVE_SEED, strict, event_time)
     feed = stored_feed(spark, Store(spark, games_dir).latest().path("games"), schemas.GAMES)
 
     for name in live_names:
-        run = StreamRun(spark, f"{output_dir}/{name}", fresh=True)
-        results[name] = start_live_job(name, feed, run, offline_dir, delay_seconds, strict).finish()
+        run = StreamRun(spark, f"{output_dir}/{name}", fresh=True, strict=strict)
+        results[name] = start_live_job(name, feed, run, baselines, delay_seconds).finish()
+        if name == "analyze":
+            online.publish_hourly_files(run, output_dir)
     return results
-
-
-def side_by_side(results: Mapping[str, DataFrame]) -> DataFrame:
-    """The results of analyze, compare and predict as one row for each dataset, hour and label."""
-    key = ["dataset", "window_start", "label"]
-    observed = results["analyze"].select(*key, number().alias("observed"))
-    compared = results["compare"].select(*key, F.col("batch_value").alias("baseline"), "diff")
-    predicted = forecasts_by_label(results["predict"]).select(*key, F.col("predicted").alias("forecast"))
-    return observed.join(compared, key, "left").join(predicted, key, "left")

@@ -19,7 +19,7 @@ from tengen.functions.clock import (
     utc_date,
 )
 from tengen.functions.totals import OUTCOMES, OWN, pooled_totals
-from tengen.operators.statistics import hourly_totals, timed
+from tengen.operators.statistics import timed
 from tengen.operators.timeline import Timeline
 
 ARRIVAL_ORDER = ("arrival_time", "delivery_id")
@@ -46,7 +46,12 @@ def by_game(deliveries: DataFrame) -> GroupedData:
 
 
 def latest_versions(deliveries: DataFrame, *columns: str) -> DataFrame:
-    """``file_name`` and the given columns of each game's last delivery."""
+    """``file_name`` and the given columns of each game's last delivery.
+
+    The merged table of ``jobs.merge``, known by its ``first_arrival``, holds nothing else and is taken as it is.
+    """
+    if "first_arrival" in deliveries.columns:
+        return deliveries.select("file_name", *columns)
     latest = by_game(deliveries).agg(F.max(F.struct(*ARRIVAL_ORDER, *columns)).alias("version"))
     return latest.select("file_name", *(f"version.{name}" for name in columns))
 
@@ -129,13 +134,11 @@ def delay_quantiles(deliveries: DataFrame, percents: Sequence[int] = (50, 90, 95
     )
 
 
-def hours_by_punctuality(deliveries: DataFrame, delay_seconds: int = DEFAULT_DELAY_SECONDS) -> DataFrame:
-    """Hourly totals in two parts, told apart by the boolean column ``late``."""
-    return hourly_totals(deliveries, is_late(delay_seconds).alias("late"))
-
-
 def corrected_hours(by_punctuality: DataFrame) -> DataFrame:
-    """The full totals of every hour with a late game, plus ``n_late`` and the mean of its punctual games."""
+    """The full totals of every hour with a late game, plus ``n_late`` and the mean of its punctual games.
+
+    The input holds hourly totals in two parts, told apart by the boolean column ``late``.
+    """
     return (
         by_punctuality.groupBy("dataset", "window_start")
         .agg(

@@ -1,10 +1,15 @@
 """From a table of files to a table of games. Files are parsed where they are read, with no shuffle and no Python."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tengen import schemas
 from tengen.functions import paths, sgf
+from tengen.functions.clock import utc_midnight
+
+# A game's event time is a column of its file, by default this one, or else the day on which it was played.
+MODIFIED = "modification_time"
+PLAYED_ON = "played_on"
 
 
 def classify_paths(files: DataFrame) -> DataFrame:
@@ -34,7 +39,21 @@ def record_files(files: DataFrame) -> DataFrame:
     return files.where(paths.is_record(F.col("path")))
 
 
-def _with_game_columns(files: DataFrame) -> DataFrame:
+def check_event_time(files: DataFrame, event_time: str) -> None:
+    """Raise ``ValueError`` unless the name is ``PLAYED_ON`` or that of a timestamp or date column of the files."""
+    choices = [name for name, kind in files.dtypes if kind in ("timestamp", "date")] + [PLAYED_ON]
+    if event_time not in choices:
+        raise ValueError(f"Unknown event time {event_time!r}; give one of {', '.join(choices)}")
+
+
+def _event_time(files: DataFrame, name: str) -> Column:
+    check_event_time(files, name)
+    if name not in files.columns:
+        return utc_midnight(sgf.played_on(sgf.header(F.col("main_line"), "DT")))
+    return utc_midnight(F.col(name)) if dict(files.dtypes)[name] == "date" else F.col(name)
+
+
+def _with_game_columns(files: DataFrame, event_time: str = MODIFIED) -> DataFrame:
     main_line = F.col("main_line")
     return files.withColumns(
         {
@@ -42,7 +61,7 @@ def _with_game_columns(files: DataFrame) -> DataFrame:
             "dataset": paths.dataset(F.col("path")),
             "game_length": F.when(main_line.isNotNull(), sgf.game_length(main_line)),
             "winner": F.when(main_line.isNotNull(), sgf.winner(sgf.header(main_line, "RE"))),
-            "event_time": F.col("modification_time"),
+            "event_time": _event_time(files, event_time),
         }
     )
 
@@ -56,21 +75,22 @@ def readable_records(files: DataFrame) -> DataFrame:
     return _with_game_columns(record_files(files).withColumn("main_line", main_line))
 
 
-def parse(files: DataFrame) -> DataFrame:
-    """Add the columns of a game to every file, and a ``reason`` that is null unless the file is unreadable.
+def parse(files: DataFrame, event_time: str = MODIFIED) -> DataFrame:
+    """Add the columns of a game to every file, and a ``reason`` that is null unless the file has to be set aside.
 
-    The reasons are ``empty``, ``not_sgf`` and ``cut_short``. Unreadable files have no length and no winner.
+    Unreadable files are ``empty``, ``not_sgf`` or ``cut_short``, and have no length and no winner. A readable one
+    without the chosen event time has the reason ``no_event_time``.
     """
     content = F.col("content")
     text = sgf.byte_text(content)
     reason = (
-        F.when(F.col("main_line").isNotNull(), None)
+        F.when(F.col("main_line").isNotNull(), F.when(F.col("event_time").isNull(), "no_event_time"))
         .when(content.isNull() | (F.length(content) == 0), "empty")
         .when(sgf.has_game(text), "cut_short")
         .otherwise("not_sgf")
     )
     with_lines = files.withColumn("main_line", F.explode_outer(sgf.first_main_line(text)))
-    return _with_game_columns(with_lines).withColumn("reason", reason).drop("main_line")
+    return _with_game_columns(with_lines, event_time).withColumn("reason", reason).drop("main_line")
 
 
 def games_of(parsed: DataFrame, *extra_columns: str) -> DataFrame:
@@ -79,5 +99,5 @@ def games_of(parsed: DataFrame, *extra_columns: str) -> DataFrame:
 
 
 def rejects_of(parsed: DataFrame) -> DataFrame:
-    """The unreadable ones among parsed files."""
+    """The parsed files that are set aside."""
     return parsed.where(F.col("reason").isNotNull())

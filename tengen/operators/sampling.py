@@ -4,6 +4,8 @@ A name's place in a sample is the MD5 of the seed and the name. Membership is th
 and partitioning, and a smaller fraction gives a subset of a larger one.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ OFFLINE_SEED = 42
 LIVE_SEED = 69
 
 _BUCKET_DIGITS = 4
+_COPIES_PER_ROW = 4096
 
 
 def check_fraction(fraction: float) -> None:
@@ -34,11 +37,11 @@ def _bucket(name: str, seed: int) -> Column:
     return F.substring(_sample_key(name, seed), 1, _BUCKET_DIGITS).alias("bucket")
 
 
-def _sampled_buckets(names: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """For distinct rows of a group and a name, the buckets of keys that reach into each group's sample.
+def _sampled_buckets(names: DataFrame, fractions: Sequence[float], seed: int) -> DataFrame:
+    """For distinct rows of a group and a name, the buckets of keys that reach into each group's samples.
 
-    A group of ``n`` names has a ``quota`` of ``floor(fraction * n)``. Counting names by the first digits of their
-    key tells where each bucket starts (``n_before``), so no group is ever sorted whole.
+    For each ``fraction``, a group of ``n`` names has a ``quota`` of ``floor(fraction * n)``. Counting names by the
+    first digits of their key tells where each bucket starts (``n_before``), so no group is ever sorted whole.
     """
     group, name = names.columns
     whole_group = Window.partitionBy(group)
@@ -46,7 +49,9 @@ def _sampled_buckets(names: DataFrame, fraction: float, seed: int) -> DataFrame:
         names.groupBy(group, _bucket(name, seed))
         .count()
         .withColumn("n_before", F.sum("count").over(whole_group.orderBy("bucket")) - F.col("count"))
-        .withColumn("quota", F.floor(F.sum("count").over(whole_group) * float(fraction)))
+        .withColumn("n_names", F.sum("count").over(whole_group))
+        .withColumn("fraction", F.explode(F.lit(sorted(set(map(float, fractions))))))
+        .withColumn("quota", F.floor(F.col("n_names") * F.col("fraction")))
         .where(F.col("n_before") < F.col("quota"))
     )
 
@@ -54,14 +59,14 @@ def _sampled_buckets(names: DataFrame, fraction: float, seed: int) -> DataFrame:
 def _sampled_names(names: DataFrame, buckets: DataFrame, seed: int) -> DataFrame:
     """The names in the given buckets that fall within their group's quota, with their ``sample_rank``."""
     group, name = names.columns
-    within_bucket = F.row_number().over(Window.partitionBy("bucket", group).orderBy(_sample_key(name, seed), name))
+    bucket = Window.partitionBy("bucket", group, "fraction").orderBy(_sample_key(name, seed), name)
     return (
         names.select("*", _bucket(name, seed))
         .join(buckets, ["bucket", group])
         .distinct()
-        .withColumn("sample_rank", F.col("n_before") + within_bucket)
+        .withColumn("sample_rank", F.col("n_before") + F.row_number().over(bucket))
         .where(F.col("sample_rank") <= F.col("quota"))
-        .select(group, name, "sample_rank")
+        .select("fraction", group, name, "sample_rank")
     )
 
 
@@ -69,29 +74,38 @@ def sample_games(games: DataFrame, fraction: float = DEFAULT_FRACTION, seed: int
     """An exact-size sample of each dataset's distinct file names."""
     check_fraction(fraction)
     names = games.where(F.col("dataset").isNotNull() & F.col("file_name").isNotNull()).select("dataset", "file_name")
-    return _sampled_names(names, save(_sampled_buckets(names.distinct(), fraction, seed), "buckets").rows, seed)
+    buckets = save(_sampled_buckets(names.distinct(), [fraction], seed), "buckets")
+    return _sampled_names(names, buckets.rows, seed).drop("fraction")
 
 
-def sample_corpus_files(files: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """An exact-size sample of each corpus's game files.
+def corpus_samples(files: DataFrame, fractions: Sequence[float], seed: int) -> dict[float, Column]:
+    """For each fraction, the condition on ``path`` that selects an exact-size sample of each corpus's game files.
 
-    Only the paths in the bucket where a corpus's sample ends are ranked. The last of them then becomes a plain
-    filter, so contents are never shuffled and files outside the sample are never parsed.
+    Only the paths in the buckets where samples end are ranked, for all fractions together. The last of each then
+    becomes a plain filter, so contents are never shuffled and files outside a sample are never parsed.
     """
-    check_fraction(fraction)
+    for fraction in fractions:
+        check_fraction(fraction)
     path = F.col("path")
-    files = files.where(paths.is_corpus_game(path))
-    if fraction == 1:
-        return files
+    is_game, place = paths.is_corpus_game(path), F.concat(_sample_key("path", seed), path)
+    cuts = {}
+    if partial := [fraction for fraction in fractions if fraction < 1]:
+        names = files.where(is_game).select(paths.corpus(path).alias("corpus"), "path")
+        ends = _sampled_buckets(names, partial, seed).where(F.col("n_before") + F.col("count") >= F.col("quota"))
+        # There is one last bucket for each fraction and each of the two corpora.
+        last_names = _sampled_names(names, F.broadcast(ends), seed).groupBy("fraction", "corpus").agg(F.max(place))
+        cuts = {(fraction, corpus): cut for fraction, corpus, cut in last_names.collect()}
 
-    names = files.select(paths.corpus(path).alias("corpus"), "path")
-    last_buckets = _sampled_buckets(names, fraction, seed).where(F.col("n_before") + F.col("count") >= F.col("quota"))
-    # There is one last bucket for each of the two corpora.
-    last_names = _sampled_names(names, F.broadcast(last_buckets), seed)
-    place = F.concat(_sample_key("path", seed), path)
-    cuts = dict(last_names.groupBy("corpus").agg(F.max(place)).collect())
-    cut = F.coalesce(*(F.when(paths.corpus(path) == name, cuts.get(name, "")) for name in paths.CORPORA))
-    return files.where(place <= cut)
+    def up_to_cut(fraction: float) -> Column:
+        by_corpus = (F.when(paths.corpus(path) == name, cuts.get((fraction, name), "")) for name in paths.CORPORA)
+        return place <= F.coalesce(*by_corpus)
+
+    return {fraction: is_game & up_to_cut(fraction) if fraction < 1 else is_game for fraction in fractions}
+
+
+def sample_corpus_files(files: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """An exact-size sample of each corpus's game files."""
+    return files.where(corpus_samples(files, [fraction], seed)[fraction])
 
 
 def thin(games: DataFrame, fraction: float = DEFAULT_FRACTION, seed: int = LIVE_SEED) -> DataFrame:
@@ -101,19 +115,30 @@ def thin(games: DataFrame, fraction: float = DEFAULT_FRACTION, seed: int = LIVE_
     return games.where(draw < fraction * 2.0**32)
 
 
-def estimate_stats(games: DataFrame, fraction: float = DEFAULT_FRACTION, seed: int = OFFLINE_SEED) -> DataFrame:
+def _numbered_copies(deliveries: DataFrame) -> DataFrame:
+    """The same rows, with the repeats of each told apart by ``copy_no``. Very many repeats are dealt over tasks."""
+    counted, n = deliveries.groupBy(*deliveries.columns).count(), F.col("count")
+    further_starts = F.sequence(F.lit(1 + _COPIES_PER_ROW), n, F.lit(_COPIES_PER_ROW))
+    further = counted.where(n > _COPIES_PER_ROW).withColumn("first", F.explode(further_starts))
+    numbers = F.sequence("first", F.least(n, F.col("first") + _COPIES_PER_ROW - 1))
+    spans = counted.withColumn("first", F.lit(1).cast("long")).union(further.repartition("delivery_id", "first"))
+    return spans.select(*deliveries.columns, F.explode(numbers).alias("copy_no"))
+
+
+def estimate_stats(deliveries: DataFrame, fraction: float = DEFAULT_FRACTION, seed: int = OFFLINE_SEED) -> DataFrame:
     """Each dataset's mean length, its standard error and the win shares, from a random sample of rows.
 
-    The standard error assumes independent draws, also for repeats of one delivery. Rows are therefore drawn by a
-    seeded generator rather than by name, and the sample repeats as long as the input is split the same way.
+    A row is drawn by a hash of its delivery's id, so the sample is the same however the table is stored or split.
+    The standard error assumes independent draws, and each repeat of a delivery therefore gets its own.
     """
     check_fraction(fraction)
     drawn = F.col("drawn")
     length = F.when(drawn, F.col("game_length"))
     wins = {colour: F.when(drawn, F.col("winner").eqNullSafe(colour).cast("int")) for colour in COLOURS}
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "delivery_id", "copy_no"), 11) / 2.0**53
     return (
-        measured(games)
-        .withColumn("drawn", F.rand(seed) < fraction)
+        _numbered_copies(measured(deliveries).select("delivery_id", "dataset", "game_length", "winner"))
+        .withColumn("drawn", draw < fraction)
         .groupBy("dataset")
         .agg(
             F.count("*").alias("n_games"),

@@ -1,5 +1,7 @@
 """Reading the saved baselines, checking them against today's games and keeping them current."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tengen.jobs.history import add_to_totals
@@ -7,13 +9,15 @@ from tengen.operators.comparison import staleness
 from tengen.operators.deliveries import split_by_arrival
 from tengen.plans import sql_parts as sql
 from tengen.plans.outputs import output
-from tengen.sources.baselines import entries_in_use, load_baselines, parse_lines
+from tengen.sources.baselines import entries_in_use, load_baselines, parse_lines, read_baselines
 from tengen.sources.tables import read_games, read_table
 
 
-def read_saved_baselines(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def read_saved_baselines(
+    spark: SparkSession, data_dir: str, strict: bool = False, baseline_files: Sequence[str] | None = None
+) -> DataFrame:
     """Read both saved baselines into typed rows, and say of every line whether it is used and, if not, why."""
-    return load_baselines(read_table(spark, data_dir, "baseline_lines"), strict=strict)
+    return load_baselines(read_baselines(spark, data_dir, baseline_files), strict=strict)
 
 
 READ_SAVED_BASELINES_SQL = f"""
@@ -41,7 +45,7 @@ def incremental_baseline(
 ) -> DataFrame:
     """Merge the arrivals, load by load, into stored totals, and give the baseline as it stood after each day."""
     totals_dir, loads = output(spark, output_dir), split_by_arrival(read_games(spark, data_dir), n_loads)
-    states = [add_to_totals(load, totals_dir) for load in loads]
+    states = [add_to_totals(load, totals_dir, f"backlog-{number}") for number, load in enumerate(loads)]
     return states[-1]
 
 

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tengen.jobs.history import repair_late_hours
+from tengen.functions.clock import DEFAULT_DELAY_SECONDS, is_late
+from tengen.jobs.history import repair_late_hours, upsert_hours
 from tengen.operators import deliveries
 from tengen.operators.statistics import hourly_totals
 from tengen.plans import sql_parts as sql
@@ -59,7 +60,9 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_hour_corrections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Repair the stored hourly results that were published without their late games, and list the changes."""
-    return repair_late_hours(read_games(spark, data_dir), output(spark, output_dir))
+    games, late, root = read_games(spark, data_dir), is_late(DEFAULT_DELAY_SECONDS), output(spark, output_dir)
+    published = upsert_hours(hourly_totals(games.where(~late)), f"{root}/published")
+    return repair_late_hours(published, games.where(late), f"{root}/repaired", load_id="backlog")
 
 
 LATE_HOUR_CORRECTIONS_SQL = f"""

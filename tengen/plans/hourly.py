@@ -8,7 +8,7 @@ from tengen.operators import comparison, forecast, reports
 from tengen.operators.statistics import hourly_totals
 from tengen.plans import sql_parts as sql
 from tengen.plans.outputs import output
-from tengen.sources.tables import read_games
+from tengen.sources.tables import read_games, read_table
 
 
 def _hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,3 +119,8 @@ WHERE round(abs(z), 6) > 3"""
 def detect_regime_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each dataset's history where its game length or win shares shift for good, with the level in each part."""
     return regimes(read_games(spark, data_dir))
+
+
+def history_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the lasting shifts in the months before the feed, week against week, to see how old a baseline may be."""
+    return regimes(read_table(spark, data_dir, "game_history"), n_days=7)

@@ -64,7 +64,8 @@ def upsert_games(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Merge the deliveries, load by load, into a table that holds each game once, in its latest version."""
     table_dir = output(spark, output_dir)
     states = [merge_load(load, table_dir) for load in split_by_arrival(read_games(spark, data_dir), n_loads)]
-    return states[-1].drop("arrival_time")
+    version = "delivery_id", "dataset", "game_length", "winner", "event_time"
+    return states[-1].select("file_name", *version, "first_arrival")
 
 
 UPSERT_GAMES_SQL = f"""

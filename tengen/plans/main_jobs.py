@@ -7,12 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tengen.functions.clock import DEFAULT_DELAY_SECONDS
+from tengen.functions.totals import OUTCOMES, RUNNING, game_totals
 from tengen.jobs import online
-from tengen.jobs.offline import analyse_offline
-from tengen.jobs.runner import run_jobs, side_by_side
+from tengen.jobs.archives import collect_archives, unpacked_files
+from tengen.jobs.ingest import ingest_files
+from tengen.jobs.offline import analyse_offline, analyse_samples
+from tengen.jobs.runner import run_jobs
+from tengen.operators.forecast import with_running
+from tengen.operators.parsing import PLAYED_ON
+from tengen.operators.statistics import hourly_totals, summary_columns
 from tengen.plans import sql_parts as sql
 from tengen.plans.outputs import fresh_run, output
-from tengen.sources.tables import read_game_files, read_table
+from tengen.sources.baselines import read_baselines
+from tengen.sources.store import Store
+from tengen.sources.tables import read_game_files, read_table, table_path
+from tengen.streaming.corpora import corpora_in_table, corpora_in_tree
 from tengen.streaming.feeds import table_feed
 
 
@@ -30,11 +39,10 @@ def offline_analysis_sampled(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, percents: Sequence[int] = (1, 10)
 ) -> DataFrame:
     """Run the offline job on exact-size samples of each corpus, parsing only the sampled files."""
-    files, root = read_game_files(spark, data_dir), output(spark, output_dir)
-    runs = [
-        analyse_offline(files, f"{root}/percent-{percent}", percent / 100).select(F.lit(percent).alias("percent"), "*")
-        for percent in percents
-    ]
+    root = output(spark, output_dir)
+    folders = {percent / 100: f"{root}/percent-{percent}" for percent in percents}
+    stats = analyse_samples(read_game_files(spark, data_dir), folders)
+    runs = (stats[percent / 100].select(F.lit(percent).alias("percent"), "*") for percent in percents)
     return reduce(DataFrame.union, runs)
 
 
@@ -64,10 +72,14 @@ ONLINE_ANALYSIS_SQL = f"SELECT dataset, window_start, label, value, share FROM {
 
 
 def online_comparison(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, delay_seconds: int = DEFAULT_DELAY_SECONDS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    delay_seconds: int = DEFAULT_DELAY_SECONDS,
+    baseline_files: Sequence[str] | None = None,
 ) -> DataFrame:
     """Stream the games, and print how far each hourly figure is from the saved baseline."""
-    feed, lines = table_feed(spark, data_dir, "games"), read_table(spark, data_dir, "baseline_lines")
+    feed, lines = table_feed(spark, data_dir, "games"), read_baselines(spark, data_dir, baseline_files)
     return online.start_comparison(feed, fresh_run(spark, output_dir), lines, delay_seconds).finish()
 
 
@@ -92,15 +104,93 @@ FROM {sql.forecasts(sql.PUNCTUAL)}"""
 
 def run_all_jobs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run offline, analyze, compare and predict on all game files, and show their hourly results side by side."""
-    return side_by_side(run_jobs(read_game_files(spark, data_dir), output(spark, output_dir), "all", fraction=1))
+    return online.side_by_side(run_jobs(read_game_files(spark, data_dir), output(spark, output_dir), "all", fraction=1))
+
 
+_FORECAST = """
+       CASE label WHEN 'mean' THEN predicted_mean::DOUBLE WHEN 'black' THEN predicted_black
+                  WHEN 'white' THEN predicted_white WHEN 'none' THEN predicted_none END AS forecast"""
 
 RUN_ALL_JOBS_SQL = f"""
 WITH parsed AS MATERIALIZED {sql.CORPUS_GAMES}
 SELECT dataset, window_start, label, live.figure AS observed, saved.figure AS baseline,
-       abs(live.figure - saved.figure) AS diff,
-       CASE label WHEN 'mean' THEN predicted_mean::DOUBLE WHEN 'black' THEN predicted_black
-                  WHEN 'white' THEN predicted_white WHEN 'none' THEN predicted_none END AS forecast
+       abs(live.figure - saved.figure) AS diff, {_FORECAST}
 FROM {sql.stats("parsed", "dataset, window_start")} live
 LEFT JOIN {sql.baseline("parsed")} saved USING (dataset, label)
 JOIN {sql.forecasts("parsed")} USING (dataset, window_start)"""
+
+
+def follow_corpora(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    baseline_files: Sequence[str] | None = None,
+    data_root: str | None = None,
+) -> DataFrame:
+    """Analyze, compare and predict in one pass over a stream for each corpus, so that neither can outrun the other.
+
+    Files come from the table, or from the folders below ``data_root``. Differences of shares are 32-bit, as printed.
+    """
+    lines, run = read_baselines(spark, data_dir, baseline_files), fresh_run(spark, output_dir)
+    feeds = corpora_in_tree(run, data_root) if data_root else corpora_in_table(run, table_path(data_dir, "sgf_files"))
+    diff = F.col("diff")
+    as_printed = F.when(F.col("label").isin(*OUTCOMES), diff.cast("float").cast("double")).otherwise(diff)
+    return online.start_all_reports(feeds, run, lines).finish().withColumn("diff", as_printed)
+
+
+FOLLOW_CORPORA_SQL = f"""
+WITH parsed AS MATERIALIZED {sql.CORPUS_GAMES}
+SELECT dataset, window_start, label, live.figure AS observed, saved.figure AS baseline,
+       if(kind = 'winner', abs(observed - baseline)::FLOAT::DOUBLE, abs(observed - baseline)) AS diff, {_FORECAST}
+FROM {sql.stats("parsed", "dataset, window_start")} live
+LEFT JOIN {sql.SAVED_BASELINES} saved USING (kind, dataset, label)
+JOIN {sql.forecasts("parsed")} USING (dataset, window_start)"""
+
+
+def analyze_by_event_time(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, event_time: str = PLAYED_ON
+) -> DataFrame:
+    """Give hourly statistics and forecasts by the day on which games were played, or by another time of their files.
+
+    A freshly unpacked corpus has one modification time, and would all fall into one hour.
+    """
+    games = ingest_files(read_game_files(spark, data_dir), output(spark, output_dir), event_time=event_time)
+    predicted = RUNNING.mean().alias("predicted_mean"), *RUNNING.shares("predicted_{}")
+    return with_running(hourly_totals(games)).select("dataset", "window_start", *summary_columns(), *predicted)
+
+
+ANALYZE_BY_EVENT_TIME_SQL = rf"""
+WITH dated AS MATERIALIZED (
+    SELECT dataset, game_length, outcome, try_cast(day AS DATE)::TIMESTAMP AS window_start
+    FROM (SELECT *, [p.value FOR p IN properties IF p.name = 'DT'][1][:10] AS day FROM {sql.CORPUS_GAMES})
+    WHERE regexp_full_match(day, '\d{{4}}-\d\d-\d\d') AND day >= '1600' AND try_cast(day AS DATE) IS NOT NULL)
+SELECT dataset, window_start, COLUMNS('^n_games|^length_|_share$'), COLUMNS('^predicted_')
+FROM (SELECT dataset, window_start, count(*) AS n_games, {sql.EXTREMES}, {sql.MEAN} AS length_mean, {sql.SHARES}
+      FROM dated GROUP BY ALL)
+JOIN {sql.forecasts("dated")} USING (dataset, window_start)"""
+
+
+def publish_hourly_results(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run analyze on the feed, and gather its lines into ``hourly_length.txt`` and ``hourly_winner.txt``."""
+    results_dir = output(spark, output_dir)
+    run = fresh_run(spark, f"{results_dir}/analyze")
+    online.start_analysis(table_feed(spark, data_dir, "games"), run).finish()
+    return online.publish_hourly_files(run, results_dir)
+
+
+def collect_and_analyze(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Unpack the new archives that index pages list, and run the offline job on the tree with their files added."""
+    root, existing = output(spark, output_dir), read_game_files(spark, data_dir)
+    tables = (read_table(spark, data_dir, name) for name in ("index_pages", "ingested_archives", "zip_archives"))
+    collect_archives(*tables, data_root=f"{root}/data")
+    added = unpacked_files(spark, f"{root}/data", existing)
+    analyse_offline(existing.unionByName(added), f"{root}/offline", fraction=1)
+
+    games = Store(spark, f"{root}/offline").latest().read("games")
+    n_games, *figures = summary_columns()
+    return (
+        games.join(added.select("path"), F.col("file_name") == F.col("path"), "left")
+        .groupBy("dataset")
+        .agg(*game_totals(), F.count("path").alias("n_new"))
+        .select("dataset", n_games, "n_new", *figures)
+    )

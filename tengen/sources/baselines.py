@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from tengen.functions.lines import stat_line
 from tengen.functions.totals import OUTCOMES
 from tengen.sources.locations import Location
+from tengen.sources.scratch import scratch_dir
 from tengen.sources.store import Commit, Store
+from tengen.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
 
@@ -55,6 +57,24 @@ def write_baselines(commit: Commit, stats: DataFrame) -> DataFrame:
     return stored
 
 
+def publish_stat_files(stats: DataFrame, order: Sequence[str], paths: Mapping[str, str]) -> DataFrame:
+    """Write the statistics of each kind, sorted, as one text file at its path; return ``(kind, line_no, line)``.
+
+    The lines are read back from the files. There are a few for each dataset and hour, however many games there are.
+    """
+    spark, files = stats.sparkSession, []
+    for kind, path in paths.items():
+        draft = Location(spark, scratch_dir(spark, "text"))
+        own = stats.where(kind_of(F.col("label")) == kind).repartition(1).sortWithinPartitions(*order)
+        with_stat_lines(own).select("line").write.option("maxRecordsPerFile", 0).text(draft.path)
+        (part,) = (name for name in draft.names() if name.startswith("part-"))
+        (draft / part).copy_to(Location(spark, path))
+        draft.remove()
+        lines = F.posexplode(F.regexp_extract_all("value", F.lit(r"([^\n]*)\n"), 1)).alias("index", "line")
+        files.append(spark.read.text(path, wholetext=True).select(F.lit(kind).alias("kind"), lines))
+    return reduce(DataFrame.union, files).select("kind", (F.col("index") + 1).cast("long").alias("line_no"), "line")
+
+
 def read_baseline_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """Rows ``(kind, line_no, line)`` from a text file, or a folder of parts, for each kind in ``paths``.
 
@@ -75,6 +95,13 @@ def read_baseline_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFr
     )
 
 
+def read_baselines(spark: SparkSession, data_dir: str, baseline_files: Sequence[str] | None = None) -> DataFrame:
+    """The lines of the given length and winner files or, without those, of the table ``baseline_lines``."""
+    if baseline_files is None:
+        return read_table(spark, data_dir, "baseline_lines")
+    return read_baseline_files(spark, dict(zip(KINDS, baseline_files, strict=True)))
+
+
 def read_published_baselines(spark: SparkSession, output_dir: str) -> DataFrame:
     """The lines of the baselines that were last published in a job's output folder."""
     commit = Store(spark, output_dir).latest()

@@ -76,17 +76,18 @@ def _content(root: str, path: str) -> Column:
     return F.pandas_udf(read_files, "binary")(path)
 
 
-def read_tree(spark: SparkSession, root: str) -> DataFrame:
+def read_tree(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
     """Every file below a root on a shared disk, or behind a URI that Arrow opens (``s3://``, ``gs://``, ``hdfs://``).
 
     Tasks list the tree, one level of folders in each pass. A file is opened only if its content is used and its
-    path passes all filters. One that has gone since it was listed has null content.
+    path passes all filters. One that has gone since it was listed has null content. With ``folder``, only that part
+    of the tree is listed; paths stay relative to the root.
     """
     root = root if "://" in root else os.path.abspath(root)
     if _open_root(root).get_file_info("").type != fs.FileType.Directory:
         raise FileNotFoundError(f"There is no folder {root}")
     cores = spark.sparkContext.defaultParallelism
-    levels, folders, n_folders = [], spark.range(1).select(F.lit("").alias("path")), 1
+    levels, folders, n_folders = [], spark.range(1).select(F.lit(folder).alias("path")), 1
     while n_folders:
         level = save(
             folders.repartition(min(cores, n_folders), "path").mapInPandas(partial(_list_folders, root), _LISTING),

@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 @dataclass(frozen=True)
 class Location:
-    """A file or folder, reached through Hadoop's file system layer. Only small marker files pass through it."""
+    """A file or folder, reached through Hadoop's file system layer. Only markers and summaries pass through it."""
 
     spark: SparkSession
     path: str
@@ -32,6 +32,10 @@ class Location:
         """Whether there is a file or folder here."""
         return self._file_system.exists(self._hadoop_path)
 
+    def is_folder(self) -> bool:
+        """Whether there is a folder here."""
+        return self._file_system.isDirectory(self._hadoop_path)
+
     def uri(self) -> str:
         """The absolute path with its scheme, as Spark's file sources report it."""
         return self._file_system.makeQualified(self._hadoop_path).toString()
@@ -72,3 +76,10 @@ class Location:
             stream.close()
         if not self._file_system.rename(draft._hadoop_path, target._hadoop_path):
             raise OSError(f"Could not create {target.path}")
+
+    def copy_to(self, target: Location) -> None:
+        """Copy this file, in place of any that the target holds."""
+        files = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil")
+        places = self._file_system, self._hadoop_path, target._file_system, target._hadoop_path
+        delete_source, overwrite = False, True
+        files.copy(*places, delete_source, overwrite, self.spark._jsc.hadoopConfiguration())

@@ -9,12 +9,14 @@ A job writes its tables into a new folder and then adds one marker file that nam
 Readers go by the markers, so a job that stops midway changes nothing for them. Results that a rerun replaces are
 read from the latest commit, and tables that grow are read from all commits. No data is renamed or
 overwritten, which also makes this safe on object stores. One job writes to a folder at a time.
+
+A job that commits without end merges its commits as it goes. ``000001_000016-...`` then stands for commits 1 to 16.
 """
 
 import re
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +25,24 @@ from pyspark.sql.types import StructType
 from tengen.sources.locations import Location
 
 _MARKERS = "_commits"
-_COMMIT_NAME = re.compile(r"(?P<number>\d+)-[0-9a-f]{8}-(?P<tag>[\w.-]+)")
+_COMMIT_NAME = re.compile(r"(?P<numbers>\d+(?:_\d+)?)-[0-9a-f]{8}-(?P<tag>[\w.-]+)")
+
+COMMITS_PER_MERGE = 16
+
+
+def _numbers(name: str) -> range:
+    """The numbers of the commits that the named one stands for."""
+    numbers = _COMMIT_NAME.fullmatch(name)["numbers"].split("_")
+    return range(int(numbers[0]), int(numbers[-1]) + 1)
+
+
+def _current(markers: list[str]) -> list[str]:
+    """The commits that no merged one stands for, oldest first."""
+    current = []
+    for name in sorted(filter(_COMMIT_NAME.fullmatch, markers), key=lambda n: (_numbers(n).start, -len(_numbers(n)))):
+        if not current or _numbers(name).start >= _numbers(current[-1]).stop:
+            current.append(name)
+    return current
 
 
 def read_parts(spark: SparkSession, paths: Sequence[str], schema: StructType | str) -> DataFrame:
@@ -72,8 +91,7 @@ class Store:
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         self.root = Location(spark, output_dir)
-        matches = filter(None, map(_COMMIT_NAME.fullmatch, (self.root / _MARKERS).names()))
-        self._names = [match[0] for match in sorted(matches, key=lambda match: int(match["number"]))]
+        self._names = _current((self.root / _MARKERS).names())
         self._own: list[Commit] = []
 
     def is_empty(self) -> bool:
@@ -107,24 +125,49 @@ class Store:
         return self.root.spark.read.text(self._paths(name)).toDF("line")
 
     @contextmanager
-    def commit(self, tag: str = "run") -> Iterator[Commit]:
-        """Publish everything that the block writes, unless it raises."""
-        number = int(_COMMIT_NAME.fullmatch(self._names[-1])["number"]) + 1 if self._names else 1
-        name = f"{number:06d}-{uuid.uuid4().hex[:8]}-{tag}"
+    def _publishing(self, numbers: str, tag: str) -> Iterator[Commit]:
+        name = f"{numbers}-{uuid.uuid4().hex[:8]}-{tag}"
         if not _COMMIT_NAME.fullmatch(name):
             raise ValueError(f"A tag is made of letters, digits, '_', '.' and '-', unlike {tag!r}")
         commit = Commit(self.root / name)
         yield commit
         (self.root / _MARKERS).add_file(name, "")
-        self._names.append(name)
+        self._names = _current([*self._names, name])
         self._own.append(commit)
 
+    def commit(self, tag: str = "run") -> AbstractContextManager[Commit]:
+        """Publish everything that the block writes, unless it raises."""
+        return self._publishing(f"{_numbers(self._names[-1]).stop if self._names else 1:06d}", tag)
+
+    def compact(
+        self, growing: Sequence[str], replaced: Sequence[str] = (), complete: Callable[[Commit], None] | None = None
+    ) -> None:
+        """Merge the newest commits whenever ``COMMITS_PER_MERGE`` stand for equally many, so that few ever remain.
+
+        The merged commit has all their rows of the ``growing`` tables, the last version of the ``replaced`` ones,
+        and whatever ``complete`` derives from those. What it supersedes stays readable until the next merge.
+        """
+        readable = set(self._names)
+        while len(newest := self._names[-COMMITS_PER_MERGE:]) == COMMITS_PER_MERGE:
+            first, last = _numbers(newest[0]), _numbers(newest[-1])
+            if len(first) > len(last):
+                break
+            with self._publishing(f"{first[0]:06d}_{last[-1]:06d}", _COMMIT_NAME.match(newest[-1])["tag"]) as merged:
+                for name in (*growing, *replaced):
+                    parts = self._paths(name)[-COMMITS_PER_MERGE if name in growing else -1 :]
+                    merged.write(name, self.root.spark.read.parquet(*parts).hint("rebalance"))
+                if complete:
+                    complete(merged)
+            self._delete_own_except(readable.union(self._names))
+
     def retire(self, n_kept: int) -> None:
         """Delete the commits made through this object, bar the last ``n_kept`` and those that they build on."""
-        needed = {name for commit in self._own[-n_kept:] for name in (commit.name, *commit.builds_on)}
+        self._delete_own_except({name for commit in self._own[-n_kept:] for name in (commit.name, *commit.builds_on)})
+
+    def _delete_own_except(self, needed: set[str]) -> None:
         for commit in [commit for commit in self._own if commit.name not in needed]:
             self._own.remove(commit)
-            self._names.remove(commit.name)
+            self._names = [name for name in self._names if name != commit.name]
             (self.root / _MARKERS / commit.name).remove()
             commit.folder.remove()
 

@@ -16,9 +16,13 @@ from tengen.session import send_with_tasks
 
 send_with_tasks(__name__)
 
-SOUND, DAMAGED, MEMBER, UNSAFE = "sound_archive", "damaged_archive", "member", "unsafe_entry"
+SOUND, DAMAGED, UNSUPPORTED = "sound_archive", "damaged_archive", "unsupported_archive"
+MEMBER, UNSAFE = "member", "unsafe_entry"
 
+_ENCRYPTED_FLAG, _UTF8_FLAG = 0x1, 0x800
 _READ_BYTES = 1 << 20
+# So much of an archive's content is held from its check until it is passed on. Any more is unpacked a second time.
+_HELD_BYTES = 128 << 20
 _BATCH_BYTES = 16 << 20
 _BATCH_ROWS = 10_000
 
@@ -38,36 +42,39 @@ _DAMAGE = (
 _Entry = tuple[str, str | None, bytes | None]
 
 
-def _open_if_sound(content: bytes | None) -> zipfile.ZipFile | None:
-    """Open an archive and check every entry's checksum, including entries that a later namesake hides."""
-    try:
-        archive = zipfile.ZipFile(io.BytesIO(content or b""))
-        for info in archive.infolist():
-            with archive.open(info) as entry:
-                while entry.read(_READ_BYTES):
-                    pass
-    except _DAMAGE:
-        return None
-    return archive
+def _checked_contents(archive: zipfile.ZipFile) -> dict[zipfile.ZipInfo, bytes]:
+    """Check every entry's checksum, also of those that a later namesake hides; return the contents that fit."""
+    held, room = {}, _HELD_BYTES
+    for info in archive.infolist():
+        if info.flag_bits & _ENCRYPTED_FLAG:
+            raise NotImplementedError("encrypted entry")
+        with archive.open(info) as entry:
+            if info.file_size <= room:
+                held[info], room = entry.read(), room - info.file_size
+            while entry.read(_READ_BYTES):
+                pass
+    return held
 
 
 def _entry_name(info: zipfile.ZipInfo) -> str:
     """The name as UTF-8, which many packers write without setting the flag that says so."""
-    flagged_utf8 = info.flag_bits & 0x800
+    flagged_utf8 = info.flag_bits & _UTF8_FLAG
     return info.orig_filename if flagged_utf8 else info.orig_filename.encode("cp437").decode(errors="backslashreplace")
 
 
 def _entries(content: bytes | None) -> Iterator[_Entry]:
-    archive = _open_if_sound(content)
-    if archive is None:
-        yield DAMAGED, None, None
+    try:
+        archive = zipfile.ZipFile(io.BytesIO(content or b""))
+        held = _checked_contents(archive)
+    except _DAMAGE as error:
+        yield UNSUPPORTED if isinstance(error, NotImplementedError) else DAMAGED, None, None
         return
     yield SOUND, None, None
     for name, info in {_entry_name(info): info for info in archive.infolist()}.items():
         if name.startswith("/") or ".." in name.split("/"):
             yield UNSAFE, name, None
         elif not name.endswith("/"):
-            yield MEMBER, name, archive.read(info)
+            yield MEMBER, name, held.pop(info) if info in held else archive.read(info)
 
 
 def _entry_batch(archives: pa.RecordBatch, entries: list[tuple[int, *_Entry]]) -> pa.RecordBatch:
@@ -98,9 +105,10 @@ def _unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def unpack(archives: DataFrame) -> DataFrame:
     """Rows ``(archive_name, modification_time, kind, entry, content, path, size_bytes)`` for a table of archives.
 
-    Every archive gets one row of kind ``SOUND`` or ``DAMAGED``. A sound one also gets a ``MEMBER`` row for each
-    file, with its path below the data root, and an ``UNSAFE`` row for each entry that would leave its folder. Of
-    entries with the same name the last counts. Output leaves in small batches, however large the archive.
+    Every archive gets one row of kind ``SOUND``, ``DAMAGED`` or, if it is encrypted or packed by a method that Python
+    lacks (such as Deflate64), ``UNSUPPORTED``. A sound one also gets a ``MEMBER`` row for each file, with its path
+    below the data root, and an ``UNSAFE`` row for each entry that would leave its folder. Of entries with the same
+    name the last counts. Output leaves in small batches, however large the archive.
     """
     entries = archives.select("archive_name", "modification_time", "content").mapInArrow(
         _unpack_batches, "archive_name string, modification_time timestamp, kind string, entry string, content binary"

@@ -5,16 +5,20 @@ Every feed has an ``arrival_time``. Its micro-batches must come in that order; w
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tengen import schemas
-from tengen.sources.file_tree import BINARY_FILES, as_files_table
+from tengen.functions.clock import BEGINNING_OF_TIME
+from tengen.functions.paths import is_record
+from tengen.sources.file_tree import BINARY_FILES, as_files_table, read_tree
+from tengen.sources.locations import Location
+from tengen.sources.scratch import save
 from tengen.sources.tables import TABLE_SCHEMAS, table_path
 
 # By default Spark skips files that are a week older than the newest one. Copied files keep their old times.
@@ -23,16 +27,29 @@ _ANY_AGE = "36500d"
 
 @dataclass(frozen=True)
 class Feed:
-    """A streaming DataFrame. It is ``complete`` if all its rows are there already and come as one micro-batch."""
+    """A streaming DataFrame. It is ``complete`` if all its rows are there already and come as one micro-batch.
+
+    ``sweep`` brings in whatever Spark does not find by itself. Jobs call it at their start and end, and now and then.
+    """
 
     rows: DataFrame
     complete: bool = False
+    sweep: Callable[[], None] | None = None
 
     def transform(self, operator: Callable[[DataFrame], DataFrame]) -> Feed:
         """The feed after a stateless operator."""
         return replace(self, rows=operator(self.rows))
 
 
+# One feed, or several by name that each advance at their own pace.
+Feeds = Feed | Mapping[str, Feed]
+
+
+def by_name(feeds: Feeds) -> Mapping[str, Feed]:
+    """The feeds with their names. A lone one is called ``feed``."""
+    return {"feed": feeds} if isinstance(feeds, Feed) else feeds
+
+
 def _with_arrival(rows: DataFrame) -> DataFrame:
     """Rows that carry no arrival time are taken to arrive when their file was written, or else when they happen."""
     clock = next(name for name in ("arrival_time", "modification_time", "event_time") if name in rows.columns)
@@ -51,21 +68,47 @@ def live_feed(
     return Feed(_with_arrival(_folder_reader(spark, schema, max_files_per_batch).parquet(folder)))
 
 
-def live_file_tree(spark: SparkSession, data_root: str, max_files_per_batch: int | None = None) -> Feed:
-    """Game files as they land below a data root. Empty files and names starting with ``.`` or ``_`` are in transit."""
+def _is_overlooked() -> Column:
+    return F.col("path").rlike("(^|/)[._]") | (F.col("size_bytes") == 0)
+
+
+def live_file_tree(
+    spark: SparkSession, data_root: str, swept_dir: str, max_files_per_batch: int | None = None, folder: str = ""
+) -> Feed:
+    """Game files as they land below a data root, or below one of its folders. Paths are relative to the root.
+
+    Spark's file source passes over empty files and names that start with ``.`` or ``_``. The feed's ``sweep`` lists
+    the tree, and copies such records into the table ``swept_dir``, from where they join the stream, once each. They
+    come out of turn, and so do not move the feed's clock.
+    """
     reader = _folder_reader(spark, BINARY_FILES, max_files_per_batch).format("binaryFile")
-    files = reader.option("recursiveFileLookup", True).load(data_root)
-    return Feed(_with_arrival(as_files_table(files, data_root)))
+    landed = reader.option("recursiveFileLookup", True).load(f"{data_root.rstrip('/')}/{folder}")
+    Location(spark, swept_dir).make_folder()
+    swept = _folder_reader(spark, schemas.FILES, None).parquet(swept_dir)
+
+    def sweep() -> None:
+        overlooked = read_tree(spark, data_root, folder).where(is_record(F.col("path")) & _is_overlooked())
+        known = spark.read.schema(schemas.FILES).parquet(swept_dir)
+        new = save(overlooked.join(known, "path", "left_anti"), "swept", n_files=F.count("*"))
+        if new.measured["n_files"]:
+            new.rows.write.mode("append").parquet(swept_dir)
+        new.release()
+
+    visible = as_files_table(landed, data_root).where(~_is_overlooked())
+    untimed = swept.withColumn("arrival_time", F.timestamp_micros(F.lit(BEGINNING_OF_TIME)))
+    return Feed(_with_arrival(visible).unionByName(untimed), sweep=sweep)
 
 
 def stored_feed(spark: SparkSession, path: str, schema: StructType) -> Feed:
-    """A stored Parquet table as a feed.
+    """A stored Parquet table as a feed: a single file, a flat folder or a partitioned one.
 
     Its files are in no particular order, so they make up one micro-batch. That is in arrival order without a sort.
     """
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    # A stream's path must be a folder or a pattern, and the table may be a single file.
-    return Feed(_with_arrival(spark.readStream.schema(schema).parquet(f"{parent}{slash}{{{name}}}")), complete=True)
+    if not Location(spark, path).is_folder():
+        # A stream's path must be a folder or a pattern.
+        parent, slash, name = path.rpartition("/")
+        path = f"{parent}{slash}{{{name}}}"
+    return Feed(_with_arrival(spark.readStream.schema(schema).parquet(path).select(*schema.names)), complete=True)
 
 
 def table_feed(spark: SparkSession, data_dir: str, name: str) -> Feed:

@@ -4,7 +4,9 @@
 
     output/run-000001/checkpoint/   Spark's offsets and state
     output/run-000001/results/      what the job has emitted
-    output/run-000001/ended/        a signal file for each input that has ended
+    output/run-000001/signals/      times that move an input's clock without any rows
+    output/run-000001/ended/        the inputs that have ended
+    output/run-000001/reached/      how far each of several inputs had come when the job last reported
 """
 
 from __future__ import annotations
@@ -12,14 +14,16 @@ from __future__ import annotations
 import logging
 import math
 import re
+import time
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tengen.functions.clock import BEGINNING_OF_TIME, END_OF_TIME
 from tengen.session import settings
 from tengen.sources.locations import Location
 from tengen.sources.store import Store
@@ -30,8 +34,8 @@ logger = logging.getLogger(__name__)
 _RUN_NAME = re.compile(r"run-(\d+)")
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
-# Seconds from the epoch to a time long after the year 9999.
-_END_OF_TIME = 10**12
+# State by dataset and hour is tiny, and gets one in so many of the session's shuffle partitions.
+_SMALL_STATE_DIVISOR = 4
 
 # Used unless the session has its own values. State for every game or player outgrows the heap, so it is kept on disk.
 # Counting its rows for the progress report would cost a read for every write, about a quarter of such a job's time.
@@ -51,18 +55,44 @@ _CLOCK_SETTINGS = {
 }
 
 
+def to_stream_time(instant: Column | str) -> Column:
+    """A time moved forward by whole days. Spark's watermark starts in 1970, and would take all earlier rows as late."""
+    return F.timestamp_micros(F.unix_micros(instant) - BEGINNING_OF_TIME)
+
+
+def from_stream_time(instant: Column | str) -> Column:
+    """The true time again."""
+    return F.timestamp_micros(F.unix_micros(instant) + BEGINNING_OF_TIME)
+
+
 class StreamRun:
-    """The newest run in an output folder, which a job resumes; with ``fresh``, a new one that replaces it."""
+    """The newest run in an output folder, which a job resumes; with ``fresh``, a new one that replaces it.
+
+    A run keeps the number of state partitions that it first started with: ``state_partitions``, or by default the
+    session's shuffle partitions. With ``strict``, rows that come after their window has closed fail the job.
+    """
 
-    def __init__(self, spark: SparkSession, output_dir: str, fresh: bool = False, trigger_seconds: int = 0) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        output_dir: str,
+        fresh: bool = False,
+        trigger_seconds: int = 0,
+        state_partitions: int | None = None,
+        strict: bool = False,
+    ) -> None:
         root = Location(spark, output_dir)
         newest = max((int(match[1]) for match in map(_RUN_NAME.fullmatch, root.names()) if match), default=0)
         self.spark = spark
         self.folder = root / f"run-{newest + 1 if fresh else max(newest, 1):06d}"
         self.results_dir = (self.folder / "results").path
         self.store = Store(spark, self.results_dir)
-        self._trigger_seconds = trigger_seconds
+        self.strict = strict
+        self._trigger_seconds, self._state_partitions = trigger_seconds, state_partitions
         self._open_inputs: set[str] = set()
+        self._reached: dict[str, int] = {}
+        self._own_marks: dict[str, Location] = {}
+        self._sweeps: list[Callable[[], None]] = []
 
     def pinned(self, name: str, load: Callable[[], DataFrame]) -> DataFrame:
         """A side table as it was when the run first started. ``load`` is not called again after a restart."""
@@ -72,36 +102,70 @@ class StreamRun:
         with copies.commit() as commit:
             return commit.write(name, load())
 
+    def read(self, feed: Feed) -> DataFrame:
+        """The feed's rows, as an input of this run."""
+        if feed.sweep:
+            self._sweeps.append(feed.sweep)
+            feed.sweep()
+        return feed.rows
+
+    def sweep(self) -> None:
+        """Have the inputs bring in whatever Spark does not find by itself."""
+        for sweep in self._sweeps:
+            sweep()
+
     def clocked(self, feed: Feed, delay_seconds: int, name: str = "feed") -> DataFrame:
-        """The feed's rows, with a watermark that trails their arrival time by the delay.
+        """The feed's rows, with their arrival in stream time as ``clock`` and a watermark that trails it by the delay.
 
-        When the input ends, one more row arrives at the end of time. All its other columns are null.
+        A signal that the input has ended, or has come so far, is one more row with null in all other columns.
         """
-        signals = self.folder / "ended" / name
-        if signals.names():
-            logger.warning("The %s of %s has ended. New rows count only in a fresh run.", name, self.folder.path)
+        signals, ended = self.folder / "signals" / name, self.folder / "ended" / name
         signals.make_folder()
         self._open_inputs.add(name)
-        if feed.complete:
+        self._reached[name] = max(map(int, self._marks(name)), default=BEGINNING_OF_TIME)
+        # Across a restart Spark remembers only the slowest input's watermark, so each input's own is signalled again.
+        if ended.exists():
+            logger.warning("The %s of %s has ended. New rows count only in a fresh run.", name, self.folder.path)
+        if feed.complete or ended.exists():
             self.end_input(name)
-        end = self.spark.readStream.text(signals.path).select(
-            F.timestamp_seconds(F.lit(_END_OF_TIME)).alias("arrival_time")
+        elif self._reached[name] > BEGINNING_OF_TIME:
+            self._signal(name, self._reached[name])
+        told = F.timestamp_micros(F.col("value").cast("long")).alias("arrival_time")
+        return (
+            self.read(feed)
+            .unionByName(self.spark.readStream.text(signals.path).select(told), allowMissingColumns=True)
+            .withColumn("clock", to_stream_time("arrival_time"))
+            .withWatermark("clock", f"{delay_seconds} seconds")
         )
-        rows = feed.rows.unionByName(end, allowMissingColumns=True)
-        return rows.withWatermark("arrival_time", f"{delay_seconds} seconds")
+
+    def _marks(self, name: str) -> list[str]:
+        return [mark for mark in (self.folder / "reached" / name).names() if not mark.startswith(".")]
+
+    def _signal(self, name: str, micros: int) -> None:
+        (self.folder / "signals" / name).add_file(uuid.uuid4().hex, str(micros))
 
     def end_input(self, name: str | None = None) -> None:
         """Declare that the named input, or every input, has no more rows. This is final for the run."""
-        for ended in [name] if name else sorted(self._open_inputs):
+        for ended in sorted(self._open_inputs & {name} if name else self._open_inputs):
             self._open_inputs.remove(ended)
-            # A new name each time: after a restart, Spark closes windows only once it sees new input.
-            (self.folder / "ended" / ended).add_file(uuid.uuid4().hex, "end")
+            (self.folder / "ended" / ended).make_folder()
+            self._signal(ended, END_OF_TIME)
+
+    def note_arrival(self, name: str, micros: int) -> None:
+        """Remember how far one of several inputs has come, so that a restart need not wait for its next row."""
+        if len(self._reached) > 1 and name in self._open_inputs and micros > self._reached[name]:
+            marks = self.folder / "reached" / name
+            marks.add_file(str(micros), "")
+            if name in self._own_marks:
+                self._own_marks[name].remove()
+            self._reached[name], self._own_marks[name] = micros, marks / str(micros)
 
     def _start(self, writer: DataStreamWriter, small_state: bool) -> StreamingQuery:
-        conf, cores = self.spark.conf, self.spark.sparkContext.defaultParallelism
+        conf = self.spark.conf
         chosen = {key: conf.get(key, None) or value for key, value in _STATE_DEFAULTS.items()}
         # Each partition commits a state store in every batch, and Spark never merges them for a stream.
-        chosen[_PARTITIONS] = str(math.ceil(cores / 4)) if small_state else conf.get(_PARTITIONS, None) or str(cores)
+        usual = math.ceil(int(conf.get(_PARTITIONS)) / (_SMALL_STATE_DIVISOR if small_state else 1))
+        chosen[_PARTITIONS] = str(self._state_partitions or usual)
         writer = writer.option("checkpointLocation", (self.folder / "checkpoint").path)
         with settings(self.spark, chosen | _CLOCK_SETTINGS):
             return writer.trigger(processingTime=f"{self._trigger_seconds} seconds").start()
@@ -138,27 +202,69 @@ class StreamRun:
         return LiveJob(self, query, results)
 
 
-@dataclass(frozen=True)
+@dataclass
 class LiveJob:
-    """A running streaming job. ``results()`` reads what it has emitted so far, before any restart too."""
+    """A running streaming job. ``results()`` reads what it has emitted so far, before any restart too.
+
+    Since it was started, it has left out ``n_late`` rows that arrived too late by their own times. ``n_dropped``
+    is not 0 if others came out of order, after their window had closed. It is a lower bound on their number, because
+    Spark counts a task's rows for one window once.
+    """
 
     run: StreamRun
     query: StreamingQuery
     results: Callable[[], DataFrame]
+    n_late: int = 0
+    n_dropped: int = 0
+    _last_batch: int = field(default=-1, repr=False)
+
+    def _review_progress(self) -> None:
+        dropped_before = self.n_dropped
+        for progress in self.query.recentProgress:
+            if progress.batchId > self._last_batch and "addBatch" in progress.durationMs:
+                self._last_batch = progress.batchId
+                self.n_dropped += sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+                for name, seen in progress.observedMetrics.items():
+                    self.n_late += seen["n_late"]
+                    self.run.note_arrival(name, seen["newest_arrival"])
+        if self.n_dropped > dropped_before:
+            logger.warning("At least %d rows came after their window had closed, and are not counted", self.n_dropped)
+
+    def _check(self) -> None:
+        self._review_progress()
+        if self.n_dropped and self.run.strict:
+            self.query.stop()
+            raise ValueError(f"At least {self.n_dropped} rows came after their window had closed")
+
+    def _process_all(self) -> None:
+        self.run.sweep()
+        self.query.processAllAvailable()
+        self._check()
 
     def catch_up(self) -> DataFrame:
         """Wait until everything that has arrived is processed, and return the results so far."""
-        self.query.processAllAvailable()
+        self._process_all()
         return self.results()
 
+    def follow(self, check_seconds: int = 10, sweep_seconds: int = 3600) -> None:
+        """Keep running until the query is stopped or fails."""
+        next_sweep = time.monotonic() + sweep_seconds
+        while not self.query.awaitTermination(check_seconds):
+            self._check()
+            if time.monotonic() >= next_sweep:
+                self.run.sweep()
+                next_sweep = time.monotonic() + sweep_seconds
+        self._check()
+
     def stop(self) -> None:
         """Stop for now. Starting the job again on the same output folder resumes it."""
         self.query.stop()
+        self._review_progress()
 
     def finish(self) -> DataFrame:
         """Process what has arrived, close all remaining windows, stop, and return the final results."""
         try:
-            self.query.processAllAvailable()
+            self._process_all()
             self.run.end_input()
             self.query.processAllAvailable()
         finally:

@@ -13,32 +13,52 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tengen.functions.clock import DEFAULT_DELAY_SECONDS, SECOND, check_delay, is_late, micros_between
+from tengen.functions.clock import (
+    BEGINNING_OF_TIME,
+    DEFAULT_DELAY_SECONDS,
+    SECOND,
+    check_delay,
+    is_late,
+    micros_between,
+)
 from tengen.functions.totals import TOTAL_COLUMNS, game_totals
 from tengen.operators.deliveries import ARRIVAL_ORDER, by_game
 from tengen.operators.players import appearances
 from tengen.operators.statistics import pool, timed
-from tengen.streaming.feeds import Feed
-from tengen.streaming.runs import StreamRun
+from tengen.streaming.feeds import Feed, Feeds, by_name
+from tengen.streaming.runs import StreamRun, from_stream_time, to_stream_time
 
 
 def _without_late(clocked: DataFrame, late: Column, name: str) -> DataFrame:
-    """Drop late rows, and let the watermark on arrivals close windows of ``event_time``.
+    """Drop late rows, and let the watermark on arrivals close windows of ``event_time``, which is now in stream time.
 
-    The number of late rows appears under ``name`` in the query's progress. Observing it also keeps Spark from
-    pushing later filters below the watermark, where they would drop the row that ends the input.
+    The number of late rows and the newest arrival appear under ``name`` in the query's progress. Observing them also
+    keeps Spark from pushing later filters below the watermark, where they would drop the row that ends the input.
     """
-    observed = clocked.withColumn("late", late).observe(name, F.count_if("late").alias("n_late"))
-    punctual = observed.where(~F.col("late")).drop("late", "arrival_time")
+    newest = F.coalesce(F.max(F.unix_micros("arrival_time")), F.lit(BEGINNING_OF_TIME)).alias("newest_arrival")
+    observed = clocked.withColumn("late", late).observe(name, F.count_if("late").alias("n_late"), newest)
+    punctual = observed.where(~F.col("late")).drop("late", "arrival_time", "clock")
+    shifted = punctual.withColumn("event_time", to_stream_time("event_time"))
     # Spark knows the column that a watermark governs by that column's metadata.
-    return punctual.withMetadata("event_time", clocked.schema["arrival_time"].metadata)
+    return shifted.withMetadata("event_time", clocked.schema["clock"].metadata)
 
 
-def punctual_games(feed: Feed, run: StreamRun, delay_seconds: int, name: str = "feed") -> DataFrame:
+def _punctual(feeds: Feeds, run: StreamRun, delay_seconds: int, *extra: str) -> DataFrame:
+    """The rows of all feeds that arrive before their hour closes, with their feed's name as ``source``.
+
+    Every feed has its own watermark, so an hour waits until the slowest one has passed it or ended.
+    """
+    late, sources = is_late(delay_seconds), []
+    columns = "dataset", "game_length", "winner", "event_time", "arrival_time", *extra
+    for name, feed in by_name(feeds).items():
+        clocked = run.clocked(feed.transform(lambda rows: rows.select(*columns)), delay_seconds, name)
+        sources.append(_without_late(clocked, late, name).withColumn("source", F.lit(name)))
+    return reduce(DataFrame.unionByName, sources)
+
+
+def punctual_games(feeds: Feeds, run: StreamRun, delay_seconds: int) -> DataFrame:
     """The games with a dataset, a length and a time that arrive before their hour closes."""
-    late = is_late(delay_seconds)
-    games = feed.transform(lambda rows: rows.select("dataset", "game_length", "winner", "event_time", "arrival_time"))
-    return timed(_without_late(run.clocked(games, delay_seconds, name), late, name))
+    return timed(_punctual(feeds, run, delay_seconds))
 
 
 def _by_hour(games: DataFrame, *aggregates: Column) -> DataFrame:
@@ -46,25 +66,28 @@ def _by_hour(games: DataFrame, *aggregates: Column) -> DataFrame:
 
 
 def _by_start(hours: DataFrame) -> DataFrame:
-    return hours.withColumn("window", F.col("window.start")).withColumnRenamed("window", "window_start")
+    return hours.withColumn("window", from_stream_time("window.start")).withColumnRenamed("window", "window_start")
 
 
-def closed_hours(feed: Feed, run: StreamRun, delay_seconds: int = DEFAULT_DELAY_SECONDS) -> DataFrame:
+def closed_hours(feeds: Feeds, run: StreamRun, delay_seconds: int = DEFAULT_DELAY_SECONDS) -> DataFrame:
     """Hourly totals, each emitted once when its hour closes."""
-    return _by_start(_by_hour(punctual_games(feed, run, delay_seconds), *game_totals()))
+    return _by_start(_by_hour(punctual_games(feeds, run, delay_seconds), *game_totals()))
 
 
-def merged_hours(feeds: Mapping[str, Feed], run: StreamRun, delay_seconds: int = DEFAULT_DELAY_SECONDS) -> DataFrame:
-    """Hourly totals over several named feeds, with a count ``n_from_<name>`` for each.
+def closed_hours_and_rejects(feeds: Feeds, run: StreamRun, delay_seconds: int = DEFAULT_DELAY_SECONDS) -> DataFrame:
+    """For feeds of parsed files: ``closed_hours``, and with each hour a row for every file of it that is set aside.
 
-    Every feed has its own watermark, so an hour waits until the slowest one has passed it or ended. After a
-    restart, Spark learns how far a feed has come only from its next row.
+    Only those rows have a ``path`` and a ``reason``. Both kinds come from one query, so each file is parsed once.
     """
-    sources = [
-        punctual_games(feed, run, delay_seconds, name).withColumn("source", F.lit(name)) for name, feed in feeds.items()
-    ]
+    files = _punctual(feeds, run, delay_seconds, "file_name", "reason")
+    path = F.when(F.col("reason").isNotNull(), F.col("file_name")).alias("path")
+    return _by_start(files.groupBy("dataset", F.window("event_time", "1 hour"), path, "reason").agg(*game_totals()))
+
+
+def merged_hours(feeds: Mapping[str, Feed], run: StreamRun, delay_seconds: int = DEFAULT_DELAY_SECONDS) -> DataFrame:
+    """``closed_hours`` of several named feeds, with a count ``n_from_<name>`` for each."""
     counts = [F.count_if(F.col("source") == name).alias(f"n_from_{name}") for name in feeds]
-    return _by_start(_by_hour(reduce(DataFrame.unionByName, sources), *game_totals(), *counts))
+    return _by_start(_by_hour(punctual_games(feeds, run, delay_seconds), *game_totals(), *counts))
 
 
 def trailing_totals(
@@ -76,7 +99,7 @@ def trailing_totals(
     """
     hours = _by_hour(punctual_games(feed, run, delay_seconds), *game_totals())
     trailing = pool(hours, F.window("window", f"{n_hours} hours", "1 hour"))
-    return trailing.select("dataset", F.col("window.end").alias("window_end"), *TOTAL_COLUMNS)
+    return trailing.select("dataset", from_stream_time("window.end").alias("window_end"), *TOTAL_COLUMNS)
 
 
 def hourly_length_quantiles(feed: Feed, run: StreamRun, delay_seconds: int = DEFAULT_DELAY_SECONDS) -> DataFrame:
@@ -98,14 +121,13 @@ def player_sessions(
     # A game that is exactly the allowed delay behind still counts, so the watermark has to trail a little further.
     clocked = run.clocked(feed.transform(lambda rows: rows.select(*columns)), delay_seconds + 1)
     games = _without_late(clocked, micros_between("event_time", "arrival_time") > delay_seconds * SECOND, "feed")
-    played_at = F.unix_micros("event_time")
     return (
         appearances(games)
         .where(F.col("player").isNotNull())
         .groupBy("player", F.session_window("event_time", f"{gap_minutes} minutes"))
         .agg(
-            F.timestamp_micros(F.min(played_at)).alias("session_start"),
-            F.timestamp_micros(F.max(played_at)).alias("session_end"),
+            from_stream_time(F.min("event_time")).alias("session_start"),
+            from_stream_time(F.max("event_time")).alias("session_end"),
             F.count("*").alias("n_games"),
             F.count_if("won").alias("n_wins"),
             F.sum(F.zeroifnull("game_length")).alias("total_moves"),

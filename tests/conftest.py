@@ -73,3 +73,10 @@ def data_dir(request) -> str:
 @pytest.fixture
 def out(tmp_path) -> str:
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def stop_leftover_queries(spark) -> Iterator[None]:
+    yield
+    for query in spark.streams.active:
+        query.stop()

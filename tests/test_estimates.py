@@ -43,9 +43,16 @@ def test_sample_estimates(spark, data_dir):
             assert abs(share - statistics.mean(game["winner"] == colour for game in games)) <= 3 / math.sqrt(n_sampled)
 
 
+def test_the_sample_is_the_same_for_any_split_and_order(spark, awkward_dir):
+    games = build.load(awkward_dir, "games")
+    tables = build.frame(spark, "games", games).coalesce(1), build.frame(spark, "games", games[::-1]).repartition(7)
+    assert_same(*(sampling.estimate_stats(table, 0.2) for table in tables))
+
+
 def test_repeats_of_one_delivery_are_drawn_one_by_one(spark):
     repeats = build.frame(spark, "games", [build.delivery()] * 10_000)
-    assert 50 < sampling.estimate_stats(repeats).first().n_sampled < 150
+    estimate = sampling.estimate_stats(repeats).first()
+    assert estimate.n_games == 10_000 and 50 < estimate.n_sampled < 150
 
 
 def test_distinct_players(spark, data_dir):

@@ -7,19 +7,22 @@ import pytest
 
 from tengen import schemas
 from tengen.functions.totals import OWN
-from tengen.jobs import ingest, live_tables, online
-from tengen.jobs.merge import MergedGames
+from tengen.jobs import history, hourly_tables, ingest, live_tables, merge, online
 from tengen.operators.parsing import readable_records
-from tengen.plans.catalog import sql_for
+from tengen.operators.statistics import hourly_totals
+from tengen.plans.catalog import QUERIES, sql_for
+from tengen.sources import store
 from tengen.sources.baselines import read_baseline_files, read_published_baselines
-from tengen.sources.store import Commit
+from tengen.sources.store import Commit, Store
 from tengen.sources.tables import read_table
 from tengen.streaming.feeds import live_feed, live_file_tree
 from tengen.streaming.runs import StreamRun
 from tengen.streaming.windows import closed_hours
 from tests import build
 from tests.build import at, delivery
-from tests.compare import assert_same, run_sql
+from tests.compare import assert_same, rows, run_sql
+
+pytestmark = pytest.mark.usefixtures("stop_leftover_queries")
 
 JOBS = {
     "online_analysis": online.start_analysis,
@@ -36,13 +39,6 @@ JOBS = {
 }
 
 
-@pytest.fixture(autouse=True)
-def stop_leftover_queries(spark):
-    yield
-    for query in spark.streams.active:
-        query.stop()
-
-
 @pytest.fixture
 def inbox(tmp_path):
     return build.Inbox(tmp_path / "inbox")
@@ -94,8 +90,7 @@ def test_an_hour_is_emitted_once_when_arrivals_pass_its_close(spark, inbox, out)
 
     inbox.land(delivery(999, at(0, 30), arrival_time=at(1, 1)))
     assert_same(job.finish(), [(at(0), 3, 601), (at(1), 2, 120), (at(500), 1, 7)])
-    observed = [progress.observedMetrics for progress in job.query.recentProgress]
-    assert sum(metrics["feed"].n_late for metrics in observed if metrics) == 1
+    assert (job.n_late, job.n_dropped) == (1, 0)
 
 
 def test_the_allowed_delay_is_a_parameter(spark, inbox, out):
@@ -211,11 +206,14 @@ def test_merged_hours_wait_for_the_slower_source(spark, inbox, out, tmp_path):
 
     job = start()
     job.run.end_input("files")
-    assert_same(counts(job.catch_up()), [(at(0), 2, 1)])
-    inbox.land(delivery(event_time=at(9)))
     closed = [(at(0), 2, 1), (at(1), 1, 1), (at(2), 1, 0)]
     assert_same(counts(job.catch_up()), closed)
-    assert_same(counts(job.finish()), [*closed, (at(9), 2, 0)])
+    job.stop()
+
+    job = start()
+    inbox.land(delivery(event_time=at(9)), delivery(event_time=at(11)))
+    assert_same(counts(job.catch_up()), [*closed, (at(9), 2, 0)])
+    assert_same(counts(job.finish()), [*closed, (at(9), 2, 0), (at(11), 1, 0)])
 
 
 def test_a_session_stays_open_for_the_slowest_game_that_could_extend_it(spark, inbox, out):
@@ -243,32 +241,124 @@ def test_a_correction_moves_a_game_and_removes_the_hour_that_it_leaves(spark, in
     assert_same(lengths(job.finish()), [("KGS", at(0), 100), ("GoGoD", at(70), 60)])
 
 
+def test_an_old_and_a_new_correction_read_nothing_between_them(spark, inbox, out, monkeypatch):
+    monkeypatch.setattr(merge, "GAMES_PER_BUCKET", 2)
+    job = live_tables.start_corrected_hours(live_feed(spark, inbox.path), StreamRun(spark, out))
+    inbox.land(*(delivery(100, at(24 * day), file_name=f"day {day}") for day in range(30)))
+    job.catch_up()
+
+    folders_read = set()
+
+    def recording(spark, paths, schema):
+        folders_read.update(Path(path).name for path in paths)
+        return store.read_parts(spark, paths, schema)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(merge, "read_parts", recording)
+        patch.setattr(hourly_tables, "read_parts", recording)
+        inbox.land(*(delivery(7, at(24 * day), file_name=f"day {day}", arrival_time=at(999)) for day in (0, 29)))
+        job.query.processAllAvailable()
+    days = {name for name in folders_read if name.startswith("day=")}
+    assert days == {"day=2019-11-01", "day=2019-11-30"} and len(folders_read - days) <= 2
+    assert job.run.store.latest().read("games").count() == job.run.store.latest().read("hours").count() == 2
+    assert_same(job.finish().select("length_max"), [(7,)] * 2 + [(100,)] * 28)
+
+
 def test_a_live_job_retires_only_its_own_unused_versions(spark, inbox, out, monkeypatch):
     monkeypatch.setattr(live_tables, "VERSIONS_KEPT", 1)
     for days in ([0], [0, 1, 1]):
-        job = live_tables.start_corrected_hours(live_feed(spark, inbox.path), StreamRun(spark, out))
+        job = live_tables.start_distinct_hours(live_feed(spark, inbox.path), StreamRun(spark, out))
         for day in days:
             inbox.land(delivery(event_time=at(24 * day)))
             hours = job.catch_up()
         job.stop()
     assert_same(hours.select("window_start", "n_games"), [(at(0), 2), (at(24), 2)])
-    assert MergedGames.latest(StreamRun(spark, out).store).read().count() == 4
     kept = [folder.name.split("-", 2)[2] for folder in sorted(Path(job.run.results_dir).glob("0*"))]
     assert kept == ["batch-0", "batch-1", "batch-3"]
 
 
+def test_commits_are_merged_as_a_job_goes_on(spark, inbox, out, monkeypatch):
+    monkeypatch.setattr(store, "COMMITS_PER_MERGE", 2)
+    lines = build.frame(spark, "baseline_lines", build.baseline_lines(length=["(KGS,mean,1)"], winner=[""]))
+    for hours in ([0, 1, 2], [3, 4]):
+        job = online.start_all_reports(live_feed(spark, inbox.path), StreamRun(spark, out), lines)
+        for hour in hours:
+            inbox.land(delivery(2 * hour, at(hour, 30)))
+            job.catch_up()
+        if hour == 2:
+            job.stop()
+            lose_last_commit(job.run)
+    means = job.finish().where("label = 'mean'").select("observed", "baseline", "forecast")
+    assert_same(means, [(2.0 * hour, 1.0, 1.0 * hour) for hour in range(5)])
+    run = StreamRun(spark, out)
+    commits = {Path(file).parents[1].name.partition("-")[0] for file in online.published_hours(run).inputFiles()}
+    assert commits == {"000001_000004", "000005"}
+    assert run.store.read_all_lines("winner").count() == 15
+
+
+def test_analysis_late_capture_and_repair_together_give_all_hours(spark, awkward_dir, inbox, out):
+    games = build.load(awkward_dir, "games")
+    inbox.land(*games)
+    analysis = online.start_analysis(live_feed(spark, inbox.path), StreamRun(spark, f"{out}/analyze"))
+    analysis.finish()
+    late = live_tables.start_late_capture(live_feed(spark, inbox.path), StreamRun(spark, f"{out}/late")).finish()
+    assert rows(history.repair_late_hours(online.published_hours(analysis.run), late, f"{out}/repaired", "all"))
+    repaired = Store(spark, f"{out}/repaired").latest().read("hours")
+    assert_same(repaired, hourly_totals(build.frame(spark, "games", games)))
+
+
+def test_quantiles_survive_a_restart_within_their_hour(spark, inbox, out):
+    def start():
+        return live_tables.start_length_quantiles(live_feed(spark, inbox.path), StreamRun(spark, out))
+
+    inbox.land(*(delivery(length, at(0, 10)) for length in range(1, 61)))
+    job = start()
+    job.catch_up()
+    job.stop()
+    lose_last_commit(job.run)
+    inbox.land(*(delivery(length, at(0, 20)) for length in range(61, 101)))
+    assert_same(start().finish(), [("KGS", at(0), 100, 50, 90)])
+
+
+@pytest.mark.parametrize("state_partitions, expected", [(None, 8), (3, 3)])
+def test_state_partitions_default_to_the_sessions(spark, inbox, out, state_partitions, expected):
+    inbox.land(delivery())
+    run = StreamRun(spark, out, state_partitions=state_partitions)
+    job = live_tables.start_distinct_hours(live_feed(spark, inbox.path), run)
+    job.finish()
+    assert job.query.recentProgress[0].stateOperators[0].numShufflePartitions == expected
+
+
+@pytest.fixture(scope="module")
+def partitioned_dir(spark, awkward_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("partitioned")
+    # A folder's name cannot tell an empty dataset from a null one, so the comparison is with what the table holds.
+    read_table(spark, awkward_dir, "games").write.partitionBy("dataset").parquet(f"{folder}/games.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", ["online_analysis", "stream_late_games", "stream_corrected_hours"])
+def test_a_table_partitioned_by_dataset_streams_like_a_flat_one(spark, partitioned_dir, tmp_path, name):
+    flat_dir = build.write_tables(tmp_path, games=read_table(spark, partitioned_dir, "games").toArrow().to_pylist())
+    assert_same(QUERIES[name](spark, partitioned_dir), run_sql(sql_for(name), flat_dir))
+
+
 def test_files_that_land_in_a_tree_are_ingested_once(spark, out, tmp_path):
     folder = tmp_path / "the data" / "GoGoD" / "1990, 100%"
     folder.mkdir(parents=True)
 
     def start():
-        return ingest.start_file_ingest(live_file_tree(spark, str(tmp_path / "the data")), StreamRun(spark, out))
+        files = live_file_tree(spark, str(tmp_path / "the data"), f"{out}/swept")
+        return ingest.start_file_ingest(files, StreamRun(spark, out))
 
-    (folder / "a.sgf").write_bytes(build.record(["aa"]))
+    for name in ("a.sgf", "_b.sgf"):
+        (folder / name).write_bytes(build.record(["aa"]))
     job = start()
     job.catch_up()
     job.stop()
     lose_last_commit(job.run)
-    (folder / "b.sgf").write_bytes(b"made up to be rejected")
-    expected = [("GoGoD/1990, 100%/a.sgf", "stored", 1), ("GoGoD/1990, 100%/b.sgf", "rejected", None)]
+    for name, content in {"b.sgf": b"made up to be rejected", ".c.sgf": build.record(["aa"]), "e.sgf": b""}.items():
+        (folder / name).write_bytes(content)
+    expected = [(f"GoGoD/1990, 100%/{name}.sgf", "stored", 1) for name in ("a", "_b", ".c")]
+    expected += [(f"GoGoD/1990, 100%/{name}.sgf", "rejected", None) for name in "be"]
     assert_same(start().finish().select("file_name", "status", "game_length"), expected)
