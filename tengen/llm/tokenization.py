@@ -1,19 +1,27 @@
 """Token ids from a ``tokenizers`` file, with each distinct word encoded once by each worker."""
 
 import os
+import re
+import string
+from array import array
+from functools import partial
 from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import Tokenizer
 
 from tengen.llm.arrays import binary_values, bounds_of
 from tengen.llm.tasks import utf8_texts
 
 _MAX_CACHED_WORDS = 600_000
 _SPACING_PROBE = " Two  words,\tit's\n\n12 3\x0b\x0c\ré ́a . "
+# A plain word is made of ASCII and Latin-1 letters, and may end in one of these marks.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = ".,;:!?"
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_MARKS}]?)")
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -35,6 +43,38 @@ def open_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
+def _library_ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+class _WordEncoder:
+    """Encodes one word at a time.
+
+    Most of the library's time for a word goes into normalising and splitting it. A plain word is instead respelled
+    letter by letter and handed straight to the model, provided that the tokenizer treats a probe with all the letters
+    and marks in just that way.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer, self._merge = tokenizer, tokenizer.model.tokenize
+        self._spelling = ["".join(self._pre_tokens(chr(code))) for code in range(256)]
+        self._mark_ids = {mark: _library_ids(tokenizer, mark) for mark in ("", *_MARKS)}
+        probe, added = _LETTERS.translate(self._spelling), tokenizer.get_added_tokens_decoder().values()
+        is_regular = all(self._pre_tokens(_LETTERS + mark) == [probe, *self._pre_tokens(mark)] for mark in _MARKS)
+        self._has_shortcut = is_regular and not any(set(token.content) <= set(_LETTERS + _MARKS) for token in added)
+
+    def _pre_tokens(self, text: str) -> list[str]:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        normal = normalizer.normalize_str(text) if normalizer else text
+        return [part for part, _ in splitter.pre_tokenize_str(normal)] if splitter else [normal]
+
+    def ids(self, word: str) -> list[int]:
+        """The word's ids."""
+        if self._has_shortcut and (plain := _PLAIN_WORD.fullmatch(word)):
+            return [token.id for token in self._merge(plain[1].translate(self._spelling))] + self._mark_ids[plain[2]]
+        return _library_ids(self._tokenizer, word)
+
+
 class DocumentEncoder:
     """Gives the ids that the library gives without added special tokens, and an end id after each text.
 
@@ -43,22 +83,11 @@ class DocumentEncoder:
     """
 
     def __init__(self, definition: str, end_id: int, dtype: str) -> None:
-        self._tokenizer, self._end_id, self._dtype = open_tokenizer(definition), end_id, dtype
-        self._cache: dict[bytes, bytes] = {}
+        tokenizer = open_tokenizer(definition)
+        self._ids, self._word_ids = partial(_library_ids, tokenizer), _WordEncoder(tokenizer).ids
         self._by_word = self._ids(_SPACING_PROBE) == [i for word in _SPACING_PROBE.split() for i in self._ids(word)]
-        if self._by_word:
-            # No word holds a line break, so one call can encode many words with this token between them.
-            self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
-
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
-    def _learn(self, words: list[bytes]) -> None:
-        ids = np.array(self._ids(b"\n".join([*words, b""]).decode(errors="replace")))
-        is_break = ids == self._tokenizer.token_to_id("\n")
-        kept = ids[~is_break].astype(self._dtype)
-        ends = ((np.flatnonzero(is_break) - np.arange(len(words))) * kept.itemsize).tolist()
-        self._cache.update(zip(words, map(kept.tobytes().__getitem__, map(slice, [0, *ends], ends)), strict=True))
+        self._end_id, self._dtype = end_id, dtype
+        self._cache: dict[bytes, bytes] = {}
 
     def _encode_words(self, words: list[bytes]) -> pa.Array:
         if len(self._cache) > _MAX_CACHED_WORDS:
@@ -66,11 +95,10 @@ class DocumentEncoder:
             for word in list(islice(reversed(self._cache), len(self._cache) - _MAX_CACHED_WORDS * 3 // 4)):
                 del self._cache[word]
         encoded = list(map(self._cache.get, words))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for start in range(0, len(missing), 256):
-            self._learn([words[place] for place in missing[start : start + 256]])
-        for place in missing:
-            encoded[place] = self._cache[words[place]]
+        type_code = np.dtype(self._dtype).char
+        for place in [place for place, ids in enumerate(encoded) if ids is None]:
+            ids = self._word_ids(words[place].decode(errors="replace"))
+            encoded[place] = self._cache[words[place]] = array(type_code, ids).tobytes()
         return pa.array(encoded, pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

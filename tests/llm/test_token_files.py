@@ -69,6 +69,19 @@ def test_a_full_word_cache_changes_no_ids(monkeypatch):
         assert encoder.encode(pa.array([text], pa.string()))[0].tolist() == [*ids, 2]
 
 
+def test_plain_and_other_words_get_the_librarys_ids():
+    definition = tokenization.read_definition(tokenization.tokenizer_path(TOKENIZER))
+    encoder, tokenizer = tokenization.DocumentEncoder(definition, 2, "<u4"), tokenization.open_tokenizer(definition)
+    fragments = st.sampled_from([*tokenization._LETTERS, *" \n .,;:!?'1", "'s", "<|endoftext|>"]) | st.text(max_size=1)
+
+    @settings(deadline=None, max_examples=400)
+    @given(st.lists(fragments, max_size=12).map("".join))
+    def check(text):
+        assert encoder.encode(pa.array([text]))[0].tolist() == [*tokenizer.encode(text).ids, 2]
+
+    check()
+
+
 def test_odd_documents_are_read_back_in_order(spark, out, as_if_large):
     documents = texts.odd_documents() + [(1000 - n, texts.prose(n, n)) for n in range(120)]
     arguments = texts.frame(spark, documents), out, tokenization.tokenizer_path(TOKENIZER)

@@ -67,7 +67,8 @@ def test_a_word_is_less_significant_in_a_longer_text(spark, model):
 def test_odd_clean_documents_and_words_of_copied_toxic_ones_score_low(spark, model):
     documents = [*texts.odd_documents(), (200, "harmless")]
     scored = rows(model.score(texts.frame(spark, documents)))
-    assert_same([(doc_id, 0 < score < 0.1, found) for doc_id, score, found in scored], [(i, True, []) for i, _ in documents])
+    assert_same([(doc_id, found) for doc_id, _, found in scored], [(doc_id, []) for doc_id, _ in documents])
+    assert all(0 < score < 0.1 for _, score, _ in scored)
 
 
 @pytest.mark.parametrize("labels", [[], [(1, 0)]])
