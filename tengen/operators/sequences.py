@@ -13,6 +13,7 @@ from tengen.operators.parsing import readable_records
 
 # A sketch that tracks m items overestimates a count by less than 3.5 / m of the total.
 _TRACKED_PER_FREQUENT = 8
+_MERGERS = 512
 
 
 def _sequences(main_line: Column) -> Column:
@@ -27,15 +28,15 @@ def frequent_sequences(files: DataFrame, one_in: int = 10_000) -> DataFrame:
     None that is less than half as frequent is listed, and each count is too high by at most half that threshold.
     """
     tracked = _TRACKED_PER_FREQUENT * one_in
-    n_mergers = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         readable_records(files)
         .select(F.explode(_sequences(F.col("main_line"))).alias("stones"))
-        .withColumn("merger", F.spark_partition_id() % n_mergers)
+        .withColumn("merger", F.spark_partition_id() % _MERGERS)
         .groupBy("merger")
         .agg(F.expr(f"approx_top_k_accumulate(stones, {tracked})").alias("sketch"), F.count("*").alias("total"))
+        # All rows form one group. Without a key, a task that has none would make a sketch that Spark cannot store.
+        .groupBy(F.col("total") > 0)
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("total").alias("total"))
-        .where(F.col("total") > 0)
         .select("total", F.inline(F.expr(f"approx_top_k_estimate(sketch, {2 * one_in})")))
         .where(F.col("count") * one_in >= F.col("total"))
         .select(F.translate("item", f"BW{SEPARATOR}", "").alias("sequence"), F.col("count").alias("n_uses"))
