@@ -37,7 +37,12 @@ def among_most_frequent(rows: DataFrame, frequency: str, max_rows: int) -> Colum
 
 def sample_labels(labels: DataFrame, documents: DataFrame, max_rows: int | None) -> Saved:
     """Of labels with one row for each id, those of the given documents: all, or ``max_rows`` chosen by hash."""
-    present = labels.join(documents.select("doc_id").distinct(), "doc_id", "semi")
-    if max_rows is not None:
-        present = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    return save_counted(present, "sampled-labels")
+    present = save_counted(labels.join(documents.select("doc_id").distinct(), "doc_id", "semi"), "labels")
+    if max_rows is None or present.measured["n_rows"] <= max_rows:
+        return present
+    # A generous cut on the hash comes first, so that the tasks together send few rows to the one that sorts.
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2.0**53
+    likely = present.rows.where(draw * present.measured["n_rows"] < 2 * max_rows + 100)
+    sample = save_counted(likely.orderBy(draw, "doc_id").limit(max_rows), "sampled-labels")
+    present.release()
+    return sample
