@@ -78,7 +78,8 @@ def test_junk_and_empty_texts_go_and_each_language_has_its_own_limit(spark):
         return texts.frame(spark, documents).withColumn("lang", F.when(F.zeroifnull("doc_id") < 100, "xx"))
 
     labels = labels_of(spark, [*((number, 1) for number in range(30)), (80, 1), (80, 0), (None, 1), (81, None)])
-    assert_same(keep_good_documents(with_languages(clean + foreign + rejected), labels), with_languages(clean + foreign))
+    kept = keep_good_documents(with_languages(clean + foreign + rejected), labels)
+    assert_same(kept, with_languages(clean + foreign))
 
 
 def test_a_plain_quantile_keeps_its_share_and_no_trusted_text_keeps_all(spark):
