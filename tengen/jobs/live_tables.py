@@ -88,7 +88,8 @@ def start_live_baseline(feed: Feed, run: StreamRun) -> LiveJob:
     def write(totals: DataFrame, commit: Commit) -> None:
         write_baselines(commit, baseline_stats(totals))
 
-    return run.start_batches(dataset_totals(run.read(feed)), _replacing(run, write), stored, "complete", small_state=True)
+    running = dataset_totals(run.read(feed))
+    return run.start_batches(running, _replacing(run, write), stored, "complete", small_state=True)
 
 
 def start_distinct_hours(feed: Feed, run: StreamRun) -> LiveJob:

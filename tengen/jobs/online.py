@@ -36,7 +36,6 @@ from tengen.streaming.windows import closed_hours, closed_hours_and_rejects
 HOURLY_FILES = {kind: f"hourly_{kind}.txt" for kind in KINDS}
 
 _REJECTS = "path string, dataset string, reason string, window_start timestamp"
-_STATS = "dataset string, window_start timestamp, label string, value bigint, share float"
 _COMPARISONS = (
     "dataset string, window_start timestamp, label string, stream_value double, batch_value double, diff double"
 )

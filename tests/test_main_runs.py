@@ -128,10 +128,10 @@ def test_any_time_column_can_be_the_event_time(spark, out):
 
 def test_published_files_hold_every_hourly_figure_in_order(spark, data_dir, out):
     stats = sorted(rows(run_sql(main_jobs.ONLINE_ANALYSIS_SQL, data_dir)), key=lambda row: (row[1], row[0], row[2]))
-    lines = {
-        "length": [f"({dataset},{label},{value})" for dataset, _, label, value, _ in stats if value is not None],
-        "winner": [f"({name},{label},{np.float32(share)!s})" for name, _, label, _, share in stats if share is not None],
-    }
+    lines = {"length": [], "winner": []}
+    for dataset, _, label, value, share in stats:
+        kind, number = ("length", value) if share is None else ("winner", np.float32(share))
+        lines[kind].append(f"({dataset},{label},{number!s})")
     expected = [(kind, number, line) for kind in lines for number, line in enumerate(lines[kind], 1)]
     assert_same(main_jobs.publish_hourly_results(spark, data_dir, out), expected)
     assert Path(out, "hourly_winner.txt").read_bytes().decode() == "".join(f"{line}\n" for line in lines["winner"])
@@ -149,7 +149,8 @@ def test_a_fresh_run_replaces_the_published_files(spark, tmp_path, out, command)
 
 def test_collected_members_join_the_tree_once(spark, tmp_path, out):
     def archive(name, **lengths):
-        return build.download(name, build.zipped((f"{member}.sgf", record(["aa"] * n)) for member, n in lengths.items()))
+        members = [(f"{member}.sgf", record(["aa"] * length)) for member, length in lengths.items()]
+        return build.download(name, build.zipped(members))
 
     downloads = [archive("a-19-.bak", old=99, both=4), archive("a-19-.zip", both=99, new=9), archive("b-19-.zip", x=99)]
     html = " ".join(f"href=http://example.org/{download['archive_name']}" for download in downloads)
