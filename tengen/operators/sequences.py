@@ -7,7 +7,7 @@ move. Each task keeps one of Spark's frequent-item sketches instead, and the ske
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tengen.functions.board import FULL_SIZE, LINES
+from tengen.functions.board import LINES
 from tengen.functions.sgf import SEPARATOR, move_text
 from tengen.operators.parsing import readable_records
 
@@ -17,9 +17,10 @@ _MERGERS = 512
 
 
 def _sequences(main_line: Column) -> Column:
-    """Every three consecutive stones, each written as its colour, its point and a separator."""
-    stone = f"[BW][{LINES[:FULL_SIZE]}]{{2}}{SEPARATOR}"
-    return F.regexp_extract_all(move_text(main_line), F.lit(f"{SEPARATOR}(?=({stone * 3}))"), 1)
+    """Every three consecutive stones, as their points with separators between them."""
+    points = F.regexp_replace(move_text(main_line), f"{SEPARATOR}[BW]", SEPARATOR)
+    three = SEPARATOR.join([f"[{LINES}]{{2}}"] * 3)
+    return F.regexp_extract_all(points, F.lit(f"{SEPARATOR}(?=({three}){SEPARATOR})"), 1)
 
 
 def frequent_sequences(files: DataFrame, one_in: int = 10_000) -> DataFrame:
@@ -39,5 +40,5 @@ def frequent_sequences(files: DataFrame, one_in: int = 10_000) -> DataFrame:
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("total").alias("total"))
         .select("total", F.inline(F.expr(f"approx_top_k_estimate(sketch, {2 * one_in})")))
         .where(F.col("count") * one_in >= F.col("total"))
-        .select(F.translate("item", f"BW{SEPARATOR}", "").alias("sequence"), F.col("count").alias("n_uses"))
+        .select(F.translate("item", SEPARATOR, "").alias("sequence"), F.col("count").alias("n_uses"))
     )

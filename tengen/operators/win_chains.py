@@ -1,11 +1,11 @@
 """Shortest chains of wins that lead to the most active player.
 
-A player who beat only one other has no choice of chain. Runs of such players are shortened by pointer jumping, in
-logarithmically many passes. The remaining players are searched from a frontier, over weighted wins that pass those
-runs in one step, and a player's wins are dropped as soon as their distance is final. Every pass is saved.
+A shortest chain never turns back, so it has no choice at a player who beat only one other than the last. Such runs
+are shortened by pointer jumping, in logarithmically many passes. Players are then searched from a frontier, over
+weighted wins that pass those runs in one step, and a win is dropped as soon as it cannot help. Every pass is saved.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tengen.operators.joins import Lookup
@@ -14,22 +14,34 @@ from tengen.sources.scratch import Saved, read_together, release, save
 
 
 def _fetch(rows: DataFrame, key: str, table: Saved, **columns: str) -> DataFrame:
-    return Lookup(rows, key).fetch(rows, key, table, "player", **columns)
+    """Columns of a table that is keyed by its first."""
+    return Lookup(rows, key).fetch(rows, key, table, table.rows.columns[0], **columns)
 
 
-def _shortcuts(wins: DataFrame, anchor: str | None) -> Saved:
-    """Rows ``(player, target, steps)``: where each player without a choice first meets one with, or a dead end.
+def _win(player: str, beaten: Column) -> Column:
+    return F.struct(F.col(player).alias("player"), beaten.alias("beaten"))
 
-    In a closed ring of such players nobody ever does. Their targets stay within the ring, which no search reaches.
+
+def _shortcuts(wins: DataFrame) -> Saved:
+    """Rows ``(win, last, steps)``: how many further wins each win forces a chain through, and the last of them.
+
+    In a closed ring there is no last one. Jumping stops when only such wins still move, and no search reaches them.
     """
-    choices = wins.where(F.col("player") != anchor).groupBy("player").agg(F.min("beaten"), F.count("*"))
-    forced = choices.toDF("player", "target", "steps").where(F.col("steps") == 1)
+    few = wins.groupBy("player").agg(F.array(F.min("beaten"), F.max("beaten")).alias("beaten"), F.count("*").alias("n"))
+    options = save(few.where(F.col("n") <= 2), "options")
+    onward = F.array_except("options", F.array("player"))
+    forced = (
+        _fetch(wins, "beaten", options, options="beaten")
+        .where(F.size(onward) == 1)
+        .select("win", _win("beaten", onward[0]).alias("last"), F.lit(1).cast("long").alias("steps"))
+    )
     jumps, n_moving = save(forced, "shortcuts", n_moving=F.count("*")), None
+    options.release()
     while jumps.measured["n_moving"] not in (0, n_moving):
         earlier, n_moving = jumps, jumps.measured["n_moving"]
-        doubled = _fetch(earlier.rows, "target", earlier, beyond="target", further="steps").select(
-            "player",
-            F.coalesce("beyond", "target").alias("target"),
+        doubled = _fetch(earlier.rows, "last", earlier, beyond="last", further="steps").select(
+            "win",
+            F.coalesce("beyond", "last").alias("last"),
             (F.col("steps") + F.zeroifnull("further")).alias("steps"),
             F.col("beyond").isNotNull().alias("moved"),
         )
@@ -77,22 +89,20 @@ def win_chains(deliveries: DataFrame) -> DataFrame:
     players = save(activity.groupBy("player").agg(F.sum("count").alias("n_games")), "players", anchor=busiest)
     is_anchor = F.col("player") == players.measured["anchor"]
 
-    jumps = _shortcuts(wins, players.measured["anchor"])
-    chosen = _fetch(wins.where(~is_anchor), "player", jumps, forced="target").where(F.col("forced").isNull())
+    wins = wins.where(~is_anchor).withColumn("win", _win("player", F.col("beaten")))
+    jumps = _shortcuts(wins)
     weighted = (
-        _fetch(chosen, "beaten", jumps, target="target", steps="steps")
-        .groupBy("player", F.coalesce("target", "beaten").alias("target"))
+        _fetch(wins, "win", jumps, last="last", steps="steps")
+        .groupBy("player", F.coalesce("last.beaten", "beaten").alias("target"))
         .agg(F.min(F.zeroifnull("steps") + 1).alias("steps"))
     )
     ways = save(weighted, "ways")
-    reached = _search(ways, players.rows.where(is_anchor).select("player"))
-    behind = _fetch(jumps.rows, "target", reached, distance="distance").selectExpr("player", "distance + steps")
-    distances = save(reached.rows.union(behind).dropna(), "distances")
-    release(jumps, ways, reached)
+    distances = _search(ways, players.rows.where(is_anchor).select("player"))
+    release(jumps, ways)
 
     nearest = F.min(F.struct("distance", "beaten"))
     steps = (
-        _fetch(wins.where(~is_anchor), "beaten", distances, distance="distance")
+        _fetch(wins, "beaten", distances, distance="distance")
         .where(F.col("distance").isNotNull())
         .groupBy("player")
         .agg((nearest["distance"] + 1).cast("int").alias("distance"), nearest["beaten"].alias("via"))

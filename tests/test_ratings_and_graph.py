@@ -112,13 +112,23 @@ def test_long_chains_rings_and_detours_take_few_passes(spark, monkeypatch):
     wins = chain(*(f"p{number}" for number in range(3000, -1, -1))) + [("p0", "victim")] * 9
     wins += chain("x", "y", "z", "x") + chain("tail", "u", "v", "u")
     wins += chain("fan", "far", "p2000") + chain("far", "near", "nearer", "p1") + [("near", "x"), ("nearer", "u")]
-    wins += [("fan", "victim")]
+    rungs = ["p7", *(f"rung {number}" for number in range(500))]
+    wins += [("fan", "victim"), *chain(*rungs), *chain(*rungs[::-1])]
     games, passes = build.frame(spark, "games", [build.beats(*win) for win in wins]), []
     monkeypatch.setattr(win_chains, "save", lambda *args, **measures: passes.append(args) or save(*args, **measures))
     assert_same(win_chains.win_chains(games), plain_chains(wins))
     assert len(passes) < 40
 
 
+def test_sparse_random_wins(spark):
+    rng = random.Random(1)
+    pairs = [(f"p{number}", f"p{max(number - rng.randint(1, 3), 0)}") for number in range(1, 40)]
+    wins = pairs + [pair[::-1] for pair in rng.sample(pairs, 20)]
+    wins += [tuple(f"p{number}" for number in rng.sample(range(40), 2)) for _ in range(8)]
+    games = build.frame(spark, "games", [build.beats(*win) for win in wins])
+    assert_same(win_chains.win_chains(games), plain_chains(wins))
+
+
 def test_idle_players_are_not_written_day_after_day(spark, monkeypatch):
     games = [build.beats(f"a{number}", f"b{number}") for number in range(50)]
     games += [build.beats("ann", "bo", build.at(24 * day)) for day in range(1, 12)]
