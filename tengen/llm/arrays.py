@@ -75,3 +75,9 @@ def span_hashes(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndar
     more = eights[starts[spans] + skipped] & _FIRST_BYTES[np.minimum(lengths[spans] - skipped, 8)]
     np.add.at(hashes, spans, mix(mix(more) + skipped.astype(np.uint64) * GOLDEN))
     return hashes
+
+
+def binary_hashes(rows: pa.Array) -> np.ndarray:
+    """The same hash, of each row of a binary array."""
+    data, bounds = binary_values(rows, "u1")
+    return span_hashes(data.tobytes(), bounds[:-1], np.diff(bounds))

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tengen.llm.arrays import binary_values, span_hashes
+from tengen.llm.arrays import binary_hashes
 from tengen.llm.lattice import PieceTrie, Vocabulary
 from tengen.llm.tables import save_counted
 from tengen.llm.tasks import PerWorker, slices
@@ -46,8 +46,7 @@ def _adapt(words: DataFrame, trie: PerWorker, current: np.ndarray, prior: np.nda
 def _word_scores(words: DataFrame, trie: PerWorker, log_probabilities: np.ndarray) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "word", _LATTICE_BYTES):
-            data, bounds = binary_values(batch["word"], "u1")
-            keys = span_hashes(data.tobytes(), bounds[:-1], np.diff(bounds)).view(np.int64)
+            keys = binary_hashes(batch["word"]).view(np.int64)
             scores = trie.get().lattice(batch["word"]).log_marginals(log_probabilities) / math.log(10)
             yield pa.record_batch({"key": keys, "n": batch["n"], "n_marked": batch["n_marked"], "score": scores})
 

@@ -1,5 +1,6 @@
 """Running NumPy and Arrow code over texts inside Spark tasks, in slices of bounded size."""
 
+import gc
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import pairwise
@@ -30,7 +31,11 @@ class PerWorker:
         """This worker's object."""
         slot = self._shared.value
         if "built" not in slot:
+            # The worker may have served other jobs before. What it built for them must not add to this one's memory.
+            gc.collect()
+            pa.default_memory_pool().release_unused()
             slot["built"] = cloudpickle.loads(slot["recipe"])()
+            del slot["recipe"]
         return slot["built"]
 
 

@@ -5,7 +5,6 @@ import re
 import string
 from array import array
 from functools import partial
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -15,8 +14,8 @@ from tokenizers import Tokenizer
 
 from tengen.llm.arrays import binary_values, bounds_of
 from tengen.llm.tasks import utf8_texts
+from tengen.llm.word_cache import WordCache
 
-_MAX_CACHED_WORDS = 600_000
 _SPACING_PROBE = " Two  words,\tit's\n\n12 3\x0b\x0c\ré ́a . "
 # A plain word is made of ASCII and Latin-1 letters, and may end in one of these marks.
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
@@ -84,30 +83,17 @@ class DocumentEncoder:
 
     def __init__(self, definition: str, end_id: int, dtype: str) -> None:
         tokenizer = open_tokenizer(definition)
-        self._ids, self._word_ids = partial(_library_ids, tokenizer), _WordEncoder(tokenizer).ids
+        word_ids, type_code = _WordEncoder(tokenizer).ids, np.dtype(dtype).char
+        self._cache = WordCache(lambda word: array(type_code, word_ids(word.decode(errors="replace"))).tobytes())
+        self._ids, self._end_id, self._dtype = partial(_library_ids, tokenizer), end_id, dtype
         self._by_word = self._ids(_SPACING_PROBE) == [i for word in _SPACING_PROBE.split() for i in self._ids(word)]
-        self._end_id, self._dtype = end_id, dtype
-        self._cache: dict[bytes, bytes] = {}
-
-    def _encode_words(self, words: list[bytes]) -> pa.Array:
-        if len(self._cache) > _MAX_CACHED_WORDS:
-            # Frequent words are met early, so the older entries are the ones worth keeping.
-            for word in list(islice(reversed(self._cache), len(self._cache) - _MAX_CACHED_WORDS * 3 // 4)):
-                del self._cache[word]
-        encoded = list(map(self._cache.get, words))
-        type_code = np.dtype(self._dtype).char
-        for place in [place for place, ids in enumerate(encoded) if ids is None]:
-            ids = self._word_ids(words[place].decode(errors="replace"))
-            encoded[place] = self._cache[words[place]] = array(type_code, ids).tobytes()
-        return pa.array(encoded, pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts in turn, and the bounds between texts. A null text is empty."""
         if self._by_word:
             split = pc.ascii_split_whitespace(texts.fill_null(""))
-            words = split.flatten().cast(pa.binary()).dictionary_encode()
-            encoded = self._encode_words(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-            ids, word_bounds = binary_values(encoded.take(words.indices), self._dtype)
+            words = split.flatten().cast(pa.large_binary()).dictionary_encode()
+            ids, word_bounds = binary_values(self._cache.encodings(words.dictionary).take(words.indices), self._dtype)
             bounds = word_bounds[split.offsets.to_numpy()]
         else:
             each = [np.array(self._ids(text.decode(errors="replace")), self._dtype) for text in utf8_texts(texts)]

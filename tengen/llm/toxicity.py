@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tengen.llm.arrays import binary_values, row_sums, span_hashes
+from tengen.llm.arrays import binary_hashes, row_sums
 from tengen.llm.minhash import Similarity
 from tengen.llm.segments import maximal_segments
 from tengen.llm.tables import join_side, sample_labels, save_counted
@@ -148,9 +148,7 @@ def _scanners(texts: DataFrame, settings: ToxicitySettings) -> dict[str, PerWork
     scored = words.rows.where(toxic > 0).select("word", *scores).where("clean > 0")
     lexicon = scored.orderBy(F.desc("new"), "word").limit(settings.max_lexicon).toArrow()
     words.release()
-    data, bounds = binary_values(lexicon["word"].combine_chunks(), "u1")
-    keys = span_hashes(data.tobytes(), bounds[:-1], np.diff(bounds))
-    spark = texts.sparkSession
+    spark, keys = texts.sparkSession, binary_hashes(lexicon["word"].combine_chunks())
     return {name: PerWorker(spark, _Scanner, keys, lexicon[name].to_numpy(), settings.drift) for name in counts}
 
 

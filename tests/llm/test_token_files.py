@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
-from tengen.llm import queries, token_files, tokenization
+from tengen.llm import queries, token_files, tokenization, word_cache
 from tengen.llm.rans import BlockCoder, scaled_frequencies
 from tests.compare import assert_same, rows
 from tests.llm import texts
@@ -62,7 +62,8 @@ def test_damage_and_a_wrong_table_are_noticed():
 
 
 def test_a_full_word_cache_changes_no_ids(monkeypatch):
-    monkeypatch.setattr(tokenization, "_MAX_CACHED_WORDS", 8)
+    monkeypatch.setattr(word_cache, "_MAX_BYTES", 200)
+    monkeypatch.setattr(word_cache, "_N_SLOTS", 16)
     definition = tokenization.read_definition(tokenization.tokenizer_path(TOKENIZER))
     encoder = tokenization.DocumentEncoder(definition, 2, "<u2")
     for text, ids in zip(texts.ODD_TEXTS * 2, texts.library_ids(TOKENIZER, texts.ODD_TEXTS) * 2):
