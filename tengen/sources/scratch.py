@@ -13,8 +13,12 @@ from tengen.sources.locations import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Once a table is written, nothing reads the shuffle files that led to it.
-_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Once a table is written, nothing reads the shuffle files that led to it. And Python gets its rows in small batches,
+# since each is held several times over, outside the heap, on its way there.
+_WHILE_SAVING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -64,7 +68,7 @@ def save(rows: DataFrame, purpose: str, partition_by: str | None = None, **measu
         rows = rows.hint("rebalance", partition_by)
     if measures:
         rows = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
-    with settings(spark, _DROP_SHUFFLE_FILES):
+    with settings(spark, _WHILE_SAVING):
         rows.write.parquet(path, partitionBy=partition_by)
     measured = observation.get if measures else {}
     return Saved(spark.read.schema(rows.schema).parquet(path), Location(spark, path), measured)
