@@ -80,7 +80,7 @@ class Similarity:
             while len(close):
                 old, close = close[0], close[1:]
                 common = len(np.intersect1d(sets[old], sets[new], assume_unique=True))
-                if common * whole >= (sizes[old] + sizes[new] - common) * part:
+                if common and common * whole >= (sizes[old] + sizes[new] - common) * part:
                     yield int(old), new
                     groups[groups == groups[new]] = groups[old]
                     close = close[groups[close] != groups[new]]

@@ -24,8 +24,9 @@ from tengen.operators.components import connected_components
 from tengen.sources.scratch import Saved, release, save
 
 BLOCK_DOCUMENTS = 512
-# A long document counts as one more for every so many shingles, which bounds a block's bytes too.
+# A long document counts as one more for every so many shingles, so a block holds only a few of the very longest.
 _SHINGLES_PER_DOCUMENT = 1024
+_MAX_WEIGHT = BLOCK_DOCUMENTS // 2
 
 
 def _distinct_sets(signed: DataFrame) -> Saved:
@@ -42,7 +43,7 @@ def _copy_links(signed: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _neighbourhoods(sets: DataFrame) -> Saved:
     """Rows ``(centre, doc_id, weight)``. Any two documents that share a table key share a neighbourhood."""
-    weight = 1 + F.expr(f"n_shingles div {_SHINGLES_PER_DOCUMENT}")
+    weight = F.expr(f"least(1 + n_shingles div {_SHINGLES_PER_DOCUMENT}, {_MAX_WEIGHT})")
     halves = sets.select("doc_id", weight.alias("weight"), F.explode("halves").alias("half"))
     shared = save(halves.groupBy("half").count().where("count > 1").select("half"), "shared-halves")
     useful = halves.join(shared.rows, "half").groupBy("doc_id", "weight").agg(F.collect_set("half").alias("halves"))

@@ -52,7 +52,8 @@ def test_pairs_at_the_threshold_share_a_table_key_and_half_keys_agree_as_often_a
 
 
 def test_a_block_of_copies_gives_a_spanning_tree_and_not_all_pairs():
-    assert len(list(Similarity().links([texts.prose(60, 1).encode()] * 50, np.arange(50)))) == 49
+    block = [texts.prose(60, 1).encode()] * 50 + [b"", b" "]
+    assert len(list(Similarity().links(block, np.arange(len(block))))) == 49
 
 
 @pytest.mark.parametrize("size", [2, 5])
