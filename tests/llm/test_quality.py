@@ -68,11 +68,12 @@ def test_joined_weights_give_the_textbook_probabilities(spark, order, n_texts):
     assert_same(model.score(texts.frame(spark, documents)), expected)
 
 
-def test_junk_and_empty_texts_go_and_each_language_has_its_own_limit(spark):
+def test_only_junk_and_empty_texts_go_whatever_the_languages_and_copies(spark):
     clean = [(number, texts.prose(300, number)) for number in range(60)]
     clean += [clean[50], (None, texts.prose(80, 70)), (71, texts.prose(4, 71)), (72, texts.prose(20_000, 72))]
+    clean += [(-number, f"{clean[0][1]} copy {number}") for number in range(1, 200)]
     foreign = [(number, texts.prose(100, number).replace("a", "y").replace("o", "w")) for number in range(100, 110)]
-    rejected = [*zip([80, None, 50], JUNK), (81, None), (82, " \n")]
+    rejected = [*zip([80, None, 50], JUNK), (81, None), (82, " \n"), *((-n, JUNK[0]) for n in range(200, 400))]
 
     def with_languages(documents):
         return texts.frame(spark, documents).withColumn("lang", F.when(F.zeroifnull("doc_id") < 100, "xx"))
@@ -84,7 +85,7 @@ def test_junk_and_empty_texts_go_and_each_language_has_its_own_limit(spark):
 
 def test_a_plain_quantile_keeps_its_share_and_no_trusted_text_keeps_all(spark):
     documents = texts.frame(spark, [(number, texts.prose(40, number)) for number in range(50)])
-    rule = QualityRule(order=2, max_trusted_documents=None, quantile=0.25, tolerance=1, allowance=0)
+    rule = QualityRule(order=2, max_trusted_documents=None, quantile=0.25, tolerance=1, allowance=0, by_heart_ratio=0)
     verdicts = classify_quality(documents, labels_of(spark, [(number, 1) for number in range(30)]), rule)
     assert verdicts.where("kept AND doc_id >= 30").count() == 5
     assert classify_quality(documents, labels_of(spark, []), rule).where("kept").count() == 50
