@@ -33,7 +33,9 @@ class Lookup:
         keys = self._rows.select(F.explode(F.array(*self._key_columns)).alias("hot_key"))
         counts = save(keys.groupBy("hot_key").count(), "key-counts", total=F.sum("count"))
         n_salts = F.ceil(F.col("count") * n_slices / counts.measured["total"]).alias("n_salts")
-        return save(counts.rows.select("hot_key", n_salts).where(F.col("n_salts") > 1), "hot-keys").rows
+        hot_keys = save(counts.rows.select("hot_key", n_salts).where(F.col("n_salts") > 1), "hot-keys")
+        counts.release()
+        return hot_keys.rows
 
     def _with_salt_count(self, rows: DataFrame, key: str) -> DataFrame:
         # Fewer than two keys for each shuffle partition can be hot, whatever the size of the data.
