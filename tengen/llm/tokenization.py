@@ -16,7 +16,7 @@ from tengen.llm.arrays import binary_values, bounds_of
 from tengen.llm.tasks import utf8_texts
 from tengen.llm.word_cache import WordCache
 
-_SPACING_PROBE = " Two  words,\tit's\n\n12 3\x0b\x0c\ré ́a . "
+_SPACING_PROBE = " Two  words,\tit's\n\n12 3\x0b\x0c\ré \u0301a . "
 # A plain word is made of ASCII and Latin-1 letters, and may end in one of these marks.
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _MARKS = ".,;:!?"

@@ -10,7 +10,7 @@ from tests.compare import assert_same
 from tests.llm import texts
 from tests.test_scaling import plan_of
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x00'sStdm1.!é碁² \u0085 　", "  ", "ll", "re", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x0b\x1c\x00'sStdm1.!é碁²\u00a0\u0085\u2003\u3000", "  ", "ll", "re", "the", "<|endoftext|>"]
 
 
 def expected_counts(documents):

@@ -44,7 +44,7 @@ ODD_TEXTS = [
     "x",
     "Two  Words",
     "it's 12,345.6 they'll 'Re !'s ''t\n\n\n  end \n",
-    "ÉCOLE école é ́ İ ΟΔΟΣ ß ﬁ 碁は深い。🙂🙂 no break　 \u0085 \x1c\x00 \x7f",
+    "ÉCOLE école e\u0301 \u0301 İ ΟΔΟΣ ß ﬁ 碁は深い。🙂🙂\u00a0no\u2003break\u3000 \u0085 \x1c\x00 \x7f",
     "a  <|endoftext|> b<|endoftext|><|startoftext|>\n<|endoftext|>\n <|endof text|>",
     "q" * 5000,
     prose(30_000, seed=0),
