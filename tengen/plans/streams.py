@@ -19,7 +19,8 @@ _IS_TIMED = "dataset IS NOT NULL AND game_length IS NOT NULL AND event_time IS N
 
 def stream_ingest_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse game files as they land, adding each exactly once to the games or to the rejects."""
-    return ingest.start_file_ingest(table_feed(spark, data_dir, "sgf_files"), fresh_run(spark, output_dir)).finish()
+    feed = table_feed(spark, data_dir, "sgf_files", any_order=True)
+    return ingest.start_file_ingest(feed, fresh_run(spark, output_dir)).finish()
 
 
 STREAM_INGEST_FILES_SQL = f"""
@@ -46,7 +47,8 @@ FROM (FROM {sql.PUNCTUAL} UNION ALL BY NAME FROM {sql.RECORDS}) GROUP BY ALL"""
 
 def stream_late_games(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Capture the games that arrive too late for their hour in a side table, instead of losing them silently."""
-    late = live_tables.start_late_capture(table_feed(spark, data_dir, "games"), fresh_run(spark, output_dir)).finish()
+    feed = table_feed(spark, data_dir, "games", any_order=True)
+    late = live_tables.start_late_capture(feed, fresh_run(spark, output_dir)).finish()
     return late.select("delivery_id", "file_name", "dataset", "window_start", "late_by_ms")
 
 
@@ -70,7 +72,8 @@ WHERE {_IS_TIMED} GROUP BY ALL"""
 
 def stream_corrected_hours(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a stored hourly table right while corrections to earlier games stream in."""
-    job = live_tables.start_corrected_hours(table_feed(spark, data_dir, "games"), fresh_run(spark, output_dir))
+    feed = table_feed(spark, data_dir, "games", any_order=True)
+    job = live_tables.start_corrected_hours(feed, fresh_run(spark, output_dir))
     lengths = ["length_max", "length_min", OWN.mean().alias("length_mean")]
     return job.finish().select("dataset", "window_start", "n_games", *lengths, *_OUTCOME_COUNTS)
 
@@ -82,7 +85,8 @@ FROM {sql.LATEST} WHERE {_IS_TIMED} GROUP BY ALL"""
 
 def stream_live_baseline(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the published baselines current from the feed, so that the offline job need not be rerun."""
-    return live_tables.start_live_baseline(table_feed(spark, data_dir, "games"), fresh_run(spark, output_dir)).finish()
+    feed = table_feed(spark, data_dir, "games", any_order=True)
+    return live_tables.start_live_baseline(feed, fresh_run(spark, output_dir)).finish()
 
 
 STREAM_LIVE_BASELINE_SQL = f"SELECT dataset, label, value, share FROM {sql.baseline(sql.MEASURED)}"
@@ -96,7 +100,8 @@ def stream_sample_games(
     seed: int = LIVE_SEED,
 ) -> DataFrame:
     """Thin an endless feed to a reproducible fraction of its games."""
-    feed = table_feed(spark, data_dir, "games").transform(lambda rows: rows.select("delivery_id", *schemas.GAMES.names))
+    games = table_feed(spark, data_dir, "games", any_order=True)
+    feed = games.transform(lambda rows: rows.select("delivery_id", *schemas.GAMES.names))
     return live_tables.start_sampling(feed, fresh_run(spark, output_dir), fraction, seed).finish()
 
 

@@ -24,6 +24,8 @@ from tengen.sources.tables import TABLE_SCHEMAS, table_path
 # By default Spark skips files that are a week older than the newest one. Copied files keep their old times.
 _ANY_AGE = "36500d"
 
+BACKFILL_BATCH_BYTES = 1 << 40
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -99,18 +101,22 @@ def live_file_tree(
     return Feed(_with_arrival(visible).unionByName(untimed), sweep=sweep)
 
 
-def stored_feed(spark: SparkSession, path: str, schema: StructType) -> Feed:
+def stored_feed(spark: SparkSession, path: str, schema: StructType, any_order: bool = False) -> Feed:
     """A stored Parquet table as a feed: a single file, a flat folder or a partitioned one.
 
     Its files are in no particular order, so they make up one micro-batch. That is in arrival order without a sort.
+    A job that takes rows in ``any_order`` gets batches of bounded size instead, and can resume midway after a stop.
     """
     if not Location(spark, path).is_folder():
         # A stream's path must be a folder or a pattern.
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
-    return Feed(_with_arrival(spark.readStream.schema(schema).parquet(path).select(*schema.names)), complete=True)
+    reader = _folder_reader(spark, schema, None)
+    if any_order:
+        reader = reader.option("maxBytesPerTrigger", BACKFILL_BATCH_BYTES)
+    return Feed(_with_arrival(reader.parquet(path).select(*schema.names)), complete=not any_order)
 
 
-def table_feed(spark: SparkSession, data_dir: str, name: str) -> Feed:
+def table_feed(spark: SparkSession, data_dir: str, name: str, any_order: bool = False) -> Feed:
     """One of the input tables as a feed."""
-    return stored_feed(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])
+    return stored_feed(spark, table_path(data_dir, name), TABLE_SCHEMAS[name], any_order)

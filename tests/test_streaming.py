@@ -343,6 +343,14 @@ def test_a_table_partitioned_by_dataset_streams_like_a_flat_one(spark, partition
     assert_same(QUERIES[name](spark, partitioned_dir), run_sql(sql_for(name), flat_dir))
 
 
+def test_a_backfill_that_takes_any_order_commits_batch_by_batch(spark, awkward_dir, out, monkeypatch):
+    monkeypatch.setattr("tengen.streaming.feeds.BACKFILL_BATCH_BYTES", 1)
+    monkeypatch.setattr(store, "COMMITS_PER_MERGE", 2)
+    result = QUERIES["stream_ingest_files"](spark, awkward_dir, out)
+    assert_same(result, run_sql(sql_for("stream_ingest_files"), awkward_dir))
+    assert StreamRun(spark, out).store.has("batch-2")
+
+
 def test_files_that_land_in_a_tree_are_ingested_once(spark, out, tmp_path):
     folder = tmp_path / "the data" / "GoGoD" / "1990, 100%"
     folder.mkdir(parents=True)
