@@ -64,11 +64,15 @@ def _slots(spark: SparkSession, layouts: list[Layout]) -> DataFrame:
 
 
 def _ranked(stored: DataFrame, counts: Mapping[int, int]) -> DataFrame:
-    """Number the stored pieces of each length from 0. A frequent length is split into cells, by place in storage."""
+    """Number the stored pieces of each length from 0.
+
+    A length with a large share of the pieces, or of the tokens, is split into cells by place in storage.
+    """
     spark = stored.sparkSession
     n_cells = _CELLS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    total = sum(counts.values())
-    splits = _long_table(spark, [(length, 1 + n * n_cells // total) for length, n in counts.items()], "length", "cells")
+    n_pieces, n_tokens = sum(counts.values()), sum(length * n for length, n in counts.items())
+    shares = {length: max(n / n_pieces, n * length / n_tokens) for length, n in counts.items()}
+    splits = _long_table(spark, [(length, 1 + int(n_cells * shares[length])) for length in counts], "length", "cells")
     celled = stored.join(F.broadcast(splits), "length").withColumn("cell", F.pmod(F.xxhash64("place"), "cells"))
     earlier_cells = Window.partitionBy("length").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
     cells = celled.groupBy("length", "cell").count().withColumn("before", F.sum("count").over(earlier_cells))
