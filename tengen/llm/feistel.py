@@ -8,12 +8,15 @@ _ROUNDS = 10
 
 
 class KeyedPermutation:
-    """A family of permutations, one for each size and tweak, that cannot be computed without the key."""
+    """A family of permutations, one for each size and tweak, that cannot be computed without the key.
 
-    def __init__(self, key: bytes) -> None:
+    With ``inverse``, each undoes the permutation that the same key gives without it.
+    """
+
+    def __init__(self, key: bytes, inverse: bool = False) -> None:
         if not key:
             raise ValueError("The key must not be empty")
-        self._key = hashlib.blake2b(key).digest()
+        self._key, self._step = hashlib.blake2b(key).digest(), -1 if inverse else 1
 
     def _feistel(self, value: int, size: int, tweak: str, direction: int) -> int:
         """Encipher for direction 1, and decipher for -1. A result beyond the range goes through again."""
@@ -30,7 +33,7 @@ class KeyedPermutation:
 
     def of_number(self, value: int, size: int, tweak: str) -> int:
         """The image of a value in ``range(size)``: the next one in the keyed order, and so never the value itself."""
-        return self._feistel((self._feistel(value, size, tweak, 1) + 1) % size, size, tweak, -1)
+        return self._feistel((self._feistel(value, size, tweak, 1) + self._step) % size, size, tweak, -1)
 
     def of_symbols[T](self, symbols: Sequence[T], alphabets: Sequence[Sequence[T]], tweak: str) -> list[T]:
         """The image of a sequence among all those that draw each symbol from the same alphabet."""

@@ -7,7 +7,7 @@ never share one. No table of values is kept and nothing is shuffled.
 
 import re
 import string
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from datetime import date, timedelta
 from functools import partial
 
@@ -19,7 +19,8 @@ from tengen.llm.tasks import text_function, with_text
 
 _FIRST_DAY, _END_DAY = date(1900, 1, 1), date(2100, 1, 1)
 _MONTHS = "January February March April May June July August September October November December".split()
-_MONTH = "|".join(_MONTHS)
+_SHORT_MONTHS = [name[:3] for name in _MONTHS]
+_MONTH = "|".join(_MONTHS + _SHORT_MONTHS)
 # The ways to write a date: year, month and day in digits, or the month by name.
 _DATE_LAYOUTS = (
     r"(?P<year>\d{4})[-/](?P<month>\d\d)[-/](?P<day>\d\d)",
@@ -31,6 +32,8 @@ _DATE_LAYOUTS = (
 )
 # The octets of an IP address that have one, two and three digits.
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
+# The calling codes of one and of two digits. All others have three.
+_CALLING_CODE = re.compile(r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
 
 
 def _digits(value: str) -> str:
@@ -57,7 +60,8 @@ def _luhn_digit(body: str) -> str:
 
 def _card(permutation: KeyedPermutation, value: str) -> str | None:
     digits = _digits(value)
-    if digits[-1] != _luhn_digit(digits[:-1]):
+    # Only the networks from 3 to 6 issue other lengths than 16. That spares time stamps, a tenth of which pass Luhn.
+    if digits[-1] != _luhn_digit(digits[:-1]) or (len(digits) != 16 and digits[0] not in "3456"):
         return None
     body = digits[0] + _alike(permutation, digits[1:-1], f"card {digits[0]}")
     return _refill(value, body + _luhn_digit(body))
@@ -91,9 +95,14 @@ def _phone(permutation: KeyedPermutation, value: str) -> str | None:
     digits = _digits(value)
     if not 9 <= len(digits) <= 15:
         return None
-    is_north_american = value.startswith("+1") or not value.startswith("+")
-    n_kept = max(len(digits) - 10, 0) if is_north_american else 2
-    return _refill(value, digits[:n_kept] + _alike(permutation, digits[n_kept:], "phone"))
+    code = _CALLING_CODE.match(digits)[0] if value.startswith("+") else digits[:-10]
+    national = digits[len(code) :]
+    alphabets = [string.digits] * len(national)
+    # A North American area code and exchange begin with 2 to 9. Elsewhere, a first 0 is the trunk prefix.
+    leading, reserved = ((0, 3), 2) if code in ("", "1") else ((0,), 1)
+    for place in leading:
+        alphabets[place] = string.digits[:reserved] if int(national[place]) < reserved else string.digits[reserved:]
+    return _refill(value, [*code, *permutation.of_symbols(national, alphabets, "phone")])
 
 
 def _ip_address(permutation: KeyedPermutation, value: str) -> str | None:
@@ -104,20 +113,29 @@ def _ip_address(permutation: KeyedPermutation, value: str) -> str | None:
     return ".".join(map(str, permutation.of_symbols([int(field) for field in fields], alphabets, "ip address")))
 
 
+def _other_day(permutation: KeyedPermutation, day: date) -> date:
+    """Days after the 12th stay among themselves, so that a date that must be read day first gives another such."""
+    number = (day - _FIRST_DAY).days
+    while True:
+        number = permutation.of_number(number, (_END_DAY - _FIRST_DAY).days, "date")
+        image = _FIRST_DAY + timedelta(number)
+        if (image.day > 12) == (day.day > 12):
+            return image
+
+
 def _date(permutation: KeyedPermutation, value: str) -> str | None:
     for found in filter(None, (re.fullmatch(layout, value) for layout in _DATE_LAYOUTS)):
-        by_name = found["month"] in _MONTHS
-        month = _MONTHS.index(found["month"]) + 1 if by_name else int(found["month"])
+        names = next((names for names in (_MONTHS, _SHORT_MONTHS) if found["month"] in names), None)
+        month = names.index(found["month"]) + 1 if names else int(found["month"])
         try:
             day = date(int(found["year"]), month, int(found["day"]))
         except ValueError:
             continue
         if _FIRST_DAY <= day < _END_DAY:
-            number = permutation.of_number((day - _FIRST_DAY).days, (_END_DAY - _FIRST_DAY).days, "date")
-            image = _FIRST_DAY + timedelta(number)
+            image = _other_day(permutation, day)
             fields = {name: str(getattr(image, name)).zfill(len(old)) for name, old in found.groupdict().items()}
-            if by_name:
-                fields |= {"month": _MONTHS[image.month - 1], "day": str(image.day)}
+            if names:
+                fields |= {"month": names[image.month - 1], "day": str(image.day)}
             return _refill(value, fields.values(), r"\w+")
     return None
 
@@ -157,26 +175,34 @@ def _may_hold_value(text: bytes) -> bool:
     return b"@" in text or len(text.translate(None, _NOT_DIGITS)) >= 4
 
 
+def _valid_values(permutation: KeyedPermutation, line: str) -> Iterator[tuple[re.Match, str]]:
+    """Each valid value with its pseudonym. A candidate that fails may overlap a value, so it is searched again."""
+    place = 0
+    while found := _VALUE.search(line, place):
+        if image := _FORMATS[found.lastgroup][1](permutation, found[0]):
+            yield found, image
+        place = found.end() if image else found.start() + 1
+
+
 def pseudonymise_text(permutation: KeyedPermutation, text: bytes) -> tuple[bytes, list[str]]:
     """The UTF-8 text with its values replaced, and their kinds in order."""
     kinds = []
 
-    def replace(found: re.Match) -> str:
-        image = _FORMATS[found.lastgroup][1](permutation, found[0])
-        if image:
+    def rewrite(encoded: bytes) -> bytes:
+        line, parts, done = encoded.decode(errors="surrogateescape"), [], 0
+        for found, image in _valid_values(permutation, line):
             kinds.append(found.lastgroup)
-        return image or found[0]
-
-    def rewrite(line: bytes) -> bytes:
-        return _VALUE.sub(replace, line.decode(errors="surrogateescape")).encode(errors="surrogateescape")
+            parts += line[done : found.start()], image
+            done = found.end()
+        return "".join([*parts, line[done:]]).encode(errors="surrogateescape")
 
     if _may_hold_value(text):
         text = b"\n".join(rewrite(line) if _may_hold_value(line) else line for line in text.split(b"\n"))
     return text, kinds
 
 
-def _pseudonymised(key: bytes) -> Column:
-    rewrite = partial(pseudonymise_text, KeyedPermutation(key))
+def _pseudonymised(key: bytes, inverse: bool = False) -> Column:
+    rewrite = partial(pseudonymise_text, KeyedPermutation(key, inverse))
     return text_function(lambda texts: list(map(rewrite, texts)), "struct<text:binary,kinds:array<string>>")("text")
 
 
@@ -196,6 +222,15 @@ def pseudonymise(documents: DataFrame, key: bytes) -> DataFrame:
     return with_text(documents, _new_text(_pseudonymised(key)))
 
 
+def restore_values(documents: DataFrame, key: bytes) -> DataFrame:
+    """Undo ``pseudonymise`` with the same key, as when a person asks what a corpus holds about them.
+
+    A date comes back as the same day, though its leading zeros or the length of its month's name may differ. Every
+    row is kept, repeated ones too; a null text stays null.
+    """
+    return with_text(documents, _new_text(_pseudonymised(key, inverse=True)))
+
+
 def pseudonym_report(documents: DataFrame, key: bytes) -> DataFrame:
     """Rows ``(doc_id, text, n_replaced, kinds)``: as ``pseudonymise``, with the kinds of value joined by commas."""
     result = F.col("result")

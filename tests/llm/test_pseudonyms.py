@@ -1,13 +1,13 @@
 """Pseudonyms keep formats and links. Every number, date, address and key here is made up for the test."""
 
 import re
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
 from tengen.llm import queries
 from tengen.llm.feistel import KeyedPermutation
-from tengen.llm.pseudonyms import pseudonym_report, pseudonymise, pseudonymise_text
+from tengen.llm.pseudonyms import pseudonym_report, pseudonymise, pseudonymise_text, restore_values
 from tengen.session import settings
 from tests.compare import assert_same, rows
 from tests.llm import texts
@@ -30,7 +30,8 @@ VALUES = [
 ]
 NOT_VALUES = (
     "4111111111111112 GB83WEST12345698765432 000-45-6789 666-45-6789 256.1.1.1 1.2.3.4.5 2001-02-29 1850-01-01 "
-    "13/13/2000 version 2.0.1 x4111111111111111 41111111111111110000 a@b @example.com +12 345 in 1999, 3.14159"
+    "13/13/2000 version 2.0.1 x4111111111111111 41111111111111110000 a@b @example.com +12 345 in 1999, 3.14159 "
+    "at 1700000000004 ms"
 )
 
 
@@ -48,6 +49,7 @@ def test_the_permutation_moves_every_value_and_merges_none(size):
     images = [KeyedPermutation(KEY).of_number(value, size, "test") for value in range(size)]
     assert sorted(images) == list(range(size))
     assert all(image != value for value, image in enumerate(images))
+    assert [KeyedPermutation(KEY, inverse=True).of_number(image, size, "test") for image in images] == list(range(size))
 
 
 @pytest.mark.parametrize("kind, value", VALUES)
@@ -63,6 +65,29 @@ def test_what_fails_validation_stays():
     assert rewrite(NOT_VALUES) == (NOT_VALUES, [])
 
 
+@pytest.mark.parametrize(
+    "before, value",
+    [("1234 ", "4111 1111 1111 1111"), ("XX00 ", "4111 1111 1111 1111"), ("1000 2000 3000 ", "2000-02-29")],
+)
+def test_a_failed_candidate_does_not_hide_the_value_that_it_overlaps(before, value):
+    image, kinds = rewrite(value)
+    assert rewrite(before + value) == (before + image, kinds)
+
+
+def test_dates_with_slashes_never_share_a_pseudonym():
+    days = [date(1990, 1, 1) + timedelta(number) for number in range(3000)]
+    spelled = {day.strftime(layout) for day in days for layout in ("%d/%m/%Y", "%m/%d/%Y")}
+    assert len({rewrite(value)[0] for value in spelled}) == len(spelled)
+
+
+@pytest.mark.parametrize(
+    "start, valid",
+    [("(202) 555-", r"\([2-9]\d\d\) [2-9]"), ("+353 20 912 ", r"\+353 [1-9]"), ("+44 (0)20 7946 ", r"\+44 \(0\)")],
+)
+def test_a_phone_number_keeps_its_country_and_can_still_be_dialled(start, valid):
+    assert all(re.match(valid, rewrite(f"{start}{line:04}")[0]) for line in range(100, 200))
+
+
 def test_one_value_stays_linked_across_its_spellings():
     def digits(value):
         return re.sub(r"\D", "", rewrite(value)[0])[-10:]
@@ -71,7 +96,8 @@ def test_one_value_stays_linked_across_its_spellings():
     assert digits("+1 (202) 555-0143") == digits("202-555-0143") == digits("+12025550143")
     assert rewrite("ANN@EXAMPLE.COM")[0] == rewrite("ann@example.com")[0].upper()
     day = date.fromisoformat(rewrite("1984-03-05T10:00")[0][:10])
-    for spelled, layout in {"5.3.1984": "%d.%m.%Y", "03/05/1984": "%m/%d/%Y", "March 5, 1984": "%B %d, %Y"}.items():
+    layouts = {"5.3.1984": "%d.%m.%Y", "03/05/1984": "%m/%d/%Y", "March 5, 1984": "%B %d, %Y", "5 Mar 1984": "%d %b %Y"}
+    for spelled, layout in layouts.items():
         assert datetime.strptime(rewrite(spelled)[0], layout).date() == day
 
 
@@ -101,6 +127,12 @@ def test_the_sample_corpus_loses_its_addresses_and_nothing_else(spark, training_
             assert value not in text
 
 
+def test_the_key_restores_every_text(spark, training_dir):
+    documents = [*texts.load(training_dir), *texts.odd_documents(), (-9, "; ".join(value for _, value in VALUES))]
+    originals = texts.frame(spark, documents)
+    assert_same(restore_values(pseudonymise(originals, KEY), KEY), originals)
+
+
 def test_running_without_a_key_warns(spark):
     with pytest.warns(UserWarning, match="anyone can undo"):
         queries.pseudonym_key(spark)
