@@ -1,8 +1,10 @@
 """A folder tree as a table of files, with paths relative to its root."""
 
 import os
-from collections.abc import Iterator
+import posixpath
+from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import batched
 
 import pandas as pd
 from pyarrow import fs
@@ -46,17 +48,47 @@ def _open_root(root: str) -> fs.FileSystem:
     return fs.SubTreeFileSystem(path, storage)
 
 
+def _listing_rows(entries: Iterable[fs.FileInfo]) -> Iterator[pd.DataFrame]:
+    rows = (
+        (entry.path, not entry.is_file, (entry.mtime_ns or 0) // 1000, entry.size or 0)
+        for entry in entries
+        if entry.type in (fs.FileType.File, fs.FileType.Directory)
+    )
+    for chunk in batched(rows, _FILES_PER_TASK):
+        yield pd.DataFrame(chunk, columns=["path", "is_folder", "modified_micros", "size_bytes"])
+
+
 def _list_folders(root: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     storage = _open_root(root)
     for batch in batches:
         for folder in batch["path"]:
-            entries = [
-                (entry.path, not entry.is_file, (entry.mtime_ns or 0) // 1000, entry.size or 0)
-                for entry in storage.get_file_info(fs.FileSelector(folder))
-                if entry.type in (fs.FileType.File, fs.FileType.Directory)
-            ]
-            if entries:
-                yield pd.DataFrame(entries, columns=["path", "is_folder", "modified_micros", "size_bytes"])
+            yield from _listing_rows(storage.get_file_info(fs.FileSelector(folder)))
+
+
+def _names_on_disk(root: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for folder in batch["path"]:
+            with os.scandir(os.path.join(root, folder)) as entries:
+                for chunk in batched(entries, _FILES_PER_TASK):
+                    yield pd.DataFrame({"path": [posixpath.join(folder, entry.name) for entry in chunk]})
+
+
+def _look_up_names(root: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    storage = _open_root(root)
+    for batch in batches:
+        yield from _listing_rows(storage.get_file_info(batch["path"].tolist()))
+
+
+def _entries(root: str, folders: DataFrame, n_tasks: int) -> DataFrame:
+    """The files and folders that lie directly in the given folders.
+
+    A store sends sizes and times with its listing. A disk needs a request for each, so there a task only streams a
+    folder's names, and all tasks share the requests however flat the tree is.
+    """
+    if "://" in root:
+        return folders.mapInPandas(partial(_list_folders, root), _LISTING)
+    names = folders.mapInPandas(partial(_names_on_disk, root), "path string")
+    return names.repartition(n_tasks, "path").mapInPandas(partial(_look_up_names, root), _LISTING)
 
 
 def _content(root: str, path: str) -> Column:
@@ -90,7 +122,7 @@ def read_tree(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
     levels, folders, n_folders = [], spark.range(1).select(F.lit(folder).alias("path")), 1
     while n_folders:
         level = save(
-            folders.repartition(min(cores, n_folders), "path").mapInPandas(partial(_list_folders, root), _LISTING),
+            _entries(root, folders.repartition(min(cores, n_folders), "path"), cores),
             "listing",
             n_folders=F.count_if("is_folder"),
             n_tasks=F.zeroifnull(F.sum(1 / _FILES_PER_TASK + F.col("size_bytes") / _BYTES_PER_TASK)),

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
@@ -15,11 +18,14 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Once a table is written, nothing reads the shuffle files that led to it. And Python gets its rows in small batches,
 # since each is held several times over, outside the heap, on its way there.
-_WHILE_SAVING = {
+WHILE_WRITING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
+# The folders that ``save`` has made in the innermost open block of ``working_tables``.
+_made_in_block: ContextVar[list[Location]] = ContextVar("made_in_block")
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -62,16 +68,17 @@ def save(rows: DataFrame, purpose: str, partition_by: str | None = None, **measu
     ``measures`` are aggregates over all rows, computed by the same pass.
     """
     spark = rows.sparkSession
-    path = scratch_dir(spark, purpose)
+    location = Location(spark, scratch_dir(spark, purpose))
+    _made_in_block.get([]).append(location)
     observation = Observation()
     if partition_by:
         rows = rows.hint("rebalance", partition_by)
     if measures:
         rows = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
-    with settings(spark, _WHILE_SAVING):
-        rows.write.parquet(path, partitionBy=partition_by)
+    with settings(spark, WHILE_WRITING):
+        rows.write.parquet(location.path, partitionBy=partition_by)
     measured = observation.get if measures else {}
-    return Saved(spark.read.schema(rows.schema).parquet(path), Location(spark, path), measured)
+    return Saved(spark.read.schema(rows.schema).parquet(location.path), location, measured)
 
 
 def release(*tables: Saved) -> None:
@@ -80,6 +87,28 @@ def release(*tables: Saved) -> None:
         table.release()
 
 
+@contextmanager
+def working_tables() -> Iterator[Callable[[Saved], Saved]]:
+    """Remove the tables saved inside the block when it ends or fails.
+
+    It gives a function that spares one of them and returns it. That table then belongs to the enclosing block.
+    """
+    enclosing, made = _made_in_block.get([]), []
+
+    def keep(table: Saved) -> Saved:
+        made.remove(table.location)
+        enclosing.append(table.location)
+        return table
+
+    token = _made_in_block.set(made)
+    try:
+        yield keep
+    finally:
+        _made_in_block.reset(token)
+        for location in made:
+            location.remove()
+
+
 def read_together(tables: list[Saved]) -> DataFrame:
     """The rows of several saved tables with one schema, as a single scan."""
     first = tables[0].rows

@@ -1,6 +1,7 @@
 """Folder trees, baseline files, stored output and working space."""
 
 from datetime import timedelta
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -13,13 +14,22 @@ from tests import build
 from tests.compare import assert_same
 
 
-def test_a_tree_is_read_whole(spark, tmp_path):
+@pytest.mark.parametrize("spell", [str, Path.as_uri])
+def test_a_tree_is_read_whole(spark, tmp_path, spell):
     names = ["top.txt", "KGS/a b/100%, 碁.sgf", "KGS/_under/.dot.sgf", "KGS/[x]{y}*.sgf", "GoGoD/1/2/3/deep.sgf"]
     files = [build.game_file(name, name.encode(), build.START + timedelta(seconds=1.5)) for name in names]
     files.append(build.game_file("KGS/empty.sgf", b""))
     root = build.write_tree(tmp_path / "data root", files)
     (tmp_path / "data root" / "nothing here").mkdir()
-    assert_same(read_tree(spark, root), [tuple(file.values()) for file in files])
+    assert_same(read_tree(spark, spell(Path(root))), [tuple(file.values()) for file in files])
+
+
+def test_a_flat_folder_is_listed_in_several_batches_and_without_its_broken_links(spark, tmp_path):
+    names = [f"{number}.sgf" for number in range(10_050)]
+    for name in names:
+        (tmp_path / name).touch()
+    (tmp_path / "broken.sgf").symlink_to(tmp_path / "absent")
+    assert_same(read_tree(spark, str(tmp_path)).select("path", "size_bytes"), [(name, 0) for name in names])
 
 
 def test_the_hadoop_scan_gives_the_same_rows_for_ordinary_files(spark, tmp_path):
@@ -81,6 +91,18 @@ def test_working_tables_go_to_the_sessions_checkpoint_folder(spark, out):
             assert scratch.save(spark.range(1), "test").location.path.startswith(out)
 
 
+def test_a_block_removes_its_own_working_tables_also_when_it_fails(spark):
+    earlier = scratch.save(spark.range(1), "test")
+    with pytest.raises(InterruptedError), scratch.working_tables():
+        with scratch.working_tables() as keep:
+            passing = scratch.save(earlier.rows, "test")
+            result = keep(scratch.save(passing.rows, "test"))
+        assert not passing.location.exists()
+        assert_same(result.rows, [(0,)])
+        raise InterruptedError
+    assert earlier.location.exists() and not result.location.exists()
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
