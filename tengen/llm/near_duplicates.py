@@ -21,7 +21,8 @@ from tengen.llm.minhash import Similarity
 from tengen.llm.tables import join_side, save_counted
 from tengen.llm.tasks import measure_texts, runs, utf8_texts
 from tengen.operators.components import connected_components
-from tengen.sources.scratch import Saved, release, save
+from tengen.operators.joins import Lookup
+from tengen.sources.scratch import Saved, release, save, working_tables
 
 BLOCK_DOCUMENTS = 512
 # A long document counts as one more for every so many shingles, so a block holds only a few of the very longest.
@@ -37,8 +38,11 @@ def _distinct_sets(signed: DataFrame) -> Saved:
 
 
 def _copy_links(signed: DataFrame, sets: DataFrame) -> DataFrame:
-    copied = sets.where(F.col("doc_id") < F.col("last_id")).select("digest", F.col("doc_id").alias("a"))
-    return signed.join(copied, "digest").select("a", F.col("doc_id").alias("b")).where(F.col("a") != F.col("b"))
+    """Rows ``(a, b)`` that link the smallest id with each shingle set to the others. Much-copied sets are salted."""
+    copied = save(sets.where(F.col("doc_id") < F.col("last_id")).select("digest", "doc_id"), "copied-sets")
+    ids = signed.where(F.col("doc_id").isNotNull()).select("digest", F.col("doc_id").alias("b"), "_metadata.row_index")
+    linked = Lookup(ids, "digest").fetch(ids, "digest", copied, "digest", a="doc_id")
+    return linked.select("a", "b").where(F.col("a") != F.col("b"))
 
 
 def _neighbourhoods(sets: DataFrame) -> Saved:
@@ -130,10 +134,16 @@ def _components(documents: DataFrame, signed: DataFrame, similarity: Similarity,
         tiles = _tiles_across_blocks(crowded, within_blocks.rows, block_documents)
         components = connected_components(_confirmed_links(tiles, texts.rows, similarity).union(within_blocks.rows))
         within_blocks.release()
-    release(sets, members, candidates, texts, split)
     return components
 
 
+def _smallest_ids(components: DataFrame) -> DataFrame:
+    """Rows ``(doc_id, smallest)``: the smallest id in each linked document's component. Huge components are salted."""
+    smallest = save(components.groupBy("leader").agg(F.min("node").alias("smallest")), "smallest-ids")
+    named = Lookup(components, "leader").fetch(components, "leader", smallest, "leader", smallest="smallest")
+    return named.select(F.col("node").alias("doc_id"), "smallest")
+
+
 def near_duplicate_groups(
     documents: DataFrame, similarity: Similarity = Similarity(), block_documents: int = BLOCK_DOCUMENTS
 ) -> DataFrame:
@@ -145,13 +155,11 @@ def near_duplicate_groups(
     """
     documents = documents.select(F.col("doc_id").cast("long"), "text")
     signatures = measure_texts(documents, similarity.signatures, "n_shingles long, digest binary, halves array<long>")
-    signed = save(signatures, "signatures")
-    components = _components(documents, signed.rows, similarity, block_documents)
-    smallest = save_counted(components.rows.groupBy("leader").agg(F.min("node").alias("smallest")), "smallest-ids")
-    named = components.rows.join(join_side(smallest), "leader").select(F.col("node").alias("doc_id"), "smallest")
-    component_id = F.coalesce("smallest", "doc_id").alias("component_id")
-    groups = save(signed.rows.join(named, "doc_id", "left").select("doc_id", "n_shingles", component_id), "groups")
-    release(signed, components, smallest)
+    with working_tables() as keep:
+        signed = save(signatures, "signatures").rows
+        linked = _smallest_ids(_components(documents, signed, similarity, block_documents).rows)
+        columns = "doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id")
+        groups = keep(save(signed.join(linked, "doc_id", "left").select(*columns), "groups"))
     return groups.rows.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
@@ -160,9 +168,10 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
     Texts are shuffled only if there are too many ids to drop for a broadcast.
     """
-    groups = near_duplicate_groups(documents, similarity).where(F.col("doc_id").isNotNull())
-    surplus = groups.groupBy("doc_id", "kept").count().where("count > 1 OR NOT kept")
-    special = save_counted(surplus, "surplus-ids", n_repeated=F.count_if("kept"))
+    with working_tables() as keep:
+        groups = near_duplicate_groups(documents, similarity).where(F.col("doc_id").isNotNull())
+        surplus = groups.groupBy("doc_id", "kept").count().where("count > 1 OR NOT kept")
+        special = keep(save_counted(surplus, "surplus-ids", n_repeated=F.count_if("kept")))
     ids = join_side(special)
     single = documents.join(ids, documents["doc_id"] == ids["doc_id"], "anti")
     if not special.measured["n_repeated"]:

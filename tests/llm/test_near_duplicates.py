@@ -6,11 +6,13 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tengen.llm import queries
+from tengen.llm import near_duplicates, queries
 from tengen.llm.minhash import Similarity
 from tengen.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
-from tests.compare import assert_same
+from tengen.sources.scratch import save
+from tests.compare import assert_same, rows
 from tests.llm import texts
 
 
@@ -78,12 +80,24 @@ def test_a_group_far_larger_than_a_block_loses_no_link(spark, as_if_large):
     assert_same(groups, plain_groups(documents, 2))
 
 
-def test_one_document_of_each_group_stays_with_all_its_columns(spark):
+def test_copies_of_one_text_are_dealt_out_over_many_tasks(spark, as_if_large):
+    group = F.when(F.col("id") < 15_000, 0).otherwise(F.col("id"))
+    signed = save(spark.range(30_000).select(F.col("id").alias("doc_id"), group.alias("digest")), "test").rows
+    sets = signed.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last_id"))
+    links = near_duplicates._copy_links(signed, sets)
+    named = near_duplicates._smallest_ids(signed.toDF("node", "leader"))
+    for result, n_rows in ((links, 14_999), (named, 30_000)):
+        sizes = [size for _, size in rows(result.groupBy(F.spark_partition_id()).count())]
+        assert sum(sizes) == n_rows and max(sizes) < 10_000
+
+
+def test_one_document_of_each_group_stays_with_all_its_columns(spark, scratch_tables):
     text = texts.prose(300, 9)
     documents = [*texts.odd_documents(), (201, text), (200, f"{text} more"), (202, text.replace(" ", "\n"))]
     last_text = max(text for doc_id, text in documents if doc_id == 101)
     expected = {row for row in documents if row[0] not in (101, 201, 202)} | {(101, last_text)}
     assert_same(drop_near_duplicates(texts.frame(spark, documents)), texts.frame(spark, expected))
+    assert scratch_tables() == ["surplus-ids"]
 
 
 def test_the_sample_corpus(spark, sample_dir):
