@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tengen.llm.decontamination import find_contamination
+from tengen.llm.fingerprints import fingerprint_documents
 from tengen.llm.lattice import Vocabulary
 from tengen.llm.likelihood import score_likelihood
 from tengen.llm.minhash import Similarity
@@ -44,6 +45,12 @@ def pseudonym_key(spark: SparkSession) -> bytes:
     return (key or _TRIAL_KEY).encode()
 
 
+def require_pseudonym_key(spark: SparkSession) -> None:
+    """Raise ``ValueError`` unless the session has a key of its own, as it must before pseudonyms are published."""
+    if not spark.conf.get(KEY_SETTING, None):
+        raise ValueError(f"Set {KEY_SETTING}; without it anyone could undo the pseudonyms")
+
+
 def training_pieces(documents: DataFrame) -> DataFrame:
     """The documents as pieces that fit a training sequence, each with its ids and their checksum."""
     pieces = cut_pieces(documents, tokenizer_path(WORD_TOKENIZER), end_id=1, capacity=SEQUENCE_TOKENS)
@@ -81,6 +88,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3)
     )
 
 
+def chunk_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's set of content-defined chunks."""
+    return fingerprint_documents(read_text_table(spark, data_dir))
+
+
 def pseudonymised_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text with pseudonyms for its personal values, and how many of which kinds there were."""
     return pseudonym_report(read_text_table(spark, data_dir), pseudonym_key(spark))

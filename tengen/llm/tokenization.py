@@ -25,7 +25,10 @@ _PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_MARKS}]?)")
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in the given folder, by default the one that ``TOKENIZER_DIR`` names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+    folder = folder or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise FileNotFoundError(f"Set TOKENIZER_DIR to the folder that holds {name}")
+    return os.path.join(folder, name)
 
 
 def read_definition(path: str) -> str:
