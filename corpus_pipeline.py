@@ -2,17 +2,30 @@
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder that holds the tables ``documents``,
 ``labels`` and ``benchmark``. All but the last return rows with the columns of ``documents``.
+
+As a program, ``corpus_pipeline.py <data> <output>`` stores the sequences, and resumes if it was stopped.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tengen.llm.decontamination import decontaminate
 from tengen.llm.near_duplicates import drop_near_duplicates
-from tengen.llm.packing import pack_pieces
+from tengen.llm.packing import assemble_sequences, pack_pieces
 from tengen.llm.pseudonyms import pseudonymise
 from tengen.llm.quality import keep_good_documents
-from tengen.llm.queries import PACKED_COLUMNS, SEQUENCE_TOKENS, pseudonym_key, read_text_table, training_pieces
-from tengen.sources.scratch import release, save
+from tengen.llm.queries import (
+    PACKED_COLUMNS,
+    SEQUENCE_TOKENS,
+    pseudonym_key,
+    read_text_table,
+    require_pseudonym_key,
+    training_pieces,
+)
+from tengen.session import open_session, settings
+from tengen.sources.scratch import WHILE_WRITING, release, save, working_tables
+from tengen.sources.store import Store
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,6 +53,11 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return pack_pieces(training_pieces(docs), SEQUENCE_TOKENS).select(*PACKED_COLUMNS, "ids")
 
 
+def join_pieces(spark: SparkSession, pieces: DataFrame, sf_dir: str) -> DataFrame:
+    """Put the packed pieces of each sequence together, for a trainer to read."""
+    return assemble_sequences(pieces)
+
+
 STAGES = [
     ("quality", filter_quality),
     ("near_duplicates", remove_near_duplicates),
@@ -54,7 +72,38 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     *cleaning, (_, packing) = STAGES
     docs, superseded = read_text_table(spark, sf_dir), []
     for name, stage in cleaning:
-        written = save(stage(spark, docs, sf_dir), name)
+        with working_tables() as keep:
+            written = keep(save(stage(spark, docs, sf_dir), name))
         release(*superseded)
         docs, superseded = written.rows, [written]
     return packing(spark, docs, sf_dir)
+
+
+def publish_sequences(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
+    """Store and return the training sequences, as rows ``(sequence_id, doc_ids, offsets, ids)``.
+
+    Each step commits its table ``rows`` to the output folder, in place of the one before. Another call with that
+    folder goes on after the last step that finished, so new input needs a new folder. The pseudonym key must be set.
+    """
+    require_pseudonym_key(spark)
+    store, steps = Store(spark, output_dir), [*STAGES, ("sequences", join_pieces)]
+    n_done = max((number for number, (name, _) in enumerate(steps, 1) if store.has(name)), default=0)
+    for name, step in steps[n_done:]:
+        docs = read_text_table(spark, sf_dir) if store.is_empty() else store.latest().read("rows")
+        with settings(spark, WHILE_WRITING), working_tables(), store.commit(name) as commit:
+            commit.write("rows", step(spark, docs, sf_dir))
+        store.retire(1)
+    return store.latest().read("rows")
+
+
+def main() -> None:
+    """Run ``publish_sequences`` on the folders that the command line names."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="folder to store the sequences in; give it again to resume")
+    args = parser.parse_args()
+    print(f"Stored {publish_sequences(open_session(), args.data, args.output).count()} sequences in {args.output}")
+
+
+if __name__ == "__main__":
+    main()
