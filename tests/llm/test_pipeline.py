@@ -6,10 +6,9 @@ import pytest
 import corpus_pipeline
 from tengen.llm import queries
 from tengen.llm.feistel import KeyedPermutation
-from tengen.llm.fingerprints import fingerprint_documents
 from tengen.llm.pseudonyms import pseudonymise_text
 from tengen.session import settings
-from tests.compare import assert_same
+from tests.compare import assert_same, rows
 from tests.llm import texts
 from tests.llm.test_decontamination import QUESTION
 from tests.llm.test_packing import expected_pieces, gapless_sizes
@@ -36,7 +35,7 @@ def with_key(spark):
         yield
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
+def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, scratch_tables):
     clean = [(number, texts.prose(300, number)) for number in range(50)] + [(None, texts.prose(5000, 50))]
     leaky, private = texts.prose(400, 60), texts.prose(400, 61)
     planted = [(60, f"{leaky} {QUESTION}"), (61, f"{private} {CARD}")]
@@ -48,6 +47,29 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     packed = corpus_pipeline.run(spark, data_dir)
     assert_same(packed.select("doc_id", "piece", "start", "length", "ids"), expected_pieces(kept, 4096))
     gapless_sizes(packed, 4096)
+    assert scratch_tables() == ["pieces", "pseudonyms"]
+
+
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, out, monkeypatch, scratch_tables):
+    documents = [(1, f"{texts.prose(50, 1)} {CARD}"), (2, texts.prose(60, 2))]
+    data_dir = write_tables(tmp_path, documents, [], [])
+    *_, pseudonyms, packing = corpus_pipeline.STAGES
+
+    def stop(*_):
+        raise InterruptedError
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [pseudonyms, ("packing", stop)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.publish_sequences(spark, data_dir, out)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("pseudonyms", stop), packing])
+    ((_, doc_ids, _, ids),) = stored = rows(corpus_pipeline.publish_sequences(spark, data_dir, out))
+
+    permutation = KeyedPermutation(KEY.encode())
+    kept = [pseudonymise_text(permutation, dict(documents)[doc_id].encode())[0].decode() for doc_id in doc_ids]
+    assert sorted(doc_ids) == [1, 2]
+    assert ids == b"".join(texts.id_bytes([*own, 1]) for own in texts.library_ids(queries.WORD_TOKENIZER, kept))
+    assert rows(corpus_pipeline.publish_sequences(spark, data_dir, out)) == stored
+    assert scratch_tables() == []
 
 
 @pytest.mark.parametrize(
@@ -56,7 +78,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         queries.packed_pieces,
         queries.stored_tokens,
         queries.toxicity_scores,
-        lambda spark, data_dir: fingerprint_documents(queries.read_text_table(spark, data_dir)),
+        queries.chunk_fingerprints,
         queries.pseudonymised_texts,
         queries.token_counts,
         queries.duplicate_groups,
