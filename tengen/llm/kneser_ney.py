@@ -1,8 +1,7 @@
-"""An interpolated modified Kneser-Ney n-gram model (Chen and Goodman, 1998), trained and applied by joins.
+"""An interpolated modified Kneser-Ney n-gram model (Chen and Goodman, 1998), trained and applied in shards.
 
-The model is stored with one additive weight for each n-gram: what its probability gains over backing off, plus its
-own back-off weight as a context. A text's log probability is then the sum over its n-grams of every order, in which
-unknown ones weigh nothing, so scoring takes a single join.
+The model is stored as counts, sharded by context, and the number of shards grows with the training text. A shard
+holds all orders of its n-grams, so scoring sends each token of a text to one shard only, and sums what comes back.
 """
 
 import math
@@ -10,26 +9,43 @@ import re
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tengen.llm.arrays import bounds_of, mix, places, random_bits
-from tengen.llm.tables import MAX_BROADCAST_ROWS, save_counted
-from tengen.llm.tasks import slices, utf8_texts
-from tengen.llm.weight_sums import sum_weights
+from tengen.llm.arrays import bounds_of, mix, places, random_bits, row_sums
+from tengen.llm.ngram_shards import Sharding, deal, map_shards, pack, row_keys, run_lengths, tally, unpack, with_counts
+from tengen.llm.tables import MAX_BROADCAST_ROWS, among_most_frequent
+from tengen.llm.tasks import PerWorker, slices, utf8_texts
 from tengen.llm.words import split_words
-from tengen.sources.scratch import Saved, release, save
+from tengen.sources.scratch import Saved, read_together, release, save
 
-BEGIN, END = random_bits(2)
+# The mark that begins a text where it is a context, and ends one where it is predicted. Its code is 0.
+_BOUNDARY = random_bits(1)[0]
 _SPELLING = re.sub(rb"\d", b"0", re.sub(rb"\s", b" ", bytes(range(256))))
-_ROTATION = 13
 # The discounts for counts of 1, 2 and more, where there is too little text to estimate them.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
+# Training tokens in a shard: as a rule, and at the least while cores would otherwise be idle.
+_SHARD_TOKENS = 750_000
+_MIN_SHARD_TOKENS = 50_000
+# A token is spread once it would fill more than this part of a shard.
+_MAX_TOKEN_SHARE = 0.5
+_BLOCK_TEXT_BYTES = 2 << 20
+# A corpus is scored in several passes over disjoint parts, so that only one part's n-grams are on disk at a time.
+_MIN_PASS_BYTES = 32 << 20
+_MAX_PASSES = 6
+# The text whose weights one task adds up.
+_SUMMED_TEXT_BYTES = 16 << 20
+
+_BLOCKS = "shard int, data binary"
+_COUNTED_BLOCKS = f"{_BLOCKS}, rare array<array<long>>"
+
 
 def tokenize(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the texts' words and ASCII punctuation marks, and how many each text has.
@@ -48,73 +64,189 @@ def tokenize(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return tokens, words.counts()
 
 
-def _padded_tokens(texts: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's tokens between ``order`` begin marks and one end mark, and the bounds between texts."""
-    tokens, counts = tokenize(texts)
-    bounds = bounds_of(counts + order + 1)
-    padded = np.full(bounds[-1], BEGIN)
-    padded[np.repeat(bounds[:-1] + order, counts) + places(counts)] = tokens
-    padded[bounds[1:] - 1] = END
-    return padded, bounds
+def _ngrams(texts: list[bytes], order: int, sharding: Sharding) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The n-grams (bigrams at least) that end in each token and end mark, their shards, and how many each text has."""
+    hashes, counts = tokenize(texts)
+    n_tokens, reach = counts + 1, max(order, 3)
+    starts = bounds_of(n_tokens + reach) + reach
+    padded = np.zeros(starts[-1], np.uint64)
+    padded[np.repeat(starts[:-1], counts) + places(counts)] = sharding.codes(hashes)
+    ends = np.repeat(starts[:-1], n_tokens) + places(n_tokens)
+    grams = np.stack([padded[ends - back] for back in reversed(range(reach))])
+    return grams[-max(order, 2) :], sharding.shard(grams[-3], grams[-2]), n_tokens
 
 
-def _keys(texts: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The keys of all n-grams that end in a token or in the last begin mark, which is the first context."""
-    tokens, bounds = _padded_tokens(texts, order)
-    levels = [tokens]
-    for _ in range(order - 1):
-        context = np.roll(levels[-1], 1)
-        levels.append((context << _ROTATION | context >> 64 - _ROTATION) ^ tokens)
-    keys = np.delete(np.column_stack(levels), (bounds[:-1, None] + np.arange(order - 1)).ravel(), axis=0)
-    n_tokens = np.diff(bounds) - order
-    return keys.ravel().view(np.int64), bounds_of((n_tokens + 1) * order), n_tokens
+def _plan_shards(texts: DataFrame) -> tuple[PerWorker, int]:
+    """A ``Sharding`` that evens out the texts' n-grams, and its number of shards."""
 
+    def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", _BLOCK_TEXT_BYTES):
+            tokens = tokenize(utf8_texts(batch["text"]))[0].view(np.int64)
+            yield pa.record_batch(list(np.unique(tokens, return_counts=True)), names=["token", "n"])
 
-def _key(tokens: list[str]) -> Column:
-    """The same key, of the n-gram in the named columns."""
+    counted = texts.mapInArrow(count_tokens, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+    vocabulary = save(counted, "vocabulary", total=F.sum("n"))
+    is_frequent = among_most_frequent(vocabulary.rows, "n", MAX_BROADCAST_ROWS)
+    top = vocabulary.rows.where(is_frequent).toArrow().sort_by([("n", "descending"), ("token", "ascending")])
+    vocabulary.release()
 
-    def extend(context: Column, token: Column) -> Column:
-        rotated = F.shiftleft(context, _ROTATION).bitwiseOR(F.shiftrightunsigned(context, 64 - _ROTATION))
-        return rotated.bitwiseXOR(token)
+    total, n_cores = vocabulary.measured["total"] or 1, texts.sparkSession.sparkContext.defaultParallelism
+    n_shards = math.ceil(max(total / _SHARD_TOKENS, min(n_cores, total / _MIN_SHARD_TOKENS)))
+    spreads = np.ceil(top["n"].to_numpy() / total * n_shards / _MAX_TOKEN_SHARE).clip(max=n_shards).astype(np.int32)
+    frequent = np.append(_BOUNDARY, top["token"].to_numpy().view(np.uint64))
+    return PerWorker(texts.sparkSession, Sharding, frequent, np.append(1, spreads), n_shards), n_shards
 
-    return reduce(extend, map(F.col, tokens)).alias("key")
 
+def _long_levels(longest: np.ndarray) -> list[np.ndarray]:
+    """The counted n-grams of each order from 3 up: occurrences at the top, distinct predecessors below."""
+    order = len(longest) - 1
+    return [*_long_levels(tally(longest[1:-1])), longest] if order > 3 else [longest] * (order == 3)
 
-def _count_levels(documents: DataFrame, names: list[str]) -> list[Saved]:
-    """The n-grams of each order from 1 up, with count ``n``: occurrences at the top, distinct predecessors below."""
-    order = len(names)
 
-    def longest_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            tokens, bounds = _padded_tokens(utf8_texts(batch["text"]), order)
-            ends = np.flatnonzero(places(np.diff(bounds)) >= order)
-            yield pa.record_batch([tokens[ends - back].view(np.int64) for back in reversed(range(order))], names=names)
+def _rare_counts(level: np.ndarray) -> list[int]:
+    return [int(np.count_nonzero(level[-1] == k)) for k in range(1, 5)]
 
-    texts = documents.select(F.col("text").cast("string"))
-    rows, levels = texts.mapInArrow(longest_ngrams, ", ".join(f"{name} long" for name in names)), []
-    counts_of_counts = {f"n{k}": F.count_if(F.col("n") == k) for k in range(1, 5)}
-    for dropped in range(order):
-        counted = rows.groupBy(*names[dropped:]).agg(F.count("*").alias("n"))
-        levels.insert(0, save_counted(counted, "ngram-counts", total=F.sum("n"), **counts_of_counts))
-        rows = levels[0].rows
-    return levels
 
+def _rare_totals(n_levels: int) -> dict[str, Column]:
+    """Measures of counted blocks: for each of their levels, how many n-grams have the counts 1 to 4."""
+    return {f"rare_{at}": F.array(*(F.sum(F.col("rare")[at][k]) for k in range(4))) for at in range(n_levels)}
+
+
+def _count_longest(texts: DataFrame, order: int, sharding: PerWorker, n_shards: int) -> Saved:
+    """A block for each shard, of its n-grams and their occurrences."""
+
+    def deal_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", _BLOCK_TEXT_BYTES):
+            grams, homes, _ = _ngrams(utf8_texts(batch["text"]), order, sharding.get())
+            shards, data = zip(*((shard, pack(tally(rows))) for shard, rows in deal(grams, homes)))
+            yield pa.record_batch({"shard": pa.array(shards, pa.int32()), "data": data})
+
+    def merge(shard: int, blocks: Iterator[dict]) -> Iterator[list]:
+        parts = np.hstack([unpack(block["data"]) for block in blocks])
+        counted = tally(parts[:-1], parts[-1])
+        # In the order of their contexts, the rows compress far better.
+        counted = counted.take(np.lexsort(counted[:-2]), axis=1)
+        yield [[shard], [pack(counted)], [[_rare_counts(level) for level in _long_levels(counted)]]]
+
+    merged = map_shards(texts.mapInArrow(deal_ngrams, _BLOCKS), n_shards, merge, _COUNTED_BLOCKS)
+    return save(merged, "ngram-counts", **_rare_totals(order - 2))
+
+
+def _count_bigrams(longest: Saved, order: int, sharding: PerWorker, n_shards: int) -> Saved:
+    """A block for each shard, of the counted bigrams whose first token is at home there."""
+
+    def deal_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for counted in (unpack(block.as_py()) for batch in batches for block in batch["data"]):
+            bigrams = tally(_long_levels(counted)[0][1:-1]) if order > 2 else counted
+            shards, data = zip(*((home, pack(rows)) for home, rows in deal(bigrams, sharding.get().home(bigrams[0]))))
+            yield pa.record_batch({"shard": pa.array(shards, pa.int32()), "data": data})
+
+    def merge(shard: int, blocks: Iterator[dict]) -> Iterator[list]:
+        counted = np.empty((3, 0), np.uint64)
+        for block in blocks:
+            parts = np.hstack([counted, unpack(block["data"])])
+            counted = tally(parts[:-1], parts[-1])
+        yield [[shard], [pack(counted.take(np.lexsort(counted[:2]), axis=1))], [[_rare_counts(counted)]]]
+
+    merged = map_shards(longest.rows.mapInArrow(deal_bigrams, _BLOCKS), n_shards, merge, _COUNTED_BLOCKS)
+    return save(merged, "bigram-counts", **_rare_totals(1))
+
+
+def _count_unigrams(bigrams: Saved, order: int) -> Saved:
+    """Rows ``(shard, token, n)``: the count in the whole model of every token in a shard's bigrams."""
+
+    def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (row for batch in batches for row in batch.to_pylist()):
+            first, second, n = unpack(block["data"])
+            numbers, tokens = pd.factorize(np.append(first, second))
+            as_first, as_second = np.split(numbers, 2)
+            columns = {
+                "shard": np.full(len(tokens), block["shard"], np.int32),
+                "token": tokens.view(np.int64),
+                "n": np.bincount(as_second, n if order == 1 else None, len(tokens)).astype(np.int64),
+                "at_home": np.bincount(as_first, minlength=len(tokens)) > 0,
+            }
+            yield pa.record_batch(columns)
+
+    parts = bigrams.rows.mapInArrow(count_tokens, "shard int, token long, n long, at_home boolean")
+    counted = parts.withColumn("n", F.sum("n").over(Window.partitionBy("token")))
+    once = F.when(F.col("at_home"), F.col("n"))
+    rare = F.array(*(F.count_if(once == k) for k in range(1, 5)))
+    return save(counted, "unigram-counts", n_tokens=F.count(once), total=F.sum(once), rare_0=rare)
 
-def _discounts(level: Saved) -> tuple[float, ...]:
+
+def _short_levels(bigrams: Saved, unigrams: Saved, sharding: PerWorker, n_shards: int) -> Saved:
+    """Blocks of counted bigrams with the counts of both tokens, for every shard that the first is spread over."""
+
+    def spread_bigrams(block: pa.Table, tokens: pa.Table) -> pa.Table:
+        counted, known = unpack(block["data"][0].as_py()), pd.Index(tokens["token"].to_numpy().view(np.uint64))
+        table = with_counts(counted, *(tokens["n"].to_numpy()[known.get_indexer(side)] for side in counted[:2]))
+        spreads, data = sharding.get().spread(table[0]), []
+        for spread in np.unique(spreads).tolist():
+            data += [pack(table[:, spreads >= spread])] * (spread - len(data))
+        shards = (block["shard"][0].as_py() + np.arange(len(data), dtype=np.int32)) % n_shards
+        return pa.table({"shard": shards, "data": data})
+
+    together = bigrams.rows.groupBy("shard").cogroup(unigrams.rows.groupBy("shard"))
+    return save(together.applyInArrow(spread_bigrams, _BLOCKS), "short-ngram-counts")
+
+
+def _discounts(rare_counts: list[int | None]) -> tuple[float, ...]:
     """What is taken off counts of 1, of 2, and of 3 or more."""
-    n = {k: level.measured[f"n{k}"] for k in range(1, 5)}
+    n = dict(enumerate(rare_counts, 1))
     if not all(n.values()):
         return _FALLBACK_DISCOUNTS
     discounts = tuple(k - (k + 1) * n[1] / (n[1] + 2 * n[2]) * n[k + 1] / n[k] for k in (1, 2, 3))
     return discounts if min(discounts) > 0 else _FALLBACK_DISCOUNTS
 
 
-def _discount(level: Saved) -> Column:
-    return F.element_at(F.lit(list(_discounts(level))), F.least("n", F.lit(3)).cast("int"))
+def _discount(counts: np.ndarray, discounts: tuple[float, ...]) -> np.ndarray:
+    return np.array([0, *discounts]).take(counts.view(np.int64), mode="clip")
+
+
+class _Level:
+    """A shard's n-grams of one order. The last gain and back-off weight are those of what was never seen."""
+
+    def __init__(self, counted: np.ndarray, discounts: tuple[float, ...]) -> None:
+        n, taken = counted[-1].astype(float), _discount(counted[-1], discounts)
+        self.context_of, contexts = pd.factorize(row_keys(counted[:-2]))
+        totals = np.bincount(self.context_of, n)
+        self.gains = np.append((n - taken) / totals[self.context_of], 0)
+        self.backoffs = np.append(np.bincount(self.context_of, taken) / totals, 1)
+        self._size, self._contexts, self._grams = len(counted) - 1, pd.Index(contexts), pd.Index(row_keys(counted[:-1]))
 
+    def find(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the contexts and of the n-grams that these end in; -1 for unknown ones."""
+        own = grams[-self._size :]
+        return self._contexts.get_indexer(row_keys(own[:-1])), self._grams.get_indexer(row_keys(own))
 
-def _weights(rows: DataFrame, tokens: list[str], ratio: Column, frequency: Column) -> DataFrame:
-    return rows.select(_key(tokens), frequency.alias("frequency"), F.log10(ratio).alias("log10_probability"))
+
+class _Shard:
+    """One shard of a model, as a task holds it."""
+
+    def __init__(self, short: np.ndarray, longest: np.ndarray, discounts: list, total: int, unknown: float) -> None:
+        self._bigrams = _Level(short[:3], discounts[:2][-1])
+        self._longer = [_Level(*level) for level in zip(_long_levels(longest), discounts[2:], strict=True)]
+        self._uses_context = len(discounts) > 1
+        first, second = ((n - _discount(n, discounts[0])) / total + unknown for n in short[3:])
+        self._log_first, self._second = np.full(len(self._bigrams.backoffs), math.log10(unknown)), np.append(second, 1)
+        self._log_first[self._bigrams.context_of] = np.log10(first)
+
+    def weights(self, grams: np.ndarray) -> np.ndarray:
+        """Weights that add up to a text's log10 probability.
+
+        Each has what the last token gains by its context, and the probability without context of the token before
+        it, which this shard is sure to know. The boundary that begins a text thus stands for the one that ends it.
+        """
+        contexts, found = self._bigrams.find(grams)
+        base, alone = self._log_first[contexts], self._second[found]
+        if not self._uses_context:
+            return base
+        ratio = self._bigrams.gains[found] / alone + self._bigrams.backoffs[contexts]
+        for level in self._longer:
+            contexts, found = level.find(grams)
+            ratio = level.gains[found] / alone + level.backoffs[contexts] * ratio
+        return base + np.log10(ratio)
 
 
 @dataclass(frozen=True)
@@ -123,18 +255,82 @@ class NgramModel:
 
     order: int
     unknown: float
-    weights: Saved
+    unigram_total: int
+    discounts: list[tuple[float, ...]]
+    sharding: PerWorker
+    n_shards: int
+    short: Saved
+    longest: Saved
+
+    def _weigh(self, texts: DataFrame, n_bytes: float) -> DataFrame:
+        """Rows ``(text_digest, n_tokens, log10_probability)`` for the distinct ones of ``(text_digest, text)``."""
+        order, sharding, smoothing = self.order, self.sharding, (self.discounts, self.unigram_total, self.unknown)
+        n_sums = math.ceil(n_bytes / _SUMMED_TEXT_BYTES)
+
+        def deal_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in slices(batches, "text", _BLOCK_TEXT_BYTES):
+                grams, homes, n_tokens = _ngrams(utf8_texts(batch["text"]), order, sharding.get())
+                digests = batch["text_digest"].to_numpy()
+                table = np.vstack([np.repeat(digests.view(np.uint64), n_tokens), grams])
+                blocks = ((shard, pack(rows[1:]), pack(run_lengths(rows[0]))) for shard, rows in deal(table, homes))
+                shards, data, owners = zip(*blocks)
+                dealt = {"shard": pa.array(shards, pa.int32()), "data": data, "owners": owners}
+                yield pa.record_batch(dealt | {"origin": np.full(len(shards), digests.sum())})
+
+        def weigh(_: int, blocks: Iterator[dict]) -> Iterator[list]:
+            tables = [np.empty((width, 0), np.uint64) for width in (5, max(order, 2) + 1)]
+            for part, own in groupby(blocks, itemgetter("part")):
+                if part < len(tables):
+                    tables[part] = np.hstack([unpack(block["data"]) for block in own])
+                    continue
+                shard = _Shard(*tables, *smoothing)
+                tables.clear()
+                for block in own:
+                    grams, (digests, sizes) = unpack(block["data"]), unpack(block["owners"])
+                    bounds = bounds_of(sizes)
+                    weights = row_sums(shard.weights(grams), bounds).view(np.uint64)
+                    answer = with_counts(digests, sizes, row_sums(grams[-1] == 0, bounds), weights)
+                    yield [[block["origin"] % n_sums], [pack(answer)], [block["origin"]]]
+
+        def add_up(_: int, blocks: Iterator[dict]) -> Iterator[list]:
+            for _, own in groupby(blocks, itemgetter("origin")):
+                digests, *counts, weights = np.hstack([unpack(block["data"]) for block in own]).view(np.int64)
+                owners, distinct = pd.factorize(digests)
+                yield [distinct, *(np.bincount(owners, column) for column in (*counts, weights.view(float)))]
+
+        asked = texts.mapInArrow(deal_ngrams, f"{_BLOCKS}, owners binary, origin long")
+        blocks = asked.withColumn("part", F.lit(2))
+        for part, table in enumerate([self.short, self.longest]):
+            stored = table.rows.select("shard", "data", F.lit(part).alias("part"))
+            blocks = blocks.unionByName(stored, allowMissingColumns=True)
+        answers = map_shards(blocks, self.n_shards, weigh, f"{_BLOCKS}, origin long", "part")
+        sums = map_shards(answers, n_sums, add_up, "text_digest long, n double, n_ends double, weight double", "origin")
+        n_copies = F.sum("n_ends")
+        return sums.groupBy("text_digest").agg(
+            (F.sum("n") / n_copies).cast("long").alias("n_tokens"),
+            (F.sum("weight") / n_copies).alias("log10_probability"),
+        )
 
     def score(self, documents: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
         """The ``keep`` columns, ``n_tokens`` and ``log10_probability`` of every row. The end counts as a token.
 
-        The third of the n-grams that is expected most often is broadcast, up to a fixed number, and the rest are
-        joined. A null text is empty.
+        A null text is empty.
         """
-        order, max_broadcast = self.order, min(self.weights.measured["n_rows"] // 3, MAX_BROADCAST_ROWS)
-        sums = sum_weights(documents, lambda texts: _keys(texts, order), self.weights, max_broadcast, keep).rows
-        as_unknown = F.col("n_tokens") * math.log10(self.unknown)
-        return sums.withColumn("log10_probability", as_unknown + F.col("log10_probability"))
+        text = F.col("text").cast("string")
+        digest = F.xxhash64(text).alias("text_digest")
+        texts = documents.select(digest, text.alias("text"))
+        n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+        n_passes = min(math.ceil(n_bytes / _MIN_PASS_BYTES), _MAX_PASSES)
+        parts = (texts.where(F.pmod("text_digest", F.lit(n_passes)) == number) for number in range(n_passes))
+        weighed = [save(self._weigh(part, n_bytes / n_passes), "text-scores") for part in parts]
+        scores = documents.select(*keep, digest).join(read_together(weighed), "text_digest").drop("text_digest")
+        saved = save(scores, "scores")
+        release(*weighed)
+        return saved.rows
+
+    def release(self) -> None:
+        """Remove the model's tables. It cannot score afterwards."""
+        release(self.short, self.longest)
 
 
 def train_ngram_model(documents: DataFrame, order: int = 3) -> NgramModel:
@@ -142,36 +338,17 @@ def train_ngram_model(documents: DataFrame, order: int = 3) -> NgramModel:
 
     Without any text, every token is unknown and has probability 1.
     """
-    names = [f"token_{place}" for place in range(order)]
-    unigrams, *higher = tables = _count_levels(documents, names)
-
-    seen, total = unigrams.measured, unigrams.measured["total"] or 1
-    freed = float(np.dot(_discounts(unigrams), [seen["n1"], seen["n2"], seen["n_rows"] - seen["n1"] - seen["n2"]]))
-    unknown = freed / total / (seen["n_rows"] + 1) or 1.0
-    known = unigrams.rows.withColumn("p", (F.col("n") - _discount(unigrams)) / total + unknown)
-    parts = [_weights(known, names[-1:], F.col("p") / unknown, F.col("p") * total)]
-
-    for size, level in enumerate(higher, 2):
-        context, suffix = names[-size:-1], names[1 - size :]
-        shares = F.sum("n").alias("total"), (F.sum(_discount(level)) / F.sum("n")).alias("backoff")
-        contexts = save(level.rows.groupBy(*context).agg(*shares), "ngram-contexts")
-        interpolated = (
-            level.rows.join(contexts.rows, context)
-            .join(known.select(*suffix, F.col("p").alias("lower")), suffix)
-            .withColumn("backed_off", F.col("backoff") * F.col("lower"))
-            .withColumn("p", (F.col("n") - _discount(level)) / F.col("total") + F.col("backed_off"))
-        )
-        known = interpolated.select(*names[-size:], "p", "backed_off", "total")
-        tables.append(contexts)
-        if size < order:
-            tables.append(save(known, "ngram-probabilities"))
-            known = tables[-1].rows
-        # In new text, a context that was seen once is far rarer than its count suggests.
-        expected = F.col("p") * (F.col("total") - _discounts(level)[0])
-        parts.append(_weights(known, names[-size:], F.col("p") / F.col("backed_off"), expected))
-        parts.append(_weights(contexts.rows, context, F.col("backoff"), F.lit(0.0)))
-
-    sums = (F.sum(name).alias(name) for name in ("frequency", "log10_probability"))
-    weights = save_counted(reduce(DataFrame.union, parts).groupBy("key").agg(*sums), "ngram-weights")
-    release(*tables)
-    return NgramModel(order, unknown, weights)
+    texts = documents.select(F.col("text").cast("string"))
+    sharding, n_shards = _plan_shards(texts)
+    longest = _count_longest(texts, order, sharding, n_shards)
+    bigrams = _count_bigrams(longest, order, sharding, n_shards)
+    unigrams = _count_unigrams(bigrams, order)
+    short = _short_levels(bigrams, unigrams, sharding, n_shards)
+    release(bigrams, unigrams)
+
+    rare = [unigrams.measured["rare_0"], bigrams.measured["rare_0"]]
+    rare += [longest.measured[f"rare_{level}"] for level in range(order - 2)]
+    discounts = [_discounts(counts) for counts in rare[:order]]
+    (n1, n2, *_), n_known, total = rare[0], unigrams.measured["n_tokens"], unigrams.measured["total"] or 1
+    unknown = float(np.dot(discounts[0], [n1, n2, n_known - n1 - n2])) / total / (n_known + 1) or 1.0
+    return NgramModel(order, unknown, total, discounts, sharding, n_shards, short, longest)

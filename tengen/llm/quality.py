@@ -17,10 +17,10 @@ _BINS_PER_DECADE = 1000
 class QualityRule:
     """How the model is trained, and how high a document's perplexity may be.
 
-    The model learns from at most ``max_trusted_documents`` documents labelled ``quality = 1``, chosen by a hash of
-    their ids; None takes all. A document passes up to ``tolerance`` times the ``quantile`` of the perplexities in
-    its language. Perplexity is a mean, and so noisier for few tokens: ``allowance / sqrt(n_tokens)`` is added to
-    the log10 of the limit. With tolerance 1 and allowance 0, a fixed share of every language passes.
+    The model learns from all documents labelled ``quality = 1``, unless the caller asks for ``max_trusted_documents``
+    of them, chosen by a hash of their ids. A document passes up to ``tolerance`` times the ``quantile`` of the
+    perplexities in its language. Perplexity is a mean, and so noisier for few tokens: ``allowance / sqrt(n_tokens)``
+    is added to the log10 of the limit. With tolerance 1 and allowance 0, a fixed share of every language passes.
 
     The model knows its training texts and their near copies by heart, and a large group of those would drag the
     quantile below all new text. So they count only in a language that has no others, as do all texts with less than
@@ -28,7 +28,7 @@ class QualityRule:
     """
 
     order: int = 3
-    max_trusted_documents: int | None = 3_000
+    max_trusted_documents: int | None = None
     quantile: float = 0.6
     tolerance: float = 1.5
     allowance: float = 5.0
@@ -65,7 +65,7 @@ def classify_quality(documents: DataFrame, labels: DataFrame, rule: QualityRule
     texts = documents.select("doc_id", "lang", "text", _row_digest(documents).alias("row_digest"))
     model = train_ngram_model(texts.join(trusted, "doc_id", "semi"), rule.order)
     scores = model.score(texts, ("doc_id", "lang", "row_digest"))
-    model.weights.release()
+    model.release()
 
     log10_perplexity = F.round(-F.col("log10_probability") / F.col("n_tokens"), 9)
     scored = scores.join(trusted, "doc_id", "left").withColumns(

@@ -68,6 +68,30 @@ def test_joined_weights_give_the_textbook_probabilities(spark, order, n_texts):
     assert_same(model.score(texts.frame(spark, documents)), expected)
 
 
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_shards_passes_and_unranked_tokens_change_no_probability(spark, monkeypatch, order):
+    for name, value in {"_SHARD_TOKENS": 1000, "_MIN_PASS_BYTES": 5000, "MAX_BROADCAST_ROWS": 40}.items():
+        monkeypatch.setattr(kneser_ney, name, value)
+    training = [texts.prose(200, seed) for seed in range(30)]
+    probability, _ = textbook_model(training, order)
+    model = kneser_ney.train_ngram_model(texts.frame(spark, enumerate(training)), order)
+    assert model.n_shards > 5
+
+    documents = [*enumerate([training[0], texts.prose(400, 99), "never seen, ba", None, ""] * 3)]
+    grams = [(doc_id, ngrams(text, order)) for doc_id, text in documents]
+    expected = [(doc_id, len(own), sum(math.log10(probability(gram)) for gram in own)) for doc_id, own in grams]
+    assert_same(model.score(texts.frame(spark, documents)), expected)
+
+
+def test_the_model_learns_from_every_trusted_document(spark):
+    documents = [(number, texts.prose(4, number)) for number in range(3500)]
+    probability, _ = textbook_model([text for _, text in documents], 3)
+    labels = labels_of(spark, [(number, 1) for number, _ in documents])
+    perplexities = dict(rows(classify_quality(texts.frame(spark, documents), labels).select("doc_id", "perplexity")))
+    means = {number: fmean(math.log10(probability(gram)) for gram in ngrams(text, 3)) for number, text in documents}
+    assert perplexities == pytest.approx({number: 10**-mean for number, mean in means.items()})
+
+
 def test_only_junk_and_empty_texts_go_whatever_the_languages_and_copies(spark):
     clean = [(number, texts.prose(300, number)) for number in range(60)]
     clean += [clean[50], (None, texts.prose(80, 70)), (71, texts.prose(4, 71)), (72, texts.prose(20_000, 72))]
