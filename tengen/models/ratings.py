@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tengen.functions.clock import utc_date
+from tengen.models.pair_blocks import pair_blocks
 from tengen.operators.joins import Lookup
 from tengen.operators.players import decided_contests, pair_wins, with_pair
 from tengen.sources.scratch import Saved, Selection, read_together, release, save
@@ -32,7 +33,7 @@ def _pair_scores(games: DataFrame, *keys: Column) -> DataFrame:
     return with_pair(games).groupBy("player_a", "player_b", *keys).agg(*pair_wins())
 
 
-def _rated_sides(lookup: Lookup, pairs: DataFrame, ratings: Saved | Selection, column: str) -> DataFrame:
+def _rated_sides(lookup: Lookup, pairs: DataFrame, ratings: Selection, column: str) -> DataFrame:
     """Each pair's score from both players' view: ``(player, wins, losses)`` and the ``own`` and ``opposing`` rating."""
     rated = lookup.fetch(pairs, "player_a", ratings, "player", rating_a=column)
     rated = lookup.fetch(rated, "player_b", ratings, "player", rating_b=column)
@@ -49,40 +50,38 @@ def strengths(deliveries: DataFrame, tolerance: float = 0.0199, max_passes: int
     The update is that of Newman ("Efficient computation of rankings from pairwise comparisons", 2023). All players
     move at once, so it is damped. Plain half steps always converge, and take over if the quicker ones stop helping.
     """
-    pairs = save(_pair_scores(decided_contests(deliveries)), "pairs").rows
-    lookup = Lookup(pairs, "player_a", "player_b")
-    wins, losses, own, opposing = (F.col(name) for name in ("wins", "losses", "own", "opposing"))
-
-    scores = pairs.selectExpr("stack(2, player_a, wins_a, wins_b, player_b, wins_b, wins_a) AS (player, wins, losses)")
-    odds = (F.sum(wins) + _IMAGINARY_WINS) / (F.sum(losses) + _IMAGINARY_WINS)
-    players = save(scores.groupBy("player").agg(odds.alias("strength"), odds.alias("proposed")), "strengths")
-
-    # All of a player's pairs carry the proposed strength, and their row from the last pass carries the one before.
-    strength, strength_before = F.max(own), F.max("strength")
+    pairs = save(_pair_scores(decided_contests(deliveries)), "pairs", n_pairs=F.count("*"))
+    sides = "stack(2, player_a, wins_a, wins_b, player_b, wins_b, wins_a) AS (player, wins, losses)"
+    wins, losses = F.sum("wins"), F.sum("losses")
+    counts = F.count("*").alias("n_opponents"), (wins + losses).alias("n_games"), wins.alias("n_wins")
+    odds = (wins + _IMAGINARY_WINS) / (losses + _IMAGINARY_WINS)
+    first = pairs.rows.selectExpr(sides).groupBy("player").agg(*counts, odds.alias("strength"), odds.alias("proposed"))
+    start = players = save(first, "strengths")
+
+    strength, strength_before = F.col("proposed"), F.col("strength")
     # A strength fits when the surprise in a player's wins balances the surprise in their losses.
-    surprise_won = F.sum(wins * opposing / (own + opposing)) + _IMAGINARY_WINS / (strength + 1)
-    surprise_lost = F.sum(losses * own / (own + opposing)) + _IMAGINARY_WINS * strength / (strength + 1)
-    figures = [
-        F.sum(wins + losses).alias("n_games"),
-        F.sum(wins).alias("n_wins"),
-        strength.alias("strength"),
-        (F.abs(surprise_won - surprise_lost) / (F.sum(wins) + _IMAGINARY_WINS)).alias("misfit"),
-    ]
+    surprise_won = F.col("won") + _IMAGINARY_WINS / (strength + 1)
+    surprise_lost = F.col("lost") + _IMAGINARY_WINS * strength / (strength + 1)
+    misfit = F.abs(surprise_won - surprise_lost) / (F.col("n_wins") + _IMAGINARY_WINS)
+    figures = ["player", "n_opponents", "n_games", "n_wins", strength.alias("strength"), misfit.alias("misfit")]
     quick_step = (surprise_won / surprise_lost) ** _DAMPING * (strength / strength_before) ** _MOMENTUM
     half_step = F.sqrt(surprise_won / surprise_lost)
 
     step, misfits = quick_step, []
-    for _ in range(max_passes):
-        sides = _rated_sides(lookup, pairs, players, "proposed")
-        evidence = sides.unionByName(players.rows.select("player", "strength"), allowMissingColumns=True)
-        fitted = evidence.groupBy("player").agg(*figures, (strength * step).alias("proposed"))
-        earlier, players = players, save(fitted, "strengths", misfit=F.zeroifnull(F.max("misfit")))
-        earlier.release()
-        misfits.append(players.measured["misfit"])
-        if misfits[-1] <= tolerance:
-            return players.rows.select("player", "n_games", "n_wins", "strength")
-        if len(misfits) > 2 and misfits[-1] >= misfits[-3]:
-            step = half_step
+    with pair_blocks(pairs.rows, pairs.measured["n_pairs"], start.rows) as surprises:
+        for _ in range(max_passes):
+            evidence = players.rows.join(surprises(players.rows.withColumn("strength", strength)), "player")
+            fitted = evidence.select(*figures, (strength * step).alias("proposed"))
+            earlier, players = players, save(fitted, "strengths", misfit=F.zeroifnull(F.max("misfit")))
+            # Lost blocks are built again from the pairs and the first table, so those stay to the end.
+            if earlier is not start:
+                earlier.release()
+            misfits.append(players.measured["misfit"])
+            if misfits[-1] <= tolerance:
+                release(pairs, start)
+                return players.rows.select("player", "n_games", "n_wins", "strength")
+            if len(misfits) > 2 and misfits[-1] >= misfits[-3]:
+                step = half_step
     raise RuntimeError(f"Strengths are still off by {misfits[-1]:.1%} after {max_passes} passes")
 
 

@@ -2,11 +2,11 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import pytest
 
-from tengen.models import ratings
+from tengen.models import pair_blocks, ratings
 from tengen.operators import components, pools, win_chains
 from tengen.plans import players as plans
 from tengen.sources.scratch import save
@@ -42,6 +42,31 @@ def test_strengths_converge_on_lopsided_rivalries(spark):
     assert_strengths_fit(ratings.strengths(games), outcomes)
 
 
+def test_strengths_fit_when_a_busy_player_is_shared_between_blocks(spark, monkeypatch):
+    monkeypatch.setattr(pair_blocks, "_BLOCK_SIDES", 200)
+    rng, names = random.Random(1), [f"é{number}" for number in range(150)]
+    outcomes = [rng.sample(names, 2) for _ in range(300)] + [rng.sample(["bot", name], 2) for name in names]
+    games = build.frame(spark, "games", [build.beats(*outcome) for outcome in outcomes])
+    assert_strengths_fit(ratings.strengths(games), outcomes)
+
+
+def test_a_pass_of_the_strength_fit_does_not_shuffle_the_pairs(spark, as_if_large, monkeypatch):
+    context, shuffled = spark.sparkContext._jsc.sc(), []
+
+    def save_and_measure(*args, **measures):
+        table = save(*args, **measures)
+        context.listenerBus().waitUntilEmpty()
+        shuffled.append(context.statusStore().executorSummary("driver").totalShuffleWrite())
+        return table
+
+    monkeypatch.setattr(ratings, "save", save_and_measure)
+    rng, pairs = random.Random(2), combinations(range(1, 301), 2)
+    outcomes = [(f"p{a}", f"p{b}") if rng.random() < a / (a + b) else (f"p{b}", f"p{a}") for a, b in pairs]
+    games = build.frame(spark, "games", [build.beats(*outcome) for outcome in outcomes])
+    assert_strengths_fit(ratings.strengths(games), outcomes)
+    assert 0 < shuffled[-1] - shuffled[-2] < 2 * len(outcomes)
+
+
 def test_daily_ratings(spark, data_dir):
     timed = [game for game in decided_games(data_dir) if game[2]["event_time"]]
     rating, expected = defaultdict(lambda: 1500.0), []
