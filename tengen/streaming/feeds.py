@@ -32,11 +32,13 @@ class Feed:
     """A streaming DataFrame. It is ``complete`` if all its rows are there already and come as one micro-batch.
 
     ``sweep`` brings in whatever Spark does not find by itself. Jobs call it at their start and end, and now and then.
+    ``backlog_bytes`` is the size of the Parquet files that are there when the feed is opened.
     """
 
     rows: DataFrame
     complete: bool = False
     sweep: Callable[[], None] | None = None
+    backlog_bytes: int = 0
 
     def transform(self, operator: Callable[[DataFrame], DataFrame]) -> Feed:
         """The feed after a stateless operator."""
@@ -63,11 +65,17 @@ def _folder_reader(spark: SparkSession, schema: StructType | str, max_files_per_
     return reader if max_files_per_batch is None else reader.option("maxFilesPerTrigger", max_files_per_batch)
 
 
+def _backlog_bytes(spark: SparkSession, path: str) -> int:
+    location = Location(spark, path)
+    return location.size_bytes() if location.exists() else 0
+
+
 def live_feed(
     spark: SparkSession, folder: str, schema: StructType = schemas.DELIVERIES, max_files_per_batch: int | None = None
 ) -> Feed:
     """The rows of Parquet files as they land in a folder."""
-    return Feed(_with_arrival(_folder_reader(spark, schema, max_files_per_batch).parquet(folder)))
+    rows = _folder_reader(spark, schema, max_files_per_batch).parquet(folder)
+    return Feed(_with_arrival(rows), backlog_bytes=_backlog_bytes(spark, folder))
 
 
 def _is_overlooked() -> Column:
@@ -107,6 +115,7 @@ def stored_feed(spark: SparkSession, path: str, schema: StructType, any_order: b
     Its files are in no particular order, so they make up one micro-batch. That is in arrival order without a sort.
     A job that takes rows in ``any_order`` gets batches of bounded size instead, and can resume midway after a stop.
     """
+    backlog_bytes = _backlog_bytes(spark, path)
     if not Location(spark, path).is_folder():
         # A stream's path must be a folder or a pattern.
         parent, slash, name = path.rpartition("/")
@@ -114,7 +123,8 @@ def stored_feed(spark: SparkSession, path: str, schema: StructType, any_order: b
     reader = _folder_reader(spark, schema, None)
     if any_order:
         reader = reader.option("maxBytesPerTrigger", BACKFILL_BATCH_BYTES)
-    return Feed(_with_arrival(reader.parquet(path).select(*schema.names)), complete=not any_order)
+    rows = reader.parquet(path).select(*schema.names)
+    return Feed(_with_arrival(rows), complete=not any_order, backlog_bytes=backlog_bytes)
 
 
 def table_feed(spark: SparkSession, data_dir: str, name: str, any_order: bool = False) -> Feed:

@@ -114,7 +114,8 @@ def player_sessions(
 ) -> DataFrame:
     """Each player's sittings: games at most ``gap_minutes`` apart. Games delayed beyond ``delay_seconds`` are dropped.
 
-    Tasks merge their own part of a session before the shuffle, so a bot that never rests sends one row from each.
+    Games are first dealt by player and hour over the run's partitions, so a task's share does not depend on the size
+    of the files. Tasks then merge their own part of a session, so a bot that never rests sends one row an hour.
     """
     check_delay(delay_seconds)
     columns = ["black_player", "white_player", "winner", "game_length", "event_time", "arrival_time"]
@@ -124,6 +125,8 @@ def player_sessions(
     return (
         appearances(games)
         .where(F.col("player").isNotNull())
+        .select("player", "event_time", "won", "game_length")
+        .repartition("player", F.floor(F.unix_seconds("event_time") / 3600))
         .groupBy("player", F.session_window("event_time", f"{gap_minutes} minutes"))
         .agg(
             from_stream_time(F.min("event_time")).alias("session_start"),

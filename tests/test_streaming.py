@@ -15,7 +15,8 @@ from tengen.sources import store
 from tengen.sources.baselines import read_baseline_files, read_published_baselines
 from tengen.sources.store import Commit, Store
 from tengen.sources.tables import read_table
-from tengen.streaming.feeds import live_feed, live_file_tree
+from tengen.streaming import runs
+from tengen.streaming.feeds import live_feed, live_file_tree, table_feed
 from tengen.streaming.runs import StreamRun
 from tengen.streaming.windows import closed_hours
 from tests import build
@@ -230,6 +231,14 @@ def test_a_session_stays_open_for_the_slowest_game_that_could_extend_it(spark, i
     assert_same(job.finish(), [first, ("ann", at(1, 0, 1), at(1, 0, 1), 1, 0, 5)])
 
 
+def test_sessions_of_a_large_backlog_get_more_partitions(spark, awkward_dir, out, monkeypatch):
+    feed = table_feed(spark, awkward_dir, "games")
+    monkeypatch.setattr(runs, "_BACKLOG_BYTES_PER_PARTITION", feed.backlog_bytes / 11.5)
+    job = live_tables.start_player_sessions(feed, StreamRun(spark, out))
+    assert_same(job.finish(), run_sql(sql_for("stream_player_sessions"), awkward_dir))
+    assert job.query.recentProgress[0].stateOperators[0].numShufflePartitions == 12
+
+
 def test_a_correction_moves_a_game_and_removes_the_hour_that_it_leaves(spark, inbox, out):
     def lengths(hours):
         return hours.select("dataset", "window_start", "length_max")
